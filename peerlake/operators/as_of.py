@@ -1,0 +1,30 @@
+"""An as-of join at the grain of days."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def join_earlier_day(
+    rows: DataFrame, daily: DataFrame, keys: Sequence[str], day: str, daily_day: str
+) -> DataFrame:
+    """Give each row its key's latest `daily` row from strictly before its own day, or nulls.
+
+    `daily` has one row per key and day, so its windows are bounded by the calendar. It is spread
+    over the days for which each of its rows is the answer; `rows` then needs equi-joins only and
+    is never sorted by key.
+    """
+    by_day = Window.partitionBy(*keys).orderBy(daily_day)
+    first_served = F.date_add(daily_day, 1)
+    last_served = F.coalesce(F.lead(daily_day).over(by_day), first_served)
+    served = daily.withColumn("_last", last_served).select(
+        *daily.columns,
+        F.explode(F.sequence(F.unix_date(first_served), F.unix_date("_last"))).alias("_day"),
+    )
+    # Every day after a key's last one has the same answer, so it looks up the first of them.
+    horizons = daily.groupBy(*keys).agg(F.max(first_served).alias("_horizon"))
+    wanted = F.when(F.col(day).isNotNull(), F.unix_date(F.least(day, "_horizon")))
+    asking = rows.join(horizons, list(keys), "left").withColumn("_day", wanted)
+    added = [name for name in daily.columns if name not in keys]
+    return asking.join(served, [*keys, "_day"], "left").select(*rows.columns, *added)
