@@ -77,5 +77,6 @@ def export_range(
     trades = first_per_key(records, [key], [*map(F.desc, ("run_id", "page_no", "record_no"))])
     days = f"{start_date}_to_{end_date}".replace("-", "")
     path = f"{folder}/trade_history_{days}.{file_format}"
-    write_export(trades.orderBy("create_time", "order_number"), path, file_format)
+    in_time_order = trades.select(*TRADE_COLUMNS).orderBy("create_time", "order_number")
+    write_export(in_time_order, path, file_format)
     return path
