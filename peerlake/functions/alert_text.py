@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from string import Formatter
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import (
@@ -63,20 +63,30 @@ def fill_template(template: str, values: Mapping[str, Column]) -> Column:
     return F.concat(*parts)
 
 
-def trade_alert() -> Column:
-    """The alert for a row with op and the trade attributes, numbers as text."""
+def with_trade_alert(events: DataFrame) -> DataFrame:
+    """Add `message` to rows with op and the trade attributes, numbers as text."""
+
+    # Spelled out for each number, the formatting would compile to a method too long for the JIT.
+    def printed(pattern: str, *names: str) -> Column:
+        return F.transform(F.array(*names), lambda text: format_decimal(text, pattern))
+
+    numbers = {
+        "_coins": printed(COIN_PATTERN, "amount", "commission"),
+        "_prices": printed(PRICE_PATTERN, "unit_price", "total_price"),
+    }
     event_icons = [F.when(F.col("op") == op, icon) for op, icon in EVENT_ICONS.items()]
     values = {
         "event_icon": F.coalesce(*event_icons, F.lit(OTHER_EVENT_ICON)),
         "side_icon": F.when(is_side(BUY), BUY_ICON).otherwise(OTHER_SIDE_ICON),
         "fiat_symbol": F.coalesce("fiat_symbol", F.lit("")),
-        "amount": format_decimal(F.col("amount"), COIN_PATTERN),
-        "unit_price": format_decimal(F.col("unit_price"), PRICE_PATTERN),
-        "total_price": format_decimal(F.col("total_price"), PRICE_PATTERN),
-        "commission": format_decimal(F.col("commission"), COIN_PATTERN),
+        "amount": F.col("_coins")[0],
+        "commission": F.col("_coins")[1],
+        "unit_price": F.col("_prices")[0],
+        "total_price": F.col("_prices")[1],
         "create_time": day_first_text(local_time(F.col("create_time"))),
     }
-    return fill_template(TRADE_ALERT, values)
+    message = fill_template(TRADE_ALERT, values)
+    return events.withColumns(numbers).withColumn("message", message).drop(*numbers)
 
 
 def review_alert() -> Column:

@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN = rf"\A *{_MANTISSA} *\z"
-_SCIENTIFIC = rf"\A *{_MANTISSA}[eE][+-]?[0-9]++ *\z"
+_DECIMAL = rf"\A *{_MANTISSA}(?:[eE][+-]?[0-9]++)? *\z"
+# An extreme exponent must not reach a decimal cast, which would expand it digit by digit.
+_CASTABLE = rf"\A *{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})? *\z"
 
 
 def is_decimal_text(text: Column) -> Column:
     """Whether text is a sign, ASCII digits with a point, and an exponent; outer spaces allowed."""
-    return text.rlike(_PLAIN) | text.rlike(_SCIENTIFIC)
+    return text.rlike(_DECIMAL)
 
 
 def parse_decimal(text: Column, kind: DecimalType) -> Column:
     """Decimal text rounded half away from zero to `kind`; null for other text and for overflow."""
-    exact = text.try_cast(kind)
-    # An extreme exponent must not reach the cast, which would expand it digit by digit.
-    size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 1e-40, F.lit(0).cast(kind)).when(size < 1e40, exact)
-    return F.when(text.rlike(_PLAIN), exact).when(text.rlike(_SCIENTIFIC), scientific)
+    is_zero = is_decimal_text(text) & (text.try_cast("double") == 0)
+    return F.coalesce(
+        F.when(text.rlike(_CASTABLE), text.try_cast(kind)), F.when(is_zero, F.lit(0).cast(kind))
+    )
 
 
 def decimal_places(text: Column) -> Column:
@@ -58,9 +58,13 @@ def format_decimal(text: Column, pattern: str) -> Column:
     The text is read with as many decimals as its size leaves room for, so that it is rounded
     only once. Beyond 38 digits it is printed as the nearest double.
     """
-    exact = [parse_decimal(text, DecimalType(38, scale)) for scale in (26, 12, 8, 0)]
+
+    def printed(number: Column) -> Column:
+        return F.call_function("format_number", number, F.lit(pattern))
+
+    exact = [printed(text.try_cast(f"decimal(38,{scale})")) for scale in (26, 12, 8, 0)]
     nearest = text.try_cast("double")
-    huge = F.when(is_decimal_text(text) & (F.abs(nearest) < float("inf")), nearest)
     return F.coalesce(
-        *(F.call_function("format_number", value, F.lit(pattern)) for value in (*exact, huge))
+        F.when(text.rlike(_CASTABLE), F.coalesce(*exact)),
+        F.when(is_decimal_text(text) & (F.abs(nearest) < float("inf")), printed(nearest)),
     )

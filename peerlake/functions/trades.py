@@ -13,6 +13,7 @@ SELL = "SELL"
 LOCAL_FIAT = "vnd"
 STABLECOIN = "usdt"
 MARKET = ("asset", "fiat")
+NAME = "counter_part_nick_name"
 
 MAX_CODE_LENGTH = 16
 
@@ -45,7 +46,7 @@ def net_volume() -> Column:
 
 def counterparty() -> Column:
     """The other trader's name, exactly as written; null where it is empty."""
-    return F.nullif(F.col("counter_part_nick_name"), F.lit(""))
+    return F.nullif(F.col(NAME), F.lit(""))
 
 
 def first_time(*epoch_ms: Column) -> Column:
@@ -53,9 +54,14 @@ def first_time(*epoch_ms: Column) -> Column:
     return F.coalesce(*(F.when(time != 0, time) for time in epoch_ms))
 
 
+def ledger_number(name: str) -> Column:
+    """A text number in the ledger's type; null where it is unreadable or too large."""
+    return parse_decimal(F.col(name), LEDGER_NUMBER)
+
+
 def ledger_numbers() -> dict[str, Column]:
-    """The four text numbers in the ledger's type; null where unreadable or too large."""
-    return {name: parse_decimal(F.col(name), LEDGER_NUMBER) for name in NUMBER_COLUMNS}
+    """All four text numbers in the ledger's type."""
+    return {name: ledger_number(name) for name in NUMBER_COLUMNS}
 
 
 def ledger_numbers_or_zero(blanks: Sequence[str] = ("",)) -> dict[str, Column]:

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.statuses import is_completed
-from peerlake.functions.trades import BUY, is_side
-from peerlake.reports.counterparties import NAME
+from peerlake.functions.trades import BUY, NAME, is_side
 from peerlake.runtime import cached, materialize
 
 

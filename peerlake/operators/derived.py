@@ -1,11 +1,15 @@
 """Tables that follow another table, doing only the work that its changes call for."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from peerlake.sources.table import Snapshot, Table
+from peerlake.operators.frames import union_all
+from peerlake.sources.table import Snapshot, Table, partition_of
+
+Derivation = Callable[[DataFrame], DataFrame]
 
 _MARK = "source"
 
@@ -21,10 +25,7 @@ def version_reached(target: Snapshot, source: Snapshot) -> int:
 
 
 def refresh_partitions(
-    source: Snapshot,
-    target: Table,
-    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    rebalance: bool = True,
+    source: Snapshot, target: Table, derive: Derivation = lambda rows: rows, rebalance: bool = True
 ) -> Snapshot:
     """Recompute the target's partitions whose source partitions changed since the last refresh.
 
@@ -36,10 +37,40 @@ def refresh_partitions(
     reached = version_reached(current, source)
     if reached == source.version:
         return current
-    changed = source.partitions_changed_since(reached)
+    changed = _partitions(source.folders_added_since(reached))
+    changed |= _partitions(source.folders_retired_since(reached))
     return current.commit(
         derive(source.read(source.folders_of(changed))),
         retire=current.folders_of(changed) if reached else current.folders,
         marks=progress_mark(source),
         rebalance=rebalance,
     )
+
+
+def refresh_totals(source: Snapshot, target: Table, add_up: Derivation) -> Snapshot:
+    """Like `refresh_partitions`, for an aggregation that can also add up its own results.
+
+    A partition that only grew is not read again: its new rows are added to its stored totals.
+    """
+    current = target.snapshot()
+    reached = version_reached(current, source)
+    if reached in (0, source.version):
+        return refresh_partitions(source, target, add_up)
+    added = source.folders_added_since(reached)
+    rewritten = _partitions(source.folders_retired_since(reached))
+    grown = _partitions(added) - rewritten
+    uncounted = source.read({*added, *source.folders_of(rewritten)})
+    totals = add_up(union_all([uncounted, current.read(current.folders_of(grown))]))
+    return current.commit(totals, current.folders_of(grown | rewritten), progress_mark(source))
+
+
+def changed_rows(source: Snapshot, version: int) -> DataFrame:
+    """The rows that came or went after an earlier version, in a table of distinct rows."""
+    came = source.read(source.folders_added_since(version))
+    went = source.table.snapshot(version).read(source.folders_retired_since(version))
+    sightings = came.unionByName(went).groupBy(*came.columns).count()
+    return sightings.where(F.col("count") == 1).drop("count")
+
+
+def _partitions(folders: Iterable[str]) -> set[str]:
+    return set(map(partition_of, folders))

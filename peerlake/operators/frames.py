@@ -35,10 +35,3 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     It does not look through a generator.
     """
     return rows.select("*", F.explode_outer(F.array(value)).alias(name))
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on equally named keys, in which null matches null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

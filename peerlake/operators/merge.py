@@ -59,12 +59,15 @@ def only(*names: str) -> Assignments:
 
 @dataclass(frozen=True)
 class MergeRule:
-    """What happens to a stored row when a row with its key comes in; by default nothing."""
+    """What happens to a stored row when a row with its key comes in; by default nothing.
+
+    An incoming row that meets `delete_when` removes the stored row and is never inserted.
+    """
 
     keys: Sequence[str]
     update_when: Condition = never
     update: Assignments = whole_row
-    delete_when: Condition = never
+    delete_when: Callable[[Side], Column] = lambda incoming: F.lit(False)
 
 
 @dataclass(frozen=True)
@@ -79,9 +82,10 @@ class MergeCounts:
 
 def merge_actions(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
     """The key and `action` of each incoming row: what a merge would do, without doing it."""
-    joined = _pair(stored, incoming, rule, "right")
     old, new = _sides(stored, incoming)
-    action = F.when(old[rule.keys[0]].isNull(), INSERTED).otherwise(_action(old, new, rule))
+    unmatched = F.when(rule.delete_when(new), KEPT).otherwise(INSERTED)
+    action = F.when(old[rule.keys[0]].isNull(), unmatched).otherwise(_action(old, new, rule))
+    joined = _pair(stored, incoming, rule, "right")
     return joined.select(*(new[key] for key in rule.keys), action.alias("action"))
 
 
@@ -94,30 +98,29 @@ def merge_into(
     folders that hold an updated or deleted row are rewritten; inserts are appended.
     """
     base = table.snapshot()
+    deletes = rule.delete_when({name: F.col(name) for name in incoming.columns})
+    upserts = incoming.where(~deletes.eqNullSafe(True))
     if not base.folders:
-        return MergeCounts(inserted=base.commit(incoming, marks=marks).rows_written)
+        return MergeCounts(inserted=base.commit(upserts, marks=marks).rows_written)
 
-    key = F.col(rule.keys[0])
     with cached(incoming):
-        # Filling the cache also tells Spark whether the incoming side is small enough to broadcast.
-        total, low, high = incoming.agg(F.count("*"), F.min(key), F.max(key)).first()
-        with cached(_matches(base, incoming, rule, key.between(low, high))) as matches:
+        # Filling the cache also tells Spark whether the incoming side is small enough to
+        # broadcast, in which case the stored keys are scanned but not shuffled.
+        offered = upserts.count()
+        with cached(_matches(base, incoming, rule)) as matches:
             counts, stale = _tally(matches)
-            counts[INSERTED] = total - counts.total()
+            counts[INSERTED] = offered - counts[UPDATED] - counts[KEPT]
             if stale or counts[INSERTED] or marks:
                 rewritten = _apply(base.read(stale), incoming, rule)
-                added = incoming.join(matches, list(rule.keys), "left_anti")
+                added = upserts.join(matches, list(rule.keys), "left_anti")
                 rows = rewritten.unionByName(added.select(*rewritten.columns))
                 base.commit(rows, retire=stale, marks=marks)
     return MergeCounts(**counts)
 
 
-def _matches(base: Snapshot, incoming: DataFrame, rule: MergeRule, in_range: Column) -> DataFrame:
-    """Key, action and folder of each stored row that has an incoming row.
-
-    Keys grow with time, so their range lets Parquet statistics skip most of an old table.
-    """
-    stored = base.read().withColumn("_folder", base.folder_column()).where(in_range)
+def _matches(base: Snapshot, incoming: DataFrame, rule: MergeRule) -> DataFrame:
+    """Key, action and folder of each stored row that has an incoming row."""
+    stored = base.read().withColumn("_folder", base.folder_column())
     old, new = _sides(stored, incoming)
     return _pair(stored, incoming, rule, "inner").select(
         *(old[key] for key in rule.keys), _action(old, new, rule).alias("_action"), "_folder"
@@ -162,7 +165,7 @@ def _sides(stored: DataFrame, incoming: DataFrame) -> tuple[Side, Side]:
 
 def _action(old: Side, new: Side, rule: MergeRule) -> Column:
     return (
-        F.when(rule.delete_when(old, new), DELETED)
+        F.when(rule.delete_when(new), DELETED)
         .when(rule.update_when(old, new), UPDATED)
         .otherwise(KEPT)
     )

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from peerlake.operators.frames import join_null_safe
+from peerlake.operators.joins import join_null_safe
 from peerlake.runtime import materialize
 
 _SLICE = "_slice"
@@ -36,6 +36,10 @@ def _before_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _everywhere(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def running_total(value: Column, kind: str) -> Scan:
     """The sum up to and including each row, in the SQL type `kind` (at most 37 digits wide)."""
 
@@ -50,6 +54,16 @@ def running_total(value: Column, kind: str) -> Scan:
     )
 
 
+def group_total(value: Column) -> Scan:
+    """The sum over each row's whole group."""
+    return Scan(
+        inside=lambda window: F.sum(value).over(_everywhere(window)),
+        summary=F.sum(value),
+        carry=lambda total, window: F.sum(total).over(_everywhere(window)),
+        combine=lambda inside, carry: F.coalesce(carry, inside),
+    )
+
+
 def last_known(value: Column) -> Scan:
     """The latest non-null value up to and including each row."""
     return Scan(

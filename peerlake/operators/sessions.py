@@ -5,27 +5,21 @@ slot no longer than the gap. A slot never spans two sessions, so only the slots
 the calendar bounds how many a key has.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 
 def time_slots(
-    events: DataFrame, keys: Sequence[str], time_ms: str, gap_ms: int, totals: Mapping[str, Column]
+    spans: DataFrame, keys: Sequence[str], gap_ms: int, totals: Sequence[str]
 ) -> DataFrame:
-    """Per key and slot: start_ms and end_ms of its events, and the additive aggregates `totals`."""
-    slot = F.call_function("div", F.col(time_ms), F.lit(gap_ms))
-    before_1970 = F.col(time_ms) < 0
-    return (
-        events.groupBy(*keys, slot.alias("_slot"), before_1970.alias("_negative"))
-        .agg(
-            F.min(time_ms).alias("start_ms"),
-            F.max(time_ms).alias("end_ms"),
-            *(total.alias(name) for name, total in totals.items()),
-        )
-        .drop("_slot", "_negative")
-    )
+    """Add up events, or earlier results, per key and slot.
+
+    Both have start_ms and end_ms, which are equal for an event, and the columns `totals`.
+    """
+    slot = F.try_subtract("start_ms", F.pmod("start_ms", gap_ms)).alias("_part")
+    return _add_up(spans.groupBy(*keys, slot), totals)
 
 
 def join_slots(
@@ -35,13 +29,10 @@ def join_slots(
     in_order = Window.partitionBy(*keys).orderBy("start_ms")
     continues = F.try_subtract("start_ms", F.lag("end_ms").over(in_order)) <= gap_ms
     opened = slots.withColumn("_opens", F.when(continues, 0).otherwise(1))
-    return (
-        opened.withColumn("_session", F.sum("_opens").over(in_order))
-        .groupBy(*keys, "_session")
-        .agg(
-            F.min("start_ms").alias("start_ms"),
-            F.max("end_ms").alias("end_ms"),
-            *(F.sum(name).alias(name) for name in totals),
-        )
-        .drop("_session")
-    )
+    numbered = opened.withColumn("_part", F.sum("_opens").over(in_order))
+    return _add_up(numbered.groupBy(*keys, "_part"), totals)
+
+
+def _add_up(parts: GroupedData, totals: Sequence[str]) -> DataFrame:
+    extent = [F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")]
+    return parts.agg(*extent, *(F.sum(name).alias(name) for name in totals)).drop("_part")

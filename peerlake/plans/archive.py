@@ -5,15 +5,18 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from peerlake.functions.clock import day_parts
 from peerlake.functions.json_values import json_integer, json_text
 from peerlake.functions.statuses import status_priority
 from peerlake.functions.trades import first_time
 from peerlake.operators.json_objects import with_json_object
-from peerlake.plans.silver import SILVER_COLUMNS, with_silver_types
+from peerlake.operators.merge import MergeCounts, merge_into
+from peerlake.operators.ranking import first_per_key
+from peerlake.plans.silver import SILVER_COLUMNS, STATUS_ADVANCES, with_silver_types
 from peerlake.schemas import NUMBER_COLUMNS, TRADE, TRADE_COLUMNS, struct_of
+from peerlake.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +29,11 @@ LEDGER_TIME_KEYS = ("create_time_ms", "create_time", "createTime", "timestamp")
 # As variants, these fields tell an absent key (SQL null) from one that holds JSON null.
 _VARIANTS = (*NUMBER_COLUMNS, *CAMEL_CASE, *CAMEL_CASE.values(), *LEDGER_TIME_KEYS)
 _LINE = struct_of(TRADE, **dict.fromkeys(_VARIANTS, VariantType()))
+_TIMES = struct_of(**dict.fromkeys(SILVER_TIME_KEYS, VariantType()))
+
+
+def _objects(lines: DataFrame, fields: StructType) -> DataFrame:
+    return with_json_object(lines, "payload", fields, "line").where(F.col("line").isNotNull())
 
 
 def _first_present(*keys: str) -> Column:
@@ -53,19 +61,28 @@ def silver_layout(lines: DataFrame, run_date: date) -> DataFrame:
     An absent number is 0, while one that is null or unreadable stays null. A line without any
     time field is dated `run_date`, and their number is logged as a warning.
     """
-    objects = with_json_object(lines, "payload", _LINE, "line").where(F.col("line").isNotNull())
     time = _first_present(*SILVER_TIME_KEYS)
-    if timeless := objects.where(time.isNull()).count():
+    if timeless := _objects(lines, _TIMES).where(time.isNull()).count():
         logger.warning("%d lines have no time field and are dated %s", timeless, run_date)
 
     numbers = {
         name: F.when(_value(name).isNull(), "0").otherwise(json_text(_value(name)))
         for name in NUMBER_COLUMNS
     }
-    trades = objects.withColumns(_text_attributes() | numbers | {"create_time": json_integer(time)})
+    attributes = _text_attributes() | numbers | {"create_time": json_integer(time)}
+    trades = _objects(lines, _LINE).withColumns(attributes)
     trade_date = F.when(time.isNull(), F.lit(run_date.isoformat()).cast("date"))
     dated = with_silver_types(trades).withColumn("trade_date", F.coalesce(trade_date, "trade_date"))
     priority = {"status_priority": status_priority(F.col("order_status"))}
     return dated.withColumns(day_parts(F.col("trade_date")) | priority).select(
         "line_id", *SILVER_COLUMNS
     )
+
+
+def merge_archive(lines: DataFrame, silver: Table, run_date: date) -> MergeCounts:
+    """Merge each archived order into silver, from its first line of the highest priority."""
+    keyed = silver_layout(lines, run_date).dropna(subset="order_number")
+    best = first_per_key(keyed, ["order_number"], [F.desc("status_priority"), "line_id"])
+    counts = merge_into(silver, best.drop("line_id"), STATUS_ADVANCES)
+    logger.info("merged the archive into %s: %s", silver.location, counts)
+    return counts

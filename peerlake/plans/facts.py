@@ -29,11 +29,7 @@ def row_hash(columns: Sequence[str] = HASHED_COLUMNS) -> Column:
 
 
 def with_market_keys(rows: DataFrame, assets: DataFrame, fiats: DataFrame) -> DataFrame:
-    """Add date_key, asset_key and fiat_key; each is null where its value is.
-
-    The codes come from the data, so there is no broadcast hint: Spark broadcasts a dimension
-    while its stored size allows, and splits the hot market's partition otherwise.
-    """
+    """Add date_key, asset_key and fiat_key; each is null where its value is."""
     asset_keys = assets.select(F.col("asset_code").alias("asset"), "asset_key")
     fiat_keys = fiats.select(F.col("fiat_code").alias("fiat"), "fiat_key")
     keyed = rows.join(asset_keys, "asset", "left").join(fiat_keys, "fiat", "left")

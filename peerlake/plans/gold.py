@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlake.functions.clock import DAY_PARTS
 from peerlake.operators.checks import require_unique
 from peerlake.operators.derived import progress_mark, refresh_partitions, version_reached
+from peerlake.operators.joins import broadcast_if_few
 from peerlake.operators.merge import MergeCounts, merge_into
 from peerlake.plans import dimensions, facts
-from peerlake.runtime import run_together
+from peerlake.runtime import cached, run_together
 from peerlake.sources.files import Location
 from peerlake.sources.releases import PublishTarget
 from peerlake.sources.table import Table
@@ -29,6 +30,9 @@ DAILY_FACT = "fact_trades_daily"
 ORDER_DIMENSIONS = (DIM_STATUS, DIM_DATE, DIM_ASSET, DIM_FIAT)
 DAILY_DIMENSIONS = (DIM_DATE, DIM_ASSET, DIM_FIAT)
 
+# The silver column that gives a dimension its members; the statuses are a fixed list.
+_MEMBER_COLUMNS = {DIM_DATE: "trade_date", DIM_ASSET: "asset", DIM_FIAT: "fiat"}
+
 FactBuilder = Callable[[DataFrame, DataFrame, DataFrame, datetime], DataFrame]
 
 
@@ -48,27 +52,38 @@ class Gold:
         """The current rows of a table."""
         return self.table(name).read()
 
+    def lookup(self, name: str) -> DataFrame:
+        """A dimension for joining. It is always written whole, so its last write gives its size."""
+        dimension = self.table(name).snapshot()
+        return broadcast_if_few(dimension.read(), dimension.rows_written)
+
 
 def refresh_dimensions(orders: DataFrame, gold: Gold, names: Sequence[str]) -> None:
-    """Replace the named dimensions. Assets and fiats keep the keys that stored facts point to."""
+    """Replace the named dimensions, from one scan of the orders.
+
+    Assets and fiats keep the keys that stored facts point to.
+    """
+    columns = [column for name, column in _MEMBER_COLUMNS.items() if name in names]
+    members = orders.select(*columns).distinct()
 
     def refresh(name: str) -> None:
         table = gold.table(name)
         stored = table.read() if table.exists() else None
         build = {
             DIM_STATUS: lambda: dimensions.status_dimension(gold.spark),
-            DIM_DATE: lambda: dimensions.date_dimension(orders),
-            DIM_ASSET: lambda: dimensions.asset_dimension(orders, stored, _now()),
-            DIM_FIAT: lambda: dimensions.fiat_dimension(orders, stored),
+            DIM_DATE: lambda: dimensions.date_dimension(members),
+            DIM_ASSET: lambda: dimensions.asset_dimension(members, stored, _now()),
+            DIM_FIAT: lambda: dimensions.fiat_dimension(members, stored),
         }
         table.overwrite(build[name]())
 
-    run_together(gold.spark, *(partial(refresh, name) for name in names))
+    with cached(members):
+        run_together(gold.spark, *(partial(refresh, name) for name in names))
 
 
 def fact_rows(build: FactBuilder, gold: Gold, orders: DataFrame) -> DataFrame:
     """The rows of a fact for some orders, keyed by the stored dimensions and stamped now."""
-    return build(orders, gold.read(DIM_ASSET), gold.read(DIM_FIAT), _now())
+    return build(orders, gold.lookup(DIM_ASSET), gold.lookup(DIM_FIAT), _now())
 
 
 def load_order_fact(silver: Table, gold: Gold, target: PublishTarget | None = None) -> int:
@@ -131,8 +146,10 @@ def _load(
     written = 0
     if version_reached(table.snapshot(), source) < source.version:
         orders, per_order = source.read(), fact == ORDER_FACT
-        checks = [partial(require_unique, orders, ["order_number"])] if per_order else []
-        run_together(gold.spark, *checks, partial(refresh_dimensions, orders, gold, dimension_names))
+        steps = [partial(refresh_dimensions, orders, gold, dimension_names)]
+        if per_order:
+            steps.append(partial(require_unique, orders, ["order_number"]))
+        run_together(gold.spark, *steps)
         derive = partial(fact_rows, build, gold)
         written = refresh_partitions(source, table, derive, rebalance=not per_order).rows_written
     logger.info("wrote %d rows to %s", written, table.location)

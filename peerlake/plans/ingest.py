@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.clock import to_batch_id, to_epoch_ms
 from peerlake.functions.ranges import calendar_range
+from peerlake.operators.joins import broadcast_if_few
 from peerlake.operators.ranking import first_per_key
 from peerlake.schemas import MISSING_NUMBER, NUMBER_COLUMNS, TRADE_COLUMNS
 from peerlake.sources.landing import LandingZone
@@ -53,7 +54,8 @@ def page_records(pages: DataFrame) -> DataFrame:
 def fetched_trades(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Per run and order, the last fetched record whose time lies in the run's range."""
     ranges = with_ranges(runs).select("run_id", "started_at", "start_ms", "end_ms")
-    records = page_records(pages.join(ranges, "run_id")).where(in_run_range(F.col("create_time")))
+    ranged = pages.join(broadcast_if_few(ranges), "run_id")
+    records = page_records(ranged).where(in_run_range(F.col("create_time")))
     last_read = [F.desc("page_no"), F.desc("record_no")]
     trades = first_per_key(records, ["run_id", "order_number"], last_read)
     return trades.select("run_id", "started_at", *TRADE_COLUMNS)

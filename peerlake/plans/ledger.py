@@ -1,7 +1,7 @@
 """The ledger: the relational trade table, with its constraints and its ways of loading.
 
-A stored ledger has the fourteen trade attributes, trade_date as its partition, and four columns
-that say where a row came from:
+A stored ledger has the fourteen trade attributes, the year, month and day of the trade as its
+partitions, and four columns that say where a row came from:
 
 - origin: `ledger` for the rows it was created with, else `inserted`
 - line_id: the archive line that the row was backfilled from
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import local_date
+from peerlake.functions.clock import DAY_PARTS, day_parts, local_date
 from peerlake.functions.trades import broken_ledger_rules, ledger_numbers_or_zero
 from peerlake.operators.frames import with_computed
 from peerlake.operators.merge import MergeCounts, MergeRule, always, merge_into
@@ -49,13 +49,13 @@ class ScreeningReport:
 
 def ledger_table(spark: SparkSession, path: object) -> Table:
     """The ledger at a path. Recent orders change most, so an upsert rewrites few of its days."""
-    return Table(spark, path, ["trade_date"])
+    return Table(spark, path, DAY_PARTS)
 
 
 def ledger_rows(trades: DataFrame, **lineage: Column) -> DataFrame:
     """Trades with typed numbers in the stored layout; `lineage` overrides the defaults."""
     added = {
-        "trade_date": local_date(F.col("create_time")),
+        **day_parts(local_date(F.col("create_time"))),
         "origin": F.lit("inserted"),
         "line_id": F.lit(None).cast("long"),
         "status_changes": F.lit(0).cast("long"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from peerlake.functions.clock import parse_time, utc_literal
 from peerlake.functions.csv_records import split_record, unquote
 from peerlake.operators.frames import with_computed
+from peerlake.operators.joins import broadcast_if_few
 from peerlake.operators.merge import MergeRule, merge_into
 from peerlake.operators.ranking import first_per_key
 from peerlake.runtime import cached
@@ -33,6 +34,7 @@ MAX_LENGTHS = {
     "source": 50,
     "sentiment": 50,
 }
+UPLOAD_COLUMNS = ("review", "sentiment")
 # What an uploaded comment gets for the columns that its file does not have.
 UPLOAD_DEFAULTS = {
     "product_id": "undefined",
@@ -62,7 +64,7 @@ def create_review_table(reviews: DataFrame, table: Table) -> None:
 
 def uploaded_comments(lines: DataFrame) -> DataFrame:
     """The records of uploaded `comment,label` files as review and sentiment; null if malformed."""
-    return _split(lines, ["review", "sentiment"])
+    return _split(lines, UPLOAD_COLUMNS)
 
 
 def load_uploads(
@@ -73,7 +75,7 @@ def load_uploads(
     A review's id is derived from its record, so a retried task or load adds nothing twice.
     `quarantine` is replaced. `export_folder` gets the prepared rows as CSV with a header.
     """
-    reason = F.coalesce(_shape_problem(), _length_problem(["review", "sentiment"]))
+    reason = F.coalesce(_shape_problem(), _length_problem(UPLOAD_COLUMNS))
     load_time = utc_literal(datetime.now(timezone.utc))
     identity = F.to_json(F.struct("file_name", "line_id", "csv_record"))
     added = {name: F.lit(value) for name, value in UPLOAD_DEFAULTS.items()} | {
@@ -120,7 +122,8 @@ def bulk_copy(lines: DataFrame, table: Table, refusals: Table) -> LoadReport:
                 F.count("*").alias("bad_records"),
             )
         )
-        accepted = judged.join(refused.read(), "file_name", "left_anti")
+        refused_files = broadcast_if_few(refused.read(), refused.rows_written)
+        accepted = judged.join(refused_files, "file_name", "left_anti")
         first = first_per_key(accepted, ["review_id"], ["line_id"]).select(*_STORED_COLUMNS)
         inserted = merge_into(table, first, _INSERT_IF_ABSENT).inserted
     report = LoadReport(inserted, refused.rows_written)

@@ -99,6 +99,7 @@ def upsert_runs(runs: DataFrame, pages: DataFrame, ledger: Table) -> dict[str, i
 
 def publish_changes(ledger: Table, topic: Location) -> None:
     """Put one JSON event on a file topic for each applied change that is not there yet."""
+    topic.make_folder()
     for journal, segment in _unpublished(ledger, topic):
         first_position = journal.version * _POSITIONS_PER_VERSION
         changes = _changes(_added_by(journal))

@@ -78,6 +78,11 @@ def fifo_sale_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.fifo_costs(inputs.ledger(spark, data_dir))
 
 
+def realised_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's monthly profit on the coins that it sold."""
+    return inventory.monthly_profit(inputs.ledger(spark, data_dir))
+
+
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's stock and average cost from day to day."""
     return inventory.average_costs(inputs.ledger(spark, data_dir))
@@ -88,6 +93,16 @@ def spread_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.trailing_spreads(inputs.ledger(spark, data_dir))
 
 
+def market_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's opening, highest, lowest and closing price per day."""
+    return markets.daily_candles(inputs.ledger(spark, data_dir))
+
+
+def counterparty_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new counterparties come back in later months."""
+    return counterparties.retention(inputs.ledger(spark, data_dir))
+
+
 def counterparty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every counterparty."""
     return counterparties.profiles(inputs.orders(spark, data_dir))
@@ -136,8 +151,8 @@ def order_cancel_risk(
     is_newer = F.col("create_time") >= int(since.timestamp()) * SECOND_MS
     folder = Location(spark, new_work_folder(spark, "cancel-risk"))
     model = CancelRiskModel.train(orders.where(~is_newer), folder)
-    risks = model.score(orders.where(is_newer)).select("order_number", "order_status", "cancel_risk")
-    scored = materialize(risks, "risks")
+    risks = model.score(orders.where(is_newer))
+    scored = materialize(risks.select("order_number", "order_status", "cancel_risk"), "risks")
     logger.info("area under the ROC curve on the newer orders: %s", area_under_roc(scored))
     return scored.select("order_number", was_cancelled().alias("cancelled"), "cancel_risk")
 

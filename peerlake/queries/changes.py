@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlake.queries import _inputs as inputs
 from peerlake.reports import lifecycles
 from peerlake.runtime import new_work_folder
+from peerlake.sources.chat import OUTCOME, Delivery
 from peerlake.sources.envelopes import trade_events
 from peerlake.sources.inputs import read_input
 from peerlake.streaming.alerts import TradeAlerts
@@ -21,6 +22,15 @@ def trade_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume(TradeAlerts, spark, data_dir).select("message_id", "message")
 
 
+def trade_alert_delivery(
+    spark: SparkSession, data_dir: str, delivery: Delivery | None = None
+) -> DataFrame:
+    """Send every alert, by default as a dry run, and list each with its attempts and outcome."""
+    alerts = TradeAlerts(spark, new_work_folder(spark, "stream"), delivery)
+    sent = alerts.run(inputs.topic(spark, data_dir))
+    return sent.select("message_id", "order_number", *OUTCOME.fieldNames(), "message")
+
+
 def change_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as a typed change log."""
     return _consume(ChangeLog, spark, data_dir)
@@ -99,9 +109,14 @@ def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycles.outcome_odds(_events(spark, data_dir))
 
 
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders wait in each open status at the end of each day."""
+    return lifecycles.daily_backlog(_events(spark, data_dir))
+
+
 def _consume(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     return job(spark, new_work_folder(spark, "stream")).run(inputs.topic(spark, data_dir))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trade_events(read_input(spark, data_dir, "trade_changes"))
+    return trade_events(read_input(spark, data_dir, "trade_changes"), [])

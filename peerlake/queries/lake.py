@@ -67,9 +67,9 @@ def landing_to_bronze_stream(
     lake = inputs.new_lake(spark)
     feed = BronzeFeed(spark, lake.bronze.location)
     for arrivals in inputs.landed_around(spark, data_dir, cutover):
-        if lake.landing.land(arrivals):
-            feed.run(lake.landing.read_stream())
-    return feed.result().drop("run_id")
+        lake.landing.land(arrivals)
+        stored = feed.run(lake.landing.read_stream())
+    return stored.drop("run_id")
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

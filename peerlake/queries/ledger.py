@@ -17,7 +17,7 @@ from peerlake.plans.ingest import fetched_trades
 from peerlake.plans.ledger import backfill_ledger, create_ledger, ledger_table, overwrite_statuses
 from peerlake.plans.snapshot_diff import diff_events
 from peerlake.queries import _inputs as inputs
-from peerlake.runtime import new_work_folder, run_together
+from peerlake.runtime import materialize, new_work_folder, run_together
 from peerlake.schemas import TRADE_COLUMNS
 from peerlake.sources.exports import EXPORT_FORMATS, read_export
 from peerlake.sources.inputs import input_path, read_input
@@ -46,7 +46,7 @@ def hourly_change_run(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = TradeAlerts(spark, f"{folder}/alerts")
     runs, pages = inputs.runs_and_pages(spark, data_dir)
     run_hourly(runs, pages, _stored_ledger(spark, data_dir), f"{folder}/topic", alerts)
-    return alerts.result().select(
+    return alerts.read().select(
         "run_id", "order_number", "op", "old_status", "order_status", "message"
     )
 
@@ -70,8 +70,7 @@ def snapshot_diff_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events that turn the ledger into the orders as they last landed, and list them."""
     latest = history.last_seen(inputs.landed(spark, data_dir).dropna(subset="order_number"))
     events = diff_events(inputs.ledger(spark, data_dir), latest.withColumns(ledger_numbers()))
-    stored = Table(spark, new_work_folder(spark, "events")).snapshot().commit(events, rebalance=False)
-    return stored.read().select(
+    return materialize(events, "events").select(
         *("order_number", "op", "changed_columns"),
         F.col("before.order_status").alias("before_status"),
         F.col("after.order_status").alias("after_status"),
@@ -90,7 +89,7 @@ def ledger_extract_table(spark: SparkSession, data_dir: str) -> DataFrame:
     name, folder = f"completed_trades_{uuid.uuid4().hex[:12]}", new_work_folder(spark, "extract")
     for _ in range(2):
         rows = source.read(spark).withColumn("trade_month", month)
-        save_named_table(rows, name, folder, "overwrite", ["trade_month"])
+        save_named_table(rows, name, f"{folder}/completed_trades", "overwrite", ["trade_month"])
     return spark.table(name)
 
 

@@ -7,7 +7,7 @@ from peerlake.plans import facts, gold
 from peerlake.plans.bronze import bronze_rows
 from peerlake.plans.ledger import Screening
 from peerlake.queries import _inputs as inputs
-from peerlake.reports import audits
+from peerlake.reports import audits, markets
 from peerlake.runtime import materialize, new_work_folder
 
 
@@ -72,3 +72,8 @@ def lake_ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's orders land and complete."""
     return audits.arrival_delays(inputs.landed(spark, data_dir))
+
+
+def price_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's trades whose total is not their amount times their price."""
+    return markets.price_mismatches(inputs.ledger(spark, data_dir))

@@ -78,8 +78,7 @@ def review_sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = review_loads.uploaded_comments(read_input(spark, data_dir, "review_uploads"))
     model = sentiment.SentimentModel.train(comments)
     filled = sentiment.fill_sentiments(inputs.reviews(spark, data_dir), model)
-    copy = Table(spark, new_work_folder(spark, "reviews")).snapshot().commit(filled, rebalance=False)
-    return copy.read().select(
+    return materialize(filled, "reviews").select(
         *("review_id", "stored_sentiment", "predicted_sentiment", "filled"),
         F.col("sentiment").alias("final_sentiment"),
     )

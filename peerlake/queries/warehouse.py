@@ -1,16 +1,19 @@
 """The gold star schema: dimensions, facts and publishing."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.operators.frames import union_all
+from peerlake.operators.joins import broadcast_if_few
 from peerlake.operators.merge import merge_actions
 from peerlake.plans import dimensions, facts, gold
 from peerlake.plans.daily_run import Lake, run_daily
 from peerlake.plans.silver import merge_silver, silver_orders
 from peerlake.queries import _inputs as inputs
+from peerlake.reports.audits import key_integrity
 from peerlake.reports.dashboards import orders_per_status
 from peerlake.runtime import cached, new_work_folder, run_together
 from peerlake.sources.releases import PublishTarget
@@ -94,7 +97,7 @@ def gold_fact_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CU
         gold.merge_order_fact(orders, store)
 
     hashed = orders.select("order_number", facts.row_hash().alias("row_hash"))
-    resolved = _resolve({name: store.read(name) for name in _TABLE_KEYS})
+    resolved = _resolve(_stored_star(store), [gold.DIM_ASSET, gold.DIM_FIAT])
     return resolved.join(merge_actions(before, hashed, facts.HASH_CHANGED), "order_number").select(
         *("order_number", "date_key", "asset_code", "fiat_code", "status_key", "trade_type"),
         *("amount", "unit_price", "total_price", "commission", "net_volume"),
@@ -102,6 +105,15 @@ def gold_fact_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CU
     )
 
 
+def gold_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema, and check each key of the order fact against its dimension."""
+    lake = _lake_with_silver(inputs.landed(spark, data_dir))
+    has_orders = gold.load_order_fact(lake.silver, lake.gold)
+    star = _stored_star(lake.gold) if has_orders else _empty_star(spark, data_dir)
+    by_key = {_TABLE_KEYS[name]: star[name] for name in gold.ORDER_DIMENSIONS}
+    return key_integrity(star[gold.ORDER_FACT], by_key)
+
+
 def gold_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily fact from silver, and read it back."""
     lake = _lake_with_silver(inputs.landed(spark, data_dir))
@@ -165,7 +177,8 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     target = PublishTarget(spark, new_work_folder(spark, "published"))
     lake.landing.land(inputs.landed(spark, data_dir))
     run_daily(*inputs.runs_and_pages(spark, data_dir), lake, target, retry_pause_seconds=1)
-    return _resolve(target.read() or _empty_star(spark, data_dir)).select(
+    star = target.read() or _empty_star(spark, data_dir)
+    return _resolve(star, gold.ORDER_DIMENSIONS).select(
         *("order_number", *_MEMBER_NAMES.values()),
         *("trade_type", "amount", "total_price", "net_volume", "row_hash"),
     )
@@ -183,12 +196,16 @@ def _lake_with_silver(landed: DataFrame) -> Lake:
     return lake
 
 
-def _resolve(star: dict[str, DataFrame]) -> DataFrame:
-    """The order fact with the date and the codes that its keys point to."""
+def _stored_star(store: gold.Gold) -> dict[str, DataFrame]:
+    return {name: store.read(name) for name in _TABLE_KEYS}
+
+
+def _resolve(star: dict[str, DataFrame], dimension_names: Sequence[str]) -> DataFrame:
+    """The order fact with the dates or codes that its keys point to."""
     fact = star[gold.ORDER_FACT]
-    for name, member in _MEMBER_NAMES.items():
-        key = _TABLE_KEYS[name]
-        fact = fact.join(star[name].select(key, member), key, "left")
+    for name in dimension_names:
+        members = star[name].select(_TABLE_KEYS[name], _MEMBER_NAMES[name])
+        fact = fact.join(broadcast_if_few(members), _TABLE_KEYS[name], "left")
     return fact
 
 

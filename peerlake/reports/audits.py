@@ -1,10 +1,13 @@
 """What the batch path does to its input: rows lost, values damaged, changes hidden."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from peerlake.functions.clock import batch_time, local_date, to_epoch_ms
-from peerlake.functions.numbers import decimal_places, is_decimal_text, parse_decimal
+from peerlake.functions.numbers import decimal_places, is_decimal_text, parse_decimal, sum_or_zero
 from peerlake.functions.statuses import (
     CANCELLED_STATUSES,
     PRIORITIES,
@@ -12,6 +15,7 @@ from peerlake.functions.statuses import (
     status_priority,
 )
 from peerlake.operators.frames import union_all
+from peerlake.operators.joins import broadcast_if_few
 from peerlake.plans.ingest import in_run_range, successful, with_ranges
 from peerlake.schemas import MISSING_NUMBER, SILVER_NUMBERS
 
@@ -19,8 +23,8 @@ from peerlake.schemas import MISSING_NUMBER, SILVER_NUMBERS
 def run_coverage(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Each fetch run's range or problem, the records it fetched, and how many lie inside."""
     ranges = with_ranges(runs).select("run_id", "start_ms", "end_ms", "problem")
-    times = successful(pages).select("run_id", "page_no", F.col("records.create_time").alias("times"))
-    per_page = times.join(ranges, "run_id").select(
+    times = successful(pages).withColumn("times", F.col("records.create_time"))
+    per_page = times.join(broadcast_if_few(ranges), "run_id").select(
         "run_id",
         "page_no",
         F.array_size("times").alias("records"),
@@ -33,26 +37,27 @@ def run_coverage(runs: DataFrame, pages: DataFrame) -> DataFrame:
 
 def cast_losses(landed: DataFrame) -> DataFrame:
     """Per number column, how many texts silver takes exactly, rounds, zeroes or cannot take."""
+    text = F.col("text")
 
-    def outcome(name: str) -> Column:
-        text, kind = F.col(name), SILVER_NUMBERS[name]
+    def outcome(kind: DecimalType) -> Column:
         typed = parse_decimal(text, kind)
         # Nearly all values are plainly short enough, which one pattern shows without a cast.
         fits = rf"\A-?[0-9]{{1,{kind.precision - kind.scale}}}(?:\.[0-9]{{0,{kind.scale}}}0*)?\z"
+        of_this_kind = [name for name in SILVER_NUMBERS if SILVER_NUMBERS[name] == kind]
         return (
-            F.when(text.rlike(fits), "exact")
+            F.when(~F.col("column_name").isin(of_this_kind), None)
+            .when(text.rlike(fits), "exact")
             .when(text.isNull() | text.isin(MISSING_NUMBER, ""), "missing")
             .when(~is_decimal_text(text), "unreadable")
             .when(typed.isNull(), "overflow")
             .when(decimal_places(text) <= kind.scale, "exact")
             .when(typed == 0, "zeroed")
             .otherwise("rounded")
-            .alias(name)
         )
 
-    combinations = landed.groupBy(*map(outcome, SILVER_NUMBERS)).count()
-    outcomes = combinations.unpivot("count", list(SILVER_NUMBERS), "column_name", "outcome")
-    return outcomes.groupBy("column_name", "outcome").agg(F.sum("count").alias("row_count"))
+    texts = landed.unpivot([], list(SILVER_NUMBERS), "column_name", "text")
+    outcomes = F.coalesce(*map(outcome, dict.fromkeys(SILVER_NUMBERS.values()))).alias("outcome")
+    return texts.groupBy("column_name", outcomes).agg(F.count("*").alias("row_count"))
 
 
 def unknown_statuses(landed: DataFrame) -> DataFrame:
@@ -91,6 +96,28 @@ def rows_per_layer(
     return layers.groupBy(day).agg(*(F.sum(n).alias(n) for n in layers.columns[1:])).fillna(0)
 
 
+def key_integrity(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """For each key of a fact, how its rows and the members of the key's dimension fit together.
+
+    An orphan has a key that the dimension lacks; a member is unused if no row points to it.
+    """
+
+    def check(key: str, dimension: DataFrame) -> DataFrame:
+        rows, is_member = F.col("count"), F.col("is_member").isNotNull()
+        members = dimension.select(key, F.lit(True).alias("is_member"))
+        paired = fact.groupBy(key).count().join(members, key, "full")
+        return paired.agg(
+            F.lit(key).alias("key_name"),
+            sum_or_zero(rows).alias("fact_rows"),
+            sum_or_zero(F.when(F.col(key).isNull(), rows)).alias("null_rows"),
+            sum_or_zero(F.when(F.col(key).isNotNull() & ~is_member, rows)).alias("orphan_rows"),
+            F.count_if(is_member).alias("members"),
+            F.count_if(rows.isNull()).alias("unused_members"),
+        )
+
+    return union_all(check(key, dimension) for key, dimension in dimensions.items())
+
+
 def merge_history(landed: DataFrame) -> DataFrame:
     """What each batch would do to silver if all were merged in order, without merging them."""
     priority = F.col("priority")
@@ -122,19 +149,19 @@ def merge_history(landed: DataFrame) -> DataFrame:
 def hidden_cancellations(landed: DataFrame) -> DataFrame:
     """Orders last seen as cancelled that silver keeps open or completed, as those rank higher."""
     demotion = (-status_priority(F.col("order_status"))).alias("demotion")
-    silver_row = F.struct(demotion, "batch_id", "order_status", "create_time", "fiat", "total_price")
+    row = F.struct(demotion, "batch_id", "order_status", "create_time", "fiat", "total_price")
     orders = (
         landed.where(F.col("order_number").isNotNull())
         .groupBy("order_number")
         .agg(
-            F.min(silver_row).alias("silver"),
+            F.min(row).alias("silver"),
             F.max(F.struct("batch_id", "order_status")).alias("latest"),
         )
     )
     outranks_cancelled = -F.col("silver.demotion") > max(map(PRIORITIES.get, CANCELLED_STATUSES))
-    hidden = orders.where(F.col("latest.order_status").isin(*CANCELLED_STATUSES) & outranks_cancelled)
+    is_cancelled = F.col("latest.order_status").isin(*CANCELLED_STATUSES)
     total_price = parse_decimal(F.col("silver.total_price"), SILVER_NUMBERS["total_price"])
-    return hidden.select(
+    return orders.where(is_cancelled & outranks_cancelled).select(
         "order_number",
         F.col("silver.order_status").alias("silver_status"),
         F.col("silver.batch_id").alias("silver_batch"),

@@ -3,17 +3,15 @@
 A few names and adverts hold much of the trading, so every report totals before it shuffles.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import local_date, month_text
 from peerlake.functions.numbers import sum_or_zero
 from peerlake.functions.statuses import is_completed, order_counts
-from peerlake.functions.trades import LOCAL_FIAT, counterparty
+from peerlake.functions.trades import LOCAL_FIAT, NAME, counterparty
 from peerlake.operators.ranking import top_per_key
 
-NAME = "counter_part_nick_name"
-
 
 def profiles(orders: DataFrame) -> DataFrame:
     """Per counterparty of silver: activity, reliability, local value and favourite asset."""
@@ -29,7 +27,7 @@ def profiles(orders: DataFrame) -> DataFrame:
         )
     )
 
-    def total(name: str):
+    def total(name: str) -> Column:
         return sum_or_zero(F.when(F.col("per_asset"), F.col(name)))
 
     asset_rank = F.when(F.col("asset").isNotNull(), F.struct(-F.col("total_orders"), "asset"))
@@ -61,6 +59,22 @@ def largest_by_month(ledger: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def retention(ledger: DataFrame) -> DataFrame:
+    """Of the names that first completed a trade in one month, how many do so in each later one."""
+    month = F.trunc(local_date(F.col("create_time")), "month").alias("month")
+    active = ledger.where(is_completed() & (F.col(NAME) != "")).select(NAME, month).dropna()
+    # Both windows hold one row per month.
+    first_month = F.min("month").over(Window.partitionBy(NAME))
+    cohorts = active.distinct().withColumn("cohort", first_month).groupBy("cohort", "month").count()
+    size = F.max("count").over(Window.partitionBy("cohort"))
+    return cohorts.select(
+        month_text(F.col("cohort")).alias("cohort_month"),
+        F.months_between("month", "cohort").cast("int").alias("months_later"),
+        F.col("count").alias("counterparties"),
+        (F.col("count") / size).alias("retained_share"),
+    )
+
+
 def adverts(ledger: DataFrame) -> DataFrame:
     """Per advert, asset and role: orders, completions, fees, and the counterparties it draws."""
     advert = ["adv_no", "asset", "advertisement_role"]

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.clock import HOUR_MS, local_date, month_text, to_epoch_ms
 from peerlake.functions.statuses import is_completed
-from peerlake.operators.frames import join_null_safe
+from peerlake.functions.trades import NAME
+from peerlake.operators.joins import broadcast_if_few, join_null_safe
 from peerlake.operators.json_objects import with_json_object
 from peerlake.operators.quantiles import sketched_quantiles
-from peerlake.reports.counterparties import NAME
+from peerlake.runtime import materialize
 from peerlake.schemas import INTEGER, struct_of
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -73,7 +74,7 @@ def order_value_quantiles(ledger: DataFrame) -> DataFrame:
     # A double cannot hold every decimal, so a second scan finds the value behind each estimate.
     actual = [F.min(F.when(value.cast("double") == F.col(n), value)).alias(n) for n in levels]
     return (
-        join_null_safe(orders, sketched, group, "inner")
+        join_null_safe(orders, broadcast_if_few(materialize(sketched, "quantiles")), group, "inner")
         .groupBy(*group)
         .agg(F.count("*").alias("order_count"), *actual, F.max(value).alias("max_value"))
     )

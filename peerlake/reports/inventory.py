@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlake.functions.clock import month_text
 from peerlake.functions.numbers import addable, sum_or_zero
 from peerlake.functions.statuses import is_completed
 from peerlake.functions.trades import BUY, MARKET, SELL, is_side
@@ -61,6 +62,25 @@ def fifo_costs(ledger: DataFrame) -> DataFrame:
     )
 
 
+def monthly_profit(ledger: DataFrame) -> DataFrame:
+    """Per market and month of sale, the profit on the coins sold, first in, first out.
+
+    Coins that no purchase covers have no known cost, so they count as unmatched and not as profit.
+    """
+    month = month_text(F.col("trade_date")).alias("trade_month")
+    months = purchases_and_sales(ledger).where(is_side(SELL)).select("order_number", month)
+    sales = fifo_costs(ledger).join(months, "order_number")
+    unmatched = addable(F.col("amount")) - addable(F.col("matched_amount"))
+    return sales.groupBy(*MARKET, "trade_month").agg(
+        F.count("*").alias("sales"),
+        F.sum("matched_amount").alias("matched_amount"),
+        F.sum(unmatched).alias("unmatched_amount"),
+        F.sum("cost").alias("cost"),
+        F.sum("proceeds").alias("proceeds"),
+        F.sum(F.col("proceeds") - F.col("cost")).alias("profit"),
+    )
+
+
 def average_costs(ledger: DataFrame) -> DataFrame:
     """Per market and trading day, the stock and its moving average cost.
 

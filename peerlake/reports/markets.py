@@ -25,10 +25,47 @@ def value_of(amount: Column, unit_price: Column) -> Column:
     return amount.cast("double") * unit_price.cast("double")
 
 
+def _weighted_price() -> Column:
+    return F.sum(value_of(F.col("amount"), F.col("unit_price"))) / F.sum("amount").cast("double")
+
+
 def daily_prices(ledger: DataFrame) -> DataFrame:
     """Each market's amount-weighted price per day."""
-    price = F.sum(value_of(F.col("amount"), F.col("unit_price"))) / F.sum("amount").cast("double")
-    return priced_trades(ledger).groupBy(*MARKET, "trade_date").agg(price.alias("price"))
+    days = priced_trades(ledger).groupBy(*MARKET, "trade_date")
+    return days.agg(_weighted_price().alias("price"))
+
+
+def daily_candles(ledger: DataFrame) -> DataFrame:
+    """Each market's first, highest, lowest and last price per day, with what was traded."""
+    in_time = F.struct("create_time", "order_number")
+    days = priced_trades(ledger).groupBy(*MARKET, "trade_date")
+    return days.agg(
+        F.min_by("unit_price", in_time).alias("open_price"),
+        F.max("unit_price").alias("high_price"),
+        F.min("unit_price").alias("low_price"),
+        F.max_by("unit_price", in_time).alias("close_price"),
+        _weighted_price().alias("weighted_price"),
+        F.sum("amount").alias("volume"),
+        F.count("*").alias("order_count"),
+    )
+
+
+def price_mismatches(ledger: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """The trades whose amount times unit_price is more than `tolerance` off their total_price.
+
+    misplaced_point marks those that are off by a power of ten, the usual slip in a typed price.
+    """
+    numbers = ["amount", "unit_price", "total_price"]
+    ratio = F.try_divide(value_of(F.col("amount"), F.col("unit_price")), "total_price")
+    positive = ledger.dropna(subset=numbers).where(F.least(*numbers) > 0)
+    rated = positive.select("order_number", *MARKET, *numbers, ratio.alias("value_ratio"))
+
+    def is_near(expected: Column) -> Column:
+        # Rounding removes floating-point noise, so that a ratio exactly at the limit is near.
+        return F.round(F.abs(F.col("value_ratio") / expected - 1), 13) <= tolerance
+
+    power_of_ten = F.pow(10, F.round(F.log10("value_ratio")))
+    return rated.where(~is_near(F.lit(1))).withColumn("misplaced_point", is_near(power_of_ten))
 
 
 def daily_sides(ledger: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The change events on a topic: JSON envelopes of op, before, after, source and ts_ms."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
@@ -15,7 +17,6 @@ DELETE = "d"
 SNAPSHOT_READ = "r"
 
 _SOURCE = struct_of(lsn=INTEGER, run_id=INTEGER)
-_TRADE_ROW = struct_of(TRADE, create_time_ms=INTEGER)
 # Producers write a review's times as epoch microseconds or as text.
 _REVIEW_ROW = struct_of(REVIEW, created_at=VariantType(), updated_at=VariantType())
 
@@ -42,11 +43,13 @@ def is_delete() -> Column:
     return F.col("op").eqNullSafe(DELETE)
 
 
-def trade_messages(messages: DataFrame) -> DataFrame:
+def trade_messages(messages: DataFrame, attributes: Sequence[str] = TRADE_COLUMNS) -> DataFrame:
     """Every message of the trade topic, with op, lsn, ts_ms and its trade, numbers as text.
 
-    `defect` is null for a usable event, else tombstone, not_json_object, no_row or no_key.
+    Of the trade, only order_number, order_status and `attributes` are parsed. `defect` is null
+    for a usable event, else tombstone, not_json_object, no_row or no_key.
     """
+    fields = {name: TRADE[name].dataType for name in ("order_number", "order_status", *attributes)}
     row, payload = F.col("row"), F.col("payload")
     # Parsed, an empty object looks like one of nulls; only keyless rows need this second look.
     row_text = _by_op(F.get_json_object(payload, "$.before"), F.get_json_object(payload, "$.after"))
@@ -57,18 +60,17 @@ def trade_messages(messages: DataFrame) -> DataFrame:
         .when(row.isNull() | (row_text == "{}"), "no_row")
         .otherwise("no_key")
     )
-    columns = {name: row[name] for name in TRADE_COLUMNS} | {
-        "create_time": first_time(row["create_time_ms"], row["create_time"]),
-        "old_status": F.col("before.order_status"),
-        "defect": defect,
-    }
-    opened = _open(messages, _TRADE_ROW).withColumns(columns)
-    return opened.drop("is_object", "before", "after", "row")
+    columns = {name: row[name] for name in fields}
+    columns |= {"old_status": F.col("before.order_status"), "defect": defect}
+    if "create_time" in fields:
+        columns["create_time"] = first_time(row["create_time_ms"], row["create_time"])
+    opened = _open(messages, struct_of(**fields, create_time_ms=INTEGER))
+    return opened.withColumns(columns).drop("is_object", "before", "after", "row")
 
 
-def trade_events(messages: DataFrame) -> DataFrame:
+def trade_events(messages: DataFrame, attributes: Sequence[str] = TRADE_COLUMNS) -> DataFrame:
     """The messages that carry a trade with an order_number, redeliveries included."""
-    return trade_messages(messages).where(F.col("order_number").isNotNull())
+    return trade_messages(messages, attributes).where(F.col("order_number").isNotNull())
 
 
 def review_events(messages: DataFrame) -> DataFrame:

@@ -7,14 +7,13 @@ from peerlake.schemas import TRADE
 from peerlake.sources.files import Location
 
 # Spark's CSV defaults trim values and escape with backslashes; these options give RFC 4180.
-_CSV = {
-    "header": True,
+CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_CSV = CSV_DIALECT | {"header": True, "lineSep": "\n"}
 _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False}, "parquet": {}}
 _READ_OPTIONS = {"csv": _CSV | {"multiLine": True}, "json": {}, "parquet": {}}
 

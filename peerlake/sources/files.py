@@ -31,15 +31,18 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob below this folder, relative to it."""
+        matches = self._file_system.globStatus((self / pattern)._path)
+        if not matches:
+            return []
+        # Joined in the JVM, since fetching the paths one by one takes longer than listing them.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        lines = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        matches = self._file_system.globStatus((self / pattern)._path) or []
-        paths = (match.getPath().toString() for match in matches)
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return sorted("/".join(path.split("/")[-depth:]) for path in lines.split("\n"))
 
-    def size(self) -> tuple[int, int]:
-        """The number of files below this folder, and their bytes."""
-        summary = self._file_system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def make_folder(self) -> None:
+        """Create this folder and its parents, as far as they are missing."""
+        self._file_system.mkdirs(self._path)
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder; never replaces anything."""
@@ -73,9 +76,12 @@ class Location:
             writer.save((staging / "rows").uri)
             (staging / "rows").move_to(self)
 
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java_class("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):

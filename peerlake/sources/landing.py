@@ -1,8 +1,10 @@
 """The landing zone: raw trades as plain Parquet, one `batch_id=<UTC time>` folder per batch."""
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Collection, Mapping
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ class LandingZone:
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self.location = Location(spark, path)
-        self._landed_here: dict[str, tuple[OwnFolder, str]] = {}
+        # The batch folders that this object made, by the fingerprints that it left them with.
+        self._own: dict[str, OwnFolder] = {}
 
     @property
     def processed(self) -> "LandingZone":
@@ -36,8 +39,12 @@ class LandingZone:
         return _batch_ids(self.location)
 
     def fingerprints(self) -> dict[str, str]:
-        """Per waiting batch, a text that changes when files are added to it."""
-        return {batch_id: self._fingerprint(batch_id) for batch_id in self.batch_ids()}
+        """Per waiting batch, a digest of its files' paths. Files may be added but not changed."""
+        files = self.location.find(f"{_PREFIX}*/[^_.]*")
+        return {
+            folder.removeprefix(_PREFIX): hashlib.sha256(" ".join(paths).encode()).hexdigest()
+            for folder, paths in groupby(files, key=lambda path: path.partition("/")[0])
+        }
 
     def read(self, batch_ids: Collection[str] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
@@ -64,11 +71,14 @@ class LandingZone:
         with staging_folder(self.location / "_staging") as staging:
             counted.write.partitionBy("batch_id").parquet(staging.uri)
             staged, waiting = set(_batch_ids(staging)), set(self.batch_ids())
+            own = self._own_among(self.fingerprints())
             for batch_id in sorted(staged - waiting):
-                folder = staging.release(_PREFIX + batch_id, self._folder(batch_id))
-                self._landed_here[batch_id] = (folder, self._fingerprint(batch_id))
+                own[batch_id] = staging.release(_PREFIX + batch_id, self._folder(batch_id))
             if known := staged & waiting:
-                self._complete(known, _read(staging, known).subtract(self.read(known)))
+                missing = _read(staging, known).subtract(self.read(known))
+                writer = missing.hint("rebalance", "batch_id").write.mode("append")
+                writer.partitionBy("batch_id").parquet(self.location.uri)
+        self._own = {mark: own[b] for b, mark in self.fingerprints().items() if b in own}
         return observed.get["rows"]
 
     def retire(self, loaded: Mapping[str, str], mode: str) -> list[str]:
@@ -86,22 +96,17 @@ class LandingZone:
             for batch_id in done:
                 self._archive(batch_id)
             return list(done)
-        own = [batch_id for batch_id, mark in done.items() if self._is_own(batch_id, mark)]
-        for batch_id in own:
-            folder, _ = self._landed_here.pop(batch_id)
+        own = self._own_among(done)
+        for batch_id, folder in own.items():
             folder.remove()
+            del self._own[done[batch_id]]
         if len(own) < len(done):
             logger.warning("kept %d loaded batches that others landed", len(done) - len(own))
-        return own
+        return list(own)
 
-    def _complete(self, batch_ids: Collection[str], missing: DataFrame) -> None:
-        """Add rows to batches that exist; those that were wholly our own stay so."""
-        own = [b for b in batch_ids if self._is_own(b, self._fingerprint(b))]
-        writer = missing.hint("rebalance", "batch_id").write.mode("append")
-        writer.partitionBy("batch_id").parquet(self.location.uri)
-        for batch_id in own:
-            folder, _ = self._landed_here[batch_id]
-            self._landed_here[batch_id] = (folder, self._fingerprint(batch_id))
+    def _own_among(self, fingerprints: Mapping[str, str]) -> dict[str, OwnFolder]:
+        """The batches that hold nothing but files that this object landed."""
+        return {b: self._own[mark] for b, mark in fingerprints.items() if mark in self._own}
 
     def _archive(self, batch_id: str) -> None:
         folder, target = self._folder(batch_id), self.processed._folder(batch_id)
@@ -110,16 +115,9 @@ class LandingZone:
             target = target / f"_again-{uuid.uuid4().hex}"
         folder.move_to(target)
 
-    def _is_own(self, batch_id: str, fingerprint: str) -> bool:
-        return batch_id in self._landed_here and self._landed_here[batch_id][1] == fingerprint
-
     def _folder(self, batch_id: str) -> Location:
         return self.location / (_PREFIX + batch_id)
 
-    def _fingerprint(self, batch_id: str) -> str:
-        files, size = self._folder(batch_id).size()
-        return f"{files}:{size}"
-
 
 def _batch_ids(root: Location) -> list[str]:
     return [name.removeprefix(_PREFIX) for name in root.find(f"{_PREFIX}*")]

@@ -1,11 +1,14 @@
 """Reading a relational table, or a query over it, and saving rows as a named table."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlake.sources.files import Location
+
 
 class Stripes(NamedTuple):
     """How to split a database read over tasks. Rows outside the bounds are still read."""
@@ -37,8 +40,8 @@ class RelationalSource:
         return spark.sql(self.query, table=dump) if self.query else dump
 
     def jdbc_options(self) -> dict[str, str]:
-        """The reader options. A query becomes a subquery, since only that can be read in stripes."""
-        relation = f"({self.query.format(table=self.table)}) extracted" if self.query else self.table
+        """The reader options. A query becomes a subquery, which can be read in stripes."""
+        relation = f"({self.query.format(table=self.table)}) picked" if self.query else self.table
         options = {"url": self.url, "dbtable": relation, "fetchsize": "10000"}
         if self.stripes:
             names = ("partitionColumn", "lowerBound", "upperBound", "numPartitions")
@@ -51,7 +54,15 @@ def save_named_table(
 ) -> None:
     """Save rows as plain Parquet in `folder`, and register it in the catalog under `name`.
 
-    `mode` is one of Spark's save modes.
+    `mode` is one of Spark's save modes. `overwrite` destroys nothing: the earlier folder is kept
+    beside the new one as `_replaced-<id>`, and a table whose files the catalog owns is refused.
     """
+    spark = rows.sparkSession
+    location = Location(spark, folder)
+    if mode.lower() == "overwrite":
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table")
+        if location.exists():
+            location.move_to(location.sibling(f"_replaced-{uuid.uuid4().hex}"))
     writer = rows.hint("rebalance", *partition_by).write.format("parquet").mode(mode)
-    writer.partitionBy(*partition_by).option("path", folder).saveAsTable(name)
+    writer.partitionBy(*partition_by).option("path", location.uri).saveAsTable(name)

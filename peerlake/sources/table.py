@@ -16,6 +16,7 @@ import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,8 +27,6 @@ from peerlake.operators.frames import no_rows
 from peerlake.schemas import TEXT, struct_of
 from peerlake.sources.files import Location
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def partition_of(folder: str) -> str:
     """The partition that a table folder belongs to, such as year=2025/month=1/day=30."""
@@ -43,7 +42,7 @@ class Table:
         self.partition_by = list(partition_by)
 
     def snapshot(self, version: int | None = None) -> "Snapshot":
-        """The table at a version, by default the latest. Version 0 is the table before it exists."""
+        """The table at a version, by default the latest; at version 0 it does not exist yet."""
         if version is None:
             names = (self.location / "_versions").find("*.json")
             version = int(names[-1].removesuffix(".json")) if names else 0
@@ -90,7 +89,10 @@ class Table:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table, and the base for committing the next."""
+    """One version of a table, and the base for committing the next.
+
+    `retired` are the folders that were written together with some of `folders` but no longer count.
+    """
 
     table: Table
     version: int
@@ -98,6 +100,7 @@ class Snapshot:
     partition_by: list[str]
     schema: dict[str, Any] | None = None
     folders: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
     rows_written: int = 0
 
@@ -111,15 +114,6 @@ class Snapshot:
         """The partitions that hold rows."""
         return set(map(partition_of, self.folders))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that rows would be stored in. This runs a Spark job."""
-        parts = [
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast(TEXT), F.lit(_NULL_PARTITION)))
-            for name in self.partition_by
-        ]
-        found = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *parts))
-        return {partition for (partition,) in found.collect()}
-
     def folders_of(self, partitions: Collection[str]) -> list[str]:
         """The folders that hold the given partitions."""
         return [folder for folder in self.folders if partition_of(folder) in partitions]
@@ -128,27 +122,22 @@ class Snapshot:
         """The folders written after an earlier version."""
         return sorted(set(self.folders) - set(self.table.snapshot(version).folders))
 
-    def partitions_changed_since(self, version: int) -> set[str]:
-        """The partitions that gained or lost a folder after an earlier version."""
-        earlier = self.table.snapshot(version)
-        return set(map(partition_of, set(self.folders) ^ set(earlier.folders)))
+    def folders_retired_since(self, version: int) -> list[str]:
+        """The folders of an earlier version that this one no longer has."""
+        return sorted(set(self.table.snapshot(version).folders) - set(self.folders))
 
-    def rows_changed_since(self, version: int) -> DataFrame:
-        """The rows that came or went after an earlier version, in a table of distinct rows."""
-        earlier = self.table.snapshot(version)
-        both = self.read(sorted(set(self.folders) ^ set(earlier.folders)))
-        return both.groupBy(*both.columns).count().where(F.col("count") == 1).drop("count")
-
-    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all folders, or of the given ones; other folders are not even listed."""
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of all its folders, or of some; the others are not even listed."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.table.location}")
         root, schema = self.table.location.uri, StructType.fromJson(self.schema)
-        paths = [f"{root}/{folder}" for folder in (self.folders if folders is None else folders)]
-        if not paths:
+        wanted = set(self.folders if folders is None else folders)
+        if not wanted:
             return no_rows(self.table.spark, schema)
+        paths = _fewest_paths(wanted, avoiding={*self.folders, *self.retired} - wanted)
         reader = self.table.spark.read.schema(struct_of(schema, write=TEXT))
-        return reader.option("basePath", root).parquet(*paths).select(*schema.fieldNames())
+        rows = reader.option("basePath", root).parquet(*(f"{root}/{path}" for path in paths))
+        return rows.select(*schema.fieldNames())
 
     def folder_column(self) -> Column:
         """For rows straight from `read`, the folder that each is stored in."""
@@ -176,11 +165,13 @@ class Snapshot:
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         written, row_count = self._write(rows)
+        live_writes = set(map(_write_of, kept))
         committed = replace(
             self,
             version=self.version + 1,
             schema=self.schema if kept else struct_of(rows.schema).jsonValue(),
             folders=sorted(kept.union(written)),
+            retired=sorted(f for f in (*self.retired, *retire) if _write_of(f) in live_writes),
             marks={**self.marks, **(marks or {})},
             rows_written=row_count,
         )
@@ -198,5 +189,19 @@ class Snapshot:
         return (self.table.location.find(pattern) if row_count else []), row_count
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _fewest_paths(wanted: Iterable[str], avoiding: Iterable[str]) -> list[str]:
+    """The wanted folders, a common parent standing in for them wherever it holds no others."""
+
+    def downwards(folder: str) -> Iterable[str]:
+        return accumulate(folder.split("/"), lambda parent, name: f"{parent}/{name}")
+
+    mixed = {path for folder in avoiding for path in downwards(folder)}
+    return sorted({next(p for p in downwards(folder) if p not in mixed) for folder in wanted})
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

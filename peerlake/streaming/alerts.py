@@ -2,112 +2,100 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.functions.alert_text import review_alert, trade_alert
+from peerlake.functions.alert_text import review_alert, with_trade_alert
 from peerlake.functions.reviews import NEGATIVE
-from peerlake.operators.merge import MergeCounts, MergeRule, always, merge_into
+from peerlake.operators.merge import MergeRule, always, merge_into
 from peerlake.runtime import cached, materialize
 from peerlake.schemas import REVIEW_COLUMNS
 from peerlake.sources.chat import OUTCOME, Delivery
 from peerlake.sources.envelopes import review_texts, trade_messages
 from peerlake.sources.files import Location
-from peerlake.sources.table import Table
 from peerlake.sources.topic import publish_segment
-from peerlake.streaming.events import arrival_date
-from peerlake.streaming.job import StreamJob, append_once
+from peerlake.streaming.events import arrival_day
+from peerlake.streaming.job import TableJob, append_once
 
 # Adds predicted_sentiment to rows that have a review; null where scoring failed.
 Scorer = Callable[[DataFrame], DataFrame]
 
+_ADD_ATTEMPTS = MergeRule(
+    ["message_id"],
+    update_when=always,
+    update=lambda stored, sent: {**sent, "attempts": stored["attempts"] + sent["attempts"]},
+)
 
-class _AlertJob(StreamJob):
+
+class AlertJob(TableJob):
     """Hands alerts to a sender and stores each once, with the outcome of its delivery."""
 
-    def __init__(self, spark: SparkSession, folder: object, delivery: Delivery = Delivery()):
+    def __init__(self, spark: SparkSession, folder: object, delivery: Delivery | None = None):
         super().__init__(spark, folder)
-        self.delivery = delivery
-
-    @property
-    def alerts(self) -> Table:
-        """The alerts by the day their message arrived."""
-        return self.table("alerts", ["arrival_date"])
+        self.delivery = delivery or Delivery()
 
-    def read(self) -> DataFrame:
-        return self.alerts.read().drop("arrival_date")
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        append_once(self.result, self.delivery.deliver(rows), batch_id)
 
     def undelivered(self) -> DataFrame:
         """The alerts that still failed after their retries."""
-        return self.alerts.read().where(~F.col("delivered"))
+        return self.result.read().where(~F.col("delivered"))
 
-    def redeliver(self) -> MergeCounts:
-        """Send the undelivered alerts again and store the outcomes. Stop the stream first."""
+    def redeliver(self) -> int:
+        """Send the undelivered alerts again and return their number. Stop the stream first."""
         waiting = self.undelivered().drop(*OUTCOME.fieldNames())
+        # The merge reads its input several times, and each alert must be sent only once.
         sent = materialize(self.delivery.deliver(waiting), "redelivery")
-        rule = MergeRule(
-            ["message_id"],
-            update_when=always,
-            update=lambda old, new: {**new, "attempts": old["attempts"] + new["attempts"]},
-        )
-        return merge_into(self.alerts, sent, rule)
+        return merge_into(self.result, sent, _ADD_ATTEMPTS).updated
 
-    def _send(self, alerts: DataFrame, batch_id: int) -> None:
-        append_once(self.alerts, self.delivery.deliver(alerts), batch_id)
 
-
-class TradeAlerts(_AlertJob):
+class TradeAlerts(AlertJob):
     """One alert for every message of the trade topic that holds a trade, even one without a key."""
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        defect = F.col("defect")
-        trades = trade_messages(messages).where(defect.isNull() | (defect == "no_key"))
-        alerts = trades.select(
-            *("message_id", "run_id", "order_number", "op", "old_status", "order_status"),
-            trade_alert().alias("message"),
-            arrival_date(),
-        )
-        self._send(alerts, batch_id)
+    def transform(self, messages: DataFrame) -> DataFrame:
+        has_trade = F.col("order_number").isNotNull() | (F.col("defect") == "no_key")
+        change = ["message_id", "run_id", "order_number", "op", "old_status", "order_status"]
+        alerts = with_trade_alert(trade_messages(messages).where(has_trade))
+        return alerts.select(*change, "message", *arrival_day())
 
 
-class NegativeReviewAlerts(_AlertJob):
+class NegativeReviewAlerts(AlertJob):
     """An alert, and a JSON line in `negative_reviews`, for each review that is scored NEG."""
 
     def __init__(
-        self, spark: SparkSession, folder: object, scorer: Scorer, delivery: Delivery = Delivery()
+        self, spark: SparkSession, folder: object, scorer: Scorer, delivery: Delivery | None = None
     ):
         super().__init__(spark, folder, delivery)
         self.scorer = scorer
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        with cached(self.scorer(review_texts(messages)).where(_is_negative())) as negative:
-            _publish_negative(negative, self.location, batch_id)
-            message = review_alert().alias("message")
-            self._send(negative.select("message_id", "review_id", message, arrival_date()), batch_id)
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return self.scorer(review_texts(messages)).where(_is_negative())
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        message = review_alert().alias("message")
+        with cached(rows):
+            _publish_negative(rows, self.location, batch_id)
+            super().store(rows.select("message_id", "review_id", message, *arrival_day()), batch_id)
 
 
-class ReviewScores(StreamJob):
+class ReviewScores(TableJob):
     """The score of every review text on the topic; NEG ones also go to `negative_reviews`."""
 
     def __init__(self, spark: SparkSession, folder: object, scorer: Scorer):
         super().__init__(spark, folder)
         self.scorer = scorer
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        with cached(self.scorer(review_texts(messages))) as scored:
-            _publish_negative(scored.where(_is_negative()), self.location, batch_id)
-            scores = scored.select(
-                *("message_id", "review_id", "sentiment", "predicted_sentiment"),
-                _is_negative().alias("alert"),
-                arrival_date(),
-            )
-            append_once(self.table("scores", ["arrival_date"]), scores, batch_id)
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return self.scorer(review_texts(messages)).withColumn("alert", _is_negative())
 
-    def read(self) -> DataFrame:
-        return self.table("scores").read().drop("arrival_date")
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        score = ["message_id", "review_id", "sentiment", "predicted_sentiment", "alert"]
+        with cached(rows):
+            _publish_negative(rows.where(F.col("alert")), self.location, batch_id)
+            append_once(self.result, rows.select(*score, *arrival_day()), batch_id)
 
 
-def _is_negative():
+def _is_negative() -> Column:
     return F.col("predicted_sentiment").eqNullSafe(NEGATIVE)
 
 

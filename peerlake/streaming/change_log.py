@@ -4,74 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.trades import ledger_numbers
-from peerlake.operators.frames import join_null_safe
-from peerlake.runtime import cached
 from peerlake.schemas import TRADE_COLUMNS
 from peerlake.sources.envelopes import trade_events, trade_messages
-from peerlake.sources.table import Table
-from peerlake.streaming.events import arrival_date, event_date
-from peerlake.streaming.job import StreamJob, append_once
+from peerlake.streaming.events import arrival_day, change_day
+from peerlake.streaming.job import LogJob, TableJob, append_once
 
 CHANGE_IDENTITY = ("order_number", "lsn", "op", "ts_ms", "order_status")
 
 
-class ChangeLog(StreamJob):
+class ChangeLog(LogJob):
     """Every usable event with typed columns, redeliveries included."""
 
-    @property
-    def log(self) -> Table:
-        """The events by the day they arrived."""
-        return self.table("events", ["arrival_date"])
-
-    def process(self, messages: DataFrame, batch_id: int) -> None:
+    def transform(self, messages: DataFrame) -> DataFrame:
         events = trade_events(messages).withColumns(ledger_numbers()).fillna({"op": "unknown"})
-        columns = ["message_id", "op", "lsn", "ts_ms", *TRADE_COLUMNS, arrival_date()]
-        append_once(self.log, events.select(*columns), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.log.read().drop("arrival_date")
+        return events.select("message_id", "op", "lsn", "ts_ms", *TRADE_COLUMNS, *arrival_day())
 
 
-class DeadLetters(StreamJob):
+class DeadLetters(LogJob):
     """Every message that the change log leaves out, as it came and with the reason."""
 
-    @property
-    def letters(self) -> Table:
-        """The messages by the day they arrived."""
-        return self.table("dead_letters", ["arrival_date"])
-
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        unusable = trade_messages(messages).where(F.col("order_number").isNull())
+    def transform(self, messages: DataFrame) -> DataFrame:
+        unusable = trade_messages(messages, []).where(F.col("order_number").isNull())
         reason = F.col("defect").alias("reason")
-        columns = ["message_id", reason, "message_key", "payload", arrival_date()]
-        append_once(self.letters, unusable.select(*columns), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.letters.read().drop("arrival_date")
+        return unusable.select("message_id", reason, "message_key", "payload", *arrival_day())
 
 
-class DistinctChanges(StreamJob):
+class DistinctChanges(TableJob):
     """Each change once, however long after the original a redelivery comes.
 
-    A redelivery has its original's ts_ms, so only the stored days of the incoming changes are
-    searched for it.
+    dropDuplicates would send every copy of a change to one task. An aggregation combines them
+    before the shuffle, and a change is new while it has only been seen in a single micro-batch.
     """
 
-    @property
-    def changes(self) -> Table:
-        """The changes by the day they were made."""
-        return self.table("changes", ["event_date"])
+    aggregates = True
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        base = self.changes.snapshot()
-        changes = trade_events(messages).select(*CHANGE_IDENTITY, event_date()).distinct()
-        if not base.folders:
-            base.commit(changes)
-            return
-        with cached(changes):
-            stored = base.read(base.folders_of(base.partitions_of(changes)))
-            repeats = join_null_safe(stored, changes, CHANGE_IDENTITY, "left_semi")
-            base.commit(join_null_safe(changes, repeats, CHANGE_IDENTITY, "left_anti"))
+    def transform(self, messages: DataFrame) -> DataFrame:
+        events = trade_events(messages, []).withColumn("batch_time", F.current_timestamp())
+        is_new = F.min("batch_time") == F.max("batch_time")
+        seen = events.groupBy(*CHANGE_IDENTITY).agg(is_new.alias("is_new"))
+        return seen.where(F.col("is_new")).select(*CHANGE_IDENTITY, *change_day())
 
-    def read(self) -> DataFrame:
-        return self.changes.read().drop("event_date")
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        if not append_once(self.result, rows, batch_id, rebalance=True):
+            # The state store only moves on when the micro-batch is computed.
+            rows.write.format("noop").mode("append").save()

@@ -5,39 +5,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import local_date, to_epoch_ms
-from peerlake.operators.merge import MergeRule, greater_in, less_in
+from peerlake.functions.clock import day_parts, local_date, to_epoch_ms
+from peerlake.operators.merge import MergeRule, greater_in, less_in, merge_into
 from peerlake.operators.ranking import first_per_key
 from peerlake.sources.envelopes import CREATE, trade_events
+from peerlake.sources.table import Table
 
 # The order in which the database made its changes.
 LOG_ORDER = ("lsn", "message_id")
 
-# An order that is deleted and created again was still only placed once.
-FIRST_CREATION_WINS = MergeRule(["order_number"], update_when=less_in("message_id"))
 
+def partition_columns(epoch_ms: Column) -> list[Column]:
+    """The local year, month and day of a time."""
+    return [part.alias(name) for name, part in day_parts(local_date(epoch_ms)).items()]
 
-def arrival_date() -> Column:
-    """The local date on which a message reached the topic."""
-    return local_date(to_epoch_ms(F.col("arrived_at"))).alias("arrival_date")
 
+def arrival_day() -> list[Column]:
+    """Partition columns for the day on which a message reached the topic."""
+    return partition_columns(to_epoch_ms(F.col("arrived_at")))
 
-def event_date(time_ms: str = "ts_ms") -> Column:
-    """The local date on which a change was made."""
-    return local_date(F.col(time_ms)).alias("event_date")
 
+def change_day() -> list[Column]:
+    """Partition columns for the day on which a change was made."""
+    return partition_columns(F.col("ts_ms"))
 
-def last_events(events: DataFrame, key: str, order: Sequence[str] = LOG_ORDER) -> DataFrame:
-    """Each key's last event by `order`, in which null is lowest."""
-    return first_per_key(events, [key], [F.desc_nulls_last(name) for name in order])
 
+def creations(messages: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The create events that have a time, with some attributes of their trade."""
+    events = trade_events(messages, attributes)
+    return events.where((F.col("op") == CREATE) & F.col("ts_ms").isNotNull())
 
-def last_event_wins(key: str, order: Sequence[str] = LOG_ORDER) -> MergeRule:
-    """The merge rule that continues `last_events` across micro-batches."""
-    return MergeRule([key], update_when=greater_in(*order))
 
+def keep_first(table: Table, events: DataFrame, key: str, order: Sequence[str]) -> None:
+    """Merge events into a table that holds each key's first by `order`; null is lowest."""
+    rule = MergeRule([key], update_when=less_in(*order))
+    merge_into(table, first_per_key(events, [key], order), rule)
 
-def first_creations(messages: DataFrame) -> DataFrame:
-    """Each order's first create event that has a time."""
-    creations = trade_events(messages).where((F.col("op") == CREATE) & F.col("ts_ms").isNotNull())
-    return first_per_key(creations, ["order_number"], ["message_id"])
+
+def keep_last(table: Table, events: DataFrame, key: str, order: Sequence[str] = LOG_ORDER) -> None:
+    """Merge events into a table that holds each key's last by `order`; null is lowest."""
+    last = first_per_key(events, [key], [F.desc_nulls_last(name) for name in order])
+    merge_into(table, last, MergeRule([key], update_when=greater_in(*order)))
+
+
+def keep_first_creations(table: Table, events: DataFrame) -> None:
+    """Merge create events. An order that is deleted and created again was only placed once."""
+    keep_first(table, events, "order_number", ["message_id"])

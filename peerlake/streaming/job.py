@@ -1,37 +1,50 @@
-"""What all stream jobs share: a folder, a checkpoint, and micro-batches that can be repeated.
+"""What all stream jobs share: a folder, a checkpoint, and sinks that survive a restart.
 
-Changes may arrive days late and must still count, so there is no watermark that would bound a
-state store. The jobs keep their state in partitioned tables instead, which can be queried and
-which a micro-batch reads and rewrites only in part.
+Changes may arrive days late and must still count, so no job sets a watermark. What a job has to
+remember therefore stays off the heap: in RocksDB, or in a table that is partitioned by day.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from peerlake.functions.clock import DAY_PARTS
 from peerlake.operators.frames import no_rows
 from peerlake.schemas import TOPIC_MESSAGE
 from peerlake.sources.files import Location
-from peerlake.sources.table import Snapshot, Table
+from peerlake.sources.table import Table
+
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _LAST_BATCH = "last_micro_batch"
 
 
 class StreamJob(ABC):
-    """A consumer that keeps its checkpoint and its tables together in one folder."""
+    """A consumer that keeps its checkpoint and its results together in one folder."""
 
     input_schema: StructType = TOPIC_MESSAGE
+    # A job that aggregates on the stream hands on the groups that each micro-batch touched.
+    aggregates = False
 
     def __init__(self, spark: SparkSession, folder: object):
         self.spark = spark
         self.location = Location(spark, folder)
 
     @abstractmethod
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        """Store what follows from one micro-batch. Doing so twice must change nothing."""
+    def transform(self, messages: DataFrame) -> DataFrame:
+        """The rows that the sink gets, declared on the stream."""
+
+    @abstractmethod
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Point the writer at the job's storage."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -39,34 +52,85 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: at an interval such as "5 minutes", or until caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.option("checkpointLocation", (self.location / "_checkpoint").uri).start()
+        if self.aggregates:
+            settings = stream.sparkSession.conf
+            for name, default in STATE_STORE_DEFAULTS.items():
+                settings.set(name, settings.get(name, default))
+        writer = (
+            self.transform(stream)
+            .writeStream.outputMode("update" if self.aggregates else "append")
+            .option("checkpointLocation", (self.location / "_checkpoint").uri)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        )
+        return self.sink(writer).start()
 
     def run(self, stream: DataFrame) -> DataFrame:
         """Process everything that is waiting, stop, and return the stored result."""
         self.start(stream).awaitTermination()
-        return self.result()
+        return self.read()
+
+    def _no_rows(self) -> DataFrame:
+        return self.transform(no_rows(self.spark, self.input_schema))
+
+
+class LogJob(StreamJob):
+    """A job that only appends, through Spark's file sink, partitioned by year, month and day."""
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").partitionBy(*DAY_PARTS).option("path", self._rows.uri)
+
+    def read(self) -> DataFrame:
+        has_rows = self._rows.find(f"{DAY_PARTS[0]}=*")
+        rows = self.spark.read.parquet(self._rows.uri) if has_rows else self._no_rows()
+        return rows.drop(*DAY_PARTS)
+
+    @property
+    def _rows(self) -> Location:
+        return self.location / "result"
+
 
-    def result(self) -> DataFrame:
-        """Like `read`, but a job that has not seen a message yet gets its empty tables first."""
-        try:
-            return self.read()
-        except FileNotFoundError:
-            self.process(no_rows(self.spark, self.input_schema), -1)
-            return self.read()
+class TableJob(StreamJob):
+    """A job that commits each micro-batch to tables."""
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
+    @abstractmethod
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """Store what follows from one micro-batch. Doing so twice must change nothing."""
+
+    @property
+    def result(self) -> Table:
+        """The table that `store` writes last."""
+        return self.table("result")
+
+    def table(self, name: str, partition_by: Sequence[str] = DAY_PARTS) -> Table:
         """A table in the job's folder."""
         return Table(self.spark, self.location / name, partition_by)
 
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        def store_adaptively(rows: DataFrame, batch_id: int) -> None:
+            # A stateful stream's own session has adaptive execution off, which sizes the files
+            # and joins. The union moves the rows into the job's session.
+            self.store(no_rows(self.spark, rows.schema).union(rows), batch_id)
+
+        return writer.foreachBatch(store_adaptively if self.aggregates else self.store)
+
+    def read(self) -> DataFrame:
+        return self.result.read().drop(*DAY_PARTS)
+
+    def run(self, stream: DataFrame) -> DataFrame:
+        self.start(stream).awaitTermination()
+        if not self.result.exists():
+            # No message has come yet; readers still get an empty table with the right columns.
+            self.store(self._no_rows(), batch_id=-1)
+        return self.read()
+
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> Snapshot:
-    """Append a micro-batch's rows, unless the table got them before the stream was stopped.
+def append_once(table: Table, rows: DataFrame, batch_id: int, rebalance: bool = False) -> bool:
+    """Append a micro-batch's rows; returns False if the table got them before a restart.
 
-    Messages come in arrival order, so the rows are written as they are, without a shuffle.
+    Rows that are still in arrival order need no rebalancing to give few files per day.
     """
     base = table.snapshot()
     if base.exists and base.marks[_LAST_BATCH] >= batch_id:
-        return base
-    return base.commit(rows, marks={_LAST_BATCH: batch_id}, rebalance=False)
+        return False
+    base.commit(rows, marks={_LAST_BATCH: batch_id}, rebalance=rebalance)
+    return True

@@ -3,24 +3,30 @@
 from pyspark.sql import DataFrame
 
 from peerlake.plans.bronze import append_batches, bronze_rows, bronze_table
-from peerlake.runtime import cached
 from peerlake.schemas import LANDED_TRADE
-from peerlake.streaming.job import StreamJob
+from peerlake.sources.table import Table
+from peerlake.streaming.job import TableJob
 
 # The stream may have seen only some files of a batch, so it vouches for no fingerprint.
 _STREAMED = "streamed"
 
 
-class BronzeFeed(StreamJob):
+class BronzeFeed(TableJob):
     """Appends each landed file to the bronze table at `folder` once, deleting nothing."""
 
     input_schema = LANDED_TRADE
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        with cached(bronze_rows(messages)) as rows:
-            # One value per landing folder of this micro-batch.
-            batches = {row.batch_id: _STREAMED for row in rows.select("batch_id").distinct().collect()}
-            append_batches(bronze_table(self.spark, self.location), rows, batches)
+    @property
+    def result(self) -> Table:
+        return bronze_table(self.spark, self.location)
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return messages
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        # One value per landing folder of this micro-batch.
+        folders = rows.select("batch_id").distinct().collect()
+        append_batches(self.result, bronze_rows(rows), {name: _STREAMED for (name,) in folders})
 
     def read(self) -> DataFrame:
-        return bronze_table(self.spark, self.location).read()
+        return self.result.read()

@@ -1,79 +1,86 @@
 """Totals that follow the trade topic.
 
-Each job keeps one row per order and recomputes its totals for the days in which such a row came,
-changed or left. That takes back whatever an update, a delete or a late message undoes.
+Each job keeps one row per order and brings its totals up to date for the days in which such a row
+came, changed or left. That takes back whatever an update, a delete or a late message undoes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import HOUR_MS, local_date
+from peerlake.functions.clock import DAY_PARTS, HOUR_MS
 from peerlake.functions.numbers import sum_or_zero
 from peerlake.functions.statuses import is_completed, order_counts
-from peerlake.functions.trades import BUY, MARKET, SELL, is_side, ledger_numbers, market_codes
-from peerlake.operators.derived import refresh_partitions
-from peerlake.operators.merge import merge_into
+from peerlake.functions.trades import BUY, MARKET, SELL, is_side, ledger_number, market_codes
+from peerlake.operators.derived import refresh_partitions, refresh_totals
 from peerlake.sources.envelopes import is_delete, trade_events
 from peerlake.streaming.events import (
-    FIRST_CREATION_WINS,
     LOG_ORDER,
-    event_date,
-    first_creations,
-    last_event_wins,
-    last_events,
+    change_day,
+    creations,
+    keep_first_creations,
+    keep_last,
+    partition_columns,
 )
-from peerlake.streaming.job import StreamJob
+from peerlake.streaming.job import TableJob
 
 
-class HourlyVolume(StreamJob):
+class HourlyVolume(TableJob):
     """New orders with their volume and value per hour, market and side."""
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        creations = self.table("creations", ["event_date"])
-        typed = first_creations(messages).withColumns(
-            ledger_numbers() | market_codes() | {"trade_type": F.upper("trade_type")}
+    def transform(self, messages: DataFrame) -> DataFrame:
+        created = creations(messages, [*MARKET, "trade_type", "amount", "total_price"])
+        return created.withColumns(market_codes()).select(
+            "order_number",
+            "message_id",
+            F.try_subtract("ts_ms", F.pmod("ts_ms", HOUR_MS)).alias("hour_start_ms"),
+            *MARKET,
+            F.upper("trade_type").alias("trade_type"),
+            F.lit(1).alias("order_count"),
+            ledger_number("amount").alias("volume"),
+            ledger_number("total_price").alias("total_value"),
+            *change_day(),
         )
-        columns = ["message_id", "ts_ms", *MARKET, "trade_type", "amount", "total_price"]
-        merge_into(creations, typed.select("order_number", *columns, event_date()), FIRST_CREATION_WINS)
-        refresh_partitions(creations.snapshot(), self.table("hours", ["event_date"]), self._totals)
 
-    def read(self) -> DataFrame:
-        return self.table("hours").read().drop("event_date")
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        orders = self.table("orders")
+        keep_first_creations(orders, rows)
+        refresh_totals(orders.snapshot(), self.result, self._totals)
 
     @staticmethod
-    def _totals(creations: DataFrame) -> DataFrame:
-        hour_start = F.try_subtract("ts_ms", F.pmod("ts_ms", HOUR_MS)).alias("hour_start_ms")
-        return creations.groupBy("event_date", hour_start, *MARKET, "trade_type").agg(
-            F.count("*").alias("order_count"),
-            sum_or_zero("amount").alias("volume"),
-            sum_or_zero("total_price").alias("total_value"),
-        )
+    def _totals(rows: DataFrame) -> DataFrame:
+        sums = [sum_or_zero(name).alias(name) for name in ("order_count", "volume", "total_value")]
+        return rows.groupBy(*DAY_PARTS, "hour_start_ms", *MARKET, "trade_type").agg(*sums)
 
 
-class DailyMetrics(StreamJob):
+class DailyMetrics(TableJob):
     """Order counts and completed volumes per trade date and market, by each order's last event."""
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        orders = self.table("orders", ["trade_date"])
-        last = last_events(trade_events(messages), "order_number")
-        rows = last.withColumns(ledger_numbers() | market_codes()).select(
-            *("order_number", *LOG_ORDER, *MARKET, "trade_type", "order_status", "amount"),
+    def transform(self, messages: DataFrame) -> DataFrame:
+        events = trade_events(messages, [*MARKET, "trade_type", "amount", "create_time"])
+        return events.withColumns(market_codes()).select(
+            "order_number",
+            *LOG_ORDER,
+            *MARKET,
+            "trade_type",
+            "order_status",
+            ledger_number("amount").alias("amount"),
             is_delete().alias("gone"),
-            local_date(F.col("create_time")).alias("trade_date"),
+            *partition_columns(F.col("create_time")),
         )
-        merge_into(orders, rows, last_event_wins("order_number"))
-        refresh_partitions(orders.snapshot(), self.table("days", ["trade_date"]), self._totals)
 
-    def read(self) -> DataFrame:
-        return self.table("days").read()
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        orders = self.table("orders")
+        keep_last(orders, rows, "order_number")
+        refresh_partitions(orders.snapshot(), self.result, self._totals)
 
     @staticmethod
     def _totals(orders: DataFrame) -> DataFrame:
-        def volume(side: str):
+        def volume(side: str) -> Column:
             return sum_or_zero(F.when(is_completed() & is_side(side), F.col("amount")))
 
+        volumes = [volume(BUY).alias("buy_volume"), volume(SELL).alias("sell_volume")]
         return (
             orders.where(~F.col("gone"))
-            .groupBy("trade_date", *MARKET)
-            .agg(*order_counts(), volume(BUY).alias("buy_volume"), volume(SELL).alias("sell_volume"))
+            .groupBy(*DAY_PARTS, F.make_date(*DAY_PARTS).alias("trade_date"), *MARKET)
+            .agg(*order_counts(), *volumes)
         )

@@ -3,26 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import DAY_MS, local_date
+from peerlake.functions.clock import DAY_MS, DAY_PARTS, local_date
 from peerlake.functions.statuses import FINAL_STATUSES, is_completed
-from peerlake.functions.trades import MARKET, ledger_numbers, market_codes
-from peerlake.operators.as_of import join_earlier_day
-from peerlake.operators.merge import MergeRule, Side, merge_into
+from peerlake.functions.trades import MARKET, ledger_number, market_codes
+from peerlake.operators.joins import join_earlier_day
+from peerlake.operators.merge import MergeRule, differs_in, merge_into
 from peerlake.reports.markets import daily_prices
 from peerlake.sources.envelopes import CREATE, is_delete, trade_events
 from peerlake.sources.table import Table
 from peerlake.streaming.events import (
-    FIRST_CREATION_WINS,
     LOG_ORDER,
-    event_date,
-    first_creations,
-    last_event_wins,
-    last_events,
+    change_day,
+    creations,
+    keep_first_creations,
+    keep_last,
+    partition_columns,
 )
-from peerlake.streaming.job import StreamJob
+from peerlake.streaming.job import TableJob
 
 
-class StalledOrders(StreamJob):
+class StalledOrders(TableJob):
     """Open orders whose last change lies more than `idle_ms` before the topic's latest change."""
 
     _ORDER = ("ts_ms", *LOG_ORDER)
@@ -31,95 +31,94 @@ class StalledOrders(StreamJob):
         super().__init__(spark, folder)
         self.idle_ms = idle_ms
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        # Split by is_open, so that the search below skips the many finished orders.
-        orders = self.table("orders", ["is_open", "event_date"])
-        timed = trade_events(messages).where(F.col("ts_ms").isNotNull())
+    @property
+    def result(self) -> Table:
+        return self.table("result", partition_by=[])
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        timed = trade_events(messages, []).where(F.col("ts_ms").isNotNull())
         is_closed = is_delete() | F.col("order_status").isin(*FINAL_STATUSES)
-        last = last_events(timed, "order_number", self._ORDER).select(
-            *("order_number", "order_status", *self._ORDER),
-            F.coalesce(~is_closed, F.lit(True)).alias("is_open"),
-            event_date(),
-        )
-        merge_into(orders, last, last_event_wins("order_number", self._ORDER))
+        is_open = F.coalesce(~is_closed, F.lit(True)).alias("is_open")
+        return timed.select("order_number", "order_status", *self._ORDER, is_open, *change_day())
 
-        clock = orders.read().agg(F.max("ts_ms")).scalar()
-        waiting = orders.read().where(F.col("is_open"))
-        idle = waiting.select(
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        # Split by is_open, so that the search below skips the many finished orders.
+        table = self.table("orders", ["is_open", *DAY_PARTS])
+        keep_last(table, rows, "order_number", self._ORDER)
+
+        orders = table.read()
+        clock = orders.agg(F.max("ts_ms")).scalar()
+        waiting = orders.where(F.col("is_open")).select(
             "order_number",
             "order_status",
             F.col("ts_ms").alias("last_change_ms"),
             F.try_subtract(clock, "ts_ms").alias("idle_ms"),
         )
-        self.table("stalled").overwrite(idle.where(F.col("idle_ms") > self.idle_ms))
+        self.result.overwrite(waiting.where(F.col("idle_ms") > self.idle_ms))
 
-    def read(self) -> DataFrame:
-        return self.table("stalled").read()
 
+class OrderCompletions(TableJob):
+    """How long each order took from its creation to its completion, whichever arrives first.
 
-class OrderCompletions(StreamJob):
-    """How long each order took from its creation to its completion, whichever arrives first."""
+    Half pairs wait in the state store. The table is only corrected when a late event moves one
+    of an order's two times.
+    """
 
-    _TIMES = ("created_ms", "completed_ms")
+    aggregates = True
 
-    @property
-    def orders(self) -> Table:
-        """Each order's two times as far as they are known, by the day it was first heard of."""
-        return self.table("orders", ["event_date"])
+    _LATEST_PAIR_WINS = MergeRule(
+        ["order_number"],
+        update_when=differs_in("created_ms", "completed_ms"),
+        delete_when=lambda pair: pair["completed_ms"] < pair["created_ms"],
+    )
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
+    def transform(self, messages: DataFrame) -> DataFrame:
         is_creation, time = F.col("op") == CREATE, F.col("ts_ms")
-        events = trade_events(messages).where(
-            time.isNotNull() & ~is_delete() & (is_creation | is_completed())
-        )
+        events = trade_events(messages, []).where(~is_delete() & (is_creation | is_completed()))
         times = events.groupBy("order_number").agg(
             F.min(F.when(is_creation, time)).alias("created_ms"),
             F.min(F.when(is_completed(), time)).alias("completed_ms"),
-            local_date(F.min(time)).alias("event_date"),
         )
-        merge_into(self.orders, times, MergeRule(["order_number"], self._is_news, self._earliest))
-
-    def read(self) -> DataFrame:
         duration = F.try_subtract("completed_ms", "created_ms").alias("duration_ms")
-        paired = self.orders.read().where(F.col("completed_ms") >= F.col("created_ms"))
-        return paired.select("order_number", *self._TIMES, duration)
-
-    def _earliest(self, stored: Side, incoming: Side) -> Side:
-        return {name: F.least(stored[name], incoming[name]) for name in self._TIMES}
+        return times.dropna().select("*", duration, *partition_columns(F.col("completed_ms")))
 
-    def _is_news(self, stored: Side, incoming: Side):
-        earliest = self._earliest(stored, incoming)
-        return F.array(*earliest.values()) != F.array(*(stored[name] for name in earliest))
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        merge_into(self.result, rows, self._LATEST_PAIR_WINS)
 
 
-class PriceDeviations(StreamJob):
+class PriceDeviations(TableJob):
     """New orders priced more than `tolerance` away from their market's last earlier daily price."""
 
     def __init__(self, spark: SparkSession, folder: object, tolerance: float = 0.05):
         super().__init__(spark, folder)
         self.tolerance = tolerance
+        self.baselines = self.table("baselines", partition_by=[])
 
     def load(self, ledger: DataFrame) -> None:
         """Store the ledger's daily prices as the baseline for the orders that come from now on."""
-        prices = daily_prices(ledger).withColumnsRenamed(
-            {"trade_date": "baseline_date", "price": "baseline_price"}
-        )
-        self.table("baselines").overwrite(prices)
+        names = {"trade_date": "baseline_date", "price": "baseline_price"}
+        self.baselines.overwrite(daily_prices(ledger).withColumnsRenamed(names))
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        creations = first_creations(messages).withColumns(ledger_numbers() | market_codes())
-        priced = creations.select("order_number", "message_id", *MARKET, "unit_price", event_date())
-        compared = join_earlier_day(
-            priced, self.table("baselines").read(), MARKET, "event_date", "baseline_date"
+    def transform(self, messages: DataFrame) -> DataFrame:
+        created = creations(messages, [*MARKET, "unit_price"])
+        return created.withColumns(market_codes()).select(
+            "order_number",
+            "message_id",
+            *MARKET,
+            ledger_number("unit_price").alias("unit_price"),
+            local_date(F.col("ts_ms")).alias("created_on"),
+            *change_day(),
         )
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        prices = self.baselines.read()
+        compared = join_earlier_day(rows, prices, MARKET, "created_on", "baseline_date")
         ratio = F.col("unit_price").cast("double") / F.col("baseline_price")
         # Rounding removes floating-point noise, so that a price exactly at the limit passes.
         deviates = F.round(F.abs(ratio - 1), 13) > self.tolerance
+        # Orders that pass are stored too: they keep a later creation from raising an alert.
         judged = compared.withColumns({"price_ratio": ratio, "deviates": deviates})
-        merge_into(self.table("creations", ["event_date"]), judged, FIRST_CREATION_WINS)
+        keep_first_creations(self.result, judged)
 
     def read(self) -> DataFrame:
-        flagged = self.table("creations").read().where(F.col("deviates"))
-        return flagged.select(
-            "order_number", *MARKET, "unit_price", "baseline_date", "baseline_price", "price_ratio"
-        )
+        return super().read().where(F.col("deviates")).drop("message_id", "created_on", "deviates")

@@ -1,100 +1,89 @@
 """Current state from the change topics: silver orders, the ledger and the reviews."""
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import (
-    DAY_PARTS,
-    from_epoch_micros,
-    local_date,
-    parse_time,
-    to_epoch_ms,
-)
+from peerlake.functions.clock import from_epoch_micros, parse_time, to_epoch_ms
 from peerlake.functions.json_values import json_integer, json_text
 from peerlake.functions.statuses import status_priority
 from peerlake.functions.trades import ledger_numbers
-from peerlake.operators.merge import MergeRule, less_in, merge_into
-from peerlake.operators.ranking import first_per_key
 from peerlake.plans.silver import SILVER_COLUMNS, with_silver_types
 from peerlake.schemas import INTEGER, REVIEW_COLUMNS, TRADE_COLUMNS
 from peerlake.sources.envelopes import is_delete, review_events, trade_events
-from peerlake.sources.table import Table
-from peerlake.streaming.events import LOG_ORDER, last_event_wins, last_events
-from peerlake.streaming.job import StreamJob
+from peerlake.streaming.events import LOG_ORDER, keep_first, keep_last, partition_columns
+from peerlake.streaming.job import TableJob
 
 
-class SilverState(StreamJob):
+class SilverState(TableJob):
     """One silver row per order: its event of highest priority, and of those the earliest.
 
-    As in the batch path, deletes are not applied.
+    As in the batch path, deletes are not applied. `result` is laid out like silver, so the gold
+    jobs can follow it too.
     """
 
     _ORDER = ("demotion", *LOG_ORDER)
 
-    @property
-    def orders(self) -> Table:
-        """The orders, partitioned like silver so that the gold jobs can read them too."""
-        return self.table("orders", DAY_PARTS)
-
-    def process(self, messages: DataFrame, batch_id: int) -> None:
+    def transform(self, messages: DataFrame) -> DataFrame:
         priority = status_priority(F.col("order_status"))
-        events = trade_events(messages).where(~is_delete())
+        events = with_silver_types(trade_events(messages).where(~is_delete()))
         ranked = events.withColumns({"status_priority": priority, "demotion": -priority})
-        best = with_silver_types(first_per_key(ranked, ["order_number"], self._ORDER))
-        rule = MergeRule(["order_number"], update_when=less_in(*self._ORDER))
-        merge_into(self.orders, best.select(*SILVER_COLUMNS, *self._ORDER), rule)
+        return ranked.select(*SILVER_COLUMNS, *self._ORDER)
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        keep_first(self.result, rows, "order_number", self._ORDER)
 
     def read(self) -> DataFrame:
-        return self.orders.read().select(*SILVER_COLUMNS, "message_id")
+        return self.result.read().select(*SILVER_COLUMNS, "message_id")
 
 
-class _Replica(StreamJob):
+class _Replica(TableJob):
     """A copy of a relational table that follows its inserts, updates and deletes.
 
     A deleted row stays as a marker with its log position, so that an older event that arrives
     late cannot bring it back.
     """
 
+    key: str
     columns: tuple[str, ...]
 
-    def decode(self, messages: DataFrame) -> DataFrame:
-        """Each key's last event, with the table's columns in their types."""
-        raise NotImplementedError
+    @abstractmethod
+    def events(self, messages: DataFrame) -> DataFrame:
+        """The topic's events, with the table's columns in their types."""
 
+    @abstractmethod
     def created_ms(self) -> Column:
         """When a row was created. Young rows change most, so this is what the copy is split by."""
-        raise NotImplementedError
-
-    @property
-    def rows(self) -> Table:
-        """Live rows and markers by the day they were created."""
-        return self.table("rows", ["created_date"])
 
     def load(self, snapshot: DataFrame) -> None:
         """Store the table's first state, unless there is one. Any event outranks these rows."""
-        if not self.rows.exists():
+        if not self.result.exists():
             unplaced = snapshot.withColumns(dict.fromkeys(LOG_ORDER, F.lit(None).cast(INTEGER)))
-            self.rows.append(self._stored(unplaced, gone=F.lit(False)))
+            self.result.append(self._stored(unplaced, gone=F.lit(False)))
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return self._stored(self.events(messages), gone=is_delete())
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        incoming = self._stored(self.decode(messages), gone=is_delete())
-        merge_into(self.rows, incoming, last_event_wins(self.columns[0]))
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        keep_last(self.result, rows, self.key)
 
     def read(self) -> DataFrame:
-        return self.rows.read().where(~F.col("gone")).select(*self.columns, "message_id")
+        return self.result.read().where(~F.col("gone")).select(*self.columns, "message_id")
 
     def _stored(self, rows: DataFrame, gone: Column) -> DataFrame:
-        created_date = local_date(self.created_ms()).alias("created_date")
-        return rows.select(*self.columns, *LOG_ORDER, gone.alias("gone"), created_date)
+        day = partition_columns(self.created_ms())
+        return rows.select(*self.columns, *LOG_ORDER, gone.alias("gone"), *day)
 
 
 class LedgerReplica(_Replica):
     """The relational trade table; message_id is that of the event that last wrote a row."""
 
+    key = "order_number"
     columns = TRADE_COLUMNS
 
-    def decode(self, messages: DataFrame) -> DataFrame:
-        return last_events(trade_events(messages), "order_number").withColumns(ledger_numbers())
+    def events(self, messages: DataFrame) -> DataFrame:
+        return trade_events(messages).withColumns(ledger_numbers())
 
     def created_ms(self) -> Column:
         return F.col("create_time")
@@ -103,11 +92,12 @@ class LedgerReplica(_Replica):
 class ReviewReplica(_Replica):
     """The live reviews: those neither deleted nor marked is_deleted."""
 
+    key = "review_id"
     columns = REVIEW_COLUMNS
 
-    def decode(self, messages: DataFrame) -> DataFrame:
+    def events(self, messages: DataFrame) -> DataFrame:
         times = {name: _review_time(F.col(name)) for name in ("created_at", "updated_at")}
-        return last_events(review_events(messages).withColumns(times), "review_id")
+        return review_events(messages).withColumns(times)
 
     def created_ms(self) -> Column:
         return to_epoch_ms(F.col("created_at"))

@@ -3,29 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import MINUTE_MS
-from peerlake.functions.trades import BUY, SELL, counterparty, is_side
-from peerlake.operators.derived import progress_mark, refresh_partitions, version_reached
+from peerlake.functions.clock import DAY_PARTS, MINUTE_MS
+from peerlake.functions.trades import BUY, NAME, SELL, counterparty, is_side
+from peerlake.operators.derived import changed_rows, progress_mark, refresh_totals, version_reached
 from peerlake.operators.frames import union_all
 from peerlake.operators.merge import MergeRule, differs_in, merge_into
 from peerlake.operators.sessions import join_slots, time_slots
-from peerlake.sources.table import Snapshot, Table
-from peerlake.streaming.events import FIRST_CREATION_WINS, event_date, first_creations
-from peerlake.streaming.job import StreamJob
+from peerlake.sources.table import Snapshot
+from peerlake.streaming.events import change_day, creations, keep_first_creations, partition_columns
+from peerlake.streaming.job import TableJob
 
-_NAME = "counter_part_nick_name"
 _COUNTS = ("order_count", "buy_orders", "sell_orders")
-_SESSION_KEY = [_NAME, "start_ms"]
+_SESSION_KEY = [NAME, "start_ms"]
 
 # A session that comes in without an end no longer exists.
 _REPLACE_SESSIONS = MergeRule(
     _SESSION_KEY,
     update_when=differs_in("end_ms", *_COUNTS),
-    delete_when=lambda stored, incoming: incoming["end_ms"].isNull(),
+    delete_when=lambda session: session["end_ms"].isNull(),
 )
 
 
-class CounterpartySessions(StreamJob):
+class CounterpartySessions(TableJob):
     """Runs of new orders by one counterparty with pauses of at most `gap_ms`.
 
     A late order can join two sessions, so each micro-batch rebuilds the sessions of the names it
@@ -36,39 +35,39 @@ class CounterpartySessions(StreamJob):
         super().__init__(spark, folder)
         self.gap_ms = gap_ms
 
-    @property
-    def sessions(self) -> Table:
-        """The sessions by the day they started."""
-        return self.table("sessions", ["event_date"])
-
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        creations = self.table("creations", ["event_date"])
-        columns = ["order_number", "message_id", "ts_ms", _NAME, "trade_type", event_date()]
-        merge_into(creations, first_creations(messages).select(*columns), FIRST_CREATION_WINS)
-        slots = self.table("slots", ["event_date"])
-        self._follow(refresh_partitions(creations.snapshot(), slots, self._slots))
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return creations(messages, [NAME, "trade_type"]).select(
+            "order_number",
+            "message_id",
+            counterparty().alias(NAME),
+            F.col("ts_ms").alias("start_ms"),
+            F.col("ts_ms").alias("end_ms"),
+            F.lit(1).alias("order_count"),
+            F.when(is_side(BUY), 1).otherwise(0).alias("buy_orders"),
+            F.when(is_side(SELL), 1).otherwise(0).alias("sell_orders"),
+            *change_day(),
+        )
 
-    def read(self) -> DataFrame:
-        return self.sessions.read().drop("event_date")
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        orders = self.table("orders")
+        keep_first_creations(orders, rows)
+        self._follow(refresh_totals(orders.snapshot(), self.table("slots"), self._slots))
 
-    def _slots(self, creations: DataFrame) -> DataFrame:
-        counts = (F.count("*"), F.count_if(is_side(BUY)), F.count_if(is_side(SELL)))
-        named = creations.where(counterparty().isNotNull())
-        return time_slots(
-            named, [_NAME, "event_date"], "ts_ms", self.gap_ms, dict(zip(_COUNTS, counts))
-        )
+    def _slots(self, spans: DataFrame) -> DataFrame:
+        return time_slots(spans.dropna(subset=NAME), [NAME, *DAY_PARTS], self.gap_ms, _COUNTS)
 
     def _sessions(self, slots: DataFrame) -> DataFrame:
-        return join_slots(slots, [_NAME], self.gap_ms, _COUNTS).select("*", event_date("start_ms"))
+        sessions = join_slots(slots, [NAME], self.gap_ms, _COUNTS)
+        return sessions.select("*", *partition_columns(F.col("start_ms")))
 
     def _follow(self, slots: Snapshot) -> None:
-        stored = self.sessions.snapshot()
+        stored = self.result.snapshot()
         reached = version_reached(stored, slots)
         if not reached:
             stored.commit(self._sessions(slots.read()), stored.folders, progress_mark(slots))
         elif reached < slots.version:
-            names = slots.rows_changed_since(reached).select(_NAME).distinct()
-            fresh = self._sessions(slots.read().join(names, _NAME, "left_semi"))
-            earlier = stored.read().join(names, _NAME, "left_semi").select(*_SESSION_KEY)
+            names = changed_rows(slots, reached).select(NAME).distinct()
+            fresh = self._sessions(slots.read().join(names, NAME, "left_semi"))
+            earlier = stored.read().join(names, NAME, "left_semi").select(*_SESSION_KEY)
             incoming = union_all([fresh, earlier.join(fresh, _SESSION_KEY, "left_anti")])
-            merge_into(self.sessions, incoming, _REPLACE_SESSIONS, progress_mark(slots))
+            merge_into(self.result, incoming, _REPLACE_SESSIONS, progress_mark(slots))

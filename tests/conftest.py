@@ -16,6 +16,8 @@ pytest.register_assert_rewrite("tests.support.compare")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Neither UTC nor the desk's zone, and with daylight saving: no result may depend on it.

@@ -5,18 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from peerlake.queries import all_queries
-from peerlake.queries.sql import plain_sql, stated_queries
+from peerlake.queries.sql import UNSTATED_COLUMNS, plain_sql, stated_queries
 from tests.support.compare import as_dicts, assert_same_rows, run_sql
 
-# Columns that a run gives out, which no statement can predict.
-GIVEN_OUT = {
-    "dim_asset": ["created_at"],
-    "gold_daily_fact": ["last_updated"],
-    "gold_fact_merge": ["last_updated"],
-    "gold_order_fact": ["last_updated"],
-    "review_csv_load": ["review_id", "created_at", "updated_at"],
-}
-
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request, sample_data):
@@ -41,7 +32,7 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_statement(name, data_dir, results):
-    rows, given_out = results[name].result(), GIVEN_OUT.get(name, [])
+    rows, given_out = results[name].result(), UNSTATED_COLUMNS.get(name, [])
 
     assert_same_rows(rows, run_sql(plain_sql(name), data_dir), ignore=given_out)
     assert all(row[column] is not None for row in rows for column in given_out)
