@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from peerlake.operators.frames import with_computed
 from peerlake.schemas import struct_of
@@ -15,11 +15,10 @@ def with_json_object(rows: DataFrame, text: str, schema: StructType, name: str)
 
     A field of the wrong type is null and does not spoil the others.
     """
-    # from_json tolerates both a missing end and trailing junk. A marker placed after the
-    # text is only ever reached when neither is the case.
-    framed = F.concat(F.lit('{"value":'), F.col(text), F.lit(',"complete":true}'))
-    frame = F.from_json(framed, struct_of(value=schema, complete=BooleanType()), _STANDARD_JSON)
-    parsed = F.col(name)
-    return with_computed(rows, name, frame).withColumn(
-        name, F.when(parsed["complete"], parsed["value"])
-    )
+    # from_json tolerates both a missing end and trailing junk. Put in a list with a marker after
+    # it, the text is the list's only item, and the marker is reached, when neither is the case.
+    framed = F.concat(F.lit('{"items":['), F.col(text), F.lit('],"complete":true}'))
+    layout = struct_of(items=ArrayType(schema), complete=BooleanType())
+    frames = with_computed(rows, name, F.from_json(framed, layout, _STANDARD_JSON))
+    items, is_complete = F.col(name)["items"], F.col(name)["complete"]
+    return frames.withColumn(name, F.when(is_complete & (F.size(items) == 1), items[0]))

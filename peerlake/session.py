@@ -11,7 +11,9 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the aggregate above it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job runs many plans, some in a stream's own session; let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -22,6 +24,7 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.buffer.pageSize": "4m",
 }
 
 

@@ -70,15 +70,11 @@ class LandingZone:
         counted = rows.hint("rebalance", "batch_id").observe(observed, F.count("*").alias("rows"))
         with staging_folder(self.location / "_staging") as staging:
             counted.write.partitionBy("batch_id").parquet(staging.uri)
-            staged, waiting = set(_batch_ids(staging)), set(self.batch_ids())
             own = self._own_among(self.fingerprints())
-            for batch_id in sorted(staged - waiting):
-                own[batch_id] = staging.release(_PREFIX + batch_id, self._folder(batch_id))
-            if known := staged & waiting:
-                missing = _read(staging, known).subtract(self.read(known))
-                writer = missing.hint("rebalance", "batch_id").write.mode("append")
-                writer.partitionBy("batch_id").parquet(self.location.uri)
-        self._own = {mark: own[b] for b, mark in self.fingerprints().items() if b in own}
+            try:
+                self._take_in(staging, own)
+            finally:
+                self._own = {mark: own[b] for b, mark in self.fingerprints().items() if b in own}
         return observed.get["rows"]
 
     def retire(self, loaded: Mapping[str, str], mode: str) -> list[str]:
@@ -104,6 +100,16 @@ class LandingZone:
             logger.warning("kept %d loaded batches that others landed", len(done) - len(own))
         return list(own)
 
+    def _take_in(self, staging: OwnFolder, own: dict[str, OwnFolder]) -> None:
+        """Move staged batches into the zone, and note each new folder in `own`."""
+        staged, waiting = set(_batch_ids(staging)), set(self.batch_ids())
+        for batch_id in sorted(staged - waiting):
+            own[batch_id] = staging.release(_PREFIX + batch_id, self._folder(batch_id))
+        if known := staged & waiting:
+            missing = _read(staging, known).subtract(self.read(known))
+            writer = missing.hint("rebalance", "batch_id").write.mode("append")
+            writer.partitionBy("batch_id").parquet(self.location.uri)
+
     def _own_among(self, fingerprints: Mapping[str, str]) -> dict[str, OwnFolder]:
         """The batches that hold nothing but files that this object landed."""
         return {b: self._own[mark] for b, mark in fingerprints.items() if mark in self._own}

@@ -45,6 +45,4 @@ class DistinctChanges(TableJob):
         return seen.where(F.col("is_new")).select(*CHANGE_IDENTITY, *change_day())
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        if not append_once(self.result, rows, batch_id, rebalance=True):
-            # The state store only moves on when the micro-batch is computed.
-            rows.write.format("noop").mode("append").save()
+        append_once(self.result, rows, batch_id, rebalance=True)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from peerlake.functions.clock import DAY_PARTS
 from peerlake.operators.frames import no_rows
 from peerlake.schemas import TOPIC_MESSAGE
-from peerlake.sources.files import Location
+from peerlake.sources.files import Location, staging_folder
 from peerlake.sources.table import Table
 
 STATE_STORE_DEFAULTS = {
@@ -106,12 +106,7 @@ class TableJob(StreamJob):
         return Table(self.spark, self.location / name, partition_by)
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        def store_adaptively(rows: DataFrame, batch_id: int) -> None:
-            # A stateful stream's own session has adaptive execution off, which sizes the files
-            # and joins. The union moves the rows into the job's session.
-            self.store(no_rows(self.spark, rows.schema).union(rows), batch_id)
-
-        return writer.foreachBatch(store_adaptively if self.aggregates else self.store)
+        return writer.foreachBatch(self._store_staged if self.aggregates else self.store)
 
     def read(self) -> DataFrame:
         return self.result.read().drop(*DAY_PARTS)
@@ -123,6 +118,13 @@ class TableJob(StreamJob):
             self.store(self._no_rows(), batch_id=-1)
         return self.read()
 
+    def _store_staged(self, rows: DataFrame, batch_id: int) -> None:
+        """Computing a stateful micro-batch advances the state, so it must happen exactly once."""
+        with staging_folder(self.location / "_staging") as staging:
+            folder = (staging / "rows").uri
+            rows.write.parquet(folder)
+            self.store(self.spark.read.schema(rows.schema).parquet(folder), batch_id)
+
 
 def append_once(table: Table, rows: DataFrame, batch_id: int, rebalance: bool = False) -> bool:
     """Append a micro-batch's rows; returns False if the table got them before a restart.

@@ -8,6 +8,7 @@ import pytest
 from peerlake.session import build_session
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.rows import write_tables
+from tests.support.stops import Stops
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -46,3 +47,8 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stops(monkeypatch) -> Stops:
+    return Stops(monkeypatch)

@@ -110,7 +110,7 @@ def arrow_table(schema: StructType, rows: Iterable[dict]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema).coalesce(2)
 
 
 def table(spark: SparkSession, layout: str, rows: Iterable[tuple]) -> DataFrame:
@@ -119,6 +119,11 @@ def table(spark: SparkSession, layout: str, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, schema, (dict(zip(schema.fieldNames(), row, strict=True)) for row in rows))
 
 
+def input_frame(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
+    """Rows in the layout of one of the input tables."""
+    return frame(spark, INPUT_SCHEMAS[name], rows)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A folder of all input tables; those not given are empty."""
     for name, schema in INPUT_SCHEMAS.items():
