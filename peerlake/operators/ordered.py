@@ -7,6 +7,7 @@ Each slice is scanned alone, and a one-row summary per slice carries the result
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from peerlake.operators.joins import join_null_safe
 from peerlake.runtime import materialize
 
+# A group of up to this many rows does not hold up its task.
+MAX_WHOLE_GROUP = 20_000
+
 _SLICE = "_slice"
 _PLACE = "_place"
 
@@ -96,40 +100,44 @@ def following(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows that are sorted and sliced once, for any number of scans and filters."""
+    """Each key's rows in an order without ties, for any number of scans and filters.
 
-    sliced: DataFrame
-    keys: tuple[str, ...]
+    This class uses plain windows. Get one from `slice_groups` or `order_groups`.
+    """
 
-    @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
-    ) -> "OrderedGroups":
-        """Sort each key's rows by `order`, which must leave no ties. This runs a Spark job."""
-        return cls(_slice(rows, [*keys, *order]), tuple(keys))
+    frame: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str | Column]
 
-    def where(self, condition: Column) -> "OrderedGroups":
+    def where(self, condition: Column) -> Self:
         """Keep some rows; later scans see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return replace(self, frame=self.frame.where(condition))
 
-    def scan(self, **scans: Scan) -> "OrderedGroups":
+    def scan(self, **scans: Scan) -> Self:
         """Add one new column per scan."""
+        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        columns = {n: scan.combine(scan.inside(group), F.lit(None)) for n, scan in scans.items()}
+        return replace(self, frame=self.frame.withColumns(columns))
+
+    def rows(self) -> DataFrame:
+        """The rows with the scanned columns."""
+        return self.frame.drop(_SLICE, _PLACE)
+
+
+class _SlicedGroups(OrderedGroups):
+    def scan(self, **scans: Scan) -> Self:
         piece = [_SLICE, *self.keys]
-        inside = Window.partitionBy(*piece).orderBy(_PLACE)
-        scanned = self.sliced.withColumns({n: scan.inside(inside) for n, scan in scans.items()})
+        inside = Window.partitionBy(*piece).orderBy(*self.order)
+        scanned = self.frame.withColumns({n: scan.inside(inside) for n, scan in scans.items()})
         combined = {n: scan.combine(F.col(n), F.col(f"_carry_{n}")) for n, scan in scans.items()}
         # Only a slice's first and last key can reach into another slice, so the broadcast
         # holds at most two rows per shuffle partition.
         joined = join_null_safe(scanned, F.broadcast(self._carries(scans)), piece, "left")
-        return replace(self, sliced=joined.withColumns(combined).select(*scanned.columns))
-
-    def rows(self) -> DataFrame:
-        """The rows with the scanned columns."""
-        return self.sliced.drop(_SLICE, _PLACE)
+        return replace(self, frame=joined.withColumns(combined).select(*scanned.columns))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice takes over from the other slices of a key that spans several."""
-        summaries = self.sliced.groupBy(_SLICE, *self.keys).agg(
+        summaries = self.frame.groupBy(_SLICE, *self.keys).agg(
             *(scan.summary.alias(name) for name, scan in scans.items())
         )
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
@@ -142,6 +150,24 @@ class OrderedGroups:
         )
 
 
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
+) -> OrderedGroups:
+    """Order groups that are expected to be large. This runs a Spark job."""
+    return _SlicedGroups(_slice(rows, [*keys, *order]), keys, [_PLACE])
+
+
+def order_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
+) -> OrderedGroups:
+    """Order groups that are usually small, and slice them only if a count finds a large one."""
+    stored = materialize(rows, "groups")
+    (largest,) = stored.groupBy(*keys).count().agg(F.max("count")).first()
+    if largest and largest > MAX_WHOLE_GROUP:
+        return slice_groups(stored, keys, order)
+    return OrderedGroups(stored, keys, order)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, by an order that leaves no ties. One shuffle."""
     sliced = _slice(rows, order)

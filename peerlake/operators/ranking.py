@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def led_by_hash(*keys: str | Column) -> list[str | Column]:
+    """The same groups as `keys`, in a form that sorts about twice as fast.
+
+    Spark sorts by a row's first eight bytes and only fetches the rows to settle ties. Order
+    numbers nearly all begin alike, while their hashes differ.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def top_per_key(
     rows: DataFrame,
     keys: Sequence[str | Column],
@@ -18,7 +27,7 @@ def top_per_key(
     Spark plans a filter on row_number as a group limit on both sides of the shuffle, so each
     input partition sends at most `count` rows per key, however many rows the key has.
     """
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    number = F.row_number().over(Window.partitionBy(*led_by_hash(*keys)).orderBy(*order))
     return rows.withColumn(position, number).where(F.col(position) <= count)
 
 

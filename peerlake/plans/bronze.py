@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.clock import DAY_PARTS, day_parts, local_date
 from peerlake.functions.statuses import status_priority
+from peerlake.operators.ranking import led_by_hash
 from peerlake.sources.landing import CLEANUP_MODES, LandingZone
 from peerlake.sources.table import Table
 
@@ -49,7 +50,7 @@ def backlog_rows(landed: DataFrame) -> DataFrame:
     demotion = -status_priority(F.col("order_status"))
     first = [name for name in ("batch_id", "run_id") if name in landed.columns]
     rest = [name for name in landed.columns if name not in ("order_number", *first)]
-    best = landed.groupBy("order_number").agg(
+    best = landed.groupBy(led_by_hash("order_number")).agg(
         F.min(F.struct(demotion.alias("_demotion"), *first, *rest)).alias("row"),
         F.count("*").alias("landing_rows"),
     )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import date_key, is_weekend
-from peerlake.functions.statuses import STATUSES, Status
+from peerlake.functions.statuses import STATUSES
 from peerlake.functions.trades import LOCAL_FIAT, STABLECOIN
 from peerlake.operators.frames import literal_rows
 from peerlake.operators.surrogate_keys import new_members
+from peerlake.schemas import STATUS
 
 LOCAL_SYMBOL = "₫"
 OTHER_SYMBOL = "$"
@@ -17,7 +18,7 @@ OTHER_SYMBOL = "$"
 
 def status_dimension(spark: SparkSession) -> DataFrame:
     """The fixed list of order statuses."""
-    return literal_rows(spark, Status._fields, STATUSES)
+    return literal_rows(spark, STATUS, STATUSES)
 
 
 def date_dimension(orders: DataFrame) -> DataFrame:

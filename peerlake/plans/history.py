@@ -14,7 +14,7 @@ from peerlake.operators.frames import literal_rows
 from peerlake.operators.ordered import number_rows
 from peerlake.operators.ranking import first_per_key
 from peerlake.plans.ingest import page_records
-from peerlake.schemas import TEXT, TRADE_COLUMNS
+from peerlake.schemas import TEXT, TRADE_COLUMNS, struct_of
 from peerlake.sources.exports import EXPORT_FORMATS, write_export
 
 
@@ -35,7 +35,7 @@ def resolve_ranges(
         F.lit(start_date).cast(TEXT),
         F.lit(end_date).cast(TEXT),
     )
-    ranges = literal_rows(spark, ["mode"], zip(modes)).withColumns(columns).collect()
+    ranges = literal_rows(spark, struct_of(mode=TEXT), zip(modes)).withColumns(columns).collect()
     if problems := [f"{row.mode}: {row.problem}" for row in ranges if row.problem]:
         raise ValueError(f"no valid range for {', '.join(problems)}")
     return {row.mode: (row.start_ms, row.end_ms) for row in ranges}

@@ -10,6 +10,7 @@ partitions, and four columns that say where a row came from:
 """
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 from peerlake.functions.clock import DAY_PARTS, day_parts, local_date
 from peerlake.functions.trades import broken_ledger_rules, ledger_numbers_or_zero
 from peerlake.operators.frames import with_computed
-from peerlake.operators.merge import MergeCounts, MergeRule, always, merge_into
-from peerlake.operators.ranking import first_per_key
+from peerlake.operators.merge import MergeCounts, MergeRule, Side, always, merge_into
+from peerlake.operators.ranking import first_per_key, led_by_hash
 from peerlake.plans.archive import archived_trades
 from peerlake.runtime import cached
-from peerlake.schemas import MISSING_NUMBER, TRADE_COLUMNS
+from peerlake.schemas import INTEGER, MISSING_NUMBER, TRADE_COLUMNS
 from peerlake.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -57,9 +58,9 @@ def ledger_rows(trades: DataFrame, **lineage: Column) -> DataFrame:
     added = {
         **day_parts(local_date(F.col("create_time"))),
         "origin": F.lit("inserted"),
-        "line_id": F.lit(None).cast("long"),
-        "status_changes": F.lit(0).cast("long"),
-        "writes": F.lit(0).cast("long"),
+        "line_id": F.lit(None).cast(INTEGER),
+        "status_changes": F.lit(0).cast(INTEGER),
+        "writes": F.lit(0).cast(INTEGER),
     } | lineage
     return trades.select(*TRADE_COLUMNS, *(value.alias(name) for name, value in added.items()))
 
@@ -70,7 +71,7 @@ def create_ledger(trades: DataFrame, ledger: Table) -> None:
         ledger.append(ledger_rows(trades, origin=F.lit("ledger")))
 
 
-def with_broken_rules(trades: DataFrame, blanks: tuple[str, ...] = ("",)) -> DataFrame:
+def with_broken_rules(trades: DataFrame, blanks: Sequence[str] = ("",)) -> DataFrame:
     """Add broken_rules to text trades; it is empty for those that the ledger accepts."""
     return with_computed(trades, "broken_rules", broken_ledger_rules(blanks))
 
@@ -83,40 +84,39 @@ def is_valid() -> Column:
 def upsert_statuses(
     trades: DataFrame,
     ledger: Table,
-    order: list[str],
-    counter: str,
-    blanks: tuple[str, ...] = ("",),
-    marks: dict | None = None,
+    order: Sequence[str],
+    counters: Mapping[str, Column],
+    blanks: Sequence[str] = ("",),
+    marks: Mapping[str, object] | None = None,
 ) -> MergeCounts:
     """Apply valid text trades in `order`: unknown orders go in whole, known ones take the status.
 
     All of an order's trades are folded into one write: the first one's values with the last one's
-    status. The lineage column `counter` grows by the sum of the trades' column of that name.
+    status. Each lineage column in `counters` grows by its aggregate of the order's trades.
     """
     attributes = [name for name in TRADE_COLUMNS if name not in ("order_number", "order_status")]
-    folded = trades.groupBy("order_number").agg(
+    folded = trades.groupBy(led_by_hash("order_number")).agg(
         F.min_by(F.struct(*attributes), F.struct(*order)).alias("first"),
         F.max_by("order_status", F.struct(*order)).alias("order_status"),
-        F.sum(counter).alias(counter),
+        *(growth.alias(name) for name, growth in counters.items()),
     )
     typed = folded.select("*", "first.*").withColumns(ledger_numbers_or_zero(blanks))
-    rule = MergeRule(
-        ["order_number"],
-        update_when=always,
-        update=lambda stored, incoming: {
-            "order_status": incoming["order_status"],
-            counter: stored[counter] + incoming[counter],
-        },
-    )
-    return merge_into(ledger, ledger_rows(typed, **{counter: F.col(counter)}), rule, marks)
+
+    def update(stored: Side, incoming: Side) -> Side:
+        grown = {name: stored[name] + incoming[name] for name in counters}
+        return {"order_status": incoming["order_status"], **grown}
+
+    rows = ledger_rows(typed, **{name: F.col(name) for name in counters})
+    return merge_into(ledger, rows, MergeRule(["order_number"], always, update), marks)
 
 
 def overwrite_statuses(landed: DataFrame, ledger: Table) -> MergeCounts:
     """Upsert landed rows in batch order, so that the last one seen sets an order's status."""
-    accepted = with_broken_rules(landed.distinct(), LANDED_BLANKS).where(is_valid())
+    accepted = with_broken_rules(landed, LANDED_BLANKS).where(is_valid())
     arrival = [name for name in ("batch_id", "run_id") if name in landed.columns]
-    writes = accepted.withColumn("writes", F.lit(1))
-    counts = upsert_statuses(writes, ledger, arrival, "writes", LANDED_BLANKS)
+    # Copies count once. The set holds at most one entry per batch, and saves a second shuffle.
+    writes = F.size(F.collect_set(F.concat_ws("/", *arrival))).cast(INTEGER)
+    counts = upsert_statuses(accepted, ledger, arrival, {"writes": writes}, LANDED_BLANKS)
     logger.info("overwrote statuses in %s: %s", ledger.location, counts)
     return counts
 

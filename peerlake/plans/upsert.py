@@ -17,7 +17,7 @@ from peerlake.operators.ordered import number_rows
 from peerlake.plans.ingest import fetched_trades
 from peerlake.plans.ledger import create_ledger, is_valid, upsert_statuses, with_broken_rules
 from peerlake.runtime import cached
-from peerlake.schemas import INTEGER, LEDGER_TRADE, TEXT, TRADE_COLUMNS, struct_of
+from peerlake.schemas import LEDGER_TRADE, TEXT, TRADE_COLUMNS, struct_of
 from peerlake.sources.envelopes import CREATE, UPDATE, trade_payload
 from peerlake.sources.files import Location
 from peerlake.sources.table import Snapshot, Table
@@ -128,12 +128,11 @@ def _changes(judged: DataFrame) -> DataFrame:
 def _apply_journal(journal: Snapshot, ledger: Table) -> None:
     applied = _applied_version(ledger)
     if applied < journal.version:
-        changes = _changes(journal.read(journal.folders_added_since(applied)))
         upsert_statuses(
-            changes.withColumn("status_changes", (F.col("outcome") == "updated").cast(INTEGER)),
+            _changes(journal.read(journal.folders_added_since(applied))),
             ledger,
             order=["started_at", "run_id"],
-            counter="status_changes",
+            counters={"status_changes": F.count_if(F.col("outcome") == "updated")},
             marks={_JOURNAL_VERSION: journal.version},
         )
 

@@ -96,9 +96,10 @@ def gold_fact_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CU
     with cached(orders):
         gold.merge_order_fact(orders, store)
 
-    hashed = orders.select("order_number", facts.row_hash().alias("row_hash"))
-    resolved = _resolve(_stored_star(store), [gold.DIM_ASSET, gold.DIM_FIAT])
-    return resolved.join(merge_actions(before, hashed, facts.HASH_CHANGED), "order_number").select(
+    star = _stored_star(store)
+    actions = merge_actions(before, star[gold.ORDER_FACT], facts.HASH_CHANGED)
+    resolved = _resolve(star, [gold.DIM_ASSET, gold.DIM_FIAT])
+    return resolved.join(actions, "order_number").select(
         *("order_number", "date_key", "asset_code", "fiat_code", "status_key", "trade_type"),
         *("amount", "unit_price", "total_price", "commission", "net_volume"),
         *("row_hash", "last_updated", "action"),

@@ -16,6 +16,7 @@ from peerlake.functions.statuses import (
 )
 from peerlake.operators.frames import union_all
 from peerlake.operators.joins import broadcast_if_few
+from peerlake.operators.ranking import led_by_hash
 from peerlake.plans.ingest import in_run_range, successful, with_ranges
 from peerlake.schemas import MISSING_NUMBER, SILVER_NUMBERS
 
@@ -126,7 +127,7 @@ def merge_history(landed: DataFrame) -> DataFrame:
     ).distinct()
     # Without its copies an order has one row per batch, which bounds both windows.
     earlier = (
-        Window.partitionBy("order_number")
+        Window.partitionBy(led_by_hash("order_number"))
         .orderBy("batch_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -152,7 +153,7 @@ def hidden_cancellations(landed: DataFrame) -> DataFrame:
     row = F.struct(demotion, "batch_id", "order_status", "create_time", "fiat", "total_price")
     orders = (
         landed.where(F.col("order_number").isNotNull())
-        .groupBy("order_number")
+        .groupBy(led_by_hash("order_number"))
         .agg(
             F.min(row).alias("silver"),
             F.max(F.struct("batch_id", "order_status")).alias("latest"),

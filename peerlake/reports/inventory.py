@@ -7,7 +7,7 @@ from peerlake.functions.clock import month_text
 from peerlake.functions.numbers import addable, sum_or_zero
 from peerlake.functions.statuses import is_completed
 from peerlake.functions.trades import BUY, MARKET, SELL, is_side
-from peerlake.operators.ordered import OrderedGroups, last_known, running_total
+from peerlake.operators.ordered import last_known, running_total, slice_groups
 from peerlake.reports.markets import daily_sides, purchases_and_sales, value_of
 from peerlake.schemas import LEDGER_NUMBER
 
@@ -16,7 +16,7 @@ def holdings(orders: DataFrame) -> DataFrame:
     """After each completed silver order, the net coins held in its asset."""
     columns = ["order_number", "asset", "trade_time", "net_volume"]
     moves = orders.where(is_completed()).select(*columns).dropna()
-    in_order = OrderedGroups.of(moves, ["asset"], ["trade_time", "order_number"])
+    in_order = slice_groups(moves, ["asset"], ["trade_time", "order_number"])
     return in_order.scan(holding=running_total(F.col("net_volume"), "decimal(29,8)")).rows()
 
 
@@ -30,12 +30,12 @@ def fifo_costs(ledger: DataFrame) -> DataFrame:
     trades = purchases_and_sales(ledger).select(
         "order_number", *MARKET, "trade_type", "create_time", "amount", "unit_price"
     )
-    lines = OrderedGroups.of(trades, [*MARKET, "trade_type"], ["create_time", "order_number"])
+    lines = slice_groups(trades, [*MARKET, "trade_type"], ["create_time", "order_number"])
     placed = lines.scan(end=running_total(F.col("amount"), "decimal(37,8)")).rows()
 
     # Walking the line backwards, the piece that ends here lies in the trades last met.
     start = addable(F.col("end") - addable(F.col("amount"))).alias("start")
-    backwards = OrderedGroups.of(placed.drop("create_time"), MARKET, [F.desc("end"), "trade_type"])
+    backwards = slice_groups(placed.drop("create_time"), MARKET, [F.desc("end"), "trade_type"])
     sale = F.struct(start, "unit_price", "order_number", "amount")
     pieces = backwards.scan(
         purchase=last_known(F.when(is_side(BUY), F.struct(start, "unit_price"))),

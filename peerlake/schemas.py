@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -79,6 +80,15 @@ REVIEW = struct_of(
 )
 REVIEW_COLUMNS = tuple(REVIEW.fieldNames())
 
+STATUS = struct_of(
+    status_key=IntegerType(),
+    status_code=TEXT,
+    status_name=TEXT,
+    status_category=TEXT,
+    is_final_state=BooleanType(),
+    priority=IntegerType(),
+)
+
 TOPIC_MESSAGE = struct_of(message_id=INTEGER, arrived_at=UTC_TIME, message_key=TEXT, payload=TEXT)
 JSON_LINE = struct_of(line_id=INTEGER, file_name=TEXT, payload=TEXT)
 CSV_LINE = struct_of(line_id=INTEGER, file_name=TEXT, line_no=INTEGER, csv_record=TEXT)

@@ -63,11 +63,12 @@ class LandingZone:
         """Store rows under their batch_id and return their number.
 
         A new batch folder appears whole. One that exists takes only the rows it lacks, so
-        landing the same rows again leaves one copy.
+        landing the same rows again leaves one copy. Rows come batch by batch, so each task
+        writes those it holds; a shuffle would only gather a large batch in one partition.
         """
         rows = union_all([no_rows(self.spark, LANDED_TRADE), rows])
         observed = Observation()
-        counted = rows.hint("rebalance", "batch_id").observe(observed, F.count("*").alias("rows"))
+        counted = rows.observe(observed, F.count("*").alias("rows"))
         with staging_folder(self.location / "_staging") as staging:
             counted.write.partitionBy("batch_id").parquet(staging.uri)
             own = self._own_among(self.fingerprints())
@@ -107,8 +108,7 @@ class LandingZone:
             own[batch_id] = staging.release(_PREFIX + batch_id, self._folder(batch_id))
         if known := staged & waiting:
             missing = _read(staging, known).subtract(self.read(known))
-            writer = missing.hint("rebalance", "batch_id").write.mode("append")
-            writer.partitionBy("batch_id").parquet(self.location.uri)
+            missing.write.mode("append").partitionBy("batch_id").parquet(self.location.uri)
 
     def _own_among(self, fingerprints: Mapping[str, str]) -> dict[str, OwnFolder]:
         """The batches that hold nothing but files that this object landed."""

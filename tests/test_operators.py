@@ -16,8 +16,10 @@ from peerlake.operators.quantiles import lower_median
 from peerlake.operators.ranking import top_per_key
 from peerlake.operators.sessions import join_slots, time_slots
 from peerlake.operators.surrogate_keys import new_members
+from peerlake.queries.changes import order_status_history
+from peerlake.queries.sql import plain_sql
 from tests.support import rows
-from tests.support.compare import values
+from tests.support.compare import assert_same_rows, run_sql, values
 
 KEYS = ["hot"] * 12 + ["a", "m", "z", None]
 OUTCOMES = {"win": ["won"], "lose": ["lost", "void"]}
@@ -38,9 +40,9 @@ def steps(spark, series):
     return rows.table(spark, "key string, step long, value long", Random(1).sample(flat, len(flat)))
 
 
-def test_scans_carry_across_the_slices_of_a_hot_key(steps, series):
-    groups = ordered.OrderedGroups.of(steps, ["key"], ["step"])
-    scanned = groups.scan(
+@pytest.mark.parametrize("arrange", [ordered.slice_groups, ordered.order_groups])
+def test_scans_agree_in_sliced_and_in_whole_groups(steps, series, arrange):
+    scanned = arrange(steps, ["key"], ["step"]).scan(
         total=ordered.running_total(F.col("value"), "long"),
         size=ordered.group_total(F.lit(1)),
         known=ordered.last_known(F.col("value")),
@@ -57,7 +59,22 @@ def test_scans_carry_across_the_slices_of_a_hot_key(steps, series):
         expected += zip(places, totals, [len(pairs)] * len(pairs), known, *neighbours, strict=True)
     columns = ["step", "total", "size", "known", "before", "after"]
     assert values(scanned.rows(), *columns) == sorted(expected)
-    assert max(values(groups.sliced.groupBy("_slice").count(), "count")) < len(series["hot"]) * 0.6
+
+
+def test_a_group_that_turns_out_large_is_spread_over_slices(steps, series, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_WHOLE_GROUP", 100)
+
+    slices = ordered.order_groups(steps, ["key"], ["step"]).frame.groupBy("_slice").count()
+
+    assert max(values(slices, "count")) < len(series["hot"]) * 0.6
+
+
+def test_the_history_of_a_hot_order_is_the_same_in_slices(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_WHOLE_GROUP", 10)
+
+    history = order_status_history(spark, awkward_data)
+
+    assert_same_rows(history, run_sql(plain_sql("order_status_history"), awkward_data))
 
 
 def test_rows_are_numbered_without_gaps(steps):
