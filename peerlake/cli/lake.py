@@ -106,13 +106,14 @@ def daily(spark: SparkSession, options: Namespace) -> object:
     PAGES,
     required("--start", "the first day, yyyy-MM-dd"),
     required("--end", "the last day, yyyy-MM-dd"),
-    option("--format", "the kind of files", choices=EXPORT_FORMATS, default="csv"),
+    option("--format", "the kinds of files", choices=EXPORT_FORMATS, nargs="+", default=["csv"]),
     required("--to", "the folder of exports"),
 )
 def export(spark: SparkSession, options: Namespace) -> object:
     """Export the fetched trades of up to 31 days."""
     pages = read_pages(spark, options)
-    return export_range(pages, options.start, options.end, options.format, options.to)
+    paths = export_range(pages, options.start, options.end, options.format, options.to)
+    return "\n".join(paths.values())
 
 
 def _target(spark: SparkSession, options: Namespace) -> PublishTarget | None:

@@ -17,7 +17,7 @@ from peerlake.functions.json_values import json_integer, json_text
 from peerlake.functions.numbers import format_decimal
 from peerlake.functions.trades import BUY, is_side
 
-# The two message layouts and their icons. Readers' chat filters match on this exact text.
+# The two message layouts, with their icons and number patterns.
 TRADE_ALERT = """\
 {event_icon} C2C TRADE ALERT {side_icon}
 ━━━━━━━━━━━━━━━━━━━━━━

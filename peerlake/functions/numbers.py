@@ -47,6 +47,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def exceeds(ratio: Column, limit: float) -> Column:
+    """Whether a computed double lies above a limit by more than floating-point noise."""
+    return ratio > limit + 1e-13
+
+
 def plain_text(value: Column) -> Column:
     """A decimal with all its decimals and no exponent, whether or not ANSI mode is on."""
     return value.try_cast("string")

@@ -18,5 +18,5 @@ _TERM = rf"{_NEGATION}?{_LETTER}++|\p{{So}}"
 
 
 def review_terms(text: Column) -> Column:
-    """A text's lower-case words and emoji. A negated word, as in "not bad", is a term of its own."""
+    """A text's lower-case words and emoji. A negated word, as in "not bad", is one term."""
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)

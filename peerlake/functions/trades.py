@@ -17,6 +17,8 @@ NAME = "counter_part_nick_name"
 
 MAX_CODE_LENGTH = 16
 
+_FOUR_PLAIN_NUMBERS = r"\A(?:[0-9]{1,29}+(?:\.[0-9]*+)?;){4}\z"
+
 
 def is_side(side: str) -> Column:
     """Whether trade_type is exactly the given side."""
@@ -66,21 +68,28 @@ def ledger_numbers() -> dict[str, Column]:
 
 def ledger_numbers_or_zero(blanks: Sequence[str] = ("",)) -> dict[str, Column]:
     """Like `ledger_numbers`, but a number that is null or one of `blanks` becomes 0."""
-    return {
-        name: F.when(F.col(name).isNull() | F.col(name).isin(*blanks), 0).otherwise(number)
-        for name, number in ledger_numbers().items()
-    }
+    return {name: _number_or_zero(F.col(name), blanks) for name in NUMBER_COLUMNS}
 
 
 def broken_ledger_rules(blanks: Sequence[str] = ("",)) -> Column:
     """The ledger's constraints that a text trade breaks, joined by commas; empty if it is valid."""
-    numbers = F.array(*ledger_numbers_or_zero(blanks).values())
+    numbers = F.transform(F.array(*NUMBER_COLUMNS), lambda text: _number_or_zero(text, blanks))
+    broken_by_numbers = F.array(
+        F.when(F.exists(numbers, F.isnull), "bad_number"),
+        F.when(F.array_min(numbers) < 0, "negative_number"),
+    )
+    # One pattern clears nearly every row, which then needs none of the four casts.
+    listed = F.concat(*(F.concat(name, F.lit(";")) for name in NUMBER_COLUMNS))
     longest_code = F.greatest(*(F.length(name) for name in (*MARKET, "fiat_symbol")))
-    rules = {
-        "missing_key": F.col("order_number").isNull(),
-        "bad_trade_type": ~F.col("trade_type").isin(BUY, SELL),
-        "bad_number": F.sort_array(numbers)[0].isNull(),
-        "negative_number": F.array_min(numbers) < 0,
-        "too_long": longest_code > MAX_CODE_LENGTH,
-    }
-    return F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
+    return F.concat_ws(
+        ",",
+        F.when(F.col("order_number").isNull(), "missing_key"),
+        F.when(~F.col("trade_type").isin(BUY, SELL), "bad_trade_type"),
+        F.when(listed.rlike(_FOUR_PLAIN_NUMBERS), None).otherwise(broken_by_numbers),
+        F.when(longest_code > MAX_CODE_LENGTH, "too_long"),
+    )
+
+
+def _number_or_zero(text: Column, blanks: Sequence[str]) -> Column:
+    is_blank = text.isNull() | text.isin(*blanks)
+    return F.when(is_blank, 0).otherwise(parse_decimal(text, LEDGER_NUMBER))

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from peerlake.functions.clock import local_hour
 from peerlake.functions.statuses import CANCELLED_STATUSES, is_completed
 from peerlake.functions.trades import LOCAL_FIAT, SELL, STABLECOIN, counterparty
+from peerlake.operators.joins import broadcast_if_few
+from peerlake.runtime import run_together
 from peerlake.sources.files import Location, staging_folder
 
 # A counterparty's record counts as if it began with this many orders of average fate.
@@ -34,56 +37,72 @@ class CancelRiskModel:
     """Logistic regression on side, role, market, time of day, order size and counterparty record.
 
     The typical order size per fiat and the record per counterparty grow with the data, so they
-    are saved as tables beside the coefficients and joined to the orders.
+    are saved as tables beside the coefficients and joined to the orders. A model that saw only
+    one kind of fate has no regression and gives every order the base rate.
     """
 
     folder: Location
+    base_rate: float
+    regression: LogisticRegressionModel | None = None
 
     @classmethod
-    def train(cls, ledger: DataFrame, folder: Location) -> "CancelRiskModel":
+    def train(cls, ledger: DataFrame, folder: Location) -> Self:
         """Learn from the ledger's finished orders, and save the model in a new folder."""
         finished = ledger.withColumn("_label", was_cancelled().cast("int")).dropna(subset="_label")
+        orders, cancelled = finished.agg(F.count("*"), F.count_if(F.col("_label") == 1)).first()
         with staging_folder(folder.sibling("_staging")) as staging:
-            cls(staging / "model")._fit(_with_inputs(finished))
+            draft = cls(staging / "model", base_rate=(cancelled + 1) / (orders + 2))
+            (draft.folder / "base_rate.json").create_text(json.dumps(draft.base_rate))
+            if 0 < cancelled < orders:
+                draft._fit(_with_inputs(finished))
             staging.release("model", folder)
-        return cls(folder)
+        # A freshly fitted regression holds on to the session, and so cannot be sent to tasks.
+        return cls.load(folder)
+
+    @classmethod
+    def load(cls, folder: Location) -> Self:
+        """Read a saved model."""
+        saved = folder / "regression"
+        regression = LogisticRegressionModel.load(saved.uri) if saved.exists() else None
+        return cls(folder, json.loads((folder / "base_rate.json").read_text()), regression)
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add cancel_risk, from 0 to 1 and never null. order_status is not read."""
-        base_rate = json.loads((self.folder / "base_rate.json").read_text())
-        if not (self.folder / "regression").exists():
-            return orders.withColumn("cancel_risk", F.lit(base_rate))
-        known = _with_inputs(orders).join(self._table("records"), "_name", "left")
-        regression = LogisticRegressionModel.load((self.folder / "regression").uri)
-        scored = regression.transform(self._with_features(known, base_rate))
-        return scored.select(*orders.columns, vector_to_array("probability")[1].alias("cancel_risk"))
+        if self.regression is None:
+            return orders.withColumn("cancel_risk", F.lit(self.base_rate))
+        scored = self.regression.transform(self._with_features(self._look_up(_with_inputs(orders))))
+        risk = vector_to_array(F.col("probability"))[1]
+        return scored.select(*orders.columns, risk.alias("cancel_risk"))
 
     def _fit(self, examples: DataFrame) -> None:
-        orders, cancelled = examples.agg(F.count("*"), F.count_if(F.col("_label") == 1)).first()
-        base_rate = (cancelled + 1) / (orders + 2)
-        (self.folder / "base_rate.json").create_text(json.dumps(base_rate))
-        if not 0 < cancelled < orders:
-            return
-
-        sizes = examples.groupBy("_fiat").agg(F.avg("_log_value").alias("_usual_log_value"))
-        sizes.write.parquet((self.folder / "sizes").uri)
         folded = examples.withColumn("_fold", F.pmod(F.xxhash64("order_number"), FOLDS).cast("int"))
         tallies = {"_orders": F.lit(1), "_cancelled": F.col("_label")}
-        records = folded.dropna(subset="_name").groupBy("_name").agg(
-            *(F.sum(value).alias(name) for name, value in tallies.items()),
-            *(_per_fold(value).alias(f"{name}_by_fold") for name, value in tallies.items()),
+        totals = [F.sum(value).alias(name) for name, value in tallies.items()]
+        totals += [_per_fold(value).alias(f"{name}_by_fold") for name, value in tallies.items()]
+        records = folded.dropna(subset="_name").groupBy("_name").agg(*totals)
+        sizes = examples.groupBy("_fiat").agg(F.avg("_log_value").alias("_usual_log_value"))
+        run_together(
+            self.folder.spark,
+            lambda: records.write.parquet((self.folder / "records").uri),
+            lambda: sizes.write.parquet((self.folder / "sizes").uri),
         )
-        records.write.parquet((self.folder / "records").uri)
 
         others = {name: F.col(name) - F.get(f"{name}_by_fold", "_fold") for name in tallies}
-        known = folded.join(self._table("records"), "_name", "left").withColumns(others)
+        described = self._with_features(self._look_up(folded).withColumns(others))
         estimator = LogisticRegression(labelCol="_label", regParam=REGULARIZATION, tol=1e-4)
-        estimator.fit(self._with_features(known, base_rate)).save((self.folder / "regression").uri)
+        regression = estimator.fit(described.select("features", "_label"))
+        regression.save((self.folder / "regression").uri)
+
+    def _look_up(self, orders: DataFrame) -> DataFrame:
+        for table, key in (("sizes", "_fiat"), ("records", "_name")):
+            saved = self.folder.spark.read.parquet((self.folder / table).uri)
+            orders = orders.join(broadcast_if_few(saved), key, "left")
+        return orders
 
-    def _with_features(self, orders: DataFrame, base_rate: float) -> DataFrame:
+    def _with_features(self, orders: DataFrame) -> DataFrame:
         shift = F.floor(local_hour(F.col("create_time")) / HOURS_PER_SHIFT)
         size = F.col("_log_value") - F.col("_usual_log_value")
-        excess = F.col("_cancelled") - base_rate * F.col("_orders")
+        excess = F.col("_cancelled") - self.base_rate * F.col("_orders")
         features = [
             F.upper(F.trim("trade_type")) == SELL,
             F.upper(F.trim("advertisement_role")) == "TAKER",
@@ -95,11 +114,7 @@ class CancelRiskModel:
             excess / (F.col("_orders") + PRIOR_ORDERS),
         ]
         values = F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in features))
-        sized = orders.join(self._table("sizes"), "_fiat", "left")
-        return sized.withColumn("features", array_to_vector(values))
-
-    def _table(self, name: str) -> DataFrame:
-        return self.folder.spark.read.parquet((self.folder / name).uri)
+        return orders.withColumn("features", array_to_vector(values))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
@@ -38,7 +39,7 @@ class SentimentModel:
     classifier: NaiveBayesModel | None
 
     @classmethod
-    def train(cls, reviews: DataFrame) -> "SentimentModel":
+    def train(cls, reviews: DataFrame) -> Self:
         """Learn from the rows that have a review and a sentiment of exactly POS, NEG or NEUTRAL."""
         examples = reviews.where(has_text() & F.col("sentiment").isin(*LABELS))
         labels = sorted(label for (label,) in examples.select("sentiment").distinct().collect())
@@ -64,7 +65,7 @@ class SentimentModel:
             staging.release("model", folder)
 
     @classmethod
-    def load(cls, folder: Location) -> "SentimentModel":
+    def load(cls, folder: Location) -> Self:
         """Read a saved model."""
         labels = json.loads((folder / "labels.json").read_text())
         return cls(labels, NaiveBayesModel.load((folder / "classifier").uri) if labels else None)

@@ -98,14 +98,15 @@ def merge_into(
     folders that hold an updated or deleted row are rewritten; inserts are appended.
     """
     base = table.snapshot()
-    deletes = rule.delete_when({name: F.col(name) for name in incoming.columns})
-    upserts = incoming.where(~deletes.eqNullSafe(True))
+    is_upsert = ~rule.delete_when({name: F.col(name) for name in incoming.columns}).eqNullSafe(True)
     if not base.folders:
-        return MergeCounts(inserted=base.commit(upserts, marks=marks).rows_written)
+        created = base.commit(incoming.where(is_upsert), marks=marks)
+        return MergeCounts(inserted=created.rows_written)
 
-    with cached(incoming):
-        # Filling the cache also tells Spark whether the incoming side is small enough to
-        # broadcast, in which case the stored keys are scanned but not shuffled.
+    # One shuffle serves all three joins. Filling the cache also tells Spark whether the incoming
+    # side is small enough to broadcast, in which case the stored keys are not shuffled at all.
+    with cached(incoming.repartition(*rule.keys)) as incoming:
+        upserts = incoming.where(is_upsert)
         offered = upserts.count()
         with cached(_matches(base, incoming, rule)) as matches:
             counts, stale = _tally(matches)

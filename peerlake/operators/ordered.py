@@ -128,7 +128,10 @@ class _SlicedGroups(OrderedGroups):
     def scan(self, **scans: Scan) -> Self:
         piece = [_SLICE, *self.keys]
         inside = Window.partitionBy(*piece).orderBy(*self.order)
-        scanned = self.frame.withColumns({n: scan.inside(inside) for n, scan in scans.items()})
+        # One task per slice; hashing would put several slices of the hot key together.
+        tasks = int(self.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        by_slice = self.frame.repartitionById(tasks, _SLICE)
+        scanned = by_slice.withColumns({n: scan.inside(inside) for n, scan in scans.items()})
         combined = {n: scan.combine(F.col(n), F.col(f"_carry_{n}")) for n, scan in scans.items()}
         # Only a slice's first and last key can reach into another slice, so the broadcast
         # holds at most two rows per shuffle partition.

@@ -44,9 +44,20 @@ def order_fact(
     status_keys = statuses.select(F.col("status_code").alias("order_status"), "status_key")
     keyed = with_market_keys(orders, assets, fiats)
     return keyed.join(F.broadcast(status_keys), "order_status", "left").select(
-        *("order_number", "date_key", "asset_key", "fiat_key", "status_key"),
-        *("trade_type", "adv_no", "advertisement_role", "counter_part_nick_name"),
-        *("amount", "unit_price", "total_price", "commission", "net_volume"),
+        "order_number",
+        "date_key",
+        "asset_key",
+        "fiat_key",
+        "status_key",
+        "trade_type",
+        "adv_no",
+        "advertisement_role",
+        "counter_part_nick_name",
+        "amount",
+        "unit_price",
+        "total_price",
+        "commission",
+        "net_volume",
         F.lit(run_time).alias("last_updated"),
         row_hash().alias("row_hash"),
         *DAY_PARTS,

@@ -49,8 +49,17 @@ def change_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One silver row per order, by status priority."""
     return _consume(SilverState, spark, data_dir).select(
-        *("order_number", "message_id", "order_status", "status_priority"),
-        *("trade_type", "asset", "fiat", "amount", "total_price", "unit_price", "commission"),
+        "order_number",
+        "message_id",
+        "order_status",
+        "status_priority",
+        "trade_type",
+        "asset",
+        "fiat",
+        "amount",
+        "total_price",
+        "unit_price",
+        "commission",
         "trade_date",
     )
 

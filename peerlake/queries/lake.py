@@ -56,8 +56,9 @@ def landing_retire(spark: SparkSession, data_dir: str, cutover: str = inputs.CUT
         "processed_rows": lake.landing.processed.read(),
         "bronze_rows": _stored(lake.bronze, like=earlier),
     }
-    found = union_all(rows.select("batch_id", F.lit(n).alias("place")) for n, rows in places.items())
-    return found.groupBy("batch_id").agg(*(F.count_if(F.col("place") == n).alias(n) for n in places))
+    found = [rows.select("batch_id", F.lit(name).alias("place")) for name, rows in places.items()]
+    counts = [F.count_if(F.col("place") == name).alias(name) for name in places]
+    return union_all(found).groupBy("batch_id").agg(*counts)
 
 
 def landing_to_bronze_stream(
@@ -106,8 +107,14 @@ def silver_day_refresh(
     source = lake.bronze.snapshot()
     merged = source.read(silver.day_folders(source, trade_date))
     return _with_action(lake.silver.read(), before, merged).select(
-        *("order_number", "trade_date", "order_status", "status_priority"),
-        *("amount", "total_price", "net_volume", "action"),
+        "order_number",
+        "trade_date",
+        "order_status",
+        "status_priority",
+        "amount",
+        "total_price",
+        "net_volume",
+        "action",
     )
 
 
@@ -116,9 +123,20 @@ def silver_layout_variants(
 ) -> DataFrame:
     """The archived history lines in the silver layout, whatever their fields are called."""
     return silver_layout(read_input(spark, data_dir, "trade_archive"), run_date).select(
-        *("line_id", "order_number", "adv_no", "trade_type", "asset", "fiat"),
-        *("amount", "total_price", "unit_price", "commission", "net_volume"),
-        *("order_status", "trade_time", "trade_date"),
+        "line_id",
+        "order_number",
+        "adv_no",
+        "trade_type",
+        "asset",
+        "fiat",
+        "amount",
+        "total_price",
+        "unit_price",
+        "commission",
+        "net_volume",
+        "order_status",
+        "trade_time",
+        "trade_date",
     )
 
 

@@ -2,7 +2,6 @@
 
 import uuid
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from peerlake.plans.ingest import fetched_trades
 from peerlake.plans.ledger import backfill_ledger, create_ledger, ledger_table, overwrite_statuses
 from peerlake.plans.snapshot_diff import diff_events
 from peerlake.queries import _inputs as inputs
-from peerlake.runtime import materialize, new_work_folder, run_together
+from peerlake.runtime import materialize, new_work_folder
 from peerlake.schemas import TRADE_COLUMNS
 from peerlake.sources.exports import EXPORT_FORMATS, read_export
 from peerlake.sources.inputs import input_path, read_input
@@ -71,7 +70,9 @@ def snapshot_diff_events(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = history.last_seen(inputs.landed(spark, data_dir).dropna(subset="order_number"))
     events = diff_events(inputs.ledger(spark, data_dir), latest.withColumns(ledger_numbers()))
     return materialize(events, "events").select(
-        *("order_number", "op", "changed_columns"),
+        "order_number",
+        "op",
+        "changed_columns",
         F.col("before.order_status").alias("before_status"),
         F.col("after.order_status").alias("after_status"),
         F.col("before.amount").alias("before_amount"),
@@ -117,13 +118,11 @@ def export_trade_range(
 ) -> DataFrame:
     """Export the fetched trades of a date range in every format, and read the exports back."""
     pages, folder = read_input(spark, data_dir, "fetch_pages"), new_work_folder(spark, "exports")
-
-    def there_and_back(file_format: str) -> DataFrame:
-        path = history.export_range(pages, start_date, end_date, file_format, folder)
-        rows = read_export(spark, path, file_format)
-        return rows.select(F.lit(file_format).alias("file_format"), "*")
-
-    return union_all(run_together(spark, *(partial(there_and_back, f) for f in EXPORT_FORMATS)))
+    paths = history.export_range(pages, start_date, end_date, EXPORT_FORMATS, folder)
+    return union_all(
+        read_export(spark, path, file_format).select(F.lit(file_format).alias("file_format"), "*")
+        for file_format, path in paths.items()
+    )
 
 
 def _stored_ledger(spark: SparkSession, data_dir: str) -> Table:

@@ -75,5 +75,5 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's trades whose total is not their amount times their price."""
-    return markets.price_mismatches(inputs.ledger(spark, data_dir))
+    """The ledger's trades whose price does not fit their total, or their market."""
+    return markets.suspect_prices(inputs.ledger(spark, data_dir))

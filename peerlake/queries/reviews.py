@@ -79,7 +79,10 @@ def review_sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     model = sentiment.SentimentModel.train(comments)
     filled = sentiment.fill_sentiments(inputs.reviews(spark, data_dir), model)
     return materialize(filled, "reviews").select(
-        *("review_id", "stored_sentiment", "predicted_sentiment", "filled"),
+        "review_id",
+        "stored_sentiment",
+        "predicted_sentiment",
+        "filled",
         F.col("sentiment").alias("final_sentiment"),
     )
 

@@ -14,8 +14,9 @@ SELECT message_id, image ->> 'review_id' AS review_id,
         'Sentiment: NEG',
         'Created At: ' || {{review_time created}},
         'Updated At: ' || {{review_time updated}},
-        'Is Deleted: '
-            || CASE image -> 'is_deleted' WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE 'N/A' END
+        'Is Deleted: ' || CASE image -> 'is_deleted'
+            WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE 'N/A'
+        END
     ) AS message
 FROM changed
 WHERE (image ->> 'review') <> '' AND (image ->> 'sentiment') = 'NEG'

@@ -4,7 +4,8 @@ WITH landed AS (
     WHERE order_number IS NOT NULL
 )
 SELECT coalesce(a.order_number, b.order_number) AS order_number,
-    CASE WHEN a.order_number IS NULL THEN 'c' WHEN b.order_number IS NULL THEN 'd' ELSE 'u' END AS op,
+    CASE WHEN a.order_number IS NULL THEN 'c' WHEN b.order_number IS NULL THEN 'd' ELSE 'u' END
+        AS op,
     CASE WHEN op = 'u' THEN concat_ws(',',
         if(a.adv_no IS DISTINCT FROM b.adv_no, 'adv_no', NULL),
         if(a.trade_type IS DISTINCT FROM b.trade_type, 'trade_type', NULL),

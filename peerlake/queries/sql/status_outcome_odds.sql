@@ -8,7 +8,8 @@ WITH RECURSIVE moves AS (
     GROUP BY order_status, next_status
 ),
 walks AS (
-    SELECT DISTINCT order_status, moves_out, order_status AS reached, 1::DOUBLE AS chance, 0 AS steps
+    SELECT DISTINCT order_status, moves_out, order_status AS reached,
+        1::DOUBLE AS chance, 0 AS steps
     FROM moves
     UNION ALL
     SELECT walk.order_status, walk.moves_out, step.next_status,

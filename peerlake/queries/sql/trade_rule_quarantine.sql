@@ -1 +1,3 @@
-SELECT DISTINCT * EXCLUDE (numbers) FROM ({{screened trade_landing 'None'}}) WHERE broken_rules <> ''
+SELECT DISTINCT * EXCLUDE (numbers)
+FROM ({{screened trade_landing 'None'}})
+WHERE broken_rules <> ''

@@ -100,9 +100,20 @@ def gold_fact_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CU
     actions = merge_actions(before, star[gold.ORDER_FACT], facts.HASH_CHANGED)
     resolved = _resolve(star, [gold.DIM_ASSET, gold.DIM_FIAT])
     return resolved.join(actions, "order_number").select(
-        *("order_number", "date_key", "asset_code", "fiat_code", "status_key", "trade_type"),
-        *("amount", "unit_price", "total_price", "commission", "net_volume"),
-        *("row_hash", "last_updated", "action"),
+        "order_number",
+        "date_key",
+        "asset_code",
+        "fiat_code",
+        "status_key",
+        "trade_type",
+        "amount",
+        "unit_price",
+        "total_price",
+        "commission",
+        "net_volume",
+        "row_hash",
+        "last_updated",
+        "action",
     )
 
 
@@ -141,8 +152,16 @@ def gold_daily_refresh(
     else:
         rows = _empty_star(spark, data_dir)[gold.DAILY_FACT].withColumn("rewritten", F.lit(False))
     return rows.select(
-        *("trade_date", "asset", "fiat", "buy_volume", "sell_volume", "daily_net_vnd"),
-        *("completed_orders", "total_orders", "canceled_orders", "rewritten"),
+        "trade_date",
+        "asset",
+        "fiat",
+        "buy_volume",
+        "sell_volume",
+        "daily_net_vnd",
+        "completed_orders",
+        "total_orders",
+        "canceled_orders",
+        "rewritten",
     )
 
 
@@ -180,8 +199,13 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run_daily(*inputs.runs_and_pages(spark, data_dir), lake, target, retry_pause_seconds=1)
     star = target.read() or _empty_star(spark, data_dir)
     return _resolve(star, gold.ORDER_DIMENSIONS).select(
-        *("order_number", *_MEMBER_NAMES.values()),
-        *("trade_type", "amount", "total_price", "net_volume", "row_hash"),
+        "order_number",
+        *_MEMBER_NAMES.values(),
+        "trade_type",
+        "amount",
+        "total_price",
+        "net_volume",
+        "row_hash",
     )
 
 

@@ -195,7 +195,10 @@ def reconcile(orders: DataFrame, ledger: DataFrame) -> DataFrame:
     return paired.where(finding.isNotNull()).select(
         "order_number",
         finding.alias("finding"),
-        *("lake_status", "ledger_status", "lake_amount", "ledger_amount"),
+        "lake_status",
+        "ledger_status",
+        "lake_amount",
+        "ledger_amount",
     )
 
 

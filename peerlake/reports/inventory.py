@@ -45,7 +45,10 @@ def fifo_costs(ledger: DataFrame) -> DataFrame:
     length = F.col("end") - F.greatest("purchase.start", "sale.start")
     coins = F.when(F.col("purchase").isNotNull() & (length > 0), length)
     parts = pieces.where(F.col("sale").isNotNull()).select(
-        *("sale.order_number", *MARKET, "sale.amount", "sale.unit_price"),
+        "sale.order_number",
+        *MARKET,
+        "sale.amount",
+        "sale.unit_price",
         coins.alias("coins"),
         value_of(coins, F.col("purchase.unit_price")).alias("cost"),
     )

@@ -73,6 +73,8 @@ def activity_by_hour_of_week(ledger: DataFrame) -> DataFrame:
         day_of_week.alias("day_of_week"),
         F.pmod("id", 24).cast("int").alias("hour_of_day"),
         is_weekend(day_of_week).alias("is_weekend"),
-        *("total_orders", "completed_orders", "canceled_orders"),
+        "total_orders",
+        "completed_orders",
+        "canceled_orders",
         (F.try_divide("completed_orders", "total_orders") * 100).alias("completed_rate"),
     )

@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import local_date
+from peerlake.functions.numbers import exceeds
 from peerlake.functions.statuses import is_completed
 from peerlake.functions.trades import BUY, MARKET, SELL, is_side, market_codes
+from peerlake.operators.joins import broadcast_if_few
+from peerlake.operators.quantiles import lower_median
+from peerlake.runtime import materialize
 
 
 def priced_trades(ledger: DataFrame) -> DataFrame:
@@ -50,22 +54,24 @@ def daily_candles(ledger: DataFrame) -> DataFrame:
     )
 
 
-def price_mismatches(ledger: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """The trades whose amount times unit_price is more than `tolerance` off their total_price.
+def suspect_prices(ledger: DataFrame, tolerance: float = 0.01, factor: float = 2) -> DataFrame:
+    """The priced trades that look mistyped, with the first finding that applies.
 
-    misplaced_point marks those that are off by a power of ten, the usual slip in a typed price.
+    total_mismatch: amount times unit_price is more than `tolerance` off total_price.
+    off_market: unit_price is more than `factor` above or below its market's median of that day.
     """
+    day = [*MARKET, "trade_date"]
     numbers = ["amount", "unit_price", "total_price"]
-    ratio = F.try_divide(value_of(F.col("amount"), F.col("unit_price")), "total_price")
-    positive = ledger.dropna(subset=numbers).where(F.least(*numbers) > 0)
-    rated = positive.select("order_number", *MARKET, *numbers, ratio.alias("value_ratio"))
-
-    def is_near(expected: Column) -> Column:
-        # Rounding removes floating-point noise, so that a ratio exactly at the limit is near.
-        return F.round(F.abs(F.col("value_ratio") / expected - 1), 13) <= tolerance
-
-    power_of_ten = F.pow(10, F.round(F.log10("value_ratio")))
-    return rated.where(~is_near(F.lit(1))).withColumn("misplaced_point", is_near(power_of_ten))
+    trades = priced_trades(ledger).select("order_number", *day, *numbers)
+    medians = materialize(lower_median(trades, day, "unit_price", "median_price"), "medians")
+
+    price = F.col("unit_price").cast("double")
+    total_error = F.abs(F.col("total_price") / value_of(F.col("amount"), price) - 1)
+    distance = F.greatest(price / F.col("median_price"), F.col("median_price") / price)
+    finding = F.when(exceeds(total_error, tolerance), "total_mismatch")
+    finding = finding.when(exceeds(distance, factor), "off_market")
+    compared = trades.join(broadcast_if_few(medians), day).withColumn("finding", finding)
+    return compared.select(*trades.columns, "median_price", "finding").dropna(subset="finding")
 
 
 def daily_sides(ledger: DataFrame) -> DataFrame:

@@ -80,8 +80,9 @@ class LogJob(StreamJob):
         return writer.format("parquet").partitionBy(*DAY_PARTS).option("path", self._rows.uri)
 
     def read(self) -> DataFrame:
-        has_rows = self._rows.find(f"{DAY_PARTS[0]}=*")
-        rows = self.spark.read.parquet(self._rows.uri) if has_rows else self._no_rows()
+        rows = self._no_rows()
+        if self._rows.exists():
+            rows = self.spark.read.schema(rows.schema).parquet(self._rows.uri)
         return rows.drop(*DAY_PARTS)
 
     @property

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import DAY_MS, DAY_PARTS, local_date
+from peerlake.functions.numbers import exceeds
 from peerlake.functions.statuses import FINAL_STATUSES, is_completed
 from peerlake.functions.trades import MARKET, ledger_number, market_codes
 from peerlake.operators.joins import join_earlier_day
@@ -114,8 +115,7 @@ class PriceDeviations(TableJob):
         prices = self.baselines.read()
         compared = join_earlier_day(rows, prices, MARKET, "created_on", "baseline_date")
         ratio = F.col("unit_price").cast("double") / F.col("baseline_price")
-        # Rounding removes floating-point noise, so that a price exactly at the limit passes.
-        deviates = F.round(F.abs(ratio - 1), 13) > self.tolerance
+        deviates = exceeds(F.abs(ratio - 1), self.tolerance)
         # Orders that pass are stored too: they keep a later creation from raising an alert.
         judged = compared.withColumns({"price_ratio": ratio, "deviates": deviates})
         keep_first_creations(self.result, judged)

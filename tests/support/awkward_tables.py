@@ -193,7 +193,9 @@ def _topic(random: Random, count: int, make_row) -> list[dict]:
             "before": row if op == "d" else other,
             "after": other if op == "d" else row,
             "source": {"lsn": random.choice([*range(8), 2**53, 2**53 + 1, "9", 9.5, None])},
-            "ts_ms": random.choice([*[random.choice(EDGE_TIMES) + half_hours] * 20, "1", 1.0, None]),
+            "ts_ms": random.choice(
+                [*[random.choice(EDGE_TIMES) + half_hours] * 20, "1", 1.0, None]
+            ),
         }
         return _thinned(random, fields, 0.02)
 

@@ -3,7 +3,7 @@
 import json
 import math
 from collections import defaultdict
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timedelta
 from random import Random
 
 import pytest
@@ -34,7 +34,8 @@ def assert_quantiles(found: tuple, levels: tuple, sample: list) -> None:
 @pytest.fixture(scope="module")
 def trades() -> list[dict]:
     random, start = Random(4), rows.local_ms("2025-01-01")
-    times = [start + day * DAY_MS + edge for day in [*range(12), 19, 30, 31, 70] for edge in (-1, 0)]
+    days = [*range(12), 19, 30, 31, 70]
+    times = [start + day * DAY_MS + edge for day in days for edge in (-1, 0)]
     return [
         rows.landed(
             random.choice([*[str(random.randrange(20_000))] * 9, "", None]),
@@ -97,9 +98,9 @@ def test_order_value_quantiles_are_real_values_even_beyond_a_doubles_digits(spar
             str(number),
             random.choice(["COMPLETED"] * 9 + ["completed"]),
             fiat=random.choice(["VND"] * 30 + ["vnd", "USD", None]),
-            total_price=random.choice([f"{random.randrange(10**15)}.00000001"] * 5 + ["7", "0", None]),
+            total_price=random.choice([f"{number}.00000001"] * 5 + ["7", "0", None]),
         )
-        for number in range(10_000)
+        for number in random.sample(range(10**15), 10_000)
     ]
     groups = defaultdict(list)
     for trade in ledger:

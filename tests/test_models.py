@@ -1,7 +1,5 @@
 """The models on rows they have not seen, and on too little to learn from."""
 
-from collections import defaultdict
-
 import numpy as np
 import pytest
 
@@ -90,7 +88,8 @@ def test_cancel_risk_is_never_null_and_does_not_read_the_status(spark, tmp_path,
     orders = rows.input_frame(spark, "trade_ledger", unseen, {"order_number": "y"})
 
     ledger = rows.input_frame(spark, "trade_ledger", *history)
-    model = CancelRiskModel.train(ledger, Location(spark, tmp_path / "model"))
+    trained = CancelRiskModel.train(ledger, Location(spark, tmp_path / "model"))
+    model = CancelRiskModel.load(trained.folder)
 
     risks = values(model.score(orders.drop("order_status")), "cancel_risk")
     assert len(risks) == 2 and all(0 <= risk <= 1 for risk in risks)
@@ -104,7 +103,8 @@ def test_five_segments_explain_much_of_the_spread(spark, data_dir):
     within = points - points.groupby(names.segment).transform("mean")
     assert sorted(names.segment.unique()) == [0, 1, 2, 3, 4]
     assert (within**2).to_numpy().sum() <= 0.55 * (points**2).to_numpy().sum()
-    assert names.groupby(["total_orders", "buy_share", "completed_share"]).segment.nunique().max() == 1
+    alike = names.groupby(["total_orders", "buy_share", "completed_share"])
+    assert alike.segment.nunique().max() == 1
 
 
 @pytest.mark.parametrize("habits", [1, 3, 5])

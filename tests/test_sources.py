@@ -30,7 +30,7 @@ def exported_lines(folder: str) -> list[list[str]]:
 
 
 def test_a_csv_export_is_named_by_its_range_and_in_time_order(pages, tmp_path):
-    path = export_range(pages, "2025-01-01", "2025-01-31", "CSV", str(tmp_path))
+    path = export_range(pages, "2025-01-01", "2025-01-31", ["CSV"], str(tmp_path))["csv"]
 
     files = exported_lines(path)
     assert Path(path).name == "trade_history_20250101_to_20250131.csv"
@@ -39,11 +39,11 @@ def test_a_csv_export_is_named_by_its_range_and_in_time_order(pages, tmp_path):
 
 
 def test_a_json_export_keeps_its_text_unescaped_and_is_never_replaced(pages, tmp_path):
-    path = export_range(pages, "2025-01-10", "2025-01-10", "json", str(tmp_path))
+    path = export_range(pages, "2025-01-10", "2025-01-10", ["json"], str(tmp_path))["json"]
 
     assert '"fiat_symbol":"₫"' in exported_lines(path)[0][0]
     with pytest.raises(FileExistsError):
-        export_range(pages, "2025-01-10", "2025-01-10", "json", str(tmp_path))
+        export_range(pages, "2025-01-10", "2025-01-10", ["json"], str(tmp_path))
     assert list(tmp_path.iterdir()) == [Path(path)]
 
 
@@ -57,7 +57,7 @@ def test_a_json_export_keeps_its_text_unescaped_and_is_never_replaced(pages, tmp
 )
 def test_bad_export_requests_are_refused(pages, tmp_path, start, end, file_format, problem):
     with pytest.raises(ValueError, match=problem):
-        export_range(pages, start, end, file_format, str(tmp_path))
+        export_range(pages, start, end, [file_format], str(tmp_path))
 
 
 def test_ranges_follow_the_local_date_of_the_clock(spark):
