@@ -14,6 +14,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="peerlake", description=__doc__)
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", help="a Spark setting as NAME=VALUE", action="append", default=[])
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*lake.COMMANDS, *ledger.COMMANDS, *streams.COMMANDS, *tools.COMMANDS):
         command.add_to(subcommands)
@@ -25,7 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("peerlake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(options.master)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    spark = SparkSession.getActiveSession() or build_session(options.master, settings)
     report = options.run(spark, options)
     if report is not None:
         print(report)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.statuses import is_completed
 from peerlake.functions.trades import BUY, NAME, is_side
-from peerlake.runtime import cached, materialize
+from peerlake.runtime import materialize
 
 
 def _traits() -> dict[str, Column]:
@@ -32,12 +32,12 @@ def segment_counterparties(ledger: DataFrame, segments: int = 5, seed: int = 7)
     )
     names = _with_point(materialize(habits, "habits"))
     features = array_to_vector(F.col("point"))
-    with cached(names.groupBy("point").count()) as points:
-        possible = min(segments, points.count())
-        if possible < 2:
-            return names.withColumn("segment", F.lit(0))
-        estimator = KMeans(k=possible, seed=seed, weightCol="count", predictionCol="segment")
-        model = estimator.fit(points.withColumn("features", features))
+    points = materialize(names.groupBy("point").count(), "points")
+    possible = min(segments, points.count())
+    if possible < 2:
+        return names.withColumn("segment", F.lit(0))
+    estimator = KMeans(k=possible, seed=seed, weightCol="count", predictionCol="segment")
+    model = estimator.fit(points.withColumn("features", features))
     return model.transform(names.withColumn("features", features)).drop("features")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from peerlake.functions.clock import DAY_PARTS, day_parts, local_date
 from peerlake.functions.statuses import status_priority
 from peerlake.operators.ranking import led_by_hash
+from peerlake.runtime import materialize
 from peerlake.sources.landing import CLEANUP_MODES, LandingZone
 from peerlake.sources.table import Table
 
@@ -63,6 +64,14 @@ def loaded_batches(bronze: Table) -> dict[str, str]:
     return bronze.snapshot().marks.get(_BATCHES, {})
 
 
+def unloaded_runs(runs: DataFrame, bronze: Table) -> DataFrame:
+    """The fetch runs of which bronze holds no row yet."""
+    if not bronze.exists():
+        return runs
+    loaded = bronze.read().select("run_id").distinct()
+    return materialize(runs.join(loaded, "run_id", "left_anti"), "runs")
+
+
 def append_batches(bronze: Table, rows: DataFrame, batches: Mapping[str, str]) -> int:
     """Append the rows of some batches, and record these in the same commit; returns rows added.
 
@@ -92,6 +101,8 @@ def load_bronze(
         shape = backlog_rows if one_row_per_order else bronze_rows
         rows = shape(landing.read(sorted(waiting)))
         report = BronzeReport(sorted(waiting), append_batches(bronze, rows, waiting))
+    else:
+        logger.warning("no new batches are waiting in %s", landing.location)
     retired = retire_landing(landing, bronze, cleanup)
     logger.info(
         "bronze took %d rows from %d batches, %d retired", report.rows, len(waiting), len(retired)

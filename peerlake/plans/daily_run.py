@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlake.plans.bronze import bronze_table, load_bronze
+from peerlake.plans.bronze import bronze_table, load_bronze, unloaded_runs
 from peerlake.plans.gold import Gold, load_order_fact
 from peerlake.plans.ingest import ingest
 from peerlake.plans.silver import load_silver, silver_table
@@ -34,14 +34,14 @@ def run_daily(
     cleanup: str = "delete",
     retry_pause_seconds: float = 180,
 ) -> dict[str, int]:
-    """Run the four stages in order and return the rows that each wrote.
+    """Take the new fetch runs through the four stages, and return the rows that each wrote.
 
     A stage reads only what the one before has stored and resumes from its own table's marks, so
     the job can be started again after a stop at any point. A stage that fails is tried once more;
     a second failure ends the job.
     """
     stages = {
-        "landing": lambda: ingest(runs, pages, lake.landing).rows,
+        "landing": lambda: ingest(unloaded_runs(runs, lake.bronze), pages, lake.landing).rows,
         "bronze": lambda: load_bronze(lake.landing, lake.bronze, cleanup).rows,
         "silver": lambda: load_silver(lake.bronze, lake.silver).rows,
         "gold": lambda: load_order_fact(lake.silver, lake.gold, target),

@@ -13,7 +13,7 @@ from peerlake.operators.derived import progress_mark, refresh_partitions, versio
 from peerlake.operators.joins import broadcast_if_few
 from peerlake.operators.merge import MergeCounts, merge_into
 from peerlake.plans import dimensions, facts
-from peerlake.runtime import cached, run_together
+from peerlake.runtime import materialize, run_together
 from peerlake.sources.files import Location
 from peerlake.sources.releases import PublishTarget
 from peerlake.sources.table import Table
@@ -64,7 +64,7 @@ def refresh_dimensions(orders: DataFrame, gold: Gold, names: Sequence[str]) -> N
     Assets and fiats keep the keys that stored facts point to.
     """
     columns = [column for name, column in _MEMBER_COLUMNS.items() if name in names]
-    members = orders.select(*columns).distinct()
+    members = materialize(orders.select(*columns).distinct(), "members") if columns else None
 
     def refresh(name: str) -> None:
         table = gold.table(name)
@@ -77,8 +77,7 @@ def refresh_dimensions(orders: DataFrame, gold: Gold, names: Sequence[str]) -> N
         }
         table.overwrite(build[name]())
 
-    with cached(members):
-        run_together(gold.spark, *(partial(refresh, name) for name in names))
+    run_together(gold.spark, *(partial(refresh, name) for name in names))
 
 
 def fact_rows(build: FactBuilder, gold: Gold, orders: DataFrame) -> DataFrame:

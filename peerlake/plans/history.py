@@ -14,7 +14,7 @@ from peerlake.operators.frames import literal_rows
 from peerlake.operators.ordered import number_rows
 from peerlake.operators.ranking import first_per_key
 from peerlake.plans.ingest import page_records
-from peerlake.runtime import cached, run_together
+from peerlake.runtime import materialize, run_together
 from peerlake.schemas import TEXT, TRADE_COLUMNS, struct_of
 from peerlake.sources.exports import EXPORT_FORMATS, write_export
 
@@ -62,19 +62,19 @@ def sorted_history(landed: DataFrame) -> DataFrame:
 
 
 def fetched_between(pages: DataFrame, start_date: str, end_date: str) -> DataFrame:
-    """The fetched trades of up to 31 whole days in time order, each as it was last fetched."""
+    """The fetched trades of up to 31 whole days, each as it was last fetched."""
     ranges = resolve_ranges(pages.sparkSession, ["custom"], None, start_date, end_date)
     records = page_records(pages).where(F.col("create_time").between(*ranges["custom"]))
     # CSV reads an empty key back as null, so the two must be one key for it to stay unique.
     key = F.coalesce("order_number", F.lit(""))
     trades = first_per_key(records, [key], [*map(F.desc, ("run_id", "page_no", "record_no"))])
-    return trades.select(*TRADE_COLUMNS).orderBy("create_time", "order_number")
+    return trades.select(*TRADE_COLUMNS)
 
 
 def export_range(
     pages: DataFrame, start_date: str, end_date: str, formats: Sequence[str], folder: str
 ) -> dict[str, str]:
-    """Export the fetched trades of some whole days; returns each format's path.
+    """Export the fetched trades of some whole days in time order; returns each format's path.
 
     An export is a folder named by its days, and an existing one is never replaced.
     """
@@ -82,7 +82,8 @@ def export_range(
     paths = {kind: f"{folder}/trade_history_{days}.{kind}" for kind in map(str.lower, formats)}
     if not paths or paths.keys() - EXPORT_FORMATS:
         raise ValueError(f"formats must be among {EXPORT_FORMATS}, not {formats!r}")
-    with cached(fetched_between(pages, start_date, end_date)) as trades:
-        writes = [partial(write_export, trades, path, kind) for kind, path in paths.items()]
-        run_together(pages.sparkSession, *writes)
+    trades = materialize(fetched_between(pages, start_date, end_date), "export")
+    in_time_order = trades.orderBy("create_time", "order_number")
+    writes = [partial(write_export, in_time_order, path, kind) for kind, path in paths.items()]
+    run_together(pages.sparkSession, *writes)
     return paths

@@ -75,6 +75,7 @@ def ingest(runs: DataFrame, pages: DataFrame, landing: LandingZone) -> IngestRep
     refused = dict(problems.collect())
     for run_id, problem in sorted(refused.items()):
         logger.warning("fetch run %d has no valid range: %s", run_id, problem)
-    report = IngestReport(landing.land(landing_rows(fetched_trades(runs, pages))), refused)
+    batches = landing_rows(fetched_trades(runs, pages)).hint("rebalance", "batch_id")
+    report = IngestReport(landing.land(batches), refused)
     logger.info("landed %d rows in %s", report.rows, landing.location)
     return report

@@ -118,7 +118,7 @@ def load_silver(bronze: Table, silver: Table, day: date | None = None) -> Silver
     else:
         folders = source.folders_added_since(version_reached(silver.snapshot(), source))
     if not folders:
-        logger.info("bronze has nothing for silver")
+        logger.warning("%s has no rows for silver", bronze.location)
         return SilverReport()
 
     rows = source.read(folders)

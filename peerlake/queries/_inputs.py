@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlake.operators.frames import spread
 from peerlake.plans.daily_run import Lake
 from peerlake.plans.silver import silver_orders
 from peerlake.runtime import new_work_folder
@@ -52,3 +53,8 @@ def topic(spark: SparkSession, data_dir: str, name: str = "trade_changes") -> Da
 def new_lake(spark: SparkSession) -> Lake:
     """An empty lake below the shared folder."""
     return Lake(spark, new_work_folder(spark, "lake"))
+
+
+def lay_out(lake: Lake, batches: DataFrame) -> None:
+    """Put landed trades into the lake's landing zone, one folder per batch."""
+    lake.landing.land(spread(batches, "batch_id"))

@@ -29,7 +29,7 @@ def ingest_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landing batch into bronze, and read bronze back."""
     lake = inputs.new_lake(spark)
-    lake.landing.land(inputs.landed(spark, data_dir))
+    inputs.lay_out(lake, inputs.landed(spark, data_dir))
     bronze.load_bronze(lake.landing, lake.bronze)
     return _stored(lake.bronze, like=bronze.bronze_rows(lake.landing.read([]))).drop("run_id")
 
@@ -37,7 +37,7 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_backlog_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a backlog of overlapping batches in one run that keeps one row per order."""
     lake = inputs.new_lake(spark)
-    lake.landing.land(inputs.landed(spark, data_dir))
+    inputs.lay_out(lake, inputs.landed(spark, data_dir))
     bronze.load_bronze(lake.landing, lake.bronze, one_row_per_order=True)
     return _stored(lake.bronze, like=bronze.backlog_rows(lake.landing.read([]))).drop("run_id")
 
@@ -46,9 +46,9 @@ def landing_retire(spark: SparkSession, data_dir: str, cutover: str = inputs.CUT
     """Archive loaded batches while later ones arrive, and count where each batch's rows are."""
     lake = inputs.new_lake(spark)
     earlier, later = inputs.landed_around(spark, data_dir, cutover)
-    lake.landing.land(earlier)
+    inputs.lay_out(lake, earlier)
     bronze.load_bronze(lake.landing, lake.bronze)
-    lake.landing.land(later)
+    inputs.lay_out(lake, later)
     bronze.retire_landing(lake.landing, lake.bronze, "processed")
 
     places = {
@@ -68,7 +68,7 @@ def landing_to_bronze_stream(
     lake = inputs.new_lake(spark)
     feed = BronzeFeed(spark, lake.bronze.location)
     for arrivals in inputs.landed_around(spark, data_dir, cutover):
-        lake.landing.land(arrivals)
+        inputs.lay_out(lake, arrivals)
         stored = feed.run(lake.landing.read_stream())
     return stored.drop("run_id")
 

@@ -195,7 +195,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job, and read the published fact through its dimensions."""
     lake = inputs.new_lake(spark)
     target = PublishTarget(spark, new_work_folder(spark, "published"))
-    lake.landing.land(inputs.landed(spark, data_dir))
+    inputs.lay_out(lake, inputs.landed(spark, data_dir))
     run_daily(*inputs.runs_and_pages(spark, data_dir), lake, target, retry_pause_seconds=1)
     star = target.read() or _empty_star(spark, data_dir)
     return _resolve(star, gold.ORDER_DIMENSIONS).select(

@@ -20,6 +20,7 @@ COMMON_SETTINGS = {
 # On one machine, listing folders in-process beats a listing job, and even a small write is
 # worth spreading over the cores because creating each partition's file dominates its time.
 LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",

@@ -63,8 +63,8 @@ class LandingZone:
         """Store rows under their batch_id and return their number.
 
         A new batch folder appears whole. One that exists takes only the rows it lacks, so
-        landing the same rows again leaves one copy. Rows come batch by batch, so each task
-        writes those it holds; a shuffle would only gather a large batch in one partition.
+        landing the same rows again leaves one copy. Each task writes a file for every batch that
+        it holds, so pass rows that are grouped by batch.
         """
         rows = union_all([no_rows(self.spark, LANDED_TRADE), rows])
         observed = Observation()

@@ -27,6 +27,8 @@ def read_kafka_topic(
     """A Kafka topic from its beginning. Needs Spark's Kafka connector on the class path."""
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     reader = reader.options(subscribe=topic, startingOffsets="earliest")
+    # A topic may have far fewer partitions than the cluster has cores.
+    reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
     if max_messages:
         reader = reader.option("maxOffsetsPerTrigger", max_messages)
     return kafka_messages(reader.load())

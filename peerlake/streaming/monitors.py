@@ -101,6 +101,8 @@ class PriceDeviations(TableJob):
         self.baselines.overwrite(daily_prices(ledger).withColumnsRenamed(names))
 
     def transform(self, messages: DataFrame) -> DataFrame:
+        if not self.baselines.exists():
+            raise ValueError(f"{self.location} has no baseline prices; load a ledger snapshot")
         created = creations(messages, [*MARKET, "unit_price"])
         return created.withColumns(market_codes()).select(
             "order_number",

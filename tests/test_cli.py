@@ -1,12 +1,15 @@
 """The subcommands, driven as a scheduler would."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from peerlake.cli import build_parser, main
 from peerlake.cli.commands import CHAT_URL_VARIABLE, chat_delivery
 from peerlake.operators.checks import DataQualityError
+from peerlake.queries import all_queries
 from peerlake.sources.releases import PublishTarget
 from peerlake.sources.table import Table
 from peerlake.streaming.alerts import TradeAlerts
@@ -100,3 +103,9 @@ def test_sending_to_a_chat_needs_its_address(monkeypatch):
     # The address is made up for the test.
     monkeypatch.setenv(CHAT_URL_VARIABLE, "https://chat.invalid/send")
     assert chat_delivery(options).sender.chat_id == "desk"
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) >= all_queries().keys()

@@ -132,7 +132,7 @@ def test_the_daily_job_retries_once_and_resumes_after_a_stop(spark, lake, target
     assert not lake.gold.location.exists()
 
     stops.before(target.location / "_releases")
-    assert start_again() == {"landing": 3, "bronze": 0, "silver": 2, "gold": 0}
+    assert start_again() == {"landing": 0, "bronze": 0, "silver": 2, "gold": 0}
     assert lake.landing.batch_ids() == []
     assert lake.bronze.read().count() == 3
     fact = target.read()[gold.ORDER_FACT]
