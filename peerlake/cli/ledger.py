@@ -17,6 +17,7 @@ from peerlake.models.sentiment import SentimentModel
 from peerlake.plans.hourly_run import run_hourly
 from peerlake.plans.ledger import backfill_ledger, create_ledger, ledger_table
 from peerlake.plans.review_loads import UPLOAD_COLUMNS, bulk_copy, load_uploads
+from peerlake.plans.snapshot_diff import write_diff
 from peerlake.plans.upsert import upsert_runs
 from peerlake.schemas import LEDGER_TRADE, REVIEW_COLUMNS
 from peerlake.sources.files import Location
@@ -58,6 +59,18 @@ def backfill(spark: SparkSession, options: Namespace) -> object:
     return backfill_ledger(lines, _ledger(spark, options), Table(spark, options.refused))
 
 
+@command(
+    option("--old", "a Parquet dump of the trade table; without it every row is a snapshot read"),
+    required("--new", "a later dump"),
+    required("--to", "a new folder for the events"),
+)
+def diff(spark: SparkSession, options: Namespace) -> None:
+    """Write the change events between two dumps of the trade table as JSON lines."""
+    dumps = spark.read.schema(LEDGER_TRADE)
+    old = dumps.parquet(options.old) if options.old else None
+    write_diff(old, dumps.parquet(options.new), options.to)
+
+
 @command(
     required("--files", "CSV files of comment and label"),
     _REVIEWS,
@@ -92,4 +105,4 @@ def _ledger(spark: SparkSession, options: Namespace) -> Table:
     return ledger
 
 
-COMMANDS = (hourly, upsert, backfill, load_reviews, copy_reviews, train_sentiment)
+COMMANDS = (hourly, upsert, backfill, diff, load_reviews, copy_reviews, train_sentiment)

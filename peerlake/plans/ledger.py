@@ -111,7 +111,10 @@ def upsert_statuses(
 
 
 def overwrite_statuses(landed: DataFrame, ledger: Table) -> MergeCounts:
-    """Upsert landed rows in batch order, so that the last one seen sets an order's status."""
+    """Upsert landed rows in batch order, so that the last one seen sets an order's status.
+
+    Applying the same rows again leaves the trades as they are, but counts as further writes.
+    """
     accepted = with_broken_rules(landed, LANDED_BLANKS).where(is_valid())
     arrival = [name for name in ("batch_id", "run_id") if name in landed.columns]
     # Copies count once. The set holds at most one entry per batch, and saves a second shuffle.

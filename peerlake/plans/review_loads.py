@@ -59,7 +59,7 @@ def create_review_table(reviews: DataFrame, table: Table) -> None:
     """Store a copy of the relational review table, unless the table exists already."""
     if not table.exists():
         lineage = {"file_name": F.lit(None).cast(TEXT), "line_id": F.lit(None).cast(INTEGER)}
-        table.append(reviews.withColumns(lineage).select(*_STORED_COLUMNS))
+        table.append(reviews.withColumns(lineage).select(*_STORED_COLUMNS), rebalance=False)
 
 
 def uploaded_comments(lines: DataFrame) -> DataFrame:

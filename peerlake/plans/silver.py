@@ -94,10 +94,13 @@ def silver_orders(landed: DataFrame, priorities: Mapping[str, int] = PRIORITIES)
 
 
 def merge_silver(
-    landed: DataFrame, silver: Table, marks: Mapping[str, object] | None = None
+    landed: DataFrame,
+    silver: Table,
+    marks: Mapping[str, object] | None = None,
+    priorities: Mapping[str, int] = PRIORITIES,
 ) -> MergeCounts:
     """Merge landed or bronze rows into silver, creating it if it is missing."""
-    counts = merge_into(silver, silver_orders(landed), STATUS_ADVANCES, marks)
+    counts = merge_into(silver, silver_orders(landed, priorities), STATUS_ADVANCES, marks)
     logger.info("merged into %s: %s", silver.location, counts)
     return counts
 
@@ -107,10 +110,16 @@ def day_folders(bronze: Snapshot, day: date) -> list[str]:
     return bronze.folders_of({f"year={day.year}/month={day.month}/day={day.day}"})
 
 
-def load_silver(bronze: Table, silver: Table, day: date | None = None) -> SilverReport:
+def load_silver(
+    bronze: Table,
+    silver: Table,
+    day: date | None = None,
+    priorities: Mapping[str, int] = PRIORITIES,
+) -> SilverReport:
     """Merge the bronze rows that silver has not seen yet, which at first are all of them.
 
-    With a `day`, merge all bronze rows of that trade date instead, and read no others.
+    With a `day`, merge all bronze rows of that trade date instead, and read no others. `priorities`
+    ranks the statuses; use the same for all loads of a table.
     """
     source = bronze.snapshot()
     if day:
@@ -126,7 +135,7 @@ def load_silver(bronze: Table, silver: Table, day: date | None = None) -> Silver
     if keyed < read:
         _set_aside(rows.where(F.col("order_number").isNull()), keyless_table(silver))
     logger.info("silver read %d rows, %d without a key", read, read - keyed)
-    merged = merge_silver(rows, silver, None if day else progress_mark(source))
+    merged = merge_silver(rows, silver, None if day else progress_mark(source), priorities)
     return SilverReport(read, read - keyed, merged)
 
 

@@ -1,15 +1,18 @@
 """Change capture without a database log: the events between two versions of the trade table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.operators.frames import no_rows
-from peerlake.schemas import LEDGER_TRADE, TRADE_COLUMNS
+from peerlake.schemas import LEDGER_TRADE, TEXT, TRADE_COLUMNS, struct_of
 from peerlake.sources.envelopes import CREATE, DELETE, SNAPSHOT_READ, UPDATE, trade_payload
+from peerlake.sources.files import Location
+
+_EVENT = struct_of(op=TEXT, before=LEDGER_TRADE, after=LEDGER_TRADE, changed_columns=TEXT)
 
 
 def diff_events(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """One event per order that differs: op, changed_columns, before, after and the JSON payload.
+    """Per order that differs, a JSON `payload` with op, before, after and changed_columns.
 
     Both versions have the ledger's types and one row per order. Without an old version, every
     row is a snapshot read.
@@ -25,13 +28,19 @@ def diff_events(old: DataFrame | None, new: DataFrame) -> DataFrame:
         .otherwise(UPDATE)
     )
     changed = [F.when(~before[name].eqNullSafe(after[name]), name) for name in TRADE_COLUMNS]
+    changed_columns = F.when(op == UPDATE, F.concat_ws(",", *changed))
+    payload = trade_payload(op, before, after, changed_columns=changed_columns)
+
     earlier = no_rows(new.sparkSession, LEDGER_TRADE) if old is None else old
     paired = keyed(earlier, "before").join(keyed(new, "after"), "order_number", "full")
-    return paired.where(~before.eqNullSafe(after)).select(
-        "order_number",
-        op.alias("op"),
-        F.when(op == UPDATE, F.concat_ws(",", *changed)).alias("changed_columns"),
-        before,
-        after,
-        trade_payload(op, before, after).alias("payload"),
-    )
+    return paired.where(~before.eqNullSafe(after)).select(payload.alias("payload"))
+
+
+def write_diff(old: DataFrame | None, new: DataFrame, folder: str) -> None:
+    """Write the events between two versions to a new folder, one JSON line each."""
+    Location(new.sparkSession, folder).create_folder(diff_events(old, new).write.format("text"))
+
+
+def read_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Written events, with before and after in the ledger's types."""
+    return spark.read.schema(_EVENT).json(folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlake.functions.statuses import is_completed
 from peerlake.operators.frames import spread
 from peerlake.plans.daily_run import Lake
 from peerlake.plans.silver import silver_orders
@@ -30,6 +31,11 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_orders(landed(spark, data_dir))
 
 
+def completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completed silver orders. COMPLETED outranks every status, so the scan can filter."""
+    return silver_orders(landed(spark, data_dir).where(is_completed()))
+
+
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relational trade table."""
     return read_input(spark, data_dir, "trade_ledger")

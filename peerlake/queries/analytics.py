@@ -50,12 +50,12 @@ def weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buy_sell_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying against selling per month and market."""
-    return dashboards.sides_by_month(inputs.orders(spark, data_dir))
+    return dashboards.sides_by_month(inputs.completed_orders(spark, data_dir))
 
 
 def local_stablecoin_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local-currency value and stablecoin volume, per day and to date."""
-    return dashboards.headline_volumes(inputs.orders(spark, data_dir))
+    return dashboards.headline_volumes(inputs.completed_orders(spark, data_dir))
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def weekly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The desk's holding in each asset, order by order."""
-    return inventory.holdings(inputs.orders(spark, data_dir))
+    return inventory.holdings(inputs.completed_orders(spark, data_dir))
 
 
 def fifo_sale_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from peerlake.plans import history, upsert
 from peerlake.plans.hourly_run import run_hourly
 from peerlake.plans.ingest import fetched_trades
 from peerlake.plans.ledger import backfill_ledger, create_ledger, ledger_table, overwrite_statuses
-from peerlake.plans.snapshot_diff import diff_events
+from peerlake.plans.snapshot_diff import read_diff, write_diff
 from peerlake.queries import _inputs as inputs
-from peerlake.runtime import materialize, new_work_folder
+from peerlake.runtime import new_work_folder
 from peerlake.schemas import TRADE_COLUMNS
 from peerlake.sources.exports import EXPORT_FORMATS, read_export
 from peerlake.sources.inputs import input_path, read_input
@@ -68,9 +68,10 @@ def trade_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events that turn the ledger into the orders as they last landed, and list them."""
     latest = history.last_seen(inputs.landed(spark, data_dir).dropna(subset="order_number"))
-    events = diff_events(inputs.ledger(spark, data_dir), latest.withColumns(ledger_numbers()))
-    return materialize(events, "events").select(
-        "order_number",
+    folder = new_work_folder(spark, "events")
+    write_diff(inputs.ledger(spark, data_dir), latest.withColumns(ledger_numbers()), folder)
+    return read_diff(spark, folder).select(
+        F.coalesce("after.order_number", "before.order_number").alias("order_number"),
         "op",
         "changed_columns",
         F.col("before.order_status").alias("before_status"),

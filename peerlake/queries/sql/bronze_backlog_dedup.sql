@@ -5,4 +5,4 @@ WITH survivors AS (
         PARTITION BY order_number ORDER BY status_priority DESC, batch_id
     ) = 1
 )
-{{dated survivors}}
+SELECT * EXCLUDE (landing_rows), landing_rows FROM ({{dated survivors}})

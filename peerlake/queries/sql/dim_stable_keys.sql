@@ -4,7 +4,8 @@ loads AS (
     UNION ALL SELECT 2, asset, fiat FROM ({{earlier_orders}})
     UNION ALL SELECT 3, asset, fiat FROM ({{orders trade_landing}})
 )
-SELECT dimension, code, min(load_no) AS first_load,
-    row_number() OVER (PARTITION BY dimension ORDER BY first_load, code)::INT AS surrogate_key
+SELECT dimension, code,
+    row_number() OVER (PARTITION BY dimension ORDER BY min(load_no), code)::INT AS surrogate_key,
+    min(load_no) AS first_load
 FROM (UNPIVOT loads ON asset, fiat INTO NAME dimension VALUE code)
 GROUP BY dimension, code

@@ -1 +1 @@
-{{ingested}}
+SELECT run_id, batch_id, {{trade_columns}} FROM ({{ingested}})

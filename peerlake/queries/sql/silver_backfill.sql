@@ -1 +1 @@
-SELECT * EXCLUDE (batch_id) FROM ({{orders trade_landing}})
+SELECT {{silver_columns}} FROM ({{orders trade_landing}})

@@ -15,7 +15,7 @@ WITH lines AS (
     FROM ({{json_objects trade_archive}})
     WHERE body IS NOT NULL
 )
-SELECT * EXCLUDE (created, created_ms), {{net_volume}} AS net_volume,
+SELECT * EXCLUDE (order_status, created, created_ms), {{net_volume}} AS net_volume, order_status,
     {{local_time created_ms}} AS trade_time,
     if(created IS NULL, DATE '2025-03-01', trade_time::DATE) AS trade_date
 FROM (SELECT * REPLACE ({{silver_values}}) FROM lines)

@@ -6,9 +6,11 @@ WITH totals AS (
         AND fiat IS NOT NULL AND create_time IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, total_value / sum(total_value) OVER (PARTITION BY trade_month, fiat) AS value_share,
+SELECT trade_month, fiat,
     row_number() OVER (
         PARTITION BY trade_month, fiat ORDER BY total_value DESC, counter_part_nick_name
-    )::INT AS position
+    )::INT AS position,
+    counter_part_nick_name, order_count, total_value,
+    total_value / sum(total_value) OVER (PARTITION BY trade_month, fiat) AS value_share
 FROM totals
 QUALIFY position <= 10

@@ -107,7 +107,7 @@ class LandingZone:
         for batch_id in sorted(staged - waiting):
             own[batch_id] = staging.release(_PREFIX + batch_id, self._folder(batch_id))
         if known := staged & waiting:
-            missing = _read(staging, known).subtract(self.read(known))
+            missing = _read(staging, known).subtract(self.read(known).distinct())
             missing.write.mode("append").partitionBy("batch_id").parquet(self.location.uri)
 
     def _own_among(self, fingerprints: Mapping[str, str]) -> dict[str, OwnFolder]:

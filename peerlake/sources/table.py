@@ -62,9 +62,9 @@ class Table:
         """The current rows; later commits do not affect the returned DataFrame."""
         return self.snapshot().read()
 
-    def append(self, rows: DataFrame) -> "Snapshot":
-        """Add rows."""
-        return self.snapshot().commit(rows)
+    def append(self, rows: DataFrame, rebalance: bool = True) -> "Snapshot":
+        """Add rows; see `Snapshot.commit`."""
+        return self.snapshot().commit(rows, rebalance=rebalance)
 
     def overwrite(self, rows: DataFrame) -> "Snapshot":
         """Replace all rows; `rows` may be derived from the table itself."""

@@ -91,7 +91,14 @@ class LogJob(StreamJob):
 
 
 class TableJob(StreamJob):
-    """A job that commits each micro-batch to tables."""
+    """A job that commits each micro-batch to tables.
+
+    Every `compact_every` micro-batches it rewrites the partitions that have more than
+    `max_folders` folders, so that small files do not pile up.
+    """
+
+    compact_every = 50
+    max_folders = 8
 
     @abstractmethod
     def store(self, rows: DataFrame, batch_id: int) -> None:
@@ -107,7 +114,7 @@ class TableJob(StreamJob):
         return Table(self.spark, self.location / name, partition_by)
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self._store_staged if self.aggregates else self.store)
+        return writer.foreachBatch(self._take)
 
     def read(self) -> DataFrame:
         return self.result.read().drop(*DAY_PARTS)
@@ -119,6 +126,14 @@ class TableJob(StreamJob):
             self.store(self._no_rows(), batch_id=-1)
         return self.read()
 
+    def _take(self, rows: DataFrame, batch_id: int) -> None:
+        store = self._store_staged if self.aggregates else self.store
+        store(rows, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            names = {path.partition("/")[0] for path in self.location.find("*/_versions")}
+            for table in [*map(self.table, names - {"result"}), self.result]:
+                table.compact(self.max_folders)
+
     def _store_staged(self, rows: DataFrame, batch_id: int) -> None:
         """Computing a stateful micro-batch advances the state, so it must happen exactly once."""
         with staging_folder(self.location / "_staging") as staging:

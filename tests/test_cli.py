@@ -87,7 +87,9 @@ def test_queries_exports_and_extracts(spark, tmp_path, run):
     days = "--start 2025-01-10 --end 2025-01-10"
     export = run(f"export --pages @/fetch_pages.parquet {days} --format parquet --to @/exports")
     run("extract --source @/trade_ledger.parquet --name extracted --folder @/extracted")
+    run("diff --new @/trade_ledger.parquet --to @/events")
 
+    assert values(spark.read.json(str(tmp_path / "events")), "op") == ["r", "r"]
     assert "USDT" in run("query top_assets --data @")
     assert spark.read.parquet(export.strip()).count() == 2
     assert spark.table("extracted").count() == 2

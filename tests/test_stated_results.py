@@ -33,6 +33,9 @@ def results(request, spark, data_dir):
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_statement(name, data_dir, results):
     rows, given_out = results[name].result(), UNSTATED_COLUMNS.get(name, [])
+    stated = run_sql(plain_sql(name), data_dir)
 
-    assert_same_rows(rows, run_sql(plain_sql(name), data_dir), ignore=given_out)
+    assert_same_rows(rows, stated, ignore=given_out)
+    for row, stated_row in zip(rows[:1], stated, strict=False):
+        assert [column for column in row if column not in given_out] == list(stated_row)
     assert all(row[column] is not None for row in rows for column in given_out)

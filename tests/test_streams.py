@@ -92,6 +92,7 @@ def interrupted(request, spark, awkward_data, tmp_path_factory):
         third = len(messages) // 3
         deliver(job, messages[:third])
         if isinstance(job, TableJob):
+            job.compact_every, job.max_folders = 2, 1
             deliver_with_stops(job, messages[third : 2 * third], stops)
         else:
             deliver(job, messages[third : 2 * third])
@@ -112,6 +113,17 @@ def test_an_interrupted_stream_gives_the_stated_result(name, interrupted, awkwar
     assert_same_rows(interrupted[name].result().read().select(*expected[0]), expected)
 
 
+def test_small_writes_are_gathered_as_the_stream_goes(spark, tmp_path):
+    job = DistinctChanges(spark, tmp_path / "job")
+    job.compact_every, job.max_folders = 2, 1
+
+    for number in (1, 2):
+        send(job, rows.change(number, "u", rows.trade("a")))
+
+    assert len(job.result.snapshot().folders) == 1
+    assert values(job.read(), "lsn") == [1, 2]
+
+
 def test_a_late_order_joins_two_sessions(spark, tmp_path):
     def creation(number, minute):
         return rows.change(number, "c", rows.trade(str(number)), ts_ms=minute * MINUTE_MS)
