@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.operators.checks import DataQualityError
 from peerlake.runtime import cached
 from peerlake.sources.table import Snapshot, Table
 
@@ -106,19 +107,27 @@ def merge_into(
     # One shuffle serves all three joins. Filling the cache also tells Spark whether the incoming
     # side is small enough to broadcast, in which case the stored keys are not shuffled at all.
     with cached(incoming.repartition(*rule.keys)) as incoming:
-        upserts = incoming.where(is_upsert)
-        offered = upserts.count()
+        offered = _count_unique(incoming, rule.keys, is_upsert)
         with cached(_matches(base, incoming, rule)) as matches:
             counts, stale = _tally(matches)
             counts[INSERTED] = offered - counts[UPDATED] - counts[KEPT]
             if stale or counts[INSERTED] or marks:
                 rewritten = _apply(base.read(stale), incoming, rule)
-                added = upserts.join(matches, list(rule.keys), "left_anti")
+                added = incoming.where(is_upsert).join(matches, list(rule.keys), "left_anti")
                 rows = rewritten.unionByName(added.select(*rewritten.columns))
                 base.commit(rows, retire=stale, marks=marks)
     return MergeCounts(**counts)
 
 
+def _count_unique(rows: DataFrame, keys: Sequence[str], condition: Column) -> int:
+    """The rows that meet a condition. Fails on a repeated key, which would double a stored row."""
+    per_key = rows.groupBy(*keys).agg(F.count("*").alias("all"), F.count_if(condition).alias("met"))
+    repeated, met = per_key.agg(F.count_if(F.col("all") > 1), F.sum("met")).first()
+    if repeated:
+        raise DataQualityError(f"cannot merge {repeated} repeated value(s) of {', '.join(keys)}")
+    return met or 0
+
+
 def _matches(base: Snapshot, incoming: DataFrame, rule: MergeRule) -> DataFrame:
     """Key, action and folder of each stored row that has an incoming row."""
     stored = base.read().withColumn("_folder", base.folder_column())

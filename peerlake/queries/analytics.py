@@ -19,134 +19,224 @@ logger = logging.getLogger(__name__)
 
 
 def stats_by_trade_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's trades and their value per trade type."""
+    """The ledger's trades and their value per trade type.
+
+    Values are added across currencies and statuses, so this is a check on a load rather than a
+    revenue figure.
+    """
     return ledger.totals_by_trade_type(inputs.ledger(spark, data_dir))
 
 
 def stats_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's trades and their amount per asset, busiest first."""
+    """The ledger's trades and their amount per asset, busiest first.
+
+    Codes are taken as stored, so differently spelled ones show up as rows of their own.
+    """
     return ledger.totals_by_asset(inputs.ledger(spark, data_dir))
 
 
 def top_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most traded assets."""
+    """The five most traded assets.
+
+    They are ranked by their number of trades in any status.
+    """
     return ledger.busiest_assets(inputs.ledger(spark, data_dir))
 
 
 def latest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three newest trades."""
+    """The three newest trades.
+
+    A quick way to see whether ingestion is still running.
+    """
     return ledger.newest_trades(inputs.ledger(spark, data_dir))
 
 
 def ledger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's size, and the dates that it covers."""
+    """The ledger's size, and the dates that it covers.
+
+    Always one row. An old last_date means a stale load, and missing_days a gap.
+    """
     return ledger.coverage(inputs.ledger(spark, data_dir))
 
 
 def weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and completions by local weekday and hour."""
+    """Orders and completions by local weekday and hour.
+
+    All 168 hours of the week have a row, for planning when the desk must be staffed.
+    """
     return ledger.activity_by_hour_of_week(inputs.ledger(spark, data_dir))
 
 
 def buy_sell_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buying against selling per month and market."""
+    """Buying against selling per month and market.
+
+    One row per side with completed orders: their volume, value, fees and share of the market's
+    orders.
+    """
     return dashboards.sides_by_month(inputs.completed_orders(spark, data_dir))
 
 
 def local_stablecoin_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Local-currency value and stablecoin volume, per day and to date."""
+    """Local-currency value and stablecoin volume, per day and to date.
+
+    These are the desk's two headline figures, over completed orders. The last row holds the grand
+    totals.
+    """
     return dashboards.headline_volumes(inputs.completed_orders(spark, data_dir))
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per fiat: overall, and by year, quarter and month."""
+    """Totals per fiat: overall, and by year, quarter and month.
+
+    `grain` names the level of a row. Counterparties are counted anew at each level, since distinct
+    counts do not add up.
+    """
     return dashboards.totals_by_period(inputs.orders(spark, data_dir))
 
 
 def weekly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's orders by status category."""
+    """Each week's orders by status category.
+
+    The shares show success and failure rates over time. Unknown statuses form the null category.
+    """
     return dashboards.status_mix_by_week(inputs.orders(spark, data_dir))
 
 
 def asset_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The desk's holding in each asset, order by order."""
+    """The desk's holding in each asset, order by order.
+
+    One row per completed order, with the running total of coins after fees. It starts from 0, so it
+    can be negative.
+    """
     return inventory.holdings(inputs.completed_orders(spark, data_dir))
 
 
 def fifo_sale_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's cost and proceeds, first in, first out."""
+    """Each sale's cost and proceeds, first in, first out.
+
+    Within a market, the n-th coin sold is the n-th coin bought. Coins sold beyond all purchases
+    stay unmatched, and fees are left out.
+    """
     return inventory.fifo_costs(inputs.ledger(spark, data_dir))
 
 
 def realised_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's monthly profit on the coins that it sold."""
+    """Each market's monthly profit on the coins that it sold.
+
+    This totals `fifo_sale_costs` by the month of the sale, in the market's own currency.
+    """
     return inventory.monthly_profit(inputs.ledger(spark, data_dir))
 
 
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's stock and average cost from day to day."""
+    """Each market's stock and average cost from day to day.
+
+    A valuation of the stock that needs no lots. Sales beyond the stock show as `uncovered`.
+    """
     return inventory.average_costs(inputs.ledger(spark, data_dir))
 
 
 def spread_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's buy and sell prices over a trailing week."""
+    """Each market's buy and sell prices over a trailing week.
+
+    Prices are weighted by amount. A sell_buy_ratio above 1 is the desk's margin; the week smooths
+    days with few trades.
+    """
     return markets.trailing_spreads(inputs.ledger(spark, data_dir))
 
 
 def market_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's opening, highest, lowest and closing price per day."""
+    """Each market's opening, highest, lowest and closing price per day.
+
+    Only completed trades count. The weighted price and the volume come along for charts.
+    """
     return markets.daily_candles(inputs.ledger(spark, data_dir))
 
 
 def counterparty_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new counterparties come back in later months."""
+    """How many of each month's new counterparties come back in later months.
+
+    One row per first month and later month in which some of them completed a trade.
+    """
     return counterparties.retention(inputs.ledger(spark, data_dir))
 
 
 def counterparty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every counterparty."""
+    """A profile of every counterparty.
+
+    Orders, completions, cancellations, local value, active days and favourite asset, to judge whom
+    to trade with. Names are compared exactly.
+    """
     return counterparties.profiles(inputs.orders(spark, data_dir))
 
 
 def top_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest counterparties of each month and fiat."""
+    """The ten largest counterparties of each month and fiat.
+
+    They are ranked by completed value; value_share shows how much the desk depends on each.
+    """
     return counterparties.largest_by_month(inputs.ledger(spark, data_dir))
 
 
 def advert_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each advert draws, and what it costs in fees."""
+    """What each advert draws, and what it costs in fees.
+
+    One row per advert, asset and role, with its completion rate and its returning counterparties.
+    """
     return counterparties.adverts(inputs.ledger(spark, data_dir))
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct orders, counterparties and adverts per month and asset."""
+    """Estimated distinct orders, counterparties and adverts per month and asset.
+
+    Sketches ignore repeats, so this runs straight on landing without building silver. The standard
+    error is under 1%.
+    """
     return estimates.monthly_reach(inputs.landed(spark, data_dir))
 
 
 def approx_rolling_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily, weekly and monthly active counterparties."""
+    """Estimated daily, weekly and monthly active counterparties.
+
+    One row per trading day, for the 1, 7 and 30 calendar days that end with it.
+    """
     return estimates.active_counterparties(inputs.landed(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated typical and large order values per fiat and side."""
+    """Estimated typical and large order values per fiat and side.
+
+    They guide the limits set on adverts. Each is a real order's value, within 0.1% of the wanted
+    rank.
+    """
     return estimates.order_value_quantiles(inputs.ledger(spark, data_dir))
 
 
 def approx_frequent_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counterparties that hold at least 1% of the landed trades."""
+    """The counterparties that hold at least 1% of the landed trades.
+
+    A summary finds the candidates, which are then counted exactly.
+    """
     return estimates.frequent_counterparties(inputs.landed(spark, data_dir))
 
 
 def approx_change_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated delay of the trade topic per day."""
+    """Estimated delay of the trade topic per day.
+
+    Alerts can be no fresher than this. The quantiles are estimates; the counts and the maximum are
+    exact.
+    """
     return estimates.change_lag(read_input(spark, data_dir, "trade_changes"))
 
 
 def order_cancel_risk(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 2, 1, tzinfo=LOCAL_ZONE)
 ) -> DataFrame:
-    """The cancellation risk of the newer orders, by a model that saw only the older ones."""
+    """The cancellation risk of the newer orders, by a model that saw only the older ones.
+
+    `cancelled` is the real fate, where it is known. The model is saved, and its area under the ROC
+    curve is logged.
+    """
     orders = inputs.ledger(spark, data_dir)
     is_newer = F.col("create_time") >= int(since.timestamp()) * SECOND_MS
     folder = Location(spark, new_work_folder(spark, "cancel-risk"))
@@ -158,7 +248,11 @@ def order_cancel_risk(
 
 
 def counterparty_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every counterparty in one of five segments of like habits."""
+    """Every counterparty in one of five segments of like habits.
+
+    Habits are how often a name trades, how much of that is buying, and how much completes. Each
+    segment's size and centre are logged.
+    """
     segmented = segment_counterparties(inputs.ledger(spark, data_dir))
     for segment in describe_segments(segmented).collect():
         logger.info("counterparty segment: %s", segment.asDict())

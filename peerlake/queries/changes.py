@@ -18,36 +18,59 @@ from peerlake.streaming.sessions import CounterpartySessions
 
 
 def trade_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chat alert for each change, as a dry run that stores them."""
+    """The chat alert for each change, as a dry run that stores them.
+
+    One row per message that holds a trade, redeliveries included.
+    """
     return _consume(TradeAlerts, spark, data_dir).select("message_id", "message")
 
 
 def trade_alert_delivery(
     spark: SparkSession, data_dir: str, delivery: Delivery | None = None
 ) -> DataFrame:
-    """Send every alert, by default as a dry run, and list each with its attempts and outcome."""
+    """Send every alert, by default as a dry run, and list each with its attempts and outcome.
+
+    Rate limits and server errors are retried three times with growing pauses. What still fails
+    stays in the table, ready to be sent again.
+    """
     alerts = TradeAlerts(spark, new_work_folder(spark, "stream"), delivery)
     sent = alerts.run(inputs.topic(spark, data_dir))
     return sent.select("message_id", "order_number", *OUTCOME.fieldNames(), "message")
 
 
 def change_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic as a typed change log."""
+    """The topic as a typed change log.
+
+    One row per message that names an order, redeliveries included, so that nobody downstream has to
+    parse JSON.
+    """
     return _consume(ChangeLog, spark, data_dir)
 
 
 def change_dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages without a usable trade, with the reason."""
+    """The messages without a usable trade, with the reason.
+
+    Every message is either here or in `change_parse_stream`, so none is lost unseen and none stops
+    the stream.
+    """
     return _consume(DeadLetters, spark, data_dir)
 
 
 def change_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change once, without its redeliveries."""
+    """Each change once, without its redeliveries.
+
+    The topic delivers at least once. Two messages are the same change if order, log position, op,
+    time and status agree.
+    """
     return _consume(DistinctChanges, spark, data_dir)
 
 
 def silver_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One silver row per order, by status priority."""
+    """One silver row per order, by status priority.
+
+    This is silver without waiting for the daily job. Deletes are ignored, and message_id names the
+    event that the row came from.
+    """
     return _consume(SilverState, spark, data_dir).select(
         "order_number",
         "message_id",
@@ -65,61 +88,101 @@ def silver_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_replica_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger with the topic's inserts, updates and deletes applied."""
+    """The ledger with the topic's inserts, updates and deletes applied.
+
+    Events count in the order of the database log, not of their arrival, so a late one never undoes
+    a newer one.
+    """
     replica = LedgerReplica(spark, new_work_folder(spark, "replica"))
     replica.load(inputs.ledger(spark, data_dir))
     return replica.run(inputs.topic(spark, data_dir))
 
 
 def hourly_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New orders and their volume per hour, market and side."""
+    """New orders and their volume per hour, market and side.
+
+    An order counts once, in the hour of its first create event, whatever becomes of it.
+    """
     return _consume(HourlyVolume, spark, data_dir)
 
 
 def daily_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order counts and completed volumes per day and market."""
+    """Order counts and completed volumes per day and market.
+
+    Each order counts as its last event has it, so updates and deletes take back what they undo.
+    """
     return _consume(DailyMetrics, spark, data_dir)
 
 
 def stalled_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open orders that have not changed for more than a day."""
+    """The open orders that have not changed for more than a day.
+
+    Time is measured against the topic's latest change, so a replay gives the same flags. A flag
+    clears when the order moves.
+    """
     return _consume(StalledOrders, spark, data_dir)
 
 
 def order_completion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time from each order's creation to its completion."""
+    """The time from each order's creation to its completion.
+
+    One row per order for which the topic has both, in whichever order they arrive.
+    """
     return _consume(OrderCompletions, spark, data_dir)
 
 
 def counterparty_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each counterparty's bursts of new orders."""
+    """Each counterparty's bursts of new orders.
+
+    One row per session; a pause of more than 30 minutes starts the next.
+    """
     return _consume(CounterpartySessions, spark, data_dir)
 
 
 def price_deviation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New orders priced far from their market's last daily price in the ledger."""
+    """New orders priced far from their market's last daily price in the ledger.
+
+    One row per order more than 5% off the weighted price of the market's last earlier trading day,
+    which suggests a typing error or a stale advert.
+    """
     monitor = PriceDeviations(spark, new_work_folder(spark, "prices"))
     monitor.load(inputs.ledger(spark, data_dir))
     return monitor.run(inputs.topic(spark, data_dir))
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's statuses with their periods of validity."""
+    """Each order's statuses with their periods of validity.
+
+    One row per unbroken stay in a status, so that the state of the desk at any past moment can be
+    looked up. A delete shows as DELETED.
+    """
     return lifecycles.status_spells(_events(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and how fast, orders move from one status to another."""
+    """How often, and how fast, orders move from one status to another.
+
+    One row per pair of statuses, with the mean, median and longest wait, to show where orders get
+    stuck.
+    """
     return lifecycles.transitions(_events(spark, data_dir))
 
 
 def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each open status, the chance of ending completed or cancelled."""
+    """For each open status, the chance of ending completed or cancelled.
+
+    The observed moves are followed through any number of steps, which tells how much of the open
+    volume is likely to settle.
+    """
     return lifecycles.outcome_odds(_events(spark, data_dir))
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders wait in each open status at the end of each day."""
+    """How many orders wait in each open status at the end of each day.
+
+    One row per status and day on which an order entered or left it. A growing queue shows where
+    staff are needed.
+    """
     return lifecycles.daily_backlog(_events(spark, data_dir))
 
 

@@ -20,14 +20,22 @@ from peerlake.streaming.landing import BronzeFeed
 
 
 def ingest_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each fetch run's trades as one batch, and read the landing zone back."""
+    """Land each fetch run's trades as one batch, and read the landing zone back.
+
+    The exchange returns more than a run asks for, so each run keeps only the trades in its own
+    calendar range, and of a repeated order the copy that it read last. One row per run and order.
+    """
     landing = inputs.new_lake(spark).landing
     ingest(*inputs.runs_and_pages(spark, data_dir), landing)
     return landing.read().select("run_id", "batch_id", *TRADE_COLUMNS)
 
 
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every landing batch into bronze, and read bronze back."""
+    """Load every landing batch into bronze, and read bronze back.
+
+    Bronze is the raw record that later layers can be rebuilt from: only exact copies are dropped,
+    and an order has a row for every batch that it came in.
+    """
     lake = inputs.new_lake(spark)
     inputs.lay_out(lake, inputs.landed(spark, data_dir))
     bronze.load_bronze(lake.landing, lake.bronze)
@@ -35,7 +43,11 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_backlog_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a backlog of overlapping batches in one run that keeps one row per order."""
+    """Load a backlog of overlapping batches in one run that keeps one row per order.
+
+    This keeps bronze small after an outage. landing_rows says how many rows the kept one stands
+    for.
+    """
     lake = inputs.new_lake(spark)
     inputs.lay_out(lake, inputs.landed(spark, data_dir))
     bronze.load_bronze(lake.landing, lake.bronze, one_row_per_order=True)
@@ -43,7 +55,11 @@ def bronze_backlog_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_retire(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOVER) -> DataFrame:
-    """Archive loaded batches while later ones arrive, and count where each batch's rows are."""
+    """Archive loaded batches while later ones arrive, and count where each batch's rows are.
+
+    The batches from `cutover` on arrive between the load and the cleanup, and must stay in landing.
+    One row per batch.
+    """
     lake = inputs.new_lake(spark)
     earlier, later = inputs.landed_around(spark, data_dir, cutover)
     inputs.lay_out(lake, earlier)
@@ -64,7 +80,11 @@ def landing_retire(spark: SparkSession, data_dir: str, cutover: str = inputs.CUT
 def landing_to_bronze_stream(
     spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOVER
 ) -> DataFrame:
-    """Stream the landing folders into bronze, with a stop and a restart at the cutover."""
+    """Stream the landing folders into bronze, with a stop and a restart at the cutover.
+
+    The checkpoint remembers the files that were read, so nothing has to be deleted to avoid loading
+    it twice. The rows are those of `bronze_append`.
+    """
     lake = inputs.new_lake(spark)
     feed = BronzeFeed(spark, lake.bronze.location)
     for arrivals in inputs.landed_around(spark, data_dir, cutover):
@@ -74,7 +94,11 @@ def landing_to_bronze_stream(
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from all of bronze, and read it back."""
+    """Build silver from all of bronze, and read it back.
+
+    One typed row per order, from the earliest batch that shows its most advanced status. Rows
+    without an order_number are set aside.
+    """
     lake, landed = inputs.new_lake(spark), inputs.landed(spark, data_dir)
     lake.bronze.append(bronze.bronze_rows(landed))
     silver.load_silver(lake.bronze, lake.silver)
@@ -82,7 +106,11 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOVER) -> DataFrame:
-    """Merge the later batches into a silver table of the earlier, and show each order's action."""
+    """Merge the later batches into a silver table of the earlier, and show each order's action.
+
+    An order is inserted, updated (its status advanced), kept (it came again without advancing) or
+    untouched. The result equals a backfill from all batches, at the cost of the new ones.
+    """
     table = inputs.new_lake(spark).silver
     earlier, later = inputs.landed_around(spark, data_dir, cutover)
     silver.merge_silver(earlier, table)
@@ -94,7 +122,11 @@ def silver_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOV
 def silver_day_refresh(
     spark: SparkSession, data_dir: str, day: str = "2025-01-30", cutover: str = inputs.CUTOVER
 ) -> DataFrame:
-    """Refresh one trade date of a silver table of the earlier batches from all of bronze."""
+    """Refresh one trade date of a silver table of the earlier batches from all of bronze.
+
+    This is how a single day is repaired or caught up. The whole table is returned, with actions as
+    in `silver_merge`.
+    """
     trade_date, lake = resolve_day(day), inputs.new_lake(spark)
     earlier, _ = inputs.landed_around(spark, data_dir, cutover)
     run_together(
@@ -121,7 +153,11 @@ def silver_day_refresh(
 def silver_layout_variants(
     spark: SparkSession, data_dir: str, run_date: date = date(2025, 3, 1)
 ) -> DataFrame:
-    """The archived history lines in the silver layout, whatever their fields are called."""
+    """The archived history lines in the silver layout, whatever their fields are called.
+
+    One row per line that is a JSON object; repeated orders stay. A line without any time field is
+    dated `run_date`.
+    """
     return silver_layout(read_input(spark, data_dir, "trade_archive"), run_date).select(
         "line_id",
         "order_number",

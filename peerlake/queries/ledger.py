@@ -26,21 +26,33 @@ from peerlake.streaming.alerts import TradeAlerts
 
 
 def ingest_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after all fetch runs: new orders inserted, known ones changed in status only."""
+    """The ledger after all fetch runs: new orders inserted, known ones changed in status only.
+
+    Runs apply in the order they started, and trades that break a constraint are rejected. origin
+    and status_changes say what happened to each row.
+    """
     ledger = _stored_ledger(spark, data_dir)
     upsert.upsert_runs(*inputs.runs_and_pages(spark, data_dir), ledger)
     return ledger.read().select(*TRADE_COLUMNS, "origin", "status_changes")
 
 
 def upsert_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fetch run, the trades that an upsert inserts, updates, skips and rejects."""
+    """Per fetch run, the trades that an upsert inserts, updates, skips and rejects.
+
+    Each trade is judged against the ledger as the earlier runs left it. Nothing is written, so this
+    also serves as a preview.
+    """
     runs, pages = inputs.runs_and_pages(spark, data_dir)
     judged = upsert.judge_trades(fetched_trades(runs, pages), inputs.ledger(spark, data_dir))
     return upsert.run_report(runs, judged)
 
 
 def hourly_change_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole hourly job, and read back the alert for each change that it made."""
+    """Run the whole hourly job, and read back the alert for each change that it made.
+
+    One row per insert or status update. An alert shows the stored row, not the fetched one; trades
+    that change nothing raise none.
+    """
     folder = new_work_folder(spark, "hourly")
     alerts = TradeAlerts(spark, f"{folder}/alerts")
     runs, pages = inputs.runs_and_pages(spark, data_dir)
@@ -51,14 +63,21 @@ def hourly_change_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_overwrite_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after all landed rows, the last of which always sets an order's status."""
+    """The ledger after all landed rows, the last of which always sets an order's status.
+
+    Unlike in silver, a status can fall back. A new order keeps the values of its first valid row,
+    and `writes` counts its valid rows.
+    """
     ledger = _stored_ledger(spark, data_dir)
     overwrite_statuses(inputs.landed(spark, data_dir), ledger)
     return ledger.read().select(*TRADE_COLUMNS, "writes")
 
 
 def trade_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after a backfill from the archive, which adds only the orders that it lacks."""
+    """The ledger after a backfill from the archive, which adds only the orders that it lacks.
+
+    line_id names the line that an added order came from. Stored orders never change.
+    """
     ledger = _stored_ledger(spark, data_dir)
     failures = Table(spark, new_work_folder(spark, "failures"))
     backfill_ledger(read_input(spark, data_dir, "trade_archive"), ledger, failures)
@@ -66,7 +85,11 @@ def trade_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_diff_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the events that turn the ledger into the orders as they last landed, and list them."""
+    """Store the events that turn the ledger into the orders as they last landed, and list them.
+
+    This stands in for change capture where there is no database log. One row per order that
+    differs; changed_columns names what an update changed.
+    """
     latest = history.last_seen(inputs.landed(spark, data_dir).dropna(subset="order_number"))
     folder = new_work_folder(spark, "events")
     write_diff(inputs.ledger(spark, data_dir), latest.withColumns(ledger_numbers()), folder)
@@ -82,7 +105,11 @@ def snapshot_diff_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_extract_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the completed trades into a named table by month, refresh it, and read it by name."""
+    """Extract the completed trades into a named table by month, refresh it, and read it by name.
+
+    Analysts can then query the trades without loading the database. The second save shows that a
+    refresh replaces the rows rather than adding to them.
+    """
     source = RelationalSource(
         input_path(data_dir, "trade_ledger"),
         query="SELECT * FROM {table} WHERE order_status = 'COMPLETED'",
@@ -102,7 +129,11 @@ def calendar_range_trades(
     start_date: str = "2024-12-15",
     end_date: str = "2025-01-14",
 ) -> DataFrame:
-    """The ledger's trades under each calendar mode whose range holds them."""
+    """The ledger's trades under each calendar mode whose range holds them.
+
+    The modes count from `clock`; the two dates are the range of mode custom. A trade can appear
+    under several modes.
+    """
     ranges = history.resolve_ranges(spark, RANGE_MODES, clock, start_date, end_date)
     return history.trades_in_ranges(inputs.ledger(spark, data_dir), ranges).select(
         "range_mode", "order_number", "create_time", "trade_type", "asset", "amount", "order_status"
@@ -110,14 +141,22 @@ def calendar_range_trades(
 
 
 def trade_history_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All landed orders in time order, each as it was last seen."""
+    """All landed orders in time order, each as it was last seen.
+
+    `position` numbers them from 1. Unlike silver, this shows an order's latest status, not its
+    highest.
+    """
     return history.sorted_history(inputs.landed(spark, data_dir))
 
 
 def export_trade_range(
     spark: SparkSession, data_dir: str, start_date: str = "2025-01-29", end_date: str = "2025-02-28"
 ) -> DataFrame:
-    """Export the fetched trades of a date range in every format, and read the exports back."""
+    """Export the fetched trades of a date range in every format, and read the exports back.
+
+    One row per format and order, to show that no format damages a value. Only CSV cannot tell empty
+    text from null.
+    """
     pages, folder = read_input(spark, data_dir, "fetch_pages"), new_work_folder(spark, "exports")
     paths = history.export_range(pages, start_date, end_date, EXPORT_FORMATS, folder)
     return union_all(

@@ -12,40 +12,66 @@ from peerlake.runtime import materialize, new_work_folder
 
 
 def fetch_run_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fetch run's calendar range, and how much of what it fetched lies inside."""
+    """Each fetch run's calendar range, and how much of what it fetched lies inside.
+
+    A run with a problem has no range and lands nothing. Many records outside the range point to
+    wasted requests.
+    """
     return audits.run_coverage(*inputs.runs_and_pages(spark, data_dir))
 
 
 def duplicate_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed order numbers that would break a primary key."""
+    """The landed order numbers that would break a primary key.
+
+    One row per repeated number, null included, with its rows, batches and statuses.
+    """
     spread = {"batches": "batch_id", "statuses": "order_status"}
     return checks.repeated_keys(inputs.landed(spark, data_dir), ["order_number"], spread)
 
 
 def null_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls and placeholders in each landed column."""
+    """Nulls and placeholders in each landed column.
+
+    One row per column. A column passes without nulls, but None and empty text hide missing values
+    too, so they are counted beside.
+    """
     return checks.null_profile(inputs.landed(spark, data_dir))
 
 
 def trade_rule_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the landed trades by the ledger's constraints, and read the quarantine back."""
+    """Screen the landed trades by the ledger's constraints, and read the quarantine back.
+
+    One row per distinct refused row; broken_rules names every rule that it breaks, so that it can
+    be repaired in one go.
+    """
     screening = Screening(spark, new_work_folder(spark, "screening"))
     screening.screen(inputs.landed(spark, data_dir))
     return screening.quarantine()
 
 
 def number_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What typing the landed numbers for silver loses."""
+    """What typing the landed numbers for silver loses.
+
+    Per column, the values that are exact, rounded, zeroed, too large, unreadable or missing. Silver
+    turns the last three into null without a word.
+    """
     return audits.cast_losses(inputs.landed(spark, data_dir))
 
 
 def unmapped_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed statuses that the status list does not know."""
+    """The landed statuses that the status list does not know.
+
+    They rank lowest in silver and get no key in gold, so a new one should be added to the list.
+    """
     return audits.unknown_statuses(inputs.landed(spark, data_dir))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, the rows that reach bronze, silver and both facts from landing."""
+    """Day by day, the rows that reach bronze, silver and both facts from landing.
+
+    Counts may only fall from layer to layer, and silver must equal the order fact. The daily fact
+    leaves out markets without a completed order.
+    """
     landed, store = inputs.landed(spark, data_dir), inputs.new_lake(spark).gold
     orders = materialize(inputs.orders(spark, data_dir), "orders")
     gold.refresh_dimensions(orders, store, [gold.DIM_ASSET, gold.DIM_FIAT])
@@ -55,25 +81,44 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each landing batch does to silver when all are merged in order."""
+    """What each landing batch does to silver when all are merged in order.
+
+    One row per batch. A batch that inserts and updates nothing was fetched in vain; many rows of
+    lower priority point to cancellations or to stale pages.
+    """
     return audits.merge_history(inputs.landed(spark, data_dir))
 
 
 def masked_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cancelled orders that silver still shows as open or completed."""
+    """Cancelled orders that silver still shows as open or completed.
+
+    Cancellation ranks below the open statuses, so silver never takes it over them. These orders
+    inflate the open counts.
+    """
     return audits.hidden_cancellations(inputs.landed(spark, data_dir))
 
 
 def lake_ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders on which silver and the ledger disagree."""
+    """The orders on which silver and the ledger disagree.
+
+    The daily and the hourly path load the same orders by different rules. `finding` is only_lake,
+    only_ledger, status_differs or amount_differs.
+    """
     return audits.reconcile(inputs.orders(spark, data_dir), inputs.ledger(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each day's orders land and complete."""
+    """How late each day's orders land and complete.
+
+    Late means more than one day after the trade date, which a run over yesterday alone would miss.
+    """
     return audits.arrival_delays(inputs.landed(spark, data_dir))
 
 
 def price_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's trades whose price does not fit their total, or their market."""
+    """The ledger's trades whose price does not fit their total, or their market.
+
+    One mistyped price distorts a whole day's weighted price. `finding` is total_mismatch or
+    off_market.
+    """
     return markets.suspect_prices(inputs.ledger(spark, data_dir))

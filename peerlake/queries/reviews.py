@@ -22,7 +22,11 @@ logger = logging.getLogger(__name__)
 
 
 def review_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the uploaded comments into a new review table, and read it back."""
+    """Load the uploaded comments into a new review table, and read it back.
+
+    One row per good record, with a new review_id and defaults for what a file lacks. Bad records go
+    to a quarantine, and the prepared rows are also exported as CSV.
+    """
     folder = new_work_folder(spark, "uploads")
     table, quarantine = Table(spark, f"{folder}/reviews"), Table(spark, f"{folder}/quarantine")
     lines = read_input(spark, data_dir, "review_uploads")
@@ -31,7 +35,10 @@ def review_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_bulk_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review table after the prepared files are copied in, each wholly or not at all."""
+    """The review table after the prepared files are copied in, each wholly or not at all.
+
+    file_name is the file that added a review. Stored reviews are never overwritten.
+    """
     folder = new_work_folder(spark, "dumps")
     table, refusals = Table(spark, f"{folder}/reviews"), Table(spark, f"{folder}/refusals")
     review_loads.create_review_table(inputs.reviews(spark, data_dir), table)
@@ -40,7 +47,11 @@ def review_bulk_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_replica_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live reviews after the topic's edits, deletes and soft deletes."""
+    """The live reviews after the topic's edits, deletes and soft deletes.
+
+    message_id names the event that last wrote a review, and is null for those of the first
+    snapshot.
+    """
     replica = ReviewReplica(spark, new_work_folder(spark, "replica"))
     replica.load(inputs.reviews(spark, data_dir))
     return replica.run(inputs.topic(spark, data_dir, "review_changes")).select(
@@ -49,21 +60,32 @@ def review_replica_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_review_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chat alert for each review change that is labelled NEG, as a dry run."""
+    """The chat alert for each review change that is labelled NEG, as a dry run.
+
+    The label stands in for a scorer here; the job takes any, such as a trained model.
+    """
     job = NegativeReviewAlerts(spark, new_work_folder(spark, "stream"), sentiment.label_scorer)
     alerts = job.run(inputs.topic(spark, data_dir, "review_changes"))
     return alerts.select("message_id", "review_id", "message")
 
 
 def product_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's reviews by channel and sentiment."""
+    """Each product's reviews by channel and sentiment.
+
+    Deleted reviews are left out. negative_share and last_negative_at show where complaints come
+    from.
+    """
     return sentiment_by_product(inputs.reviews(spark, data_dir))
 
 
 def review_sentiment_model(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 2, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """Score the newer and the undated reviews with a model that saw only the older ones."""
+    """Score the newer and the undated reviews with a model that saw only the older ones.
+
+    This is the test to pass before the model raises alerts: accuracy, precision and recall against
+    the human labels are logged.
+    """
     reviews = inputs.reviews(spark, data_dir).where(sentiment.has_text())
     is_older = F.coalesce(F.col("created_at") < utc_literal(since), F.lit(False))
     model = sentiment.saved_model(spark, new_work_folder(spark, "model"), reviews.where(is_older))
@@ -74,7 +96,10 @@ def review_sentiment_model(
 
 
 def review_sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a copy of the reviews in which a model of the uploads fills in missing sentiments."""
+    """Store a copy of the reviews in which a model of the uploads fills in missing sentiments.
+
+    A label given by a person always stays; `filled` marks the others.
+    """
     comments = review_loads.uploaded_comments(read_input(spark, data_dir, "review_uploads"))
     model = sentiment.SentimentModel.train(comments)
     filled = sentiment.fill_sentiments(inputs.reviews(spark, data_dir), model)
@@ -88,7 +113,11 @@ def review_sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each review on the topic with a model of the stored reviews."""
+    """Score each review on the topic with a model of the stored reviews.
+
+    One row per message with review text; `alert` marks the negative ones. The model is saved with
+    the job, so a restart scores alike.
+    """
     folder = new_work_folder(spark, "stream")
     model = sentiment.saved_model(spark, f"{folder}/model", inputs.reviews(spark, data_dir))
     job = ReviewScores(spark, folder, model.score)

@@ -34,30 +34,46 @@ _MEMBER_NAMES = {
 
 
 def dim_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status dimension, and how many orders point to each status."""
+    """The status dimension, and how many orders point to each status.
+
+    There are always nine rows. Orders in a status that the dimension does not know count nowhere.
+    """
     statuses = _dimension(spark, data_dir, gold.DIM_STATUS)
     return orders_per_status(statuses, inputs.orders(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension of the orders."""
+    """The date dimension of the orders.
+
+    One row per local date that has an order, with the calendar attributes that dashboards group by.
+    """
     return _dimension(spark, data_dir, gold.DIM_DATE)
 
 
 def dim_asset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The asset dimension of the orders."""
+    """The asset dimension of the orders.
+
+    One row per lower-case code, keyed from 1 in code order.
+    """
     return _dimension(spark, data_dir, gold.DIM_ASSET)
 
 
 def dim_fiat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fiat dimension of the orders."""
+    """The fiat dimension of the orders.
+
+    One row per lower-case code, keyed from 1 in code order, with the desk's own currency marked.
+    """
     return _dimension(spark, data_dir, gold.DIM_FIAT)
 
 
 def dim_stable_keys(
     spark: SparkSession, data_dir: str, cutovers: tuple[str, ...] = ("2025-01-01", inputs.CUTOVER)
 ) -> DataFrame:
-    """Grow the asset and fiat dimensions load by load, and show which load gave out each key."""
+    """Grow the asset and fiat dimensions load by load, and show which load gave out each key.
+
+    Stored facts point to these keys, so a new code takes the next free one even if it sorts
+    earlier. There is one load of the batches before each cutover, and a last one of all.
+    """
     store = inputs.new_lake(spark).gold
     tables = {"asset": gold.DIM_ASSET, "fiat": gold.DIM_FIAT}
     loads = [inputs.landed_around(spark, data_dir, cutover)[0] for cutover in cutovers]
@@ -79,7 +95,11 @@ def dim_stable_keys(
 
 
 def gold_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema from silver, and read the order fact back."""
+    """Build the star schema from silver, and read the order fact back.
+
+    One row per order, with surrogate keys in place of its codes and a row_hash by which later
+    merges see whether it changed.
+    """
     lake = _lake_with_silver(inputs.landed(spark, data_dir))
     if not gold.load_order_fact(lake.silver, lake.gold):
         return _empty_star(spark, data_dir)[gold.ORDER_FACT]
@@ -87,7 +107,11 @@ def gold_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_fact_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOVER) -> DataFrame:
-    """Merge all orders into a fact built from the earlier batches, and show each row's action."""
+    """Merge all orders into a fact built from the earlier batches, and show each row's action.
+
+    An order is inserted, updated or kept. An update follows a changed row_hash and touches only
+    status, amount and fees; prices, date and market stay as they were first stored.
+    """
     store, orders = inputs.new_lake(spark).gold, inputs.orders(spark, data_dir)
     earlier, _ = inputs.landed_around(spark, data_dir, cutover)
     with cached(silver_orders(earlier)) as first:
@@ -118,7 +142,10 @@ def gold_fact_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CU
 
 
 def gold_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema, and check each key of the order fact against its dimension."""
+    """Build the star schema, and check each key of the order fact against its dimension.
+
+    One row per key. Orphan rows would vanish from any dashboard that joins the dimension.
+    """
     lake = _lake_with_silver(inputs.landed(spark, data_dir))
     has_orders = gold.load_order_fact(lake.silver, lake.gold)
     star = _stored_star(lake.gold) if has_orders else _empty_star(spark, data_dir)
@@ -127,7 +154,11 @@ def gold_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily fact from silver, and read it back."""
+    """Build the daily fact from silver, and read it back.
+
+    One row per date and market with a completed order: volumes, values, weighted prices, spread and
+    fees of the completed orders, and the shares of all orders that completed or were cancelled.
+    """
     lake = _lake_with_silver(inputs.landed(spark, data_dir))
     if not gold.load_daily_fact(lake.silver, lake.gold):
         return _empty_star(spark, data_dir)[gold.DAILY_FACT]
@@ -137,7 +168,11 @@ def gold_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_daily_refresh(
     spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOVER
 ) -> DataFrame:
-    """Refresh a daily fact of the earlier batches after a merge, and show which rows are new."""
+    """Refresh a daily fact of the earlier batches after a merge, and show which rows are new.
+
+    Only the days in which an order came, changed or left are recomputed; `rewritten` marks their
+    rows.
+    """
     earlier, later = inputs.landed_around(spark, data_dir, cutover)
     lake = _lake_with_silver(earlier)
     table = lake.gold.table(gold.DAILY_FACT)
@@ -166,7 +201,10 @@ def gold_daily_refresh(
 
 
 def gold_publish(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOVER) -> DataFrame:
-    """Publish two independent builds to one prefix, and count what a reader then gets."""
+    """Publish two independent builds to one prefix, and count what a reader then gets.
+
+    One row per published table. Nothing of the first build may show through the second.
+    """
 
     def build(landed: DataFrame) -> gold.Gold | None:
         lake = _lake_with_silver(landed)
@@ -192,7 +230,11 @@ def gold_publish(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOV
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole daily job, and read the published fact through its dimensions."""
+    """Run the whole daily job, and read the published fact through its dimensions.
+
+    Landing starts with the landed batches and gets one more per fetch run. One row per order; a
+    code is null where the fact has no key for it.
+    """
     lake = inputs.new_lake(spark)
     target = PublishTarget(spark, new_work_folder(spark, "published"))
     inputs.lay_out(lake, inputs.landed(spark, data_dir))

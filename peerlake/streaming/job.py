@@ -142,13 +142,14 @@ class TableJob(StreamJob):
             self.store(self.spark.read.schema(rows.schema).parquet(folder), batch_id)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int, rebalance: bool = False) -> bool:
-    """Append a micro-batch's rows; returns False if the table got them before a restart.
+def append_once(table: Table, rows: DataFrame, batch_id: int, rebalance: bool = False) -> None:
+    """Append a micro-batch's rows, unless the table got them before a restart.
 
     Rows that are still in arrival order need no rebalancing to give few files per day.
     """
     base = table.snapshot()
-    if base.exists and base.marks[_LAST_BATCH] >= batch_id:
-        return False
-    base.commit(rows, marks={_LAST_BATCH: batch_id}, rebalance=rebalance)
-    return True
+    last_id = base.marks.get(_LAST_BATCH, batch_id - 1)
+    if batch_id < last_id:
+        raise RuntimeError(f"{table.location} is ahead of the stream; was its checkpoint lost?")
+    if batch_id > last_id:
+        base.commit(rows, marks={_LAST_BATCH: batch_id}, rebalance=rebalance)

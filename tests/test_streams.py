@@ -14,10 +14,11 @@ from peerlake.models.sentiment import function_scorer, label_scorer
 from peerlake.queries.sql import plain_sql
 from peerlake.schemas import TOPIC_MESSAGE
 from peerlake.sources.inputs import input_path, read_input
+from peerlake.sources.table import Table
 from peerlake.sources.topic import read_file_topic
 from peerlake.streaming.alerts import NegativeReviewAlerts, TradeAlerts
 from peerlake.streaming.change_log import ChangeLog, DeadLetters, DistinctChanges
-from peerlake.streaming.job import StreamJob, TableJob
+from peerlake.streaming.job import StreamJob, TableJob, append_once
 from peerlake.streaming.metrics import DailyMetrics, HourlyVolume
 from peerlake.streaming.monitors import OrderCompletions, PriceDeviations, StalledOrders
 from peerlake.streaming.replicas import LedgerReplica, ReviewReplica, SilverState
@@ -113,6 +114,14 @@ def test_an_interrupted_stream_gives_the_stated_result(name, interrupted, awkwar
     assert_same_rows(interrupted[name].result().read().select(*expected[0]), expected)
 
 
+def test_a_stream_that_starts_over_is_not_mistaken_for_a_replay(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    append_once(table, spark.range(1), batch_id=5)
+
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        append_once(table, spark.range(1), batch_id=0)
+
+
 def test_small_writes_are_gathered_as_the_stream_goes(spark, tmp_path):
     job = DistinctChanges(spark, tmp_path / "job")
     job.compact_every, job.max_folders = 2, 1

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerlake.operators import merge
+from peerlake.operators.checks import DataQualityError
 from peerlake.operators.derived import changed_rows, refresh_partitions, refresh_totals
 from peerlake.operators.merge import MergeCounts, MergeRule, merge_into
 from peerlake.sources.table import Table
@@ -103,6 +104,11 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_commits_nothing(tabl
     assert table.snapshot().version == 2
 
 
+def test_a_merge_refuses_repeated_keys(table, ranked):
+    with pytest.raises(DataQualityError, match="1 repeated"):
+        merge_into(table, ranked(("a", 2, 1), ("a", 3, 1)), HIGHER_WINS)
+
+
 def test_an_update_can_be_limited_to_some_columns_and_null_differs(table, ranked):
     rule = MergeRule(["key"], update_when=merge.differs_in("rank"), update=merge.only("rank"))
 
