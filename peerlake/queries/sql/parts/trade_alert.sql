@@ -15,6 +15,7 @@ concat_ws(chr(10),
     '📌 Status  : ' || coalesce(order_status, 'N/A'),
     '👤 Partner : ' || coalesce(counter_part_nick_name, 'N/A'),
     '🏷️ Role    : ' || coalesce(advertisement_role, 'N/A'),
-    '🕒 Time    : ' || coalesce(strftime({{local_time create_time}}, '%d/%m/%Y %H:%M:%S'), 'N/A'),
+    '🕒 Time    : '
+        || coalesce(strftime({{local_time nullif(create_time,0)}}, '%d/%m/%Y %H:%M:%S'), 'N/A'),
     repeat('━', 22)
 )
