@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from peerlake.functions.clock import local_hour
 from peerlake.functions.statuses import CANCELLED_STATUSES, is_completed
 from peerlake.functions.trades import LOCAL_FIAT, SELL, STABLECOIN, counterparty
-from peerlake.operators.joins import broadcast_if_few
+from peerlake.operators.joins import look_up
 from peerlake.runtime import run_together
 from peerlake.sources.files import Location, staging_folder
 
@@ -70,7 +70,8 @@ class CancelRiskModel:
         """Add cancel_risk, from 0 to 1 and never null. order_status is not read."""
         if self.regression is None:
             return orders.withColumn("cancel_risk", F.lit(self.base_rate))
-        scored = self.regression.transform(self._with_features(self._look_up(_with_inputs(orders))))
+        described = self._with_features(self._with_tables(_with_inputs(orders)))
+        scored = self.regression.transform(described)
         risk = vector_to_array(F.col("probability"))[1]
         return scored.select(*orders.columns, risk.alias("cancel_risk"))
 
@@ -88,15 +89,15 @@ class CancelRiskModel:
         )
 
         others = {name: F.col(name) - F.get(f"{name}_by_fold", "_fold") for name in tallies}
-        described = self._with_features(self._look_up(folded).withColumns(others))
+        described = self._with_features(self._with_tables(folded).withColumns(others))
         estimator = LogisticRegression(labelCol="_label", regParam=REGULARIZATION, tol=1e-4)
         regression = estimator.fit(described.select("features", "_label"))
         regression.save((self.folder / "regression").uri)
 
-    def _look_up(self, orders: DataFrame) -> DataFrame:
+    def _with_tables(self, orders: DataFrame) -> DataFrame:
         for table, key in (("sizes", "_fiat"), ("records", "_name")):
             saved = self.folder.spark.read.parquet((self.folder / table).uri)
-            orders = orders.join(broadcast_if_few(saved), key, "left")
+            orders = look_up(orders, saved, key, salt_by="order_number")
         return orders
 
     def _with_features(self, orders: DataFrame) -> DataFrame:

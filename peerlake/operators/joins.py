@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+SALTS = 4096
 
 
 def broadcast_if_few(side: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -19,6 +20,19 @@ def broadcast_if_few(side: DataFrame, row_count: int | None = None) -> DataFrame
     return F.broadcast(side) if row_count <= MAX_BROADCAST_ROWS else side
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """Left-join a table of one row per key that may outgrow a broadcast, to rows with hot keys.
+
+    Beyond the broadcast limit, a key's rows are split by the hash of their column `salt_by`. A
+    table row is only copied for the parts that occur, so rare keys cost nothing extra.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), SALTS))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -9,8 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from peerlake.operators import checks, ordered
-from peerlake.operators.joins import join_earlier_day
+from peerlake.operators import checks, joins, ordered
 from peerlake.operators.markov import absorption_odds
 from peerlake.operators.quantiles import lower_median
 from peerlake.operators.ranking import top_per_key
@@ -115,12 +114,20 @@ def test_sessions_break_only_at_a_pause_longer_than_the_gap(steps, series):
     assert values(sessions, "start_ms", "end_ms", "events") == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_a_look_up_is_a_left_join_whether_salted_or_not(spark, steps, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    table = rows.table(spark, "key string, found int", [("hot", 1), ("a", 2), ("unused", 3)])
+
+    assert_same_rows(joins.look_up(steps, table, "key", "step"), steps.join(table, "key", "left"))
+
+
 def test_earlier_day_is_strictly_earlier_and_bridges_gaps(spark):
     days = [date(2025, 1, 1) + timedelta(days=n) for n in range(9)]
     daily = [("a", days[1], 10), ("a", days[2], 20), ("a", days[6], 30), (None, days[0], 40)]
     asked = [*(("a", day) for day in days), ("a", None), ("b", days[5]), (None, days[5])]
 
-    joined = join_earlier_day(
+    joined = joins.join_earlier_day(
         rows.table(spark, "n int, key string, day date", [(n, *a) for n, a in enumerate(asked)]),
         rows.table(spark, "key string, priced_on date, price int", daily),
         ["key"],
