@@ -54,6 +54,7 @@ FETCHED = (required("--runs", "Parquet of the fetch runs"), PAGES)
 CHAT = (
     option("--chat-id", f"send alerts to this chat at ${CHAT_URL_VARIABLE}, else only store them"),
     option("--senders", "the most tasks that send at once", type=int),
+    option("--pace", "the seconds that each waits between two alerts", type=float, default=0),
 )
 
 
@@ -74,4 +75,4 @@ def chat_delivery(options: Namespace) -> Delivery:
     if CHAT_URL_VARIABLE not in os.environ:
         raise ValueError(f"--chat-id needs the bot's URL in {CHAT_URL_VARIABLE}")
     sender = WebhookSender(os.environ[CHAT_URL_VARIABLE], options.chat_id)
-    return Delivery(sender, tasks=options.senders)
+    return Delivery(sender, tasks=options.senders, pace_seconds=options.pace)

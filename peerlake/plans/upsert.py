@@ -93,6 +93,8 @@ def upsert_runs(runs: DataFrame, pages: DataFrame, ledger: Table) -> dict[str, i
     _apply_journal(journal, ledger)
 
     counts = dict.fromkeys(OUTCOMES, 0) | dict(judged.groupBy("outcome").count().collect())
+    if counts["rejected"]:
+        logger.warning("rejected %d trades; see %s", counts["rejected"], journal.table.location)
     logger.info("upserted into %s: %s", ledger.location, counts)
     return counts
 

@@ -62,6 +62,7 @@ class WebhookSender:
 class Delivery:
     """A sender, how often it is retried, and from how many tasks at once it is called.
 
+    Each task waits `pace_seconds` before every alert, to stay below the service's rate limit.
     A task that is lost is run again, so an alert can be sent more than once. The sender gets the
     message_id to let the receiving side drop the repeat.
     """
@@ -70,9 +71,12 @@ class Delivery:
     retries: int = 3
     first_pause_seconds: float = 1.0
     tasks: int | None = None
+    pace_seconds: float = 0
 
     def send(self, message_id: int, text: str) -> dict[str, object]:
         """Send one alert, doubling the pause before each retry; returns the OUTCOME fields."""
+        if self.pace_seconds:
+            time.sleep(self.pace_seconds)
         for attempt in range(self.retries + 1):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))

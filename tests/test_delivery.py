@@ -44,6 +44,14 @@ def test_passing_failures_are_retried_three_times_with_growing_pauses(
     assert pauses == [1, 2, 4][: len(answers) - 1]
 
 
+def test_a_paced_delivery_waits_before_each_alert(monkeypatch):
+    pauses = []
+    monkeypatch.setattr(time, "sleep", pauses.append)
+
+    assert Delivery(pace_seconds=0.5).send(1, "text")["delivered"]
+    assert pauses == [0.5]
+
+
 def test_the_webhook_posts_json_and_reports_the_status(monkeypatch):
     requests = []
 
