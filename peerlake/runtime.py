@@ -2,21 +2,30 @@
 
 import atexit
 import functools
+import io
 import shutil
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import SparkContext, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlake.sources.files import Location, OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("folders to release", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
@@ -27,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
     return _temporary_folder()
 
@@ -48,11 +57,65 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, fixes nondeterministic columns, and survives the loss of executors.
+    The files last until the enclosing `work_scope` ends.
     """
+    return _store(_scope.get(), rows, label)
+
+
+@contextmanager
+def work_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove what `materialize` writes inside the block when the block ends.
+
+    Yields a `materialize` for results, which pass to the scope around this one.
+    """
+    keep, folders = functools.partial(_store, _scope.get()), []
+    token = _scope.set(folders)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def _store(scope: list[OwnFolder] | None, rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = new_work_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = OwnFolder(spark, new_work_folder(spark, label))
+    if scope is not None:
+        scope.append(folder)
+    rows.write.parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the actions inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+@functools.cache
+def ship_package(context: SparkContext) -> None:
+    """Let Python tasks import this package on executors where it is not installed."""
+
+    def add(folder: Traversable, path: str) -> None:
+        for entry in folder.iterdir():
+            if entry.is_dir():
+                add(entry, f"{path}/{entry.name}")
+            elif entry.name.endswith(".py"):
+                archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
+
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        add(resources.files(__package__), __package__)
+    spark = SparkSession.active()
+    target = Location(spark, f"{new_work_folder(spark, __package__)}.zip")
+    target.create_file(content.getvalue())
+    context.addPyFile(target.qualified())
 
 
 @contextmanager
@@ -72,5 +135,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(in_callers_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_callers_job_group(a)) for a in actions]
     return [future.result() for future in futures]

@@ -25,6 +25,10 @@ class Location:
         """Another entry of the same parent folder."""
         return Location(self.spark, self._path.getParent().toString() or ".") / name
 
+    def qualified(self) -> str:
+        """The absolute URI, with the scheme of the file system on which Spark would look."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -61,11 +65,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Make a small UTF-8 file appear whole or not at all; fails if it exists."""
+        self.create_file(text.encode())
+
+    def create_file(self, content: bytes) -> None:
         """Make a small file appear whole or not at all; fails if it exists."""
         draft = self.sibling(f"_draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
