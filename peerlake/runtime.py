@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlake.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 T = TypeVar("T")
 
@@ -88,14 +89,17 @@ def _store(scope: list[OwnFolder] | None, rows: DataFrame, label: str) -> DataFr
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the actions inside the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action inside the block as soon as it ends.
+
+    They would otherwise fill the executors' disks until the JVM happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 @functools.cache
