@@ -7,17 +7,33 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from peerlake.llm.columns import utf8
 from peerlake.llm.decontamination import find_contamination
+from peerlake.llm.language_id import identify_language, train_prototypes
+from peerlake.llm.mixing import cycle_weights, plan_mix
+from peerlake.llm.quality import MEASURES, judge_quality
 from peerlake.llm.repeated_passages import remove_repeats
+from peerlake.llm.sharding import assign_shards, write_shards
 from peerlake.llm.simhash import group_near_copies
 from peerlake.llm.token_files import read_tokens, write_tokens
 from peerlake.llm.tokenizing import Encoder
-from peerlake.runtime import new_work_folder
+from peerlake.llm.url_filter import ALLOW, BLOCK, judge_urls
+from peerlake.operators.frames import literal_rows
+from peerlake.runtime import new_work_folder, work_scope
 
+SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+SHARDS = 24
+SHARD_DIMENSIONS = ("lang", "source", "n_chars")
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,6 +54,13 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents pass the base rules and lie within their language's perplexity band."""
+    verdicts = judge_quality(read_table(spark, sf_dir, "documents"))
+    band = ("perplexity", "min_perplexity", "max_perplexity")
+    return verdicts.select("doc_id", *MEASURES, "base_failed", "kept", *band)
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when passages of earlier documents are cut out of it."""
     return remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
@@ -49,6 +72,22 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by prototypes that have not seen a held-out quarter of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    documents = read_table(spark, sf_dir, "documents").withColumn("held_out", fold.eqNullSafe(2))
+    prototypes = train_prototypes(documents.where("NOT held_out"))
+    return identify_language(documents, prototypes).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document."""
+    documents = read_table(spark, sf_dir, "documents")
+    plan = plan_mix(documents, cycle_weights(documents, SOURCE_WEIGHTS))
+    taken = (F.col("size") * F.size("shards")).alias("taken")
+    return plan.placements.select("doc_id", "size", "source_size", "target", taken)
+
+
 def token_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document lies in the token files, as read back from them."""
     return tokenize_and_verify(read_table(spark, sf_dir, "documents"))
@@ -79,6 +118,29 @@ def tokenize_and_verify(
     )
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed, and by which rule. Pages without a rule are allowed."""
+    schema = StructType([StructField(name, StringType()) for name in ("host", "path", "verdict")])
+    return judge_urls(read_table(spark, sf_dir, "pages"), literal_rows(spark, schema, URL_RULES))
+
+
+def hilbert_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place in shards of equal row counts, as read back from their files."""
+    documents, folder = read_table(spark, sf_dir, "documents"), new_work_folder(spark, "shards")
+    with work_scope():
+        stored = write_shards(assign_shards(documents, SHARD_DIMENSIONS, SHARDS), folder)
+    return stored.select(
+        "doc_id",
+        (F.length(utf8()).cast("long") + 8).alias("size"),
+        F.crc32(utf8()).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near copies."""
     groups = group_near_copies(read_table(spark, sf_dir, "documents"))

@@ -23,7 +23,7 @@ from peerlake.llm.kernels import arrays
 from peerlake.llm.kernels.arrays import Texts
 from peerlake.llm.kernels.deep_shallow import DIGIT_BYTES, sort_suffixes
 from peerlake.llm.kernels.pieces import ORIGIN, Pieces, cut, excerpts
-from peerlake.runtime import cached, materialize, session_setting
+from peerlake.runtime import cached, freeing_shuffles, materialize
 
 MIN_BYTES = 50
 MAX_MIN_BYTES = 10_000
@@ -41,7 +41,6 @@ MAX_HOT_ANCHORS = 2_000_000
 
 _FOUND = "doc_id long, text_key long, start long, end long"
 _SENT = pa.schema({"bucket": pa.int32(), "pieces": pa.binary(), "repeats": pa.binary()})
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -61,7 +60,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     spans = found.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("start", "end")).alias("spans")
     )
-    with session_setting(documents.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    with freeing_shuffles(documents.sparkSession):
         spans = materialize(spans, "repeats")
 
     cut_out = text_function(documents.sparkSession, _cut_out, f"removed {SPANS}, kept binary")
