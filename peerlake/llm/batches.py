@@ -48,23 +48,24 @@ def map_batches(rows: DataFrame, task: Callable[[Iterator], Iterator], schema: s
     return rows.mapInArrow(task, schema)
 
 
-def count_grams(documents: DataFrame, grams_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """Count n-grams, packed into integers, over all texts: one row of lang, gram and count.
+def count_grams(documents: DataFrame, tally: Callable[[pa.Array], dict], **totals: str) -> DataFrame:
+    """Count n-grams over all texts: one row per lang and gram, an n-gram packed into an integer.
 
-    Each Arrow batch is totalled in its task, so a frequent n-gram is no hot key.
+    For a chunk of texts, `tally` gives the arrays `gram` and those named by `totals`, which says
+    whether to take the sum, min or max of each. Every Arrow batch is totalled in its task, so a
+    frequent n-gram is no hot key.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, rows in groups(batch["lang"]):
-                texts, parts = batch["text"].take(rows), []
-                for chunk in chunks(texts):
-                    grams, counts = np.unique(grams_of(texts[chunk]), return_counts=True)
-                    parts.append(pa.table({"gram": grams, "count": counts}))
-                by_gram = pa.concat_tables(parts).group_by("gram", use_threads=False)
-                total = by_gram.aggregate([("count", "sum")]).rename_columns(["gram", "count"])
+                texts = batch["text"].take(rows)
+                parts = pa.concat_tables(pa.table(tally(texts[chunk])) for chunk in chunks(texts))
+                total = parts.group_by("gram", use_threads=False).aggregate(list(totals.items()))
+                total = total.rename_columns(["gram", *totals])
                 yield from total.append_column("lang", pa.repeat(lang, len(total))).to_batches()
 
     texts = documents.select(F.col("lang").cast("string"), utf8().alias("text"))
-    partial = map_batches(texts, count, "gram long, count long, lang string")
-    return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    schema = "".join(f"{name} long, " for name in ("gram", *totals)) + "lang string"
+    aggregates = [F.expr(f"{function}({name})").alias(name) for name, function in totals.items()]
+    return map_batches(texts, count, schema).groupBy("lang", "gram").agg(*aggregates)

@@ -11,7 +11,7 @@ from peerlake.llm.kernels.arrays import Texts, distinct, eight_bytes
 # Neither byte occurs in UTF-8.
 BEGIN, END = 0xFE, 0xFF
 ALPHABET = 256
-MAX_ORDER = 7
+MAX_ORDER = 6
 # An entry's code is its bytes below a tag: an n-gram's order, plus CONTEXT for that of a context.
 TAG_SHIFT, CONTEXT = 56, 8
 

@@ -5,6 +5,7 @@ total their n-grams before the shuffle, which a model of words, most of whose n-
 does not. Spark counts all documents and estimates every order from those counts.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,15 +27,14 @@ from peerlake.operators.joins import broadcast_if_few, join_null_safe, look_up
 from peerlake.runtime import materialize, work_scope
 
 ORDER = 5
-# An n-gram seen once is counted but not stored; its probability goes to the lower orders. Else a
-# document of noise would vouch for itself, and the model would be several times as large.
-MIN_COUNT = 2
 MAX_BROADCAST_ENTRIES = 4_000_000
 
 # Surprisal is summed in whole units, so that a score does not depend on the order of the terms.
 _UNITS_PER_BIT = 1 << 16
 # For counts of one, two and more, where a corpus is too small for the usual estimate.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Per n-gram: its occurrences, and the extremes of the checksums of the texts that have it.
+_TOTALS = {"count": "sum", "least_text": "min", "greatest_text": "max"}
 
 
 @dataclass(frozen=True)
@@ -86,24 +86,27 @@ class LanguageModel:
         return grams.withColumn("key", key).join(self.entries.toDF("key", name), "key", "left")
 
 
-def train_model(
-    documents: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT
-) -> LanguageModel:
-    """Estimate a model for each `lang` from all whole texts. Null is a language of its own."""
+def train_model(documents: DataFrame, order: int = ORDER, prune: bool = True) -> LanguageModel:
+    """Estimate a model for each `lang` from all whole texts. Null is a language of its own.
+
+    With `prune`, an n-gram that only one text and its copies have is counted but not stored, and
+    its probability goes to the lower orders. Otherwise a text of noise would vouch for itself.
+    """
     if not 1 <= order <= coding.MAX_ORDER:
         raise ValueError(f"the order must lie between 1 and {coding.MAX_ORDER}")
     with work_scope() as keep:
-        counts = _adjusted_counts(count_grams(documents, partial(byte_grams, order)), order)
+        counts = _adjusted_counts(count_grams(documents, partial(_tally, order), **_TOTALS), order)
         discounts = broadcast_if_few(materialize(_discounts(counts), "discounts"))
         discount = F.element_at("discounts", F.least("adjusted", F.lit(3)).cast("int"))
-        stored = F.when(F.col("count") >= min_count, F.col("adjusted") - discount)
+        is_shared = F.col("least_text") < F.col("greatest_text")
+        stored = F.when(is_shared | (not prune), F.col("adjusted") - discount)
         # A context has at most one n-gram per byte value.
         context = Window.partitionBy("lang", "order", F.shiftright("gram", 8))
         total = F.sum("adjusted").over(context)
         shares = join_null_safe(counts, discounts, ["lang", "order"], "inner").withColumns(
             {"share": stored / total, "backoff": (total - F.sum(stored).over(context)) / total}
         )
-        shares = materialize(shares.where("share > 0").drop("discounts"), "shares")
+        shares = materialize(shares.where("share > 0").drop("discounts", *_TOTALS), "shares")
         share, backoff = _keys(F.col("gram"), F.col("order"))
         entries = shares.select(share, "share").union(shares.select(backoff, "backoff").distinct())
         entries = entries.toDF("key", "value").withColumn("value", F.col("value").cast("float"))
@@ -124,7 +127,8 @@ def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
     levels = [materialize(top, "counts")]
     for n in range(order - 1, 0, -1):
         suffixes = levels[-1].groupBy("lang", (F.col("gram") % ALPHABET**n).alias("gram"))
-        level = suffixes.agg(F.sum("count").alias("count"), F.count("*").alias("adjusted"))
+        carried = (F.expr(f"{how}({name})").alias(name) for name, how in _TOTALS.items())
+        level = suffixes.agg(*carried, F.count("*").alias("adjusted"))
         opening = F.shiftright("gram", 8 * (n - 1)) == coding.BEGIN
         adjusted = F.when(opening, F.col("count")).otherwise(F.col("adjusted"))
         levels.append(level.withColumns({"adjusted": adjusted, "order": F.lit(n)}))
@@ -145,6 +149,17 @@ def _gram_bounds(texts: pa.Array) -> np.ndarray:
     return bounds_of(pc.binary_length(texts).to_numpy() + 1)
 
 
+def _tally(order: int, texts: pa.Array) -> dict[str, np.ndarray]:
+    spare_bits = 63 - 8 * order
+    checksums = np.array([zlib.crc32(text) % (1 << spare_bits) for text in texts.to_pylist()])
+    tagged = byte_grams(order, texts) << spare_bits | checksums.repeat(np.diff(_gram_bounds(texts)))
+    tagged.sort()
+    bounds = np.flatnonzero(np.diff(tagged >> spare_bits, prepend=-1, append=-1) != 0)
+    grams, least = np.divmod(tagged[bounds[:-1]], 1 << spare_bits)
+    greatest = tagged[bounds[1:] - 1] % (1 << spare_bits)
+    return {"gram": grams, "count": np.diff(bounds), "least_text": least, "greatest_text": greatest}
+
+
 def _surprisals(model: Broadcast, order: int, texts: pa.Array, seeds: pa.Array) -> pa.Array:
     sums = np.zeros(len(texts), np.int64)
     for seed, rows in groups(seeds):

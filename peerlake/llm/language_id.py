@@ -53,7 +53,7 @@ def train_prototypes(documents: DataFrame) -> Prototypes:
     Bundling is linear, so Spark counts the trigrams and each different one is bound only once.
     """
     labelled = documents.where(F.col("lang").isNotNull())
-    counts = count_grams(labelled, lambda texts: trigrams(texts)[0])
+    counts = count_grams(labelled, _tally, count="sum")
     parts = map_batches(counts, _bundle_counts, "lang string, vector array<double>")
     sums = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").sum("col")
     cells = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("value"))))
@@ -89,6 +89,11 @@ def drop_unidentified(
     return found.where(wanted & (F.col("score") >= min_score)).select("row.*")
 
 
+def _tally(texts: pa.Array) -> dict[str, np.ndarray]:
+    grams, counts = np.unique(trigrams(texts)[0], return_counts=True)
+    return {"gram": grams, "count": counts}
+
+
 def _bundle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         grams, counts = batch["gram"].to_numpy(), batch["count"].to_numpy()
