@@ -1,80 +1,57 @@
 """Where a random walk over weighted edges ends."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlake.runtime import materialize
+from peerlake.runtime import materialize, work_scope
 
-MAX_DIRECT_EDGES = 2000
-_SETTLED = 1e-13
+_NEGLIGIBLE = 1e-15
 
-Outcomes = Mapping[str, Collection[str]]
 
-
-def absorption_odds(
-    edges: DataFrame, outcomes: Outcomes, max_direct_edges: int = MAX_DIRECT_EDGES
-) -> DataFrame:
+def absorption_odds(edges: DataFrame, outcomes: Mapping[str, Collection[str]]) -> DataFrame:
     """Per state with a way out: its total weight, and the chance of each named outcome.
 
     `edges` has state, next_state and weight. An outcome is a set of states without a way out; a
-    walk that ends elsewhere, or never, counts for none. A small chain is solved exactly as a
-    linear system. A larger one is iterated with joins until it settles.
-    """
-    edges = materialize(edges, "edges")
-    few = edges.take(max_direct_edges + 1)
-    if len(few) > max_direct_edges:
-        return _iterate(edges, outcomes)
-    return edges.sparkSession.createDataFrame(_solve(few, outcomes))
-
-
-def _solve(edges: Sequence[Row], outcomes: Outcomes) -> pa.Table:
-    states = sorted({edge.state for edge in edges})
-    ends = sorted({edge.next_state for edge in edges} - set(states))
-    place = {state: index for index, state in enumerate([*states, *ends])}
-    weights = np.zeros((len(states), len(place)), dtype=np.int64)
-    for edge in edges:
-        weights[place[edge.state], place[edge.next_state]] += edge.weight
-    totals = weights.sum(axis=1)
-    step, leave = np.hsplit(weights / totals[:, None], [len(states)])
-
-    columns = {"state": pa.array(states, pa.string()), "weight": totals}
-    for name, members in outcomes.items():
-        direct = leave[:, [end in members for end in ends]].sum(axis=1)
-        # Leaving out the states that cannot reach the outcome gives them an exact 0, and keeps
-        # closed loops from making the system singular.
-        able = _able_to_reach(step, direct > 0)
-        system = np.eye(able.sum()) - step[np.ix_(able, able)]
-        columns[name] = np.zeros(len(states))
-        columns[name][able] = np.linalg.solve(system, direct[able]).clip(0, 1)
-    return pa.table(columns)
-
+    walk that ends elsewhere, or never, counts for none.
 
-def _able_to_reach(step: np.ndarray, able: np.ndarray) -> np.ndarray:
-    while (grown := able | (step @ able > 0)).sum() > able.sum():
-        able = grown
-    return able
-
-
-def _iterate(edges: DataFrame, outcomes: Outcomes) -> DataFrame:
-    """Each pass allows walks one step longer, so the odds only grow until they settle."""
-
-    def one_more_step(steps: DataFrame) -> DataFrame:
-        def odds(name: str):
-            arrives = F.col("next_state").isin(*outcomes[name])
-            onward = F.when(arrives, 1.0).otherwise(F.coalesce(name, F.lit(0.0)))
-            return (F.sum(onward * F.col("weight")) / F.sum("weight")).alias(name)
-
-        totals = steps.groupBy("state").agg(F.sum("weight").alias("weight"), *map(odds, outcomes))
-        return materialize(totals, "odds")
-
-    odds = one_more_step(edges.withColumns(dict.fromkeys(outcomes, F.lit(0.0))))
-    while True:
-        known = odds.select(F.col("state").alias("next_state"), *outcomes)
-        earlier, odds = odds, one_more_step(edges.join(known, "next_state", "left"))
-        growth = sum(odds[name] - earlier[name] for name in outcomes)
-        if odds.join(earlier, "state").where(growth > _SETTLED).isEmpty():
-            return odds
+    Each pass joins the steps to themselves, which doubles the length of the walks that they stand
+    for, and takes out the walks that are back where they began. A loop that is left once in a
+    billion turns is therefore gone after thirty passes at most, and a short one at once.
+    """
+    ends = [state for members in outcomes.values() for state in members]
+    with work_scope() as keep:
+        edges = materialize(edges, "edges")
+        steps = _leaving(edges.withColumn("chance", F.col("weight").cast("double")))
+        while _can_gain(steps, ends):
+            onward = steps.toDF("next_state", "then", "then_chance")
+            twice = steps.join(onward, "next_state", "left").select(
+                "state",
+                F.coalesce("then", "next_state").alias("next_state"),
+                (F.col("chance") * F.coalesce("then_chance", F.lit(1.0))).alias("chance"),
+            )
+            steps = _leaving(twice)
+        odds = [F.least(_chance_of(ends), F.lit(1.0)).alias(name) for name, ends in outcomes.items()]
+        totals = edges.groupBy("state").agg(F.sum("weight").alias("weight"))
+        return keep(totals.join(steps.groupBy("state").agg(*odds), "state", "left").fillna(0), "odds")
+
+
+def _leaving(steps: DataFrame) -> DataFrame:
+    """The chance of each next state, given that it is another one. Returning changes no odds."""
+    moves = steps.where(F.col("state") != F.col("next_state"))
+    merged = moves.groupBy("state", "next_state").agg(F.sum("chance").alias("chance"))
+    total = F.sum("chance").over(Window.partitionBy("state"))
+    return materialize(merged.where("chance > 0").withColumn("chance", F.col("chance") / total), "steps")
+
+
+def _chance_of(ends: Collection[str]) -> Column:
+    return F.sum(F.when(F.col("next_state").isin(*ends), F.col("chance")).otherwise(0.0))
+
+
+def _can_gain(steps: DataFrame, ends: Collection[str]) -> bool:
+    """Whether a step that still matters leads to a state from which an outcome is reached."""
+    ended = steps.groupBy("state").agg(_chance_of(ends).alias("ended"))
+    hopeful = ended.where("ended > 0").select(F.col("state").alias("next_state"))
+    pending = steps.join(hopeful, "next_state", "left_semi").join(ended, "state")
+    return not pending.where(F.col("chance") > _NEGLIGIBLE * F.col("ended")).isEmpty()

@@ -139,9 +139,9 @@ def test_earlier_day_is_strictly_earlier_and_bridges_gaps(spark):
     assert prices == [None, None, 10, 20, 20, 20, 20, 30, 30, None, None, None]
 
 
-def odds_of(spark, edges, **limits):
+def odds_of(spark, edges):
     chain = rows.table(spark, "state string, next_state string, weight long", edges)
-    return {row.state: row[1:] for row in absorption_odds(chain, OUTCOMES, **limits).collect()}
+    return {row.state: row[1:] for row in absorption_odds(chain, OUTCOMES).collect()}
 
 
 def test_odds_count_loops_in_full_and_endless_walks_for_nothing(spark):
@@ -157,12 +157,24 @@ def test_odds_count_loops_in_full_and_endless_walks_for_nothing(spark):
     }
 
 
-def test_large_chains_are_iterated_to_the_same_odds(spark):
-    edges = [("a", "b", 1), ("a", "won", 10**6), ("b", "a", 1), ("b", "void", 10), ("b", "end", 5)]
+def test_loops_that_are_rarely_left_are_still_left_for_certain(spark):
+    edges = [("a", "b", 999), ("b", "a", 1), ("a", "won", 1)]
+    edges += [(here, there, 999) for here in "xyz" for there in "xyz"]
+    edges += [("x", "won", 1), ("x", "lost", 3)]
 
-    solved, iterated = odds_of(spark, edges), odds_of(spark, edges, max_direct_edges=2)
+    odds = odds_of(spark, edges)
 
-    assert iterated == {state: pytest.approx(odds, abs=1e-12) for state, odds in solved.items()}
+    assert odds["a"] == (1000, 1, 0) and odds["b"] == (1, 1, 0)
+    assert odds["z"] == pytest.approx((2997, 0.25, 0.75), abs=1e-12)
+
+
+def test_a_chain_of_thousands_of_edges_gives_the_odds_of_a_fair_gambler(spark):
+    names = ["lost", *map(str, range(1, 1100)), "won"]
+    edges = [(names[n], names[n + step], 1) for n in range(1, 1100) for step in (-1, 1)]
+
+    odds = odds_of(spark, edges)
+
+    assert odds == {str(n): pytest.approx((2, n / 1100, 1 - n / 1100)) for n in range(1, 1100)}
 
 
 def test_new_members_take_the_keys_after_the_highest(spark):
