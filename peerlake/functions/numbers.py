@@ -2,7 +2,11 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType
+
+from peerlake.schemas import INTEGER, LEDGER_NUMBER, TEXT
+
+UNITS = "decimal(38,0)"
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _DECIMAL = rf"\A *{_MANTISSA}(?:[eE][+-]?[0-9]++)? *\z"
@@ -23,6 +27,15 @@ def parse_decimal(text: Column, kind: DecimalType) -> Column:
     )
 
 
+def whole_number(value: Column, kind: DataType) -> Column:
+    """A number or decimal text as a bigint without its fraction; null if unreadable or too big."""
+    if kind == TEXT:
+        value = parse_decimal(value, DecimalType(38, 18))
+    elif isinstance(kind, FloatType | DoubleType):
+        value = F.when(value < 2.0**63, value)
+    return value.try_cast(INTEGER)
+
+
 def decimal_places(text: Column) -> Column:
     """How many decimals it takes to write decimal text exactly; at most 0 for a whole number."""
     mantissa = F.regexp_extract(text, r"[0-9.]+", 0)
@@ -34,12 +47,18 @@ def decimal_places(text: Column) -> Column:
     return F.when(significant == "", 0).otherwise(written - trailing_zeros - exponent)
 
 
-def addable(value: Column) -> Column:
-    """A decimal(38,8) with one digit of headroom.
+def to_units(value: Column) -> Column:
+    """A decimal(38,8) as a whole number of its smallest steps, of the type UNITS.
 
     Spark makes room for the carry of a 38-digit sum or difference by dropping the last decimal.
+    Whole numbers have none to drop, so they add and subtract exactly over the whole range.
     """
-    return value.cast(DecimalType(37, 8))
+    return F.replace(plain_text(value.cast(LEDGER_NUMBER)), F.lit(".")).cast(UNITS)
+
+
+def from_units(units: Column) -> Column:
+    """The inverse of `to_units`."""
+    return F.concat(plain_text(units), F.lit(f"e-{LEDGER_NUMBER.scale}")).cast(LEDGER_NUMBER)
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -45,7 +45,7 @@ def _everywhere(window: WindowSpec) -> WindowSpec:
 
 
 def running_total(value: Column, kind: str) -> Scan:
-    """The sum up to and including each row, in the SQL type `kind` (at most 37 digits wide)."""
+    """The sum up to and including each row, in the SQL type `kind`: whole, or of 37 digits."""
 
     def or_zero(total: Column) -> Column:
         return F.coalesce(total, F.lit(0)).cast(kind)

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import month_text
-from peerlake.functions.numbers import addable, sum_or_zero
+from peerlake.functions.numbers import UNITS, from_units, sum_or_zero, to_units
 from peerlake.functions.statuses import is_completed
 from peerlake.functions.trades import BUY, MARKET, SELL, is_side
 from peerlake.operators.ordered import last_known, running_total, slice_groups
 from peerlake.reports.markets import daily_sides, purchases_and_sales, value_of
-from peerlake.schemas import LEDGER_NUMBER
 
 
 def holdings(orders: DataFrame) -> DataFrame:
@@ -30,11 +29,12 @@ def fifo_costs(ledger: DataFrame) -> DataFrame:
     trades = purchases_and_sales(ledger).select(
         "order_number", *MARKET, "trade_type", "create_time", "amount", "unit_price"
     )
+    trades = trades.withColumn("units", to_units(F.col("amount")))
     lines = slice_groups(trades, [*MARKET, "trade_type"], ["create_time", "order_number"])
-    placed = lines.scan(end=running_total(F.col("amount"), "decimal(37,8)")).rows()
+    placed = lines.scan(end=running_total(F.col("units"), UNITS)).rows()
 
     # Walking the line backwards, the piece that ends here lies in the trades last met.
-    start = addable(F.col("end") - addable(F.col("amount"))).alias("start")
+    start = (F.col("end") - F.col("units")).alias("start")
     backwards = slice_groups(placed.drop("create_time"), MARKET, [F.desc("end"), "trade_type"])
     sale = F.struct(start, "unit_price", "order_number", "amount")
     pieces = backwards.scan(
@@ -43,7 +43,7 @@ def fifo_costs(ledger: DataFrame) -> DataFrame:
     ).rows()
 
     length = F.col("end") - F.greatest("purchase.start", "sale.start")
-    coins = F.when(F.col("purchase").isNotNull() & (length > 0), length)
+    coins = F.when(F.col("purchase").isNotNull() & (length > 0), from_units(length))
     parts = pieces.where(F.col("sale").isNotNull()).select(
         "sale.order_number",
         *MARKET,
@@ -73,7 +73,7 @@ def monthly_profit(ledger: DataFrame) -> DataFrame:
     month = month_text(F.col("trade_date")).alias("trade_month")
     months = purchases_and_sales(ledger).where(is_side(SELL)).select("order_number", month)
     sales = fifo_costs(ledger).join(months, "order_number")
-    unmatched = addable(F.col("amount")) - addable(F.col("matched_amount"))
+    unmatched = from_units(to_units(F.col("amount")) - to_units(F.col("matched_amount")))
     return sales.groupBy(*MARKET, "trade_month").agg(
         F.count("*").alias("sales"),
         F.sum("matched_amount").alias("matched_amount"),
@@ -92,16 +92,15 @@ def average_costs(ledger: DataFrame) -> DataFrame:
     market's share of them is bounded by the calendar, not by its trades.
     """
     by_day = Window.partitionBy(*MARKET).orderBy("trade_date")
-    zero = addable(F.lit(0))
-    bought, sold, shortfall = addable(F.col("bought")), addable(F.col("sold")), F.col("shortfall")
+    change, shortfall = to_units(F.col("bought")) - to_units(F.col("sold")), F.col("shortfall")
     # Flooring at 0 each day equals lifting the plain balance by its deepest point so far.
     days = (
         daily_sides(ledger)
-        .withColumn("balance", addable(F.sum(bought - sold).over(by_day)))
-        .withColumn("shortfall", -F.least(F.min("balance").over(by_day), zero))
-        .withColumn("closing_stock", (F.col("balance") + shortfall).cast(LEDGER_NUMBER))
-        .withColumn("uncovered", shortfall - F.coalesce(F.lag(shortfall).over(by_day), zero))
-        .withColumn("opening", F.coalesce(F.lag("closing_stock").over(by_day), zero).cast("double"))
+        .withColumn("balance", F.sum(change).over(by_day))
+        .withColumn("shortfall", 0 - F.least(F.min("balance").over(by_day), F.lit(0)))
+        .withColumn("closing_stock", from_units(F.col("balance") + shortfall))
+        .withColumn("uncovered", from_units(shortfall - F.lag(shortfall, 1, 0).over(by_day)))
+        .withColumn("opening", F.lag("closing_stock", 1, 0).over(by_day).cast("double"))
     )
 
     def add_day(costs: Column, day: Column) -> Column:
