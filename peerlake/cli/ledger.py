@@ -16,10 +16,10 @@ from peerlake.cli.commands import (
 from peerlake.models.sentiment import SentimentModel
 from peerlake.plans.hourly_run import run_hourly
 from peerlake.plans.ledger import backfill_ledger, create_ledger, ledger_table
-from peerlake.plans.review_loads import UPLOAD_COLUMNS, bulk_copy, load_uploads
+from peerlake.plans.review_loads import bulk_copy, load_uploads
 from peerlake.plans.snapshot_diff import write_diff
 from peerlake.plans.upsert import upsert_runs
-from peerlake.schemas import LEDGER_TRADE, REVIEW_COLUMNS
+from peerlake.schemas import LEDGER_TRADE
 from peerlake.sources.files import Location
 from peerlake.sources.table import Table
 from peerlake.sources.text_files import read_csv_records, read_json_lines
@@ -79,7 +79,7 @@ def diff(spark: SparkSession, options: Namespace) -> None:
 )
 def load_reviews(spark: SparkSession, options: Namespace) -> object:
     """Load uploaded comments as new reviews."""
-    lines = read_csv_records(spark, options.files, len(UPLOAD_COLUMNS))
+    lines = read_csv_records(spark, options.files)
     reviews, refused = Table(spark, options.reviews), Table(spark, options.refused)
     return load_uploads(lines, reviews, refused, options.export)
 
@@ -87,7 +87,7 @@ def load_reviews(spark: SparkSession, options: Namespace) -> object:
 @command(required("--files", "CSV files of whole reviews"), _REVIEWS, _REFUSED)
 def copy_reviews(spark: SparkSession, options: Namespace) -> object:
     """Bulk-load prepared reviews, each file wholly or not at all."""
-    lines = read_csv_records(spark, options.files, len(REVIEW_COLUMNS))
+    lines = read_csv_records(spark, options.files)
     return bulk_copy(lines, Table(spark, options.reviews), Table(spark, options.refused))
 
 

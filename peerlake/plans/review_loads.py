@@ -68,16 +68,21 @@ def uploaded_comments(lines: DataFrame) -> DataFrame:
 
 
 def load_uploads(
-    lines: DataFrame, table: Table, quarantine: Table, export_folder: str | None = None
+    lines: DataFrame,
+    table: Table,
+    quarantine: Table,
+    export_folder: str | None = None,
+    position: str = "line_no",
 ) -> LoadReport:
     """Load each good uploaded record as a new review, and keep the others with a reason.
 
-    A review's id is derived from its record, so a retried task or load adds nothing twice.
+    A review's id is derived from its record, its file and its `position`, a column that is unique
+    within the file. So no retry or later load adds it twice, whichever files have come since.
     `quarantine` is replaced. `export_folder` gets the prepared rows as CSV with a header.
     """
     reason = F.coalesce(_shape_problem(), _length_problem(UPLOAD_COLUMNS))
     load_time = utc_literal(datetime.now(timezone.utc))
-    identity = F.to_json(F.struct("file_name", "line_id", "csv_record"))
+    identity = F.to_json(F.struct("file_name", position, "csv_record"))
     added = {name: F.lit(value) for name, value in UPLOAD_DEFAULTS.items()} | {
         "review_id": F.sha1(identity),
         "created_at": load_time,

@@ -30,7 +30,7 @@ def review_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "uploads")
     table, quarantine = Table(spark, f"{folder}/reviews"), Table(spark, f"{folder}/quarantine")
     lines = read_input(spark, data_dir, "review_uploads")
-    review_loads.load_uploads(lines, table, quarantine, f"{folder}/prepared.csv")
+    review_loads.load_uploads(lines, table, quarantine, f"{folder}/prepared.csv", "line_id")
     return table.read().select("line_id", *REVIEW_COLUMNS)
 
 

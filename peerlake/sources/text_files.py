@@ -3,38 +3,57 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.operators.ordered import number_rows
-from peerlake.schemas import TEXT, struct_of
-from peerlake.sources.exports import CSV_DIALECT
+from peerlake.operators.ordered import last_known, number_rows, running_total, slice_groups
+
+_READING_ORDER = ["block", "place"]
+# A quote opens a field only at the field's start, so a stray one spoils just its own record.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 def read_json_lines(spark: SparkSession, path: object) -> DataFrame:
-    """The lines of a file or folder as line_id, file_name and payload."""
-    return _numbered(spark.read.text(str(path)), F.col("value").alias("payload"))
+    """The lines of a file or folder as line_id, file_name (the whole path) and payload."""
+    lines = _placed(spark.read.text(str(path))).withColumnRenamed("value", "payload")
+    return number_rows(lines, ["file_name", *_READING_ORDER], "line_id").drop(*_READING_ORDER)
 
 
-def read_csv_records(spark: SparkSession, path: object, field_count: int) -> DataFrame:
-    """The records of a file or folder as line_id, file_name, line_no and csv_record.
+def read_csv_records(spark: SparkSession, path: object) -> DataFrame:
+    """The records of a file or folder as line_id, file_name (the whole path), line_no, csv_record.
 
-    The header has line_no 0. A record with the wrong number of fields is passed on as it is, for
-    the load to refuse. Quoted fields may hold line breaks, so Spark splits the work by file.
+    The header has line_no 0. A record is its raw text without the line end: nothing is repaired,
+    so the load sees stray quotes and cut-off fields. Lines are joined where a quoted field holds a
+    line break. Running scans find those places, so even one large file is read by many tasks.
     """
-    fields = [f"field_{number}" for number in range(field_count)]
-    reader = spark.read.schema(struct_of(**dict.fromkeys([*fields, "misfit"], TEXT)))
-    reader = reader.options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="misfit")
-    record = F.coalesce("misfit", F.to_csv(F.struct(*fields), CSV_DIALECT))
-    records = _numbered(reader.csv(str(path)), record.alias("csv_record"))
-    headers = records.groupBy("file_name").agg(F.min("line_id").alias("header_id"))
-    line_no = (F.col("line_id") - F.col("header_id")).alias("line_no")
-    return records.join(headers, "file_name").select("line_id", "file_name", line_no, "csv_record")
-
-
-def _numbered(files: DataFrame, content: Column) -> DataFrame:
-    """Number the rows in reading order, files by name."""
-    placed = files.select(
-        F.col("_metadata.file_name").alias("file_name"),
+    line = F.col("value")
+    lines = _placed(spark.read.text(str(path), lineSep="\n")).withColumns(
+        {"if_outside": _ends_inside(line), "if_inside": _ends_inside(F.concat(F.lit('"'), line))}
+    )
+    # A line either decides whether its end lies inside quotes, or keeps or flips what it met.
+    flips, decides = F.col("flips"), F.col("if_outside") == F.col("if_inside")
+    inside = (F.coalesce("decided", F.lit(0)) + flips) % 2
+    numbered = (
+        slice_groups(lines, ["file_name"], _READING_ORDER)
+        .scan(flips=running_total(F.when(~decides, F.col("if_outside")), "long"))
+        .scan(decided=last_known(F.when(decides, F.col("if_outside") + flips)))
+        .scan(ended=running_total(1 - inside, "long"))
+        .rows()
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(*_READING_ORDER, line)))
+    text = F.array_join(in_order["value"], "\n")
+    records = numbered.groupBy("file_name", (F.col("ended") - 1 + inside).alias("line_no")).agg(
+        F.regexp_replace(text, r"\r\z", "").alias("csv_record")
+    )
+    return number_rows(records, ["file_name", "line_no"], "line_id")
+
+
+def _ends_inside(line: Column) -> Column:
+    return line.rlike(_ENDS_INSIDE_QUOTES).cast("int")
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
-        content,
+        "value",
     )
-    return number_rows(placed, ["file_name", "block", "place"], "line_id").drop("block", "place")
