@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from peerlake.operators.frames import with_computed
-from peerlake.schemas import struct_of
+from peerlake.schemas import INTEGER, struct_of
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -15,10 +15,16 @@ def with_json_object(rows: DataFrame, text: str, schema: StructType, name: str)
 
     A field of the wrong type is null and does not spoil the others.
     """
-    # from_json tolerates both a missing end and trailing junk. Put in a list with a marker after
-    # it, the text is the list's only item, and the marker is reached, when neither is the case.
-    framed = F.concat(F.lit('{"items":['), F.col(text), F.lit('],"complete":true}'))
-    layout = struct_of(items=ArrayType(schema), complete=BooleanType())
-    frames = with_computed(rows, name, F.from_json(framed, layout, _STANDARD_JSON))
-    items, is_complete = F.col(name)["items"], F.col(name)["complete"]
-    return frames.withColumn(name, F.when(is_complete & (F.size(items) == 1), items[0]))
+    # from_json tolerates both a missing end and trailing junk. Put in a list between two markers,
+    # the text is the only other item when neither is the case. The markers hold the text's own
+    # hash, which the text cannot supply.
+    seal = F.xxhash64(text)
+    marker = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
+    framed = F.concat(F.lit("["), marker, F.lit(","), F.col(text), F.lit(","), marker, F.lit("]"))
+    layout = struct_of(items=ArrayType(struct_of(schema, _seal=INTEGER)))
+    parsed = F.from_json(F.concat(F.lit('{"items":'), framed, F.lit("}")), layout, _STANDARD_JSON)
+    items = F.col(name)["items"]
+    first, own, last = (F.get(items, place) for place in range(3))
+    is_whole = (F.size(items) == 3) & (first["_seal"] == seal) & (last["_seal"] == seal)
+    frames = with_computed(rows, name, parsed)
+    return frames.withColumn(name, F.when(is_whole, own.dropFields("_seal")))
