@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.operators.joins import broadcast_if_few
 from peerlake.schemas import MISSING_NUMBER, TEXT
 
 
@@ -30,6 +31,14 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise DataQualityError(f"{repeated} repeated value(s) of {', '.join(keys)}")
 
 
+def require_new(rows: DataFrame, stored: DataFrame, key: str) -> None:
+    """Fail if `stored` has one of the rows' keys. Its files outside their range are skipped."""
+    count, least, greatest = rows.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = stored.where(F.col(key).between(least, greatest))
+    if repeated := in_range.join(broadcast_if_few(rows.select(key), count), key, "semi").count():
+        raise DataQualityError(f"{repeated} repeated value(s) of {key}")
+
+
 def null_profile(
     rows: DataFrame,
     columns: Sequence[str] | None = None,

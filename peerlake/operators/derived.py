@@ -19,11 +19,21 @@ def progress_mark(source: Snapshot | None) -> dict[str, Any]:
     return {_MARK: {source.table_id: source.version} if source else {}}
 
 
+def follows_a_source(target: Snapshot) -> bool:
+    """Whether a table claims to reflect some version of another."""
+    return bool(target.marks.get(_MARK))
+
+
 def version_reached(target: Snapshot, source: Snapshot) -> int:
     """The version of `source` that the target reflects; 0 if it was built from something else."""
     return target.marks.get(_MARK, {}).get(source.table_id, 0)
 
 
+def changed_partitions(source: Snapshot, version: int) -> set[str]:
+    """The partitions that gained or lost rows after an earlier version."""
+    return _partitions(set(source.folders) ^ set(source.table.snapshot(version).folders))
+
+
 def refresh_partitions(
     source: Snapshot, target: Table, derive: Derivation = lambda rows: rows, rebalance: bool = True
 ) -> Snapshot:
@@ -37,8 +47,7 @@ def refresh_partitions(
     reached = version_reached(current, source)
     if reached == source.version:
         return current
-    changed = _partitions(source.folders_added_since(reached))
-    changed |= _partitions(source.folders_retired_since(reached))
+    changed = changed_partitions(source, reached)
     return current.commit(
         derive(source.read(source.folders_of(changed))),
         retire=current.folders_of(changed) if reached else current.folders,

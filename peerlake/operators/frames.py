@@ -6,13 +6,14 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
     """A few constant rows. Sent as Arrow, they become part of the plan and need no Python task."""
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

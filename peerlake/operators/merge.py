@@ -1,7 +1,7 @@
 """MERGE for Parquet tables: insert unknown keys, and update or delete known ones by a rule."""
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -91,34 +91,50 @@ def merge_actions(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> Da
 
 
 def merge_into(
-    table: Table, incoming: DataFrame, rule: MergeRule, marks: Mapping[str, Any] | None = None
+    table: Table,
+    incoming: DataFrame,
+    rule: MergeRule,
+    marks: Mapping[str, Any] | None = None,
+    within: Collection[str] | None = None,
+    log: Table | None = None,
 ) -> MergeCounts:
     """Merge rows with unique, non-null keys into a table, creating it if it is missing.
 
-    A first pass reads only the keys and the columns that the rule compares. Then only the
-    folders that hold an updated or deleted row are rewritten; inserts are appended.
+    A first pass reads only the keys and the columns that the rule compares, and only the partitions
+    `within` if the caller knows that no others can hold these keys. Then only the folders with an
+    updated or deleted row are rewritten; inserts are appended. `log` is replaced by the key and
+    `action` of each row that was inserted or met a stored one.
     """
     base = table.snapshot()
+    searched = base.folders if within is None else base.folders_of(within)
     is_upsert = ~rule.delete_when({name: F.col(name) for name in incoming.columns}).eqNullSafe(True)
-    if not base.folders:
-        created = base.commit(incoming.where(is_upsert), marks=marks)
-        return MergeCounts(inserted=created.rows_written)
+    if not searched:
+        grown = base.commit(incoming.where(is_upsert), marks=marks)
+        if log:
+            log.overwrite(_inserts(grown.read(grown.folders_added_since(base.version)), rule))
+        return MergeCounts(inserted=grown.rows_written)
 
     # One shuffle serves all three joins. Filling the cache also tells Spark whether the incoming
     # side is small enough to broadcast, in which case the stored keys are not shuffled at all.
     with cached(incoming.repartition(*rule.keys)) as incoming:
         offered = _count_unique(incoming, rule.keys, is_upsert)
-        with cached(_matches(base, incoming, rule)) as matches:
+        with cached(_matches(base, searched, incoming, rule)) as matches:
             counts, stale = _tally(matches)
             counts[INSERTED] = offered - counts[UPDATED] - counts[KEPT]
+            added = incoming.where(is_upsert).join(matches, list(rule.keys), "left_anti")
             if stale or counts[INSERTED] or marks:
                 rewritten = _apply(base.read(stale), incoming, rule)
-                added = incoming.where(is_upsert).join(matches, list(rule.keys), "left_anti")
                 rows = rewritten.unionByName(added.select(*rewritten.columns))
                 base.commit(rows, retire=stale, marks=marks)
+            if log:
+                log.overwrite(_inserts(added, rule).union(matches.drop("_folder")))
     return MergeCounts(**counts)
 
 
+def _inserts(rows: DataFrame, rule: MergeRule) -> DataFrame:
+    return rows.select(*rule.keys, F.lit(INSERTED).alias("action"))
+
+
 def _count_unique(rows: DataFrame, keys: Sequence[str], condition: Column) -> int:
     """The rows that meet a condition. Fails on a repeated key, which would double a stored row."""
     per_key = rows.groupBy(*keys).agg(F.count("*").alias("all"), F.count_if(condition).alias("met"))
@@ -128,9 +144,9 @@ def _count_unique(rows: DataFrame, keys: Sequence[str], condition: Column) -> in
     return met or 0
 
 
-def _matches(base: Snapshot, incoming: DataFrame, rule: MergeRule) -> DataFrame:
+def _matches(base: Snapshot, folders: list[str], incoming: DataFrame, rule: MergeRule) -> DataFrame:
     """Key, action and folder of each stored row that has an incoming row."""
-    stored = base.read().withColumn("_folder", base.folder_column())
+    stored = base.read(folders).withColumn("_folder", base.folder_column())
     old, new = _sides(stored, incoming)
     return _pair(stored, incoming, rule, "inner").select(
         *(old[key] for key in rule.keys), _action(old, new, rule).alias("_action"), "_folder"

@@ -22,6 +22,7 @@ from peerlake.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_ACTIONS_AT_ONCE = 16
 
 T = TypeVar("T")
 
@@ -138,6 +139,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     Waits for all of them, then raises the first failure, if any.
     """
     in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(copy_context().run, in_callers_job_group(a)) for a in actions]
     return [future.result() for future in futures]

@@ -1,4 +1,4 @@
-"""Declared layouts of the inputs. Nothing in the library infers a schema from data."""
+"""Declared layouts of the inputs."""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 TEXT = StringType()
@@ -88,7 +89,22 @@ STATUS = struct_of(
     is_final_state=BooleanType(),
     priority=IntegerType(),
 )
+ASSET_MEMBER = struct_of(
+    asset_code=TEXT,
+    asset_key=IntegerType(),
+    asset_name=TEXT,
+    is_stablecoin=BooleanType(),
+    created_at=TimestampType(),
+)
+FIAT_MEMBER = struct_of(
+    fiat_code=TEXT,
+    fiat_key=IntegerType(),
+    fiat_name=TEXT,
+    currency_symbol=TEXT,
+    is_local=BooleanType(),
+)
 
 TOPIC_MESSAGE = struct_of(message_id=INTEGER, arrived_at=UTC_TIME, message_key=TEXT, payload=TEXT)
+CHAT_RESPONSE = struct_of(message_id=INTEGER, attempt=INTEGER, status_code=IntegerType())
 JSON_LINE = struct_of(line_id=INTEGER, file_name=TEXT, payload=TEXT)
 CSV_LINE = struct_of(line_id=INTEGER, file_name=TEXT, line_no=INTEGER, csv_record=TEXT)

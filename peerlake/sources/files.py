@@ -1,19 +1,27 @@
 """Folders and small files on any file system that Hadoop knows: local, HDFS or an object store."""
 
+import bisect
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrameWriter, SparkSession
 
 
+@cache
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
 class Location:
     """A path or URI, with the few operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, uri: object):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
+        self._context = spark.sparkContext
 
     def __str__(self) -> str:
         return self.uri
@@ -33,14 +41,15 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted paths that match a glob below this folder, relative to it."""
-        matches = self._file_system.globStatus((self / pattern)._path)
+    def find(self, pattern: str, *more: str) -> list[str]:
+        """The sorted paths that match globs of one depth below this folder, relative to it."""
+        glob = "{" + ",".join((pattern, *more)) + "}" if more else pattern
+        matches = self._file_system.globStatus((self / glob)._path)
         if not matches:
             return []
         # Joined in the JVM, since fetching the paths one by one takes longer than listing them.
-        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        lines = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        paths = _java_class(self._context, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        lines = _java_class(self._context, "scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in lines.split("\n"))
 
@@ -78,18 +87,15 @@ class Location:
             stream.close()
         draft.move_to(self)
 
-    def create_folder(self, writer: DataFrameWriter) -> None:
+    def create_folder(self, writer: DataFrameWriter) -> "OwnFolder":
         """Make the output of a Spark write appear here whole or not at all; fails if it exists."""
         with staging_folder(self.sibling("_staging")) as staging:
             writer.save((staging / "rows").uri)
-            (staging / "rows").move_to(self)
-
-    def _java_class(self, name: str):
-        return getattr(self.spark._jvm, name)
+            return staging.release("rows", self)
 
     @cached_property
     def _path(self):
-        return self._java_class("org.apache.hadoop.fs.Path")(self.uri)
+        return _java_class(self._context, "org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):
@@ -117,3 +123,12 @@ def staging_folder(prefix: Location) -> Iterator[OwnFolder]:
         yield folder
     finally:
         folder.remove()
+
+
+def last_number(entry: Callable[[int], Location]) -> int:
+    """How many entries exist of a series numbered from 1, found without listing them."""
+    beyond = 1
+    while entry(beyond).exists():
+        beyond *= 2
+    unknown = range(beyond // 2 + 1, beyond)
+    return beyond // 2 + bisect.bisect_left(unknown, True, key=lambda n: not entry(n).exists())

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from peerlake.operators.frames import no_rows
 from peerlake.schemas import TEXT, struct_of
-from peerlake.sources.files import Location
+from peerlake.sources.files import Location, last_number
 
 
 def partition_of(folder: str) -> str:
@@ -44,8 +44,7 @@ class Table:
     def snapshot(self, version: int | None = None) -> "Snapshot":
         """The table at a version, by default the latest; at version 0 it does not exist yet."""
         if version is None:
-            names = (self.location / "_versions").find("*.json")
-            version = int(names[-1].removesuffix(".json")) if names else 0
+            version = last_number(self.version_file)
         if version == 0:
             return Snapshot(self, 0, uuid.uuid4().hex, self.partition_by)
         return Snapshot(self, **json.loads(self.version_file(version).read_text()))
@@ -139,6 +138,13 @@ class Snapshot:
         rows = reader.option("basePath", root).parquet(*(f"{root}/{path}" for path in paths))
         return rows.select(*schema.fieldNames())
 
+    def files(self) -> list[str]:
+        """The Parquet files of its folders, relative to the table."""
+        live, levels = set(self.folders), "/*" * len(self.partition_by)
+        patterns = sorted({f"{_write_of(folder)}{levels}/*.parquet" for folder in live})
+        found = (path for pattern in patterns for path in self.table.location.find(pattern))
+        return [path for path in found if path.rpartition("/")[0] in live]
+
     def folder_column(self) -> Column:
         """For rows straight from `read`, the folder that each is stored in."""
         depth = len(self.partition_by) + 1

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from peerlake.session import build_session
+from peerlake.sources.table import Snapshot
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.rows import write_tables
 from tests.support.stops import Stops
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,3 +55,17 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def stops(monkeypatch) -> Stops:
     return Stops(monkeypatch)
+
+
+@pytest.fixture
+def folders_read(monkeypatch) -> list[str]:
+    """Grows by the path of every table folder that is opened for reading."""
+    opened, read = [], Snapshot.read
+
+    def noting_read(snapshot, folders=None):
+        wanted = snapshot.folders if folders is None else folders
+        opened.extend(f"{snapshot.table.location}/{folder}" for folder in wanted)
+        return read(snapshot, folders)
+
+    monkeypatch.setattr(Snapshot, "read", noting_read)
+    return opened

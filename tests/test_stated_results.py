@@ -10,9 +10,9 @@ from tests.support.compare import as_dicts, assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, sample_data):
+def data_dir(request):
     if request.param == "sample":
-        return str(sample_data / "sf0.01")
+        return str(request.getfixturevalue("sample_data") / "sf0.01")
     return request.getfixturevalue(f"{request.param}_data")
 
 
