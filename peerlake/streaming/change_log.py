@@ -7,7 +7,7 @@ from peerlake.functions.trades import ledger_numbers
 from peerlake.schemas import TRADE_COLUMNS
 from peerlake.sources.envelopes import trade_events, trade_messages
 from peerlake.streaming.events import arrival_day, change_day
-from peerlake.streaming.job import LogJob, TableJob, append_once
+from peerlake.streaming.job import KeyedJob, LogJob, append_once
 
 CHANGE_IDENTITY = ("order_number", "lsn", "op", "ts_ms", "order_status")
 
@@ -29,15 +29,13 @@ class DeadLetters(LogJob):
         return unusable.select("message_id", reason, "message_key", "payload", *arrival_day())
 
 
-class DistinctChanges(TableJob):
+class DistinctChanges(KeyedJob):
     """Each change once, however long after the original a redelivery comes.
 
     dropDuplicates would send every copy of a change to one task. An aggregation combines them
     before the shuffle, and a change is new while it has only been seen in a single micro-batch.
     """
 
-    aggregates = True
-
     def transform(self, messages: DataFrame) -> DataFrame:
         events = trade_events(messages, []).withColumn("batch_time", F.current_timestamp())
         is_new = F.min("batch_time") == F.max("batch_time")

@@ -1,18 +1,21 @@
 """Keeping one event per key, in a way that no arrival order or redelivery can upset."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import day_parts, local_date, to_epoch_ms
+from peerlake.functions.clock import DAY_PARTS, day_parts, local_date, to_epoch_ms
+from peerlake.functions.partitions import partition_name
 from peerlake.operators.merge import MergeRule, greater_in, less_in, merge_into
-from peerlake.operators.ranking import first_per_key
 from peerlake.sources.envelopes import CREATE, trade_events
 from peerlake.sources.table import Table
 
 # The order in which the database made its changes.
 LOG_ORDER = ("lsn", "message_id")
+# The column that lists the partitions in which a key may be stored.
+SEEN_IN = "seen_in"
 
 
 def partition_columns(epoch_ms: Column) -> list[Column]:
@@ -36,18 +39,40 @@ def creations(messages: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return events.where((F.col("op") == CREATE) & F.col("ts_ms").isNotNull())
 
 
-def keep_first(table: Table, events: DataFrame, key: str, order: Sequence[str]) -> None:
-    """Merge events into a table that holds each key's first by `order`; null is lowest."""
-    rule = MergeRule([key], update_when=less_in(*order))
-    merge_into(table, first_per_key(events, [key], order), rule)
+def merge_where_seen(table: Table, rows: DataFrame, rule: MergeRule) -> None:
+    """Merge rows, reading only the partitions in their SEEN_IN; the calendar bounds how many."""
+    partitions = {name for (name,) in rows.select(F.explode(SEEN_IN)).distinct().collect()}
+    merge_into(table, rows.drop(SEEN_IN), rule, within=partitions)
 
 
-def keep_last(table: Table, events: DataFrame, key: str, order: Sequence[str] = LOG_ORDER) -> None:
-    """Merge events into a table that holds each key's last by `order`; null is lowest."""
-    last = first_per_key(events, [key], [F.desc_nulls_last(name) for name in order])
-    merge_into(table, last, MergeRule([key], update_when=greater_in(*order)))
+@dataclass(frozen=True)
+class Winners:
+    """Each key's first or last event by `order`, in which null is lowest.
 
+    Spark's state store holds a key's winner and every partition that its events have named. So a
+    merge finds the stored row without searching the table, even if an event changes its day.
+    """
 
-def keep_first_creations(table: Table, events: DataFrame) -> None:
-    """Merge create events. An order that is deleted and created again was only placed once."""
-    keep_first(table, events, "order_number", ["message_id"])
+    key: str
+    order: Sequence[str]
+    last: bool
+    partition_by: Sequence[str] = DAY_PARTS
+
+    def pick(self, events: DataFrame) -> DataFrame:
+        """Aggregate a stream of events into the current winner of each key, with SEEN_IN."""
+        best = F.max_by if self.last else F.min_by
+        winners = events.groupBy(self.key).agg(
+            best(F.struct(*events.columns), F.struct(*self.order)).alias("winner"),
+            F.collect_set(partition_name(*self.partition_by)).alias(SEEN_IN),
+        )
+        return winners.select("winner.*", SEEN_IN)
+
+    def merge(self, table: Table, winners: DataFrame) -> None:
+        """Store a micro-batch of `pick`."""
+        beats = greater_in if self.last else less_in
+        merge_where_seen(table, winners, MergeRule([self.key], update_when=beats(*self.order)))
+
+
+LAST_EVENT = Winners("order_number", LOG_ORDER, last=True)
+# An order that is deleted and created again was only placed once.
+FIRST_CREATION = Winners("order_number", ["message_id"], last=False)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from peerlake.functions.clock import DAY_PARTS
 from peerlake.operators.frames import no_rows
+from peerlake.runtime import work_scope
 from peerlake.schemas import TOPIC_MESSAGE
 from peerlake.sources.files import Location, staging_folder
 from peerlake.sources.table import Table
@@ -127,14 +128,23 @@ class TableJob(StreamJob):
         return self.read()
 
     def _take(self, rows: DataFrame, batch_id: int) -> None:
-        store = self._store_staged if self.aggregates else self.store
-        store(rows, batch_id)
+        with work_scope():
+            self._store_batch(rows, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             names = {path.partition("/")[0] for path in self.location.find("*/_versions")}
             for table in [*map(self.table, names - {"result"}), self.result]:
                 table.compact(self.max_folders)
 
-    def _store_staged(self, rows: DataFrame, batch_id: int) -> None:
+    def _store_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.store(rows, batch_id)
+
+
+class KeyedJob(TableJob):
+    """A job that aggregates per key in the state store, and stores each batch's touched keys."""
+
+    aggregates = True
+
+    def _store_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Computing a stateful micro-batch advances the state, so it must happen exactly once."""
         with staging_folder(self.location / "_staging") as staging:
             folder = (staging / "rows").uri
@@ -147,9 +157,13 @@ def append_once(table: Table, rows: DataFrame, batch_id: int, rebalance: bool =
 
     Rows that are still in arrival order need no rebalancing to give few files per day.
     """
-    base = table.snapshot()
-    last_id = base.marks.get(_LAST_BATCH, batch_id - 1)
+    if lacks_batch(table, batch_id):
+        table.snapshot().commit(rows, marks={_LAST_BATCH: batch_id}, rebalance=rebalance)
+
+
+def lacks_batch(table: Table, batch_id: int) -> bool:
+    """Whether `append_once` has yet to add this micro-batch."""
+    last_id = table.snapshot().marks.get(_LAST_BATCH, batch_id - 1)
     if batch_id < last_id:
         raise RuntimeError(f"{table.location} is ahead of the stream; was its checkpoint lost?")
-    if batch_id > last_id:
-        base.commit(rows, marks={_LAST_BATCH: batch_id}, rebalance=rebalance)
+    return batch_id > last_id

@@ -14,22 +14,22 @@ from peerlake.functions.trades import BUY, MARKET, SELL, is_side, ledger_number,
 from peerlake.operators.derived import refresh_partitions, refresh_totals
 from peerlake.sources.envelopes import is_delete, trade_events
 from peerlake.streaming.events import (
+    FIRST_CREATION,
+    LAST_EVENT,
     LOG_ORDER,
     change_day,
     creations,
-    keep_first_creations,
-    keep_last,
     partition_columns,
 )
-from peerlake.streaming.job import TableJob
+from peerlake.streaming.job import KeyedJob
 
 
-class HourlyVolume(TableJob):
+class HourlyVolume(KeyedJob):
     """New orders with their volume and value per hour, market and side."""
 
     def transform(self, messages: DataFrame) -> DataFrame:
         created = creations(messages, [*MARKET, "trade_type", "amount", "total_price"])
-        return created.withColumns(market_codes()).select(
+        orders = created.withColumns(market_codes()).select(
             "order_number",
             "message_id",
             F.try_subtract("ts_ms", F.pmod("ts_ms", HOUR_MS)).alias("hour_start_ms"),
@@ -40,10 +40,11 @@ class HourlyVolume(TableJob):
             ledger_number("total_price").alias("total_value"),
             *change_day(),
         )
+        return FIRST_CREATION.pick(orders)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         orders = self.table("orders")
-        keep_first_creations(orders, rows)
+        FIRST_CREATION.merge(orders, rows)
         refresh_totals(orders.snapshot(), self.result, self._totals)
 
     @staticmethod
@@ -52,12 +53,12 @@ class HourlyVolume(TableJob):
         return rows.groupBy(*DAY_PARTS, "hour_start_ms", *MARKET, "trade_type").agg(*sums)
 
 
-class DailyMetrics(TableJob):
+class DailyMetrics(KeyedJob):
     """Order counts and completed volumes per trade date and market, by each order's last event."""
 
     def transform(self, messages: DataFrame) -> DataFrame:
         events = trade_events(messages, [*MARKET, "trade_type", "amount", "create_time"])
-        return events.withColumns(market_codes()).select(
+        states = events.withColumns(market_codes()).select(
             "order_number",
             *LOG_ORDER,
             *MARKET,
@@ -67,10 +68,11 @@ class DailyMetrics(TableJob):
             is_delete().alias("gone"),
             *partition_columns(F.col("create_time")),
         )
+        return LAST_EVENT.pick(states)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         orders = self.table("orders")
-        keep_last(orders, rows, "order_number")
+        LAST_EVENT.merge(orders, rows)
         refresh_partitions(orders.snapshot(), self.result, self._totals)
 
     @staticmethod

@@ -1,72 +1,103 @@
 """Watching single orders on the trade topic: stalled, completed, or oddly priced."""
 
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import DAY_MS, DAY_PARTS, local_date
+from peerlake.functions.clock import DAY_MS, DAY_PARTS, LOCAL_ZONE, local_date
 from peerlake.functions.numbers import exceeds
+from peerlake.functions.partitions import day_of, day_partition
 from peerlake.functions.statuses import FINAL_STATUSES, is_completed
 from peerlake.functions.trades import MARKET, ledger_number, market_codes
+from peerlake.operators.derived import changed_partitions, progress_mark, version_reached
 from peerlake.operators.joins import join_earlier_day
-from peerlake.operators.merge import MergeRule, differs_in, merge_into
+from peerlake.operators.merge import MergeRule, differs_in
 from peerlake.reports.markets import daily_prices
 from peerlake.sources.envelopes import CREATE, is_delete, trade_events
-from peerlake.sources.table import Table
+from peerlake.sources.table import Snapshot
 from peerlake.streaming.events import (
+    FIRST_CREATION,
     LOG_ORDER,
+    SEEN_IN,
+    Winners,
     change_day,
     creations,
-    keep_first_creations,
-    keep_last,
+    merge_where_seen,
     partition_columns,
 )
-from peerlake.streaming.job import TableJob
+from peerlake.streaming.job import KeyedJob
+
+_OPEN = "is_open=true/"
+_EARLIEST = -(2**63)
+
 
+class StalledOrders(KeyedJob):
+    """Open orders whose last change lies more than `idle_ms` before the topic's latest change.
 
-class StalledOrders(TableJob):
-    """Open orders whose last change lies more than `idle_ms` before the topic's latest change."""
+    The flags are stored by the day of that change, and the topic's clock as a mark beside them. A
+    micro-batch reads the days in which an open order changed, and those that the clock passed over.
+    """
 
-    _ORDER = ("ts_ms", *LOG_ORDER)
+    # Split by is_open, so that flagging skips the many finished orders.
+    _LATEST = Winners("order_number", ("ts_ms", *LOG_ORDER), True, ("is_open", *DAY_PARTS))
 
     def __init__(self, spark: SparkSession, folder: object, idle_ms: int = DAY_MS):
         super().__init__(spark, folder)
         self.idle_ms = idle_ms
 
-    @property
-    def result(self) -> Table:
-        return self.table("result", partition_by=[])
-
     def transform(self, messages: DataFrame) -> DataFrame:
         timed = trade_events(messages, []).where(F.col("ts_ms").isNotNull())
         is_closed = is_delete() | F.col("order_status").isin(*FINAL_STATUSES)
         is_open = F.coalesce(~is_closed, F.lit(True)).alias("is_open")
-        return timed.select("order_number", "order_status", *self._ORDER, is_open, *change_day())
+        state = ["order_number", "order_status", *self._LATEST.order, is_open, *change_day()]
+        return self._LATEST.pick(timed.select(*state))
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        # Split by is_open, so that the search below skips the many finished orders.
-        table = self.table("orders", ["is_open", *DAY_PARTS])
-        keep_last(table, rows, "order_number", self._ORDER)
+        orders = self.table("orders", self._LATEST.partition_by)
+        self._LATEST.merge(orders, rows)
+        (latest,) = rows.agg(F.coalesce(F.max("ts_ms"), F.lit(_EARLIEST))).first()
+        self._flag(orders.snapshot(), latest)
 
-        orders = table.read()
-        clock = orders.agg(F.max("ts_ms")).scalar()
-        waiting = orders.where(F.col("is_open")).select(
-            "order_number",
-            "order_status",
-            F.col("ts_ms").alias("last_change_ms"),
-            F.try_subtract(clock, "ts_ms").alias("idle_ms"),
+    def read(self) -> DataFrame:
+        flags = self.result.snapshot()
+        idle = F.try_subtract(F.lit(flags.marks.get("clock")), "last_change_ms")
+        return flags.read().drop(*DAY_PARTS).withColumn("idle_ms", idle).where(idle > self.idle_ms)
+
+    def _flag(self, orders: Snapshot, latest_ms: int) -> None:
+        flags = self.result.snapshot()
+        clock = max(flags.marks.get("clock", _EARLIEST), latest_ms)
+        since, until = flags.marks.get("until", _EARLIEST), max(clock - self.idle_ms, _EARLIEST)
+        changed = _open_days(changed_partitions(orders, version_reached(flags, orders)))
+        passed = {day for day in _open_days(orders.partitions) if _overlaps(day, since, until)}
+
+        days = changed | passed
+        waiting = orders.read(orders.folders_of({_OPEN + day for day in days}))
+        stalled = waiting.where(F.col("ts_ms") < until).select(
+            "order_number", "order_status", F.col("ts_ms").alias("last_change_ms"), *DAY_PARTS
         )
-        self.result.overwrite(waiting.where(F.col("idle_ms") > self.idle_ms))
+        marks = {"clock": clock, "until": until, **progress_mark(orders)}
+        flags.commit(stalled, flags.folders_of(days), marks)
+
+
+def _open_days(partitions: set[str]) -> set[str]:
+    return {name.removeprefix(_OPEN) for name in partitions if name.startswith(_OPEN)}
 
 
-class OrderCompletions(TableJob):
+def _overlaps(partition: str, since_ms: int, until_ms: int) -> bool:
+    if (day := day_of(partition)) is None:
+        return True
+    start_ms = 1000 * datetime.combine(day, time.min, LOCAL_ZONE).timestamp()
+    return start_ms < until_ms and since_ms < start_ms + DAY_MS
+
+
+class OrderCompletions(KeyedJob):
     """How long each order took from its creation to its completion, whichever arrives first.
 
     Half pairs wait in the state store. The table is only corrected when a late event moves one
     of an order's two times.
     """
 
-    aggregates = True
-
     _LATEST_PAIR_WINS = MergeRule(
         ["order_number"],
         update_when=differs_in("created_ms", "completed_ms"),
@@ -74,20 +105,21 @@ class OrderCompletions(TableJob):
     )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        is_creation, time = F.col("op") == CREATE, F.col("ts_ms")
+        is_creation, changed_ms = F.col("op") == CREATE, F.col("ts_ms")
         events = trade_events(messages, []).where(~is_delete() & (is_creation | is_completed()))
         times = events.groupBy("order_number").agg(
-            F.min(F.when(is_creation, time)).alias("created_ms"),
-            F.min(F.when(is_completed(), time)).alias("completed_ms"),
+            F.min(F.when(is_creation, changed_ms)).alias("created_ms"),
+            F.min(F.when(is_completed(), changed_ms)).alias("completed_ms"),
+            F.collect_set(F.when(is_completed(), day_partition(changed_ms))).alias(SEEN_IN),
         )
         duration = F.try_subtract("completed_ms", "created_ms").alias("duration_ms")
         return times.dropna().select("*", duration, *partition_columns(F.col("completed_ms")))
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        merge_into(self.result, rows, self._LATEST_PAIR_WINS)
+        merge_where_seen(self.result, rows, self._LATEST_PAIR_WINS)
 
 
-class PriceDeviations(TableJob):
+class PriceDeviations(KeyedJob):
     """New orders priced more than `tolerance` away from their market's last earlier daily price."""
 
     def __init__(self, spark: SparkSession, folder: object, tolerance: float = 0.05):
@@ -104,7 +136,7 @@ class PriceDeviations(TableJob):
         if not self.baselines.exists():
             raise ValueError(f"{self.location} has no baseline prices; load a ledger snapshot")
         created = creations(messages, [*MARKET, "unit_price"])
-        return created.withColumns(market_codes()).select(
+        orders = created.withColumns(market_codes()).select(
             "order_number",
             "message_id",
             *MARKET,
@@ -112,6 +144,7 @@ class PriceDeviations(TableJob):
             local_date(F.col("ts_ms")).alias("created_on"),
             *change_day(),
         )
+        return FIRST_CREATION.pick(orders)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         prices = self.baselines.read()
@@ -120,7 +153,7 @@ class PriceDeviations(TableJob):
         deviates = exceeds(F.abs(ratio - 1), self.tolerance)
         # Orders that pass are stored too: they keep a later creation from raising an alert.
         judged = compared.withColumns({"price_ratio": ratio, "deviates": deviates})
-        keep_first_creations(self.result, judged)
+        FIRST_CREATION.merge(self.result, judged)
 
     def read(self) -> DataFrame:
         return super().read().where(F.col("deviates")).drop("message_id", "created_on", "deviates")

@@ -1,44 +1,46 @@
 """Current state from the change topics: silver orders, the ledger and the reviews."""
 
+import uuid
 from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import from_epoch_micros, parse_time, to_epoch_ms
+from peerlake.functions.clock import DAY_PARTS, from_epoch_micros, parse_time, to_epoch_ms
 from peerlake.functions.json_values import json_integer, json_text
 from peerlake.functions.statuses import status_priority
 from peerlake.functions.trades import ledger_numbers
+from peerlake.operators.frames import union_all
 from peerlake.plans.silver import SILVER_COLUMNS, with_silver_types
 from peerlake.schemas import INTEGER, REVIEW_COLUMNS, TRADE_COLUMNS
 from peerlake.sources.envelopes import is_delete, review_events, trade_events
-from peerlake.streaming.events import LOG_ORDER, keep_first, keep_last, partition_columns
-from peerlake.streaming.job import TableJob
+from peerlake.streaming.events import LOG_ORDER, Winners, partition_columns
+from peerlake.streaming.job import KeyedJob
 
 
-class SilverState(TableJob):
+class SilverState(KeyedJob):
     """One silver row per order: its event of highest priority, and of those the earliest.
 
     As in the batch path, deletes are not applied. `result` is laid out like silver, so the gold
     jobs can follow it too.
     """
 
-    _ORDER = ("demotion", *LOG_ORDER)
+    _BEST = Winners("order_number", ("demotion", *LOG_ORDER), last=False)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         priority = status_priority(F.col("order_status"))
         events = with_silver_types(trade_events(messages).where(~is_delete()))
         ranked = events.withColumns({"status_priority": priority, "demotion": -priority})
-        return ranked.select(*SILVER_COLUMNS, *self._ORDER)
+        return self._BEST.pick(ranked.select(*SILVER_COLUMNS, *self._BEST.order))
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        keep_first(self.result, rows, "order_number", self._ORDER)
+        self._BEST.merge(self.result, rows)
 
     def read(self) -> DataFrame:
         return self.result.read().select(*SILVER_COLUMNS, "message_id")
 
 
-class _Replica(TableJob):
+class _Replica(KeyedJob):
     """A copy of a relational table that follows its inserts, updates and deletes.
 
     A deleted row stays as a marker with its log position, so that an older event that arrives
@@ -57,16 +59,30 @@ class _Replica(TableJob):
         """When a row was created. Young rows change most, so this is what the copy is split by."""
 
     def load(self, snapshot: DataFrame) -> None:
-        """Store the table's first state, unless there is one. Any event outranks these rows."""
+        """Store the table's first state, unless there is one. Any event outranks these rows.
+
+        Their keys and days also go to a folder from which the stream's state takes them in once.
+        """
         if not self.result.exists():
             unplaced = snapshot.withColumns(dict.fromkeys(LOG_ORDER, F.lit(None).cast(INTEGER)))
-            self.result.append(self._stored(unplaced, gone=F.lit(False)))
+            rows = self._stored(unplaced, gone=F.lit(False))
+            seed = self.location / f"seed/keys-{uuid.uuid4().hex}"
+            seed.create_folder(rows.select(self.key, *DAY_PARTS).write.format("parquet"))
+            self.result.append(rows)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return self._stored(self.events(messages), gone=is_delete())
+        rows = self._stored(self.events(messages), gone=is_delete())
+        if rows.isStreaming:
+            reader = self.spark.readStream.schema(rows.select(self.key, *DAY_PARTS).schema)
+            rows = union_all([rows, reader.parquet(f"{self.location}/seed/keys-*")])
+        return self._last_event.pick(rows).where(F.col("message_id").isNotNull())
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        keep_last(self.result, rows, self.key)
+        self._last_event.merge(self.result, rows)
+
+    @property
+    def _last_event(self) -> Winners:
+        return Winners(self.key, LOG_ORDER, last=True)
 
     def read(self) -> DataFrame:
         return self.result.read().where(~F.col("gone")).select(*self.columns, "message_id")

@@ -1,20 +1,29 @@
 """Counterparties' trading sessions, kept current from the trade topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import DAY_PARTS, MINUTE_MS
+from peerlake.functions.clock import DAY_MS, DAY_PARTS, LOCAL_OFFSET_MS, MINUTE_MS
+from peerlake.functions.partitions import day_of
 from peerlake.functions.trades import BUY, NAME, SELL, counterparty, is_side
-from peerlake.operators.derived import changed_rows, progress_mark, refresh_totals, version_reached
+from peerlake.operators.derived import (
+    changed_partitions,
+    changed_rows,
+    progress_mark,
+    refresh_totals,
+    version_reached,
+)
 from peerlake.operators.frames import union_all
 from peerlake.operators.merge import MergeRule, differs_in, merge_into
 from peerlake.operators.sessions import join_slots, time_slots
+from peerlake.runtime import materialize
 from peerlake.sources.table import Snapshot
-from peerlake.streaming.events import change_day, creations, keep_first_creations, partition_columns
-from peerlake.streaming.job import TableJob
+from peerlake.streaming.events import FIRST_CREATION, change_day, creations, partition_columns
+from peerlake.streaming.job import KeyedJob
 
 _COUNTS = ("order_count", "buy_orders", "sell_orders")
 _SESSION_KEY = [NAME, "start_ms"]
+_LONGEST_DAYS = "longest_days"
 
 # A session that comes in without an end no longer exists.
 _REPLACE_SESSIONS = MergeRule(
@@ -24,11 +33,12 @@ _REPLACE_SESSIONS = MergeRule(
 )
 
 
-class CounterpartySessions(TableJob):
+class CounterpartySessions(KeyedJob):
     """Runs of new orders by one counterparty with pauses of at most `gap_ms`.
 
-    A late order can join two sessions, so each micro-batch rebuilds the sessions of the names it
-    affects, from their time slots rather than from their orders.
+    A late order can join two sessions, so each micro-batch rebuilds the sessions that touch a day
+    on which their name changed, from time slots rather than from orders. It reads only as far
+    around those days as the longest session so far could reach.
     """
 
     def __init__(self, spark: SparkSession, folder: object, gap_ms: int = 30 * MINUTE_MS):
@@ -36,7 +46,7 @@ class CounterpartySessions(TableJob):
         self.gap_ms = gap_ms
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return creations(messages, [NAME, "trade_type"]).select(
+        orders = creations(messages, [NAME, "trade_type"]).select(
             "order_number",
             "message_id",
             counterparty().alias(NAME),
@@ -47,10 +57,11 @@ class CounterpartySessions(TableJob):
             F.when(is_side(SELL), 1).otherwise(0).alias("sell_orders"),
             *change_day(),
         )
+        return FIRST_CREATION.pick(orders)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         orders = self.table("orders")
-        keep_first_creations(orders, rows)
+        FIRST_CREATION.merge(orders, rows)
         self._follow(refresh_totals(orders.snapshot(), self.table("slots"), self._slots))
 
     def _slots(self, spans: DataFrame) -> DataFrame:
@@ -62,12 +73,44 @@ class CounterpartySessions(TableJob):
 
     def _follow(self, slots: Snapshot) -> None:
         stored = self.result.snapshot()
-        reached = version_reached(stored, slots)
-        if not reached:
-            stored.commit(self._sessions(slots.read()), stored.folders, progress_mark(slots))
-        elif reached < slots.version:
-            names = changed_rows(slots, reached).select(NAME).distinct()
-            fresh = self._sessions(slots.read().join(names, NAME, "left_semi"))
-            earlier = stored.read().join(names, NAME, "left_semi").select(*_SESSION_KEY)
-            incoming = union_all([fresh, earlier.join(fresh, _SESSION_KEY, "left_anti")])
-            merge_into(self.result, incoming, _REPLACE_SESSIONS, progress_mark(slots))
+        reached, longest = version_reached(stored, slots), stored.marks.get(_LONGEST_DAYS, 0)
+        if reached == slots.version:
+            return
+        changed = changed_partitions(slots, reached)
+        near = _around(changed, longest, slots.partitions | stored.partitions)
+        sessions = self._sessions(slots.read(slots.folders_of(near)))
+        if reached:
+            earlier = stored.read(stored.folders_of(near))
+            sessions = self._renewed(sessions, earlier, changed_rows(slots, reached))
+        sessions = materialize(sessions, "sessions")
+        (span,) = sessions.agg(F.max(F.size(self._days_in_reach()))).first()
+        marks = {_LONGEST_DAYS: max(longest, span or 0), **progress_mark(slots)}
+        merge_into(self.result, sessions, _REPLACE_SESSIONS, marks, within=near)
+
+    def _renewed(self, fresh: DataFrame, stored: DataFrame, changed_slots: DataFrame) -> DataFrame:
+        """The fresh sessions that reach a changed day, and the keys of those that they replace."""
+        day = _day_number("start_ms").alias("day_no")
+        days = materialize(changed_slots.select(NAME, day).distinct(), "days")
+
+        def affected(sessions: DataFrame) -> DataFrame:
+            named = sessions.join(days, NAME, "left_semi")
+            by_day = named.withColumn("day_no", F.explode(self._days_in_reach()))
+            return by_day.join(days, [NAME, "day_no"], "left_semi").drop("day_no").distinct()
+
+        fresh, earlier = affected(fresh), affected(stored).select(*_SESSION_KEY)
+        return union_all([fresh, earlier.join(fresh, _SESSION_KEY, "left_anti")])
+
+    def _days_in_reach(self) -> Column:
+        """The days on which an order could join a session."""
+        return F.sequence(_day_number("start_ms", -self.gap_ms), _day_number("end_ms", self.gap_ms))
+
+
+def _day_number(epoch_ms: str, shift_ms: int = 0) -> Column:
+    return F.floor((F.col(epoch_ms).cast("double") + (LOCAL_OFFSET_MS + shift_ms)) / DAY_MS)
+
+
+def _around(changed: set[str], reach_days: int, partitions: set[str]) -> set[str]:
+    """The partitions within so many days of a changed one, and that of undated rows."""
+    centres = [day.toordinal() for day in map(day_of, changed) if day]
+    near = {centre + shift for centre in centres for shift in range(-reach_days, reach_days + 1)}
+    return {name for name in partitions if not (day := day_of(name)) or day.toordinal() in near}

@@ -54,7 +54,7 @@ def deliver(job: StreamJob, messages) -> None:
 
 
 def resume(job: StreamJob) -> None:
-    job.run(read_file_topic(job.spark, f"{job.location}-topic"))
+    job.start(read_file_topic(job.spark, f"{job.location}-topic")).awaitTermination()
 
 
 def send(job: StreamJob, *messages: dict) -> None:
@@ -133,6 +133,52 @@ def test_small_writes_are_gathered_as_the_stream_goes(spark, tmp_path):
     assert values(job.read(), "lsn") == [1, 2]
 
 
+@pytest.mark.parametrize("name", list(JOBS)[:9])
+def test_a_micro_batch_reads_only_the_days_of_its_keys(spark, tmp_path, folders_read, name):
+    def event(number: int, key: str, day: int) -> dict:
+        time = rows.local_ms(f"2025-01-{day:02d} 12:00")
+        row = rows.trade(key, create_time=time) | {"review_id": key, "created_at": time * 1000}
+        return rows.change(number, "c", row, ts_ms=time)
+
+    job = JOBS[name](spark, tmp_path / "job")
+    if isinstance(job, PriceDeviations):
+        job.load(rows.input_frame(spark, "trade_ledger"))
+    send(job, *(event(day, str(day), day) for day in range(1, 21)))
+    folders_read.clear()
+
+    send(job, event(30, "20", 21), event(31, "new", 21))
+
+    days = {int(path.rpartition("=")[2]) for path in folders_read if "day=" in path}
+    assert 20 in days and days <= {19, 20, 21}
+
+
+def test_a_seeded_row_is_found_when_an_event_moves_it_to_another_day(spark, tmp_path, folders_read):
+    times = {str(day): rows.local_ms(f"2025-01-0{day}") for day in range(1, 6)}
+    seed = [rows.ledger_trade(key, "TRADING", create_time=time) for key, time in times.items()]
+    job = LedgerReplica(spark, tmp_path / "job")
+    job.load(rows.input_frame(spark, "trade_ledger", *seed))
+
+    send(job, rows.change(1, "u", rows.trade("1", create_time=times["2"])))
+    send(job, rows.change(2, "d", {"order_number": "3"}))
+
+    assert {path[-1] for path in folders_read} == {"1", "2", "3"}
+    stored = values(job.read(), "order_number", "create_time")
+    assert stored == [("1", times["2"]), *((key, times[key]) for key in "245")]
+
+
+def test_a_session_of_several_days_grows_and_splits(spark, tmp_path):
+    def creation(number, order, day):
+        return rows.change(number, "c", rows.trade(order), ts_ms=day * DAY_MS)
+
+    job = CounterpartySessions(spark, tmp_path / "job", gap_ms=DAY_MS)
+    send(job, *(creation(10 + day, str(day), day) for day in (*range(9), 30)))
+    send(job, creation(50, "9", 9))
+    send(job, creation(1, "4", 29))
+
+    sessions = [(0, 3 * DAY_MS, 4), (5 * DAY_MS, 9 * DAY_MS, 5), (29 * DAY_MS, 30 * DAY_MS, 2)]
+    assert values(job.read(), "start_ms", "end_ms", "order_count") == sessions
+
+
 def test_a_late_order_joins_two_sessions(spark, tmp_path):
     def creation(number, minute):
         return rows.change(number, "c", rows.trade(str(number)), ts_ms=minute * MINUTE_MS)
