@@ -10,7 +10,7 @@ partitions, and four columns that say where a row came from:
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,11 +88,13 @@ def upsert_statuses(
     counters: Mapping[str, Column],
     blanks: Sequence[str] = ("",),
     marks: Mapping[str, object] | None = None,
+    within: Collection[str] | None = None,
 ) -> MergeCounts:
     """Apply valid text trades in `order`: unknown orders go in whole, known ones take the status.
 
     All of an order's trades are folded into one write: the first one's values with the last one's
     status. Each lineage column in `counters` grows by its aggregate of the order's trades.
+    `marks` and `within` are those of `merge_into`.
     """
     attributes = [name for name in TRADE_COLUMNS if name not in ("order_number", "order_status")]
     folded = trades.groupBy(led_by_hash("order_number")).agg(
@@ -107,7 +109,7 @@ def upsert_statuses(
         return {"order_status": incoming["order_status"], **grown}
 
     rows = ledger_rows(typed, **{name: F.col(name) for name in counters})
-    return merge_into(ledger, rows, MergeRule(["order_number"], always, update), marks)
+    return merge_into(ledger, rows, MergeRule(["order_number"], always, update), marks, within)
 
 
 def overwrite_statuses(landed: DataFrame, ledger: Table) -> MergeCounts:

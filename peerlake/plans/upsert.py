@@ -2,7 +2,8 @@
 
 What each fetched trade will do is first committed to a journal. The ledger and the change topic
 then follow the journal, each remembering how far it has come. So a job that stops between the
-three steps neither loses a change nor makes it twice.
+three steps neither loses a change nor makes it twice. Only the first step searches the ledger: the
+journal notes when each stored order was created, and the others read just those days.
 """
 
 import logging
@@ -12,12 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import to_epoch_ms
-from peerlake.operators.frames import no_rows
+from peerlake.functions.partitions import day_partition
+from peerlake.operators.frames import literal_rows, no_rows
 from peerlake.operators.ordered import number_rows
 from peerlake.plans.ingest import fetched_trades
 from peerlake.plans.ledger import create_ledger, is_valid, upsert_statuses, with_broken_rules
-from peerlake.runtime import cached
-from peerlake.schemas import LEDGER_TRADE, TEXT, TRADE_COLUMNS, struct_of
+from peerlake.runtime import cached, work_scope
+from peerlake.schemas import INTEGER, LEDGER_TRADE, TEXT, TRADE_COLUMNS, struct_of
 from peerlake.sources.envelopes import CREATE, UPDATE, trade_payload
 from peerlake.sources.files import Location
 from peerlake.sources.table import Snapshot, Table
@@ -45,7 +47,8 @@ def judge_trades(trades: DataFrame, stored: DataFrame) -> DataFrame:
     per run, which bounds the window.
     """
     state = F.struct("order_status")
-    known = stored.select("order_number", state.alias("_stored"))
+    created = F.col("create_time").alias("stored_create_time")
+    known = stored.select("order_number", created, state.alias("_stored"))
     earlier = (
         Window.partitionBy("order_number")
         .orderBy("started_at", "run_id")
@@ -62,6 +65,7 @@ def judge_trades(trades: DataFrame, stored: DataFrame) -> DataFrame:
     return judged.select(
         *trades.columns,
         "broken_rules",
+        "stored_create_time",
         F.col("_met.order_status").alias("old_status"),
         outcome.alias("outcome"),
     )
@@ -83,9 +87,10 @@ def upsert_runs(runs: DataFrame, pages: DataFrame, ledger: Table) -> dict[str, i
     journal = journal_of(ledger).snapshot()
     _apply_journal(journal, ledger)
 
-    done = [int(partition.removeprefix("run_id=")) for partition in journal.partitions]
+    applied = zip(int(partition.removeprefix("run_id=")) for partition in journal.partitions)
+    done = literal_rows(ledger.spark, struct_of(run_id=INTEGER), applied)
     judged = no_rows(ledger.spark, struct_of(outcome=TEXT))
-    with cached(fetched_trades(runs.where(~F.col("run_id").isin(done)), pages)) as trades:
+    with cached(fetched_trades(runs.join(done, "run_id", "left_anti"), pages)) as trades:
         if trades.count():
             met = ledger.read().join(trades, "order_number", "left_semi")
             journal = journal.commit(judge_trades(trades, met))
@@ -104,8 +109,10 @@ def publish_changes(ledger: Table, topic: Location) -> None:
     topic.make_folder()
     for journal, segment in _unpublished(ledger, topic):
         first_position = journal.version * _POSITIONS_PER_VERSION
-        changes = _changes(_added_by(journal))
-        publish_segment(_change_messages(changes, ledger.read(), first_position), segment)
+        changes, stored = _changes(_added_by(journal)), ledger.snapshot()
+        rows = stored.read(stored.folders_of(_ledger_days(changes)))
+        with work_scope():
+            publish_segment(_change_messages(changes, rows, first_position), segment)
 
 
 def _unpublished(ledger: Table, topic: Location) -> Iterator[tuple[Snapshot, Location]]:
@@ -127,15 +134,24 @@ def _changes(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome").isin("inserted", "updated"))
 
 
+def _ledger_days(changes: DataFrame) -> set[str]:
+    """The partitions in which the ledger holds the changed orders."""
+    is_insert = F.col("outcome") == "inserted"
+    created = F.when(is_insert, F.col("create_time")).otherwise(F.col("stored_create_time"))
+    return {day for (day,) in changes.select(day_partition(created)).distinct().collect()}
+
+
 def _apply_journal(journal: Snapshot, ledger: Table) -> None:
     applied = _applied_version(ledger)
     if applied < journal.version:
+        changes = _changes(journal.read(journal.folders_added_since(applied)))
         upsert_statuses(
-            _changes(journal.read(journal.folders_added_since(applied))),
+            changes,
             ledger,
             order=["started_at", "run_id"],
             counters={"status_changes": F.count_if(F.col("outcome") == "updated")},
             marks={_JOURNAL_VERSION: journal.version},
+            within=_ledger_days(changes),
         )
 
 

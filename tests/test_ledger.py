@@ -69,6 +69,22 @@ def test_runs_can_be_applied_one_by_one_and_never_twice(ledger, fetched):
     assert values(rejected, "order_number", "broken_rules") == [("a", "negative_number")]
 
 
+def test_the_hourly_job_searches_the_ledger_once(spark, tmp_path, fetched, folders_read):
+    ledger = ledger_table(spark, tmp_path / "ledger")
+    trades = [
+        rows.ledger_trade("b", "PENDING", create_time=rows.local_ms("2025-01-05")),
+        rows.ledger_trade("old", create_time=0),
+    ]
+    create_ledger(rows.input_frame(spark, "trade_ledger", *trades), ledger)
+    alerts = TradeAlerts(spark, tmp_path / "alerts")
+
+    run_hourly(*fetched, ledger, str(tmp_path / "topic"), alerts)
+
+    assert sum("year=1970" in path for path in folders_read) == 1
+    assert values(ledger.read(), "order_number", "day") == [("a", 10), ("b", 5), ("old", 1)]
+    assert values(alerts.read(), "order_number", "op") == [("a", "c"), ("b", "u"), ("b", "u")]
+
+
 def test_the_hourly_job_alerts_once_whichever_step_is_stopped(
     spark, tmp_path, ledger, fetched, stops
 ):
