@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.clock import DAY_PARTS, day_parts, local_date
 from peerlake.functions.statuses import status_priority
+from peerlake.operators.frames import literal_rows
 from peerlake.operators.ranking import led_by_hash
-from peerlake.runtime import materialize
+from peerlake.schemas import INTEGER, struct_of
 from peerlake.sources.landing import CLEANUP_MODES, LandingZone
 from peerlake.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-_BATCHES = "batches"
+_BATCHES, _NEWEST_BATCH, _RUNS = "batches", "newest_batch", "runs"
 
 
 @dataclass(frozen=True)
@@ -60,56 +61,80 @@ def backlog_rows(landed: DataFrame) -> DataFrame:
 
 
 def loaded_batches(bronze: Table) -> dict[str, str]:
-    """The landing batches that bronze holds, with their fingerprints at the time of loading."""
+    """The batches that lay in landing at bronze's last load, with their fingerprints then."""
     return bronze.snapshot().marks.get(_BATCHES, {})
 
 
 def unloaded_runs(runs: DataFrame, bronze: Table) -> DataFrame:
-    """The fetch runs of which bronze holds no row yet."""
-    if not bronze.exists():
-        return runs
-    loaded = bronze.read().select("run_id").distinct()
-    return materialize(runs.join(loaded, "run_id", "left_anti"), "runs")
+    """The fetch runs of which bronze holds no row yet, by its marks: no file of it is read."""
+    spans = bronze.snapshot().marks.get(_RUNS, [])
+    stretches = literal_rows(bronze.spark, struct_of(first=INTEGER, last=INTEGER), spans)
+    loaded = stretches.select(F.explode(F.sequence("first", "last")).alias("run_id"))
+    return runs.join(loaded, "run_id", "left_anti")
 
 
-def append_batches(bronze: Table, rows: DataFrame, batches: Mapping[str, str]) -> int:
+def append_batches(
+    bronze: Table, rows: DataFrame, batches: Mapping[str, str], marks: Mapping | None = None
+) -> int:
     """Append the rows of some batches, and record these in the same commit; returns rows added.
 
-    Bronze is only searched when it has seen one of the batches before.
+    Bronze is only searched for batches that are no newer than the newest that it has seen.
     """
     base = bronze.snapshot()
-    loaded = base.marks.get(_BATCHES, {})
-    if seen := sorted(loaded.keys() & batches.keys()):
+    newest = base.marks.get(_NEWEST_BATCH, "")
+    if seen := sorted(batch_id for batch_id in batches if batch_id <= newest):
         stored = base.read().where(F.col("batch_id").isin(seen))
         rows = rows.subtract(stored.select(*rows.columns))
-    return base.commit(rows, marks={_BATCHES: {**loaded, **batches}}).rows_written
+    noted = {_BATCHES: dict(batches), _NEWEST_BATCH: max([newest, *batches]), **(marks or {})}
+    return base.commit(rows, marks=noted).rows_written
 
 
 def load_bronze(
-    landing: LandingZone, bronze: Table, cleanup: str = "none", one_row_per_order: bool = False
+    landing: LandingZone,
+    bronze: Table,
+    cleanup: str = "none",
+    one_row_per_order: bool = False,
+    ours_only: bool = False,
 ) -> BronzeReport:
     """Append the landing batches that are new or have grown, then clear loaded ones away.
 
-    `cleanup` is a mode of `LandingZone.retire`. `one_row_per_order` thins a backlog of
-    overlapping batches; use it for all loads of a table or for none.
+    `cleanup` and `ours_only` are those of `LandingZone.retire`. `one_row_per_order` thins a backlog
+    of overlapping batches; use it for all loads of a table or for none.
     """
     if cleanup not in CLEANUP_MODES:
         raise ValueError(f"cleanup mode must be one of {CLEANUP_MODES}, not {cleanup!r}")
-    waiting = dict(landing.fingerprints().items() - loaded_batches(bronze).items())
+    present = {name: batch.fingerprint for name, batch in landing.batches().items()}
+    waiting = dict(present.items() - loaded_batches(bronze).items())
     report = BronzeReport()
     if waiting:
-        shape = backlog_rows if one_row_per_order else bronze_rows
-        rows = shape(landing.read(sorted(waiting)))
-        report = BronzeReport(sorted(waiting), append_batches(bronze, rows, waiting))
+        landed, shape = landing.read(waiting), backlog_rows if one_row_per_order else bronze_rows
+        marks = {_BATCHES: present, _RUNS: _runs_after(bronze, landed)}
+        added = append_batches(bronze, shape(landed), waiting, marks)
+        report = BronzeReport(sorted(waiting), added)
     else:
         logger.warning("no new batches are waiting in %s", landing.location)
-    retired = retire_landing(landing, bronze, cleanup)
+    retired = retire_landing(landing, bronze, cleanup, ours_only)
     logger.info(
         "bronze took %d rows from %d batches, %d retired", report.rows, len(waiting), len(retired)
     )
     return report
 
 
-def retire_landing(landing: LandingZone, bronze: Table, mode: str = "none") -> list[str]:
+def retire_landing(
+    landing: LandingZone, bronze: Table, mode: str = "none", ours_only: bool = False
+) -> list[str]:
     """Clear away the batches that bronze has committed; later arrivals stay where they are."""
-    return landing.retire(loaded_batches(bronze), mode)
+    return landing.retire(loaded_batches(bronze), mode, ours_only)
+
+
+def _runs_after(bronze: Table, landed: DataFrame) -> list[list[int]]:
+    """The runs in bronze once it has these rows, as first and last of each unbroken stretch."""
+    # A batch is landed by one run, so this grows with the batches of a load, not with its rows.
+    new = [[run, run] for (run,) in landed.select("run_id").dropna().distinct().collect()]
+    spans = []
+    for first, last in sorted([*bronze.snapshot().marks.get(_RUNS, []), *new]):
+        if spans and first <= spans[-1][1] + 1:
+            spans[-1][1] = max(spans[-1][1], last)
+        else:
+            spans.append([first, last])
+    return spans

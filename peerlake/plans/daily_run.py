@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlake.plans.bronze import bronze_table, load_bronze, unloaded_runs
+from peerlake.plans.bronze import bronze_rows, bronze_table, load_bronze, unloaded_runs
 from peerlake.plans.gold import Gold, load_order_fact
 from peerlake.plans.ingest import ingest
-from peerlake.plans.silver import load_silver, silver_table
+from peerlake.plans.silver import load_silver, silver_orders, silver_table
 from peerlake.sources.landing import LandingZone
 from peerlake.sources.releases import PublishTarget
 
@@ -25,6 +25,14 @@ class Lake:
         self.silver = silver_table(spark, f"{folder}/silver")
         self.gold = Gold(spark, f"{folder}/gold")
 
+    def bronze_rows(self) -> DataFrame:
+        """What bronze holds; nothing before its first load."""
+        return self.bronze.read() if self.bronze.exists() else bronze_rows(self.landing.read([]))
+
+    def orders(self) -> DataFrame:
+        """What silver holds; nothing before its first load."""
+        return self.silver.read() if self.silver.exists() else silver_orders(self.landing.read([]))
+
 
 def run_daily(
     runs: DataFrame,

@@ -36,14 +36,18 @@ def with_market_keys(rows: DataFrame, assets: DataFrame, fiats: DataFrame) -> Da
     return keyed.withColumn("date_key", date_key(F.col("trade_date")))
 
 
+def with_status_key(orders: DataFrame) -> DataFrame:
+    """Add status_key, which is null for a status that the dimension does not list."""
+    statuses = status_dimension(orders.sparkSession)
+    keys = statuses.select(F.col("status_code").alias("order_status"), "status_key")
+    return orders.join(F.broadcast(keys), "order_status", "left")
+
+
 def order_fact(
     orders: DataFrame, assets: DataFrame, fiats: DataFrame, run_time: datetime
 ) -> DataFrame:
     """One fact row per silver order, with surrogate keys in place of its codes."""
-    statuses = status_dimension(orders.sparkSession)
-    status_keys = statuses.select(F.col("status_code").alias("order_status"), "status_key")
-    keyed = with_market_keys(orders, assets, fiats)
-    return keyed.join(F.broadcast(status_keys), "order_status", "left").select(
+    return with_status_key(with_market_keys(orders, assets, fiats)).select(
         "order_number",
         "date_key",
         "asset_key",

@@ -1,19 +1,30 @@
 """Gold: storing the star schema and keeping it in step with silver."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType
 
 from peerlake.functions.clock import DAY_PARTS
-from peerlake.operators.checks import require_unique
-from peerlake.operators.derived import progress_mark, refresh_partitions, version_reached
+from peerlake.functions.partitions import day_of
+from peerlake.operators.checks import require_new, require_unique
+from peerlake.operators.derived import (
+    changed_partitions,
+    follows_a_source,
+    progress_mark,
+    refresh_partitions,
+    version_reached,
+)
+from peerlake.operators.frames import literal_rows, no_rows, union_all
 from peerlake.operators.joins import broadcast_if_few
 from peerlake.operators.merge import MergeCounts, merge_into
 from peerlake.plans import dimensions, facts
-from peerlake.runtime import materialize, run_together
+from peerlake.plans.silver import silver_orders
+from peerlake.runtime import materialize, run_together, work_scope
+from peerlake.schemas import ASSET_MEMBER, FIAT_MEMBER, LANDED_TRADE, STATUS, struct_of
 from peerlake.sources.files import Location
 from peerlake.sources.releases import PublishTarget
 from peerlake.sources.table import Table
@@ -30,8 +41,15 @@ DAILY_FACT = "fact_trades_daily"
 ORDER_DIMENSIONS = (DIM_STATUS, DIM_DATE, DIM_ASSET, DIM_FIAT)
 DAILY_DIMENSIONS = (DIM_DATE, DIM_ASSET, DIM_FIAT)
 
-# The silver column that gives a dimension its members; the statuses are a fixed list.
-_MEMBER_COLUMNS = {DIM_DATE: "trade_date", DIM_ASSET: "asset", DIM_FIAT: "fiat"}
+# Each dimension's key, the column that names its members, and the silver column with those names.
+LINKS = {
+    DIM_DATE: ("date_key", "full_date", "trade_date"),
+    DIM_ASSET: ("asset_key", "asset_code", "asset"),
+    DIM_FIAT: ("fiat_key", "fiat_code", "fiat"),
+    DIM_STATUS: ("status_key", "status_code", "order_status"),
+}
+
+_MERGED = "merged"
 
 FactBuilder = Callable[[DataFrame, DataFrame, DataFrame, datetime], DataFrame]
 
@@ -52,26 +70,50 @@ class Gold:
         """The current rows of a table."""
         return self.table(name).read()
 
+    def star(self) -> dict[str, DataFrame]:
+        """All tables by name. One that no job has had reason to create yet has no rows."""
+        stored = {name: self.table(name).snapshot() for name in (*LINKS, ORDER_FACT, DAILY_FACT)}
+        found = {name: table.read() for name, table in stored.items() if table.exists}
+        return empty_star(self.spark) | found
+
     def lookup(self, name: str) -> DataFrame:
         """A dimension for joining. It is always written whole, so its last write gives its size."""
         dimension = self.table(name).snapshot()
         return broadcast_if_few(dimension.read(), dimension.rows_written)
 
 
-def refresh_dimensions(orders: DataFrame, gold: Gold, names: Sequence[str]) -> None:
-    """Replace the named dimensions, from one scan of the orders.
+def empty_star(spark: SparkSession) -> dict[str, DataFrame]:
+    """The gold tables without rows."""
+    orders = silver_orders(no_rows(spark, LANDED_TRADE))
+    assets, fiats = (no_rows(spark, schema) for schema in (ASSET_MEMBER, FIAT_MEMBER))
+    return {
+        DIM_STATUS: no_rows(spark, STATUS),
+        DIM_DATE: dimensions.date_dimension(orders),
+        DIM_ASSET: assets,
+        DIM_FIAT: fiats,
+        ORDER_FACT: facts.order_fact(orders, assets, fiats, _now()),
+        DAILY_FACT: facts.daily_fact(orders, assets, fiats, _now()),
+    }
+
+
+def refresh_dimensions(
+    orders: DataFrame, gold: Gold, names: Sequence[str], other_days: Collection[str] = ()
+) -> None:
+    """Replace the named dimensions, from one scan of the new and changed orders.
 
-    Assets and fiats keep the keys that stored facts point to.
+    Assets and fiats keep their members, and the keys that stored facts point to. The dates are
+    those of the orders and of the partitions `other_days`, which need not be read.
     """
-    columns = [column for name, column in _MEMBER_COLUMNS.items() if name in names]
+    columns = [LINKS[name][2] for name in names if name != DIM_STATUS]
     members = materialize(orders.select(*columns).distinct(), "members") if columns else None
+    dates = literal_rows(gold.spark, struct_of(trade_date=DateType()), zip(map(day_of, other_days)))
 
     def refresh(name: str) -> None:
         table = gold.table(name)
         stored = table.read() if table.exists() else None
         build = {
             DIM_STATUS: lambda: dimensions.status_dimension(gold.spark),
-            DIM_DATE: lambda: dimensions.date_dimension(members),
+            DIM_DATE: lambda: dimensions.date_dimension(union_all([members, dates])),
             DIM_ASSET: lambda: dimensions.asset_dimension(members, stored, _now()),
             DIM_FIAT: lambda: dimensions.fiat_dimension(members, stored),
         }
@@ -103,24 +145,41 @@ def load_daily_fact(silver: Table, gold: Gold, target: PublishTarget | None = No
     return _load(silver, gold, target, DAILY_FACT, DAILY_DIMENSIONS, facts.daily_fact)
 
 
-def merge_order_fact(orders: DataFrame, gold: Gold) -> MergeCounts:
+def merge_order_fact(
+    orders: DataFrame, gold: Gold, marks: Mapping | None = None, log: Table | None = None
+) -> MergeCounts:
     """Merge silver orders into the order fact, touching only those whose row hash changed.
 
-    Unlike `load_order_fact`, this keeps an order's prices, date and market as first stored.
+    Unlike `load_order_fact`, this keeps an order's prices, date and market as first stored. Fails
+    before the fact is written if an order_number repeats. See `merge_into` for `marks` and `log`.
     """
-    run_together(
-        gold.spark,
-        partial(require_unique, orders, ["order_number"]),
-        partial(refresh_dimensions, orders, gold, ORDER_DIMENSIONS),
-    )
     table = gold.table(ORDER_FACT)
-    # The fact no longer mirrors a version of silver, so a later load must rebuild all of it.
-    marks = progress_mark(None) if any(table.snapshot().marks.values()) else None
-    counts = merge_into(table, fact_rows(facts.order_fact, gold, orders), facts.HASH_CHANGED, marks)
+    stored = table.snapshot()
+    steps = [partial(refresh_dimensions, orders, gold, ORDER_DIMENSIONS, stored.partitions)]
+    if not stored.folders:
+        # Otherwise the merge itself checks.
+        steps.append(partial(require_unique, orders, ["order_number"]))
+    with work_scope():
+        run_together(gold.spark, *steps)
+    if follows_a_source(stored):
+        # The fact no longer mirrors a version of silver, so a later load must rebuild all of it.
+        marks = {**progress_mark(None), **(marks or {})}
+    rows = fact_rows(facts.order_fact, gold, orders)
+    counts = merge_into(table, rows, facts.HASH_CHANGED, marks, log=log)
     logger.info("merged into %s: %s", table.location, counts)
     return counts
 
 
+def merge_changed_days(silver: Table, gold: Gold, log: Table | None = None) -> MergeCounts:
+    """`merge_order_fact` for the days of silver that changed since this was last done."""
+    source = silver.snapshot()
+    reached = gold.table(ORDER_FACT).snapshot().marks.get(_MERGED, {}).get(source.table_id, 0)
+    if reached == source.version:
+        return MergeCounts()
+    orders = source.read(source.folders_added_since(reached))
+    return merge_order_fact(orders, gold, {_MERGED: {source.table_id: source.version}}, log)
+
+
 def publish_gold(gold: Gold, names: Sequence[str], target: PublishTarget | None) -> None:
     """Release the named tables together at the target; without one, do nothing."""
     if target is None:
@@ -142,13 +201,18 @@ def _load(
     if not source.folders:
         logger.warning("silver is empty, so gold is left as it is")
         return 0
-    written = 0
-    if version_reached(table.snapshot(), source) < source.version:
-        orders, per_order = source.read(), fact == ORDER_FACT
-        steps = [partial(refresh_dimensions, orders, gold, dimension_names)]
+    written, stored, per_order = 0, table.snapshot(), fact == ORDER_FACT
+    if (reached := version_reached(stored, source)) < source.version:
+        changed = changed_partitions(source, reached)
+        orders, unchanged = source.read(source.folders_of(changed)), source.partitions - changed
+        steps = [partial(refresh_dimensions, orders, gold, dimension_names, unchanged)]
         if per_order:
             steps.append(partial(require_unique, orders, ["order_number"]))
-        run_together(gold.spark, *steps)
+        if per_order and unchanged:
+            others = stored.read(stored.folders_of(unchanged))
+            steps.append(partial(require_new, orders, others, "order_number"))
+        with work_scope():
+            run_together(gold.spark, *steps)
         derive = partial(fact_rows, build, gold)
         written = refresh_partitions(source, table, derive, rebalance=not per_order).rows_written
     logger.info("wrote %d rows to %s", written, table.location)

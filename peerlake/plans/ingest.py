@@ -16,11 +16,13 @@ from peerlake.sources.landing import LandingZone
 logger = logging.getLogger(__name__)
 
 SUCCESS_CODE = "000000"
+# The query fetch_run_ranges lists all runs with a problem; the log names only the latest.
+MAX_REPORTED_RUNS = 100
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The rows that an ingestion selected, and the problem of each run without a valid range."""
+    """The rows that an ingestion selected, and the latest runs without a valid range, with why."""
 
     rows: int
     refused_runs: dict[int, str]
@@ -70,9 +72,8 @@ def landing_rows(trades: DataFrame) -> DataFrame:
 
 def ingest(runs: DataFrame, pages: DataFrame, landing: LandingZone) -> IngestReport:
     """Land one batch per run that has trades. A run that is retried leaves one copy."""
-    # Runs are scheduled by the hour, so their number does not grow with the trades.
     problems = with_ranges(runs).where(F.col("problem").isNotNull()).select("run_id", "problem")
-    refused = dict(problems.collect())
+    refused = dict(problems.orderBy(F.desc("run_id")).take(MAX_REPORTED_RUNS))
     for run_id, problem in sorted(refused.items()):
         logger.warning("fetch run %d has no valid range: %s", run_id, problem)
     batches = landing_rows(fetched_trades(runs, pages)).hint("rebalance", "batch_id")

@@ -98,9 +98,10 @@ def merge_silver(
     silver: Table,
     marks: Mapping[str, object] | None = None,
     priorities: Mapping[str, int] = PRIORITIES,
+    log: Table | None = None,
 ) -> MergeCounts:
-    """Merge landed or bronze rows into silver, creating it if it is missing."""
-    counts = merge_into(silver, silver_orders(landed, priorities), STATUS_ADVANCES, marks)
+    """Merge landed or bronze rows into silver, creating it if it is missing; see `merge_into`."""
+    counts = merge_into(silver, silver_orders(landed, priorities), STATUS_ADVANCES, marks, log=log)
     logger.info("merged into %s: %s", silver.location, counts)
     return counts
 

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import resolve_day
-from peerlake.operators.frames import no_rows, union_all
+from peerlake.operators.frames import union_all
 from peerlake.operators.merge import merge_actions
 from peerlake.plans import bronze, silver
 from peerlake.plans.archive import silver_layout
 from peerlake.plans.ingest import ingest
 from peerlake.queries import _inputs as inputs
-from peerlake.runtime import run_together
+from peerlake.runtime import new_work_folder, run_together
 from peerlake.schemas import TRADE_COLUMNS
 from peerlake.sources.inputs import read_input
 from peerlake.sources.table import Table
 from peerlake.streaming.landing import BronzeFeed
 
+_LINEAGE = ("run_id", "landed_type")
+
 
 def ingest_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each fetch run's trades as one batch, and read the landing zone back.
@@ -39,7 +41,7 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = inputs.new_lake(spark)
     inputs.lay_out(lake, inputs.landed(spark, data_dir))
     bronze.load_bronze(lake.landing, lake.bronze)
-    return _stored(lake.bronze, like=bronze.bronze_rows(lake.landing.read([]))).drop("run_id")
+    return lake.bronze_rows().drop(*_LINEAGE)
 
 
 def bronze_backlog_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def bronze_backlog_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = inputs.new_lake(spark)
     inputs.lay_out(lake, inputs.landed(spark, data_dir))
     bronze.load_bronze(lake.landing, lake.bronze, one_row_per_order=True)
-    return _stored(lake.bronze, like=bronze.backlog_rows(lake.landing.read([]))).drop("run_id")
+    nothing = bronze.backlog_rows(lake.landing.read([]))
+    return (lake.bronze.read() if lake.bronze.exists() else nothing).drop(*_LINEAGE)
 
 
 def landing_retire(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOVER) -> DataFrame:
@@ -70,7 +73,7 @@ def landing_retire(spark: SparkSession, data_dir: str, cutover: str = inputs.CUT
     places = {
         "landing_rows": lake.landing.read(),
         "processed_rows": lake.landing.processed.read(),
-        "bronze_rows": _stored(lake.bronze, like=earlier),
+        "bronze_rows": lake.bronze_rows(),
     }
     found = [rows.select("batch_id", F.lit(name).alias("place")) for name, rows in places.items()]
     counts = [F.count_if(F.col("place") == name).alias(name) for name in places]
@@ -90,7 +93,7 @@ def landing_to_bronze_stream(
     for arrivals in inputs.landed_around(spark, data_dir, cutover):
         inputs.lay_out(lake, arrivals)
         stored = feed.run(lake.landing.read_stream())
-    return stored.drop("run_id")
+    return stored.drop(*_LINEAGE)
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +105,7 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, landed = inputs.new_lake(spark), inputs.landed(spark, data_dir)
     lake.bronze.append(bronze.bronze_rows(landed))
     silver.load_silver(lake.bronze, lake.silver)
-    return _stored(lake.silver, like=silver.silver_orders(landed))
+    return lake.orders()
 
 
 def silver_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOVER) -> DataFrame:
@@ -114,9 +117,9 @@ def silver_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOV
     table = inputs.new_lake(spark).silver
     earlier, later = inputs.landed_around(spark, data_dir, cutover)
     silver.merge_silver(earlier, table)
-    before = table.read()
-    silver.merge_silver(later, table)
-    return _with_action(table.read(), before, later)
+    log = Table(spark, new_work_folder(spark, "actions"))
+    silver.merge_silver(later, table, log=log)
+    return _with_action(table.read(), log.read())
 
 
 def silver_day_refresh(
@@ -138,7 +141,8 @@ def silver_day_refresh(
     silver.load_silver(lake.bronze, lake.silver, trade_date)
     source = lake.bronze.snapshot()
     merged = source.read(silver.day_folders(source, trade_date))
-    return _with_action(lake.silver.read(), before, merged).select(
+    actions = merge_actions(before, silver.silver_orders(merged), silver.STATUS_ADVANCES)
+    return _with_action(lake.silver.read(), actions).select(
         "order_number",
         "trade_date",
         "order_status",
@@ -176,11 +180,5 @@ def silver_layout_variants(
     )
 
 
-def _stored(table: Table, like: DataFrame) -> DataFrame:
-    """A table's rows; a job with no input does not create its table, which then reads as empty."""
-    return table.read() if table.exists() else no_rows(table.spark, like.schema)
-
-
-def _with_action(after: DataFrame, before: DataFrame, merged: DataFrame) -> DataFrame:
-    actions = merge_actions(before, silver.silver_orders(merged), silver.STATUS_ADVANCES)
-    return after.join(actions, "order_number", "left").fillna({"action": "untouched"})
+def _with_action(orders: DataFrame, actions: DataFrame) -> DataFrame:
+    return orders.join(actions, "order_number", "left").fillna({"action": "untouched"})

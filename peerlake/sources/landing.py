@@ -3,14 +3,21 @@
 import hashlib
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from peerlake.functions.numbers import whole_number
 from peerlake.operators.frames import no_rows, union_all
-from peerlake.schemas import LANDED_TRADE
+from peerlake.runtime import run_together
+from peerlake.schemas import INTEGER, LANDED_TRADE, struct_of
 from peerlake.sources.files import Location, OwnFolder, staging_folder
 
 logger = logging.getLogger(__name__)
@@ -18,6 +25,20 @@ logger = logging.getLogger(__name__)
 CLEANUP_MODES = ("none", "delete", "processed")
 
 _PREFIX = "batch_id="
+# How the names of the files that this library lands begin, unlike those of other producers.
+_OUR_FILES = "peerlake"
+_BATCHES_PER_LISTING = 32
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A digest of a batch's file names, and whether this library wrote them all.
+
+    Files may be added to a batch but not changed.
+    """
+
+    fingerprint: str
+    is_ours: bool
 
 
 class LandingZone:
@@ -27,7 +48,7 @@ class LandingZone:
         self.spark = spark
         self.location = Location(spark, path)
         # The batch folders that this object made, by the fingerprints that it left them with.
-        self._own: dict[str, OwnFolder] = {}
+        self._made: dict[str, OwnFolder] = {}
 
     @property
     def processed(self) -> "LandingZone":
@@ -36,22 +57,34 @@ class LandingZone:
 
     def batch_ids(self) -> list[str]:
         """The waiting batches, oldest first."""
-        return _batch_ids(self.location)
+        return [name.removeprefix(_PREFIX) for name in self.location.find(f"{_PREFIX}*")]
 
-    def fingerprints(self) -> dict[str, str]:
-        """Per waiting batch, a digest of its files' paths. Files may be added but not changed."""
-        files = self.location.find(f"{_PREFIX}*/[^_.]*")
+    def batches(self, batch_ids: Collection[str] | None = None) -> dict[str, Batch]:
+        """Those of the given batches, by default of all, that hold a file."""
         return {
-            folder.removeprefix(_PREFIX): hashlib.sha256(" ".join(paths).encode()).hexdigest()
-            for folder, paths in groupby(files, key=lambda path: path.partition("/")[0])
+            batch_id: Batch(
+                hashlib.sha256(" ".join(paths).encode()).hexdigest(),
+                all(path.partition("/")[2].startswith(_OUR_FILES) for path in paths),
+            )
+            for batch_id, paths in self._files(self.batch_ids() if batch_ids is None else batch_ids)
         }
 
     def read(self, batch_ids: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        return _read(self.location, self.batch_ids() if batch_ids is None else batch_ids)
+        """The rows of the given batches, by default of all.
+
+        Other producers may store create_time as a double or as text. It is read as a bigint, cut
+        off at the point and null if unreadable, and `landed_type` names the type that was found.
+        """
+        batches, by_type = self.batches(batch_ids), defaultdict(list)
+        by_type[INTEGER] = [_PREFIX + name for name, batch in batches.items() if batch.is_ours]
+        probes = [partial(self._time_types, name) for name, b in batches.items() if not b.is_ours]
+        for types in run_together(self.spark, *probes):
+            for path, kind in types.items():
+                by_type[kind].append(path)
+        return union_all(self._read_as(kind, paths) for kind, paths in by_type.items())
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
-        """The rows of each landed file, once, as a stream."""
+        """The rows of each landed file, once, as a stream. Here create_time must be a bigint."""
         reader = self.spark.readStream.schema(LANDED_TRADE).option("basePath", self.location.uri)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
@@ -66,53 +99,80 @@ class LandingZone:
         landing the same rows again leaves one copy. Each task writes a file for every batch that
         it holds, so pass rows that are grouped by batch.
         """
-        rows = union_all([no_rows(self.spark, LANDED_TRADE), rows])
+        rows = union_all([no_rows(self.spark, LANDED_TRADE), _with_whole_time(rows)])
         observed = Observation()
-        counted = rows.observe(observed, F.count("*").alias("rows"))
         with staging_folder(self.location / "_staging") as staging:
-            counted.write.partitionBy("batch_id").parquet(staging.uri)
-            own = self._own_among(self.fingerprints())
-            try:
-                self._take_in(staging, own)
-            finally:
-                self._own = {mark: own[b] for b, mark in self.fingerprints().items() if b in own}
+            _write(rows.observe(observed, F.count("*").alias("rows")), staging)
+            self._take_in(staging)
         return observed.get["rows"]
 
-    def retire(self, loaded: Mapping[str, str], mode: str) -> list[str]:
+    def retire(self, loaded: Mapping[str, str], mode: str, ours_only: bool = False) -> list[str]:
         """Clear away the batches whose fingerprints are as they were loaded; returns their ids.
 
-        `processed` archives them. `delete` removes only those that this object landed itself:
-        files from any other producer or an earlier process are never destroyed.
+        `processed` archives them, with `ours_only` just those that this library landed. `delete`
+        always spares other producers' batches. It removes those that this object landed, and
+        archives those of an earlier process: a job destroys only what it made in the same run.
         """
         if mode not in CLEANUP_MODES:
             raise ValueError(f"cleanup mode must be one of {CLEANUP_MODES}, not {mode!r}")
         if mode == "none":
             return []
-        done = {b: mark for b, mark in self.fingerprints().items() if loaded.get(b) == mark}
-        if mode == "processed":
-            for batch_id in done:
-                self._archive(batch_id)
-            return list(done)
-        own = self._own_among(done)
-        for batch_id, folder in own.items():
-            folder.remove()
-            del self._own[done[batch_id]]
-        if len(own) < len(done):
-            logger.warning("kept %d loaded batches that others landed", len(done) - len(own))
-        return list(own)
-
-    def _take_in(self, staging: OwnFolder, own: dict[str, OwnFolder]) -> None:
-        """Move staged batches into the zone, and note each new folder in `own`."""
-        staged, waiting = set(_batch_ids(staging)), set(self.batch_ids())
-        for batch_id in sorted(staged - waiting):
-            own[batch_id] = staging.release(_PREFIX + batch_id, self._folder(batch_id))
-        if known := staged & waiting:
-            missing = _read(staging, known).subtract(self.read(known).distinct())
-            missing.write.mode("append").partitionBy("batch_id").parquet(self.location.uri)
-
-    def _own_among(self, fingerprints: Mapping[str, str]) -> dict[str, OwnFolder]:
-        """The batches that hold nothing but files that this object landed."""
-        return {b: self._own[mark] for b, mark in fingerprints.items() if mark in self._own}
+        takes_any = mode == "processed" and not ours_only
+        batches = self.batches(loaded.keys() & set(self.batch_ids())).items()
+        done = [n for n, b in batches if b.fingerprint == loaded[n] and (b.is_ours or takes_any)]
+        for batch_id in done:
+            folder = self._made.pop(loaded[batch_id], None)
+            if mode == "delete" and folder:
+                folder.remove()
+                continue
+            if mode == "delete":
+                logger.warning("batch %s is from an earlier run, so it is archived", batch_id)
+            self._archive(batch_id)
+        return done
+
+    def _files(self, batch_ids: Collection[str]) -> Iterator[tuple[str, list[str]]]:
+        """Each batch's files. A few batches are listed at a time, however many are waiting."""
+        patterns = [f"{_PREFIX}{batch_id}/[^_.]*" for batch_id in sorted(batch_ids)]
+        for first in range(0, len(patterns), _BATCHES_PER_LISTING):
+            found = self.location.find(*patterns[first : first + _BATCHES_PER_LISTING])
+            for folder, paths in groupby(found, key=lambda path: path.partition("/")[0]):
+                yield folder.removeprefix(_PREFIX), list(paths)
+
+    def _time_types(self, batch_id: str) -> dict[str, DataType]:
+        """The type of create_time in a batch's folder, or in each of its files if they disagree."""
+
+        def type_in(path: str) -> DataType:
+            found = self.spark.read.parquet((self.location / path).uri, mergeSchema=True).schema
+            return struct_of(LANDED_TRADE, found)["create_time"].dataType
+
+        try:
+            return {_PREFIX + batch_id: type_in(_PREFIX + batch_id)}
+        except Py4JJavaError:
+            return {path: type_in(path) for _, paths in self._files([batch_id]) for path in paths}
+
+    def _read_as(self, time_type: DataType, paths: list[str]) -> DataFrame:
+        schema, root = struct_of(LANDED_TRADE, create_time=time_type), self.location.uri
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        uris = [f"{root}/{path}" for path in paths]
+        rows = reader.parquet(*uris) if uris else no_rows(self.spark, schema)
+        landed_type = F.lit(time_type.simpleString()).alias("landed_type")
+        return _with_whole_time(rows).select(*LANDED_TRADE.fieldNames(), landed_type)
+
+    def _take_in(self, staging: OwnFolder) -> None:
+        """Move staged batches into the zone, and note which hold only this object's files."""
+        staged = LandingZone(self.spark, staging)
+        names = set(staged.batch_ids())
+        known = names & set(self.batch_ids())
+        made = {n: self._made.pop(b.fingerprint, None) for n, b in self.batches(known).items()}
+        try:
+            for batch_id in sorted(names - known):
+                made[batch_id] = staging.release(_PREFIX + batch_id, self._folder(batch_id))
+            if known:
+                new, waiting = (zone.read(known).drop("landed_type") for zone in (staged, self))
+                _write(new.subtract(waiting.distinct()), self.location)
+        finally:
+            batches = self.batches([batch_id for batch_id, folder in made.items() if folder])
+            self._made |= {batch.fingerprint: made[name] for name, batch in batches.items()}
 
     def _archive(self, batch_id: str) -> None:
         folder, target = self._folder(batch_id), self.processed._folder(batch_id)
@@ -125,13 +185,11 @@ class LandingZone:
         return self.location / (_PREFIX + batch_id)
 
 
-def _batch_ids(root: Location) -> list[str]:
-    return [name.removeprefix(_PREFIX) for name in root.find(f"{_PREFIX}*")]
+def _with_whole_time(rows: DataFrame) -> DataFrame:
+    time = whole_number(F.col("create_time"), rows.schema["create_time"].dataType)
+    return rows.withColumn("create_time", time)
 
 
-def _read(root: Location, batch_ids: Collection[str]) -> DataFrame:
-    if not batch_ids:
-        return no_rows(root.spark, LANDED_TRADE)
-    reader = root.spark.read.schema(LANDED_TRADE).option("basePath", root.uri)
-    folders = [f"{root}/{_PREFIX}{batch_id}" for batch_id in batch_ids]
-    return reader.parquet(*folders).select(*LANDED_TRADE.fieldNames())
+def _write(rows: DataFrame, zone: Location) -> None:
+    writer = rows.write.option("mapreduce.output.basename", _OUR_FILES)
+    writer.mode("append").partitionBy("batch_id").parquet(zone.uri)

@@ -1,6 +1,7 @@
 """Feeding bronze from the landing folders as they appear."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerlake.plans.bronze import append_batches, bronze_rows, bronze_table
 from peerlake.schemas import LANDED_TRADE
@@ -21,7 +22,7 @@ class BronzeFeed(TableJob):
         return bronze_table(self.spark, self.location)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return messages
+        return messages.withColumn("landed_type", F.typeof("create_time"))
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         # One value per landing folder of this micro-batch.

@@ -5,6 +5,7 @@ import logging
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from peerlake.operators.merge import MergeCounts
 from peerlake.plans.archive import merge_archive
@@ -82,13 +83,37 @@ def test_a_batch_that_grew_after_its_load_is_kept_until_its_new_rows_are_loaded(
     assert lake.landing.batch_ids() == []
 
 
-def test_only_batches_that_the_job_landed_itself_are_deleted(spark, lake):
-    land(LandingZone(spark, lake.landing.location), rows.landed("a", "PENDING", 1))
-    land(lake.landing, rows.landed("b", "PENDING", 2))
+def land_foreign(zone, trade: dict, create_time: str = "create_time") -> None:
+    """Write a batch as another producer would, with a SQL expression for its time."""
+    batch = rows.input_frame(zone.spark, "trade_landing", trade)
+    writer = batch.withColumn("create_time", F.expr(create_time)).write.mode("append")
+    writer.partitionBy("batch_id").parquet(zone.location.uri)
 
-    load_bronze(lake.landing, lake.bronze, "delete")
 
-    assert lake.landing.batch_ids() == [FIRST_BATCH]
+def test_a_restarted_job_clears_its_own_batches_and_spares_those_of_others(spark, lake):
+    earlier_process = LandingZone(spark, lake.landing.location)
+    land(earlier_process, rows.landed("a", "PENDING", 1))
+    land(lake.landing, rows.landed("b", "PENDING", 2), rows.landed("c", "PENDING", 3))
+    for batch in (3, 4):
+        land_foreign(lake.landing, rows.landed("d", "PENDING", batch))
+
+    assert load_bronze(lake.landing, lake.bronze, "delete").rows == 5
+
+    assert lake.landing.batch_ids() == ["2025-01-03T01-00-00", "2025-01-04T01-00-00"]
+    assert lake.landing.processed.batch_ids() == [FIRST_BATCH]
+
+
+def test_times_of_any_type_reach_bronze_as_bigints_even_within_one_batch(lake):
+    times = ["12.9D", "double('NaN')", "9.3e18D", "' -12.9 '", "'1e3'", "'soon'", "7", "8L"]
+    for number, time in enumerate(times):
+        land_foreign(lake.landing, rows.landed(str(number), "PENDING", 1 + number // 4), time)
+
+    loads = [load_bronze(lake.landing, lake.bronze).rows for _ in range(2)]
+
+    stored = values(lake.bronze.read(), "order_number", "create_time", "landed_type")
+    assert loads == [8, 0]
+    assert [row[1] for row in stored] == [12, None, None, -12, 1000, None, 7, 8]
+    assert [row[2] for row in stored] == [*["double"] * 3, *["string"] * 3, "int", "bigint"]
 
 
 def test_an_unknown_cleanup_mode_is_refused(lake):
