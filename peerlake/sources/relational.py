@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlake.sources.files import Location
+from peerlake.sources.files import Location, staging_folder
 
 
 class Stripes(NamedTuple):
@@ -54,15 +54,40 @@ def save_named_table(
 ) -> None:
     """Save rows as plain Parquet in `folder`, and register it in the catalog under `name`.
 
-    `mode` is one of Spark's save modes. `overwrite` destroys nothing: the earlier folder is kept
-    beside the new one as `_replaced-<id>`, and a table whose files the catalog owns is refused.
+    `mode` is one of Spark's save modes. `overwrite` writes the new files first, so a failure leaves
+    the table as it was, and destroys nothing: the earlier folder is kept beside the new one as
+    `_replaced-<id>`, and a table whose files the catalog owns is refused.
     """
     spark = rows.sparkSession
-    location = Location(spark, folder)
-    if mode.lower() == "overwrite":
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table")
-        if location.exists():
-            location.move_to(location.sibling(f"_replaced-{uuid.uuid4().hex}"))
-    writer = rows.hint("rebalance", *partition_by).write.format("parquet").mode(mode)
-    writer.partitionBy(*partition_by).option("path", location.uri).saveAsTable(name)
+    location, catalog = Location(spark, folder), spark.catalog
+    balanced = rows.hint("rebalance", *partition_by)
+    writer = balanced.write.format("parquet").partitionBy(*partition_by)
+    if mode.lower() != "overwrite":
+        writer.mode(mode).option("path", location.qualified()).saveAsTable(name)
+        return
+    if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table")
+
+    with staging_folder(location.sibling("_staging")) as staging:
+        writer.save((staging / "rows").uri)
+        _swap(staging / "rows", location)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    layout = f"({rows.schema.toDDL()}) USING parquet"
+    if partition_by:
+        layout += f" PARTITIONED BY (`{'`, `'.join(partition_by)}`)"
+    arguments = {"name": name, "folder": location.qualified()}
+    spark.sql(f"CREATE TABLE IDENTIFIER(:name) {layout} LOCATION :folder", arguments)
+    if partition_by:
+        catalog.recoverPartitions(name)
+
+
+def _swap(new: Location, live: Location) -> None:
+    aside = live.sibling(f"_replaced-{uuid.uuid4().hex}")
+    if live.exists():
+        live.move_to(aside)
+    try:
+        new.move_to(live)
+    except BaseException:
+        if aside.exists() and not live.exists():
+            aside.move_to(live)
+        raise

@@ -1,4 +1,12 @@
-"""Publishing a set of tables so that readers see all of one release and nothing of another."""
+"""Publishing a set of tables so that readers see all of one release and nothing of another.
+
+Any engine that reads text and Parquet can use a release:
+
+    <target>/releases/0000000002/fact_trades.txt    the table's live files, one per line
+    <target>/fact_trades/write=<id>/year=2025/...   what those lines name, relative to <target>
+
+The folder with the greatest number is the current release. It appears whole, after its files.
+"""
 
 import json
 from collections.abc import Mapping
@@ -8,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.operators.derived import refresh_partitions
 from peerlake.runtime import run_together
-from peerlake.sources.files import Location
-from peerlake.sources.table import Table
+from peerlake.sources.files import Location, last_number, staging_folder
+from peerlake.sources.table import Snapshot, Table
+
+_VERSIONS = "versions.json"
 
 
 class PublishTarget:
-    """Copies of tables under `<folder>/<prefix>`, and numbered releases that pin their versions."""
+    """Copies of tables under `<folder>/<prefix>`, and numbered releases that list their files."""
 
     def __init__(self, spark: SparkSession, folder: object, prefix: str = "gold"):
         self.spark = spark
@@ -32,27 +42,29 @@ class PublishTarget:
             after = refresh_partitions(source, mirror, rebalance=False)
             return after.version, after.rows_written if after.version > before else 0
 
-        number, released = self._latest_release()
+        number = last_number(self._release)
+        released = self._versions(number)
         copies = run_together(self.spark, *(partial(copy, name) for name in tables))
         versions = released | {name: version for name, (version, _) in zip(tables, copies)}
         if versions != released:
-            self._release_file(number + 1).create_text(json.dumps(versions))
+            with staging_folder(self.location / "_staging") as staging:
+                for name, table in self._snapshots(versions).items():
+                    lines = "".join(f"{name}/{path}\n" for path in table.files())
+                    (staging / f"release/{name}.txt").create_text(lines)
+                (staging / f"release/{_VERSIONS}").create_text(json.dumps(versions))
+                staging.release("release", self._release(number + 1))
         return sum(rows for _, rows in copies)
 
     def read(self) -> dict[str, DataFrame]:
         """The tables of the latest release, by name; none before the first."""
-        _, versions = self._latest_release()
-        return {
-            name: Table(self.spark, self.location / name).snapshot(version).read()
-            for name, version in versions.items()
-        }
-
-    def _latest_release(self) -> tuple[int, dict[str, int]]:
-        names = (self.location / "_releases").find("*.json")
-        if not names:
-            return 0, {}
-        number = int(names[-1].removesuffix(".json"))
-        return number, json.loads(self._release_file(number).read_text())
-
-    def _release_file(self, number: int) -> Location:
-        return self.location / f"_releases/{number:010d}.json"
+        tables = self._snapshots(self._versions(last_number(self._release)))
+        return {name: table.read() for name, table in tables.items()}
+
+    def _snapshots(self, versions: Mapping[str, int]) -> dict[str, Snapshot]:
+        return {n: Table(self.spark, self.location / n).snapshot(v) for n, v in versions.items()}
+
+    def _versions(self, number: int) -> dict[str, int]:
+        return json.loads((self._release(number) / _VERSIONS).read_text()) if number else {}
+
+    def _release(self, number: int) -> Location:
+        return self.location / f"releases/{number:010d}"

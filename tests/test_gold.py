@@ -1,5 +1,8 @@
 """The star schema, its publication, and the daily job that ends in both."""
 
+from pathlib import Path
+
+import duckdb
 import pytest
 
 from peerlake.operators.checks import DataQualityError
@@ -7,7 +10,6 @@ from peerlake.operators.merge import MergeCounts
 from peerlake.plans import gold
 from peerlake.plans.daily_run import Lake, run_daily
 from peerlake.plans.silver import merge_silver, silver_orders
-from peerlake.reports.audits import key_integrity
 from peerlake.sources.releases import PublishTarget
 from peerlake.sources.table import Table
 from tests.support import rows
@@ -104,11 +106,61 @@ def test_a_failed_publication_shows_nothing_of_itself(spark, tmp_path, target, s
     assert published() == {"left": [2], "right": [2]}
 
 
-def test_the_key_check_finds_orphans_and_unused_members(spark):
-    fact = rows.table(spark, "key int", zip([1, 1, 7, 7, 7, None]))
-    dimension = rows.table(spark, "key int", zip([1, 2, 3]))
+def test_another_engine_reads_exactly_the_latest_whole_release(lake, landed, target, stops):
+    def outside(table: str, column: str) -> list:
+        folder = Path(target.location.uri)
+        lines = (max((folder / "releases").iterdir()) / f"{table}.txt").read_text().splitlines()
+        files = duckdb.read_parquet([str(folder / line) for line in lines])
+        return sorted(value for (value,) in files.select(column).fetchall())
+
+    merge_silver(landed(rows.landed("a", "TRADING", 1)), lake.silver)
+    gold.load_order_fact(lake.silver, lake.gold, target)
+    merge_silver(landed(*(rows.landed(order, "COMPLETED", 2) for order in "ab")), lake.silver)
+    stops.before(target.location / "releases")
+    with pytest.raises(Stopped):
+        gold.load_order_fact(lake.silver, lake.gold, target)
+    assert outside("fact_trades", "status_key") == [7]
+
+    gold.load_order_fact(lake.silver, lake.gold, target)
+
+    assert outside("fact_trades", "status_key") == [1, 1]
+    assert outside("dim_order_status", "status_key") == list(range(1, 10))
+
+
+def test_an_order_that_repeats_one_of_an_unchanged_day_stops_the_load(lake, landed):
+    merge_silver(landed(rows.landed("a", "COMPLETED", 1)), lake.silver)
+    gold.load_order_fact(lake.silver, lake.gold)
+    lake.silver.append(silver_orders(landed(rows.landed("a", "COMPLETED", 2, create_time=0))))
+
+    with pytest.raises(DataQualityError):
+        gold.load_order_fact(lake.silver, lake.gold)
+
+
+def test_a_fact_merge_takes_only_the_changed_days_of_silver(lake, landed):
+    merge_silver(landed(rows.landed("a", "TRADING", 1, create_time=0)), lake.silver)
+    gold.merge_changed_days(lake.silver, lake.gold)
+    merge_silver(landed(rows.landed("b", "TRADING", 2)), lake.silver)
+
+    assert gold.merge_changed_days(lake.silver, lake.gold) == MergeCounts(inserted=1)
+    assert gold.merge_changed_days(lake.silver, lake.gold) == MergeCounts()
+    assert values(lake.gold.read(gold.DIM_DATE), "date_key") == [19700101, 20250110]
+
+
+def test_a_second_daily_run_reads_no_old_bronze_and_searches_silver_once(spark, lake, folders_read):
+    runs = [rows.fetch_run(1), rows.fetch_run(2, "2025-01-20")]
+    later = rows.trade("b", asset="BTC", create_time=rows.local_ms("2025-01-19"))
+    fetched = [rows.page(1, rows.trade("a")), rows.page(2, later)]
+    pages = rows.input_frame(spark, "fetch_pages", *fetched)
+    run_daily(rows.input_frame(spark, "fetch_runs", runs[0]), pages, lake)
+    folders_read.clear()
+
+    written = run_daily(rows.input_frame(spark, "fetch_runs", *runs), pages, lake)
 
-    assert key_integrity(fact, {"key": dimension}).collect() == [("key", 6, 1, 3, 3, 2)]
+    old = [path.split("/lake/")[1] for path in folders_read if path.endswith("day=10")]
+    assert [path.partition("/")[0] for path in old] == ["silver", "gold"]
+    assert set(written.values()) == {1}
+    assert values(lake.gold.read(gold.DIM_DATE), "date_key") == [20250110, 20250119]
+    assert values(lake.gold.read(gold.DIM_ASSET), "asset_code") == ["btc", "usdt"]
 
 
 def test_the_daily_job_retries_once_and_resumes_after_a_stop(spark, lake, target, stops):
@@ -131,7 +183,7 @@ def test_the_daily_job_retries_once_and_resumes_after_a_stop(spark, lake, target
         start_again()
     assert not lake.gold.location.exists()
 
-    stops.before(target.location / "_releases")
+    stops.before(target.location / "releases")
     assert start_again() == {"landing": 0, "bronze": 0, "silver": 2, "gold": 0}
     assert lake.landing.batch_ids() == []
     assert lake.bronze.read().count() == 3

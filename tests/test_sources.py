@@ -1,20 +1,25 @@
 """Exports, extracts, text files, topics and the shared folder."""
 
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from peerlake import runtime
 from peerlake.plans.history import export_range, resolve_ranges
 from peerlake.plans.review_loads import uploaded_comments
 from peerlake.schemas import TRADE_COLUMNS
+from peerlake.sources.envelopes import trade_messages
+from peerlake.sources.files import Location
 from peerlake.sources.relational import RelationalSource, Stripes, save_named_table
 from peerlake.sources.text_files import read_csv_records, read_json_lines
 from peerlake.sources.topic import kafka_messages
 from tests.support import rows
 from tests.support.compare import values
+from tests.support.stops import Stopped
 
 
 @pytest.fixture
@@ -101,12 +106,32 @@ def test_overwriting_a_named_table_keeps_the_earlier_files_aside(spark, tmp_path
     assert len(list(tmp_path.glob("_replaced-*/part=1/*.parquet"))) == 1
 
 
+def test_a_failed_refresh_leaves_the_named_table_as_it_was(spark, tmp_path, stops):
+    folder, first = str(tmp_path / "it's"), spark.range(2)
+    save_named_table(first, "refreshed", folder, "overwrite")
+    failing = first.selectExpr("bigint(raise_error('the source went away')) AS id")
+
+    with pytest.raises(Exception, match="went away"):
+        save_named_table(failing, "refreshed", folder, "overwrite")
+    stops.before(folder)
+    with pytest.raises(Stopped):
+        save_named_table(spark.range(5), "refreshed", folder, "overwrite")
+
+    assert values(spark.table("refreshed"), "id") == [0, 1]
+    assert list(tmp_path.iterdir()) == [Path(folder)]
+
+
+def by_base_name(lines):
+    return lines.withColumn("file_name", F.substring_index("file_name", "/", -1))
+
+
 def test_json_lines_are_numbered_in_reading_order(spark, tmp_path):
     (tmp_path / "b.jsonl").write_text("third\n")
     (tmp_path / "a.jsonl").write_text("first\nsecond")
 
-    found = values(read_json_lines(spark, tmp_path), "line_id", "file_name", "payload")
+    lines = by_base_name(read_json_lines(spark, tmp_path))
 
+    found = values(lines, "line_id", "file_name", "payload")
     assert found == [(1, "a.jsonl", "first"), (2, "a.jsonl", "second"), (3, "b.jsonl", "third")]
 
 
@@ -115,7 +140,7 @@ def test_csv_files_keep_every_character_and_pass_on_their_misfits(spark, tmp_pat
     (tmp_path / "a.csv").write_text(text, encoding="utf-8")
     (tmp_path / "b.csv").write_bytes(b"comment,label\r\nfine,\r\n")
 
-    comments = uploaded_comments(read_csv_records(spark, tmp_path, 2))
+    comments = uploaded_comments(by_base_name(read_csv_records(spark, tmp_path)))
 
     assert values(comments, "file_name", "line_no", "review", "sentiment") == [
         ("a.csv", 1, ' two\nlines, "é" \\', "POS"),
@@ -125,6 +150,42 @@ def test_csv_files_keep_every_character_and_pass_on_their_misfits(spark, tmp_pat
     ]
 
 
+def test_a_csv_file_that_is_split_over_tasks_gives_its_raw_records(spark, tmp_path):
+    kinds = ['"a\n,""b\r\n""\nc",POS', 'stray " quote,NEG', '"a"b,"\n"', '",\n",",\n"', "", "x,"]
+    records = [kinds[number % len(kinds)] for number in range(300)] + ['ok,"cut\noff']
+    (tmp_path / "big.csv").write_bytes("\r\n".join(records).encode())
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        found = values(read_csv_records(spark, tmp_path), "line_no", "csv_record")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    assert found == list(enumerate(records))
+
+
+def test_a_payload_cannot_pass_junk_by_closing_the_frame_around_it(spark):
+    # Made-up payloads that try to end the parser's frame early.
+    event = '{"op":"c","after":{"order_number":"a"}}'
+    endings = ["", '],"complete":true} junk', ',{"_seal":0}]} junk', '],"more":[1']
+    endings += [f'],"items":[{{}},{event}']
+    messages = [rows.message(number, event + ending) for number, ending in enumerate(endings)]
+
+    parsed = trade_messages(rows.input_frame(spark, "trade_changes", *messages))
+
+    assert values(parsed, "defect") == [None, *["not_json_object"] * 4]
+
+
+def test_a_scope_removes_its_intermediate_tables_and_passes_on_its_results(spark):
+    with runtime.work_scope():
+        with runtime.work_scope() as keep:
+            in_a_thread = partial(runtime.materialize, spark.range(3), "step")
+            (step,) = runtime.run_together(spark, in_a_thread)
+            files = [table.inputFiles()[0] for table in (step, keep(step, "result"))]
+        assert [Location(spark, path).exists() for path in files] == [False, True]
+    assert not Location(spark, files[1]).exists()
+
+
 def test_kafka_records_get_unique_ids_that_grow_within_a_partition(spark):
     sent = datetime(2025, 3, 9, 2, 30, tzinfo=timezone.utc)
     records = rows.table(
