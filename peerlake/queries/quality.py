@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.operators import checks
-from peerlake.plans import facts, gold
-from peerlake.plans.bronze import bronze_rows
+from peerlake.plans import gold
+from peerlake.plans.bronze import bronze_rows, load_bronze
 from peerlake.plans.ledger import Screening
+from peerlake.plans.silver import load_silver, merge_silver
 from peerlake.queries import _inputs as inputs
-from peerlake.reports import audits, markets
-from peerlake.runtime import materialize, new_work_folder
+from peerlake.reports import audits, markets, stored
+from peerlake.runtime import new_work_folder, run_together
 
 
 def fetch_run_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +68,42 @@ def unmapped_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, the rows that reach bronze, silver and both facts from landing.
+    """Store every layer, and count day by day the rows that each then holds.
 
     Counts may only fall from layer to layer, and silver must equal the order fact. The daily fact
     leaves out markets without a completed order.
     """
-    landed, store = inputs.landed(spark, data_dir), inputs.new_lake(spark).gold
-    orders = materialize(inputs.orders(spark, data_dir), "orders")
-    gold.refresh_dimensions(orders, store, [gold.DIM_ASSET, gold.DIM_FIAT])
-    order_fact = gold.fact_rows(facts.order_fact, store, orders)
-    daily_fact = gold.fact_rows(facts.daily_fact, store, orders)
-    return audits.rows_per_layer(landed, bronze_rows(landed), orders, order_fact, daily_fact)
+    lake = inputs.new_lake(spark)
+    inputs.lay_out(lake, inputs.landed(spark, data_dir))
+    load_bronze(lake.landing, lake.bronze)
+    load_silver(lake.bronze, lake.silver)
+    gold.load_order_fact(lake.silver, lake.gold)
+    gold.load_daily_fact(lake.silver, lake.gold)
+    return stored.row_counts(lake)
+
+
+def stored_lake_audit(
+    spark: SparkSession,
+    data_dir: str,
+    bronze_from: str = "2024-12-08",
+    silver_before: str = "2025-02-15",
+    gold_before: str = inputs.CUTOVER,
+) -> DataFrame:
+    """Audit a stored lake whose bronze has expired its oldest batches, and whose other layers lag.
+
+    One row per layer and order that is missing, extra or differs from what the stored layer below
+    would give. `peerlake report layer-drift` runs the same audit on any lake.
+    """
+    lake, behind = inputs.new_lake(spark), inputs.new_lake(spark).silver
+    _, for_bronze = inputs.landed_around(spark, data_dir, bronze_from)
+    run_together(
+        spark,
+        lambda: lake.bronze.append(bronze_rows(for_bronze)),
+        lambda: merge_silver(inputs.landed_around(spark, data_dir, silver_before)[0], lake.silver),
+        lambda: merge_silver(inputs.landed_around(spark, data_dir, gold_before)[0], behind),
+    )
+    gold.load_order_fact(behind, lake.gold)
+    return stored.layer_drift(lake)
 
 
 def silver_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,36 +1,27 @@
 """The gold star schema: dimensions, facts and publishing."""
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.operators.frames import union_all
+from peerlake.functions.statuses import COMPLETED
+from peerlake.operators.frames import spread, union_all
 from peerlake.operators.joins import broadcast_if_few
-from peerlake.operators.merge import merge_actions
-from peerlake.plans import dimensions, facts, gold
+from peerlake.plans import gold
+from peerlake.plans.bronze import load_bronze
 from peerlake.plans.daily_run import Lake, run_daily
-from peerlake.plans.silver import merge_silver, silver_orders
+from peerlake.plans.silver import load_silver, merge_silver, silver_orders
 from peerlake.queries import _inputs as inputs
-from peerlake.reports.audits import key_integrity
+from peerlake.reports import published, stored
 from peerlake.reports.dashboards import orders_per_status
-from peerlake.runtime import cached, new_work_folder, run_together
+from peerlake.runtime import cached, materialize, new_work_folder, run_together, work_scope
 from peerlake.sources.releases import PublishTarget
+from peerlake.sources.table import Table
 
-_TABLE_KEYS = {
-    gold.DIM_STATUS: "status_key",
-    gold.DIM_DATE: "date_key",
-    gold.DIM_ASSET: "asset_key",
-    gold.DIM_FIAT: "fiat_key",
-    gold.ORDER_FACT: "order_number",
-}
-_MEMBER_NAMES = {
-    gold.DIM_DATE: "full_date",
-    gold.DIM_ASSET: "asset_code",
-    gold.DIM_FIAT: "fiat_code",
-    gold.DIM_STATUS: "status_code",
-}
+_DIMENSION_KEYS = {name: key for name, (key, _, _) in gold.LINKS.items()}
+_TABLE_KEYS = _DIMENSION_KEYS | {gold.ORDER_FACT: "order_number"}
+_MEMBER_NAMES = {name: column for name, (_, column, _) in gold.LINKS.items()}
 
 
 def dim_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +93,7 @@ def gold_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = _lake_with_silver(inputs.landed(spark, data_dir))
     if not gold.load_order_fact(lake.silver, lake.gold):
-        return _empty_star(spark, data_dir)[gold.ORDER_FACT]
+        return gold.empty_star(spark)[gold.ORDER_FACT]
     return lake.gold.read(gold.ORDER_FACT)
 
 
@@ -112,18 +103,19 @@ def gold_fact_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CU
     An order is inserted, updated or kept. An update follows a changed row_hash and touches only
     status, amount and fees; prices, date and market stay as they were first stored.
     """
-    store, orders = inputs.new_lake(spark).gold, inputs.orders(spark, data_dir)
+    store, log = inputs.new_lake(spark).gold, Table(spark, new_work_folder(spark, "actions"))
     earlier, _ = inputs.landed_around(spark, data_dir, cutover)
-    with cached(silver_orders(earlier)) as first:
-        gold.merge_order_fact(first, store)
-    before = store.read(gold.ORDER_FACT)
-    with cached(orders):
-        gold.merge_order_fact(orders, store)
-
-    star = _stored_star(store)
-    actions = merge_actions(before, star[gold.ORDER_FACT], facts.HASH_CHANGED)
-    resolved = _resolve(star, [gold.DIM_ASSET, gold.DIM_FIAT])
-    return resolved.join(actions, "order_number").select(
+    with work_scope():
+        _, newer = run_together(
+            spark,
+            lambda: gold.merge_order_fact(materialize(silver_orders(earlier), "silver"), store),
+            lambda: materialize(inputs.orders(spark, data_dir), "silver"),
+        )
+        gold.merge_order_fact(newer, store, log=log)
+
+    markets = [gold.DIM_ASSET, gold.DIM_FIAT]
+    resolved = _resolve({name: store.read(name) for name in (gold.ORDER_FACT, *markets)}, markets)
+    return resolved.join(log.read(), "order_number").select(
         "order_number",
         "date_key",
         "asset_code",
@@ -141,16 +133,17 @@ def gold_fact_merge(spark: SparkSession, data_dir: str, cutover: str = inputs.CU
     )
 
 
-def gold_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema, and check each key of the order fact against its dimension.
+def gold_key_check(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOVER) -> DataFrame:
+    """Build the star schema in two loads, and check each key of the order fact.
 
-    One row per key. Orphan rows would vanish from any dashboard that joins the dimension.
+    One row per key. Orphan rows would vanish from any dashboard that joins the dimension, and
+    stale rows, whose key leads to another code than their order has, would count in a wrong group.
     """
-    lake = _lake_with_silver(inputs.landed(spark, data_dir))
-    has_orders = gold.load_order_fact(lake.silver, lake.gold)
-    star = _stored_star(lake.gold) if has_orders else _empty_star(spark, data_dir)
-    by_key = {_TABLE_KEYS[name]: star[name] for name in gold.ORDER_DIMENSIONS}
-    return key_integrity(star[gold.ORDER_FACT], by_key)
+    lake = inputs.new_lake(spark)
+    for landed in inputs.landed_around(spark, data_dir, cutover):
+        merge_silver(landed, lake.silver)
+        gold.load_order_fact(lake.silver, lake.gold)
+    return stored.key_check(lake)
 
 
 def gold_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +154,7 @@ def gold_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = _lake_with_silver(inputs.landed(spark, data_dir))
     if not gold.load_daily_fact(lake.silver, lake.gold):
-        return _empty_star(spark, data_dir)[gold.DAILY_FACT]
+        return gold.empty_star(spark)[gold.DAILY_FACT]
     return lake.gold.read(gold.DAILY_FACT)
 
 
@@ -185,7 +178,7 @@ def gold_daily_refresh(
     if current.folders:
         rows = current.read().withColumn("rewritten", ~current.folder_column().isin(first.folders))
     else:
-        rows = _empty_star(spark, data_dir)[gold.DAILY_FACT].withColumn("rewritten", F.lit(False))
+        rows = gold.empty_star(spark)[gold.DAILY_FACT].withColumn("rewritten", F.lit(False))
     return rows.select(
         "trade_date",
         "asset",
@@ -205,22 +198,9 @@ def gold_publish(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOV
 
     One row per published table. Nothing of the first build may show through the second.
     """
-
-    def build(landed: DataFrame) -> gold.Gold | None:
-        lake = _lake_with_silver(landed)
-        return lake.gold if gold.load_order_fact(lake.silver, lake.gold) else None
-
-    target = PublishTarget(spark, new_work_folder(spark, "published"))
-    earlier, _ = inputs.landed_around(spark, data_dir, cutover)
-    builds = run_together(
-        spark, lambda: build(earlier), lambda: build(inputs.landed(spark, data_dir))
-    )
-    for store in filter(None, builds):
-        gold.publish_gold(store, list(_TABLE_KEYS), target)
-
-    published = target.read() or _empty_star(spark, data_dir)
+    star = _published_twice(spark, data_dir, cutover).read() or gold.empty_star(spark)
     return union_all(
-        published[name].agg(
+        star[name].agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("distinct_keys"),
@@ -229,6 +209,54 @@ def gold_publish(spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOV
     )
 
 
+def warehouse_dashboard(
+    spark: SparkSession, data_dir: str, cutover: str = inputs.CUTOVER
+) -> DataFrame:
+    """Publish twice, and compute the dashboard as a warehouse would, from the listed files alone.
+
+    One row per date, market, status category and side, with its orders, volume, value and fees.
+    """
+    target = _published_twice(spark, data_dir, cutover).location
+    star = published.read_release(spark, target.uri) if target.exists() else gold.empty_star(spark)
+    return published.dashboard_figures(star)
+
+
+def staged_daily_runs(
+    spark: SparkSession, data_dir: str, cutovers: tuple[str, ...] = ("2025-02-28", "2025-03-01")
+) -> DataFrame:
+    """Carry one lake through a daily run up to each cutover and a last one, and count its layers.
+
+    Every stage starts afresh from what is stored, as under a scheduler that gives each a process.
+    Bronze therefore did not land the batches itself, and archives them instead of deleting them.
+    """
+    folder, landed, summaries = new_work_folder(spark, "lake"), inputs.landed(spark, data_dir), []
+    run_of_row = sum(((F.col("batch_id") >= day).cast("int") for day in cutovers), F.lit(1))
+    for run_no in range(1, len(cutovers) + 2):
+        first, second, third, fourth, after = (Lake(spark, folder) for _ in range(5))
+        target = PublishTarget(spark, f"{folder}/published")
+        landed_rows = first.landing.land(spread(landed.where(run_of_row == run_no), "batch_id"))
+        load_bronze(second.landing, second.bronze, "processed", ours_only=True)
+        merged = load_silver(third.bronze, third.silver).merged
+        gold.load_order_fact(fourth.silver, fourth.gold, target)
+
+        counts = {
+            "landed_rows": landed_rows,
+            "inserted": merged.inserted,
+            "updated": merged.updated,
+            "landing_left": after.landing.read().count(),
+            "bronze_rows": after.bronze_rows().count(),
+            "silver_rows": after.orders().count(),
+        }
+        summary = _resolve(target.read() or gold.empty_star(spark), [gold.DIM_STATUS]).agg(
+            F.lit(run_no).alias("run_no"),
+            *(F.lit(count).cast("long").alias(name) for name, count in counts.items()),
+            F.count("*").alias("fact_rows"),
+            F.count_if(F.col("status_code") == COMPLETED).alias("completed_orders"),
+        )
+        summaries.append(summary)
+    return union_all(summaries)
+
+
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job, and read the published fact through its dimensions.
 
@@ -239,7 +267,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     target = PublishTarget(spark, new_work_folder(spark, "published"))
     inputs.lay_out(lake, inputs.landed(spark, data_dir))
     run_daily(*inputs.runs_and_pages(spark, data_dir), lake, target, retry_pause_seconds=1)
-    star = target.read() or _empty_star(spark, data_dir)
+    star = target.read() or gold.empty_star(spark)
     return _resolve(star, gold.ORDER_DIMENSIONS).select(
         "order_number",
         *_MEMBER_NAMES.values(),
@@ -263,8 +291,21 @@ def _lake_with_silver(landed: DataFrame) -> Lake:
     return lake
 
 
-def _stored_star(store: gold.Gold) -> dict[str, DataFrame]:
-    return {name: store.read(name) for name in _TABLE_KEYS}
+def _published_twice(spark: SparkSession, data_dir: str, cutover: str) -> PublishTarget:
+    """A target that got a build of the earlier batches, and then an independent build of all."""
+
+    def build(landed: DataFrame) -> gold.Gold | None:
+        lake = _lake_with_silver(landed)
+        return lake.gold if gold.load_order_fact(lake.silver, lake.gold) else None
+
+    target = PublishTarget(spark, new_work_folder(spark, "published"))
+    earlier, _ = inputs.landed_around(spark, data_dir, cutover)
+    builds = run_together(
+        spark, lambda: build(earlier), lambda: build(inputs.landed(spark, data_dir))
+    )
+    for store in filter(None, builds):
+        gold.publish_gold(store, list(_TABLE_KEYS), target)
+    return target
 
 
 def _resolve(star: dict[str, DataFrame], dimension_names: Sequence[str]) -> DataFrame:
@@ -274,18 +315,3 @@ def _resolve(star: dict[str, DataFrame], dimension_names: Sequence[str]) -> Data
         members = star[name].select(_TABLE_KEYS[name], _MEMBER_NAMES[name])
         fact = fact.join(broadcast_if_few(members), _TABLE_KEYS[name], "left")
     return fact
-
-
-def _empty_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The gold tables without rows; the jobs do not create them while there are no orders."""
-    orders, now = inputs.orders(spark, data_dir).where(F.lit(False)), datetime.now(timezone.utc)
-    assets = dimensions.asset_dimension(orders, None, now)
-    fiats = dimensions.fiat_dimension(orders, None)
-    return {
-        gold.DIM_STATUS: dimensions.status_dimension(spark).where(F.lit(False)),
-        gold.DIM_DATE: dimensions.date_dimension(orders),
-        gold.DIM_ASSET: assets,
-        gold.DIM_FIAT: fiats,
-        gold.ORDER_FACT: facts.order_fact(orders, assets, fiats, now),
-        gold.DAILY_FACT: facts.daily_fact(orders, assets, fiats, now),
-    }

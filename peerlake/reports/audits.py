@@ -1,6 +1,7 @@
 """What the batch path does to its input: rows lost, values damaged, changes hidden."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from peerlake.operators.frames import union_all
 from peerlake.operators.joins import broadcast_if_few
 from peerlake.operators.ranking import led_by_hash
 from peerlake.plans.ingest import in_run_range, successful, with_ranges
+from peerlake.runtime import materialize
 from peerlake.schemas import MISSING_NUMBER, SILVER_NUMBERS
 
 
@@ -97,26 +99,41 @@ def rows_per_layer(
     return layers.groupBy(day).agg(*(F.sum(n).alias(n) for n in layers.columns[1:])).fillna(0)
 
 
-def key_integrity(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """For each key of a fact, how its rows and the members of the key's dimension fit together.
+class DimensionLink(NamedTuple):
+    """A dimension, its key, the column that names its members, and the orders' column of those."""
+
+    members: DataFrame
+    key: str
+    name: str
+    order_column: str
 
-    An orphan has a key that the dimension lacks; a member is unused if no row points to it.
-    """
 
-    def check(key: str, dimension: DataFrame) -> DataFrame:
-        rows, is_member = F.col("count"), F.col("is_member").isNotNull()
-        members = dimension.select(key, F.lit(True).alias("is_member"))
-        paired = fact.groupBy(key).count().join(members, key, "full")
-        return paired.agg(
-            F.lit(key).alias("key_name"),
+def key_integrity(fact: DataFrame, orders: DataFrame, links: Sequence[DimensionLink]) -> DataFrame:
+    """For each key of the order fact, how its rows and the dimension's members fit together.
+
+    An orphan has a key that the dimension lacks. A stale row's key leads to a member other than its
+    order's own, as after a renumbering. A member is unused if no row points to it.
+    """
+    own = [F.col(link.order_column).alias(f"own_{link.key}") for link in links]
+    keys = fact.select("order_number", *(link.key for link in links))
+    paired = keys.join(orders.select("order_number", *own), "order_number", "left")
+    uses = materialize(paired.groupBy(*paired.columns[1:]).count(), "key-uses")
+
+    def check(link: DimensionLink) -> DataFrame:
+        rows, key, is_member = F.col("count"), F.col(link.key), F.col("is_member").isNotNull()
+        members = link.members.select(key, link.name, F.lit(True).alias("is_member"))
+        misleads = is_member & ~F.col(link.name).eqNullSafe(F.col(f"own_{link.key}"))
+        return uses.join(members, link.key, "full").agg(
+            F.lit(link.key).alias("key_name"),
             sum_or_zero(rows).alias("fact_rows"),
-            sum_or_zero(F.when(F.col(key).isNull(), rows)).alias("null_rows"),
-            sum_or_zero(F.when(F.col(key).isNotNull() & ~is_member, rows)).alias("orphan_rows"),
-            F.count_if(is_member).alias("members"),
+            sum_or_zero(F.when(key.isNull(), rows)).alias("null_rows"),
+            sum_or_zero(F.when(key.isNotNull() & ~is_member, rows)).alias("orphan_rows"),
+            sum_or_zero(F.when(misleads, rows)).alias("stale_rows"),
+            F.count_distinct(F.when(is_member, key)).alias("members"),
             F.count_if(rows.isNull()).alias("unused_members"),
         )
 
-    return union_all(check(key, dimension) for key, dimension in dimensions.items())
+    return union_all(map(check, links))
 
 
 def merge_history(landed: DataFrame) -> DataFrame:
