@@ -1,11 +1,14 @@
 """The trade topic: streamed into tables and alerts, or read as order histories."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerlake.queries import _inputs as inputs
 from peerlake.reports import lifecycles
 from peerlake.runtime import new_work_folder
-from peerlake.sources.chat import OUTCOME, Delivery
+from peerlake.sources.chat import OUTCOME, Delivery, RecordedDelivery
 from peerlake.sources.envelopes import trade_events
 from peerlake.sources.inputs import read_input
 from peerlake.streaming.alerts import TradeAlerts
@@ -28,16 +31,31 @@ def trade_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_alert_delivery(
     spark: SparkSession, data_dir: str, delivery: Delivery | None = None
 ) -> DataFrame:
-    """Send every alert, by default as a dry run, and list each with its attempts and outcome.
+    """Deliver every alert, by default against the recorded answers, and list each with its outcome.
 
-    Rate limits and server errors are retried three times with growing pauses. What still fails
-    stays in the table, ready to be sent again.
+    Rate limits, server errors and silence are retried three times with growing pauses. What still
+    fails stays in the table, ready to be sent again.
     """
-    alerts = TradeAlerts(spark, new_work_folder(spark, "stream"), delivery)
-    sent = alerts.run(inputs.topic(spark, data_dir))
+    sent = _delivered(spark, data_dir, delivery).read()
     return sent.select("message_id", "order_number", *OUTCOME.fieldNames(), "message")
 
 
+def failed_alert_replay(
+    spark: SparkSession, data_dir: str, delivery: Delivery | None = None
+) -> DataFrame:
+    """Deliver every alert, replay those that failed from their stored text, and list the replayed.
+
+    This is how the backlog of an outage is worked off. `attempts` counts both passes, and what
+    still fails is kept for the next replay.
+    """
+    alerts = _delivered(spark, data_dir, delivery)
+    earlier = F.col("status_code").alias("earlier_status_code")
+    failed = alerts.undelivered().select("message_id", earlier)
+    alerts.redeliver()
+    outcomes = alerts.read().select("message_id", "delivered", "attempts", "status_code", "message")
+    return failed.join(outcomes, "message_id")
+
+
 def change_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as a typed change log.
 
@@ -180,12 +198,34 @@ def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders wait in each open status at the end of each day.
 
-    One row per status and day on which an order entered or left it. A growing queue shows where
-    staff are needed.
+    One row per status and day on which an order entered it, left it or waited in it. A queue that
+    grows or stands still shows where staff are needed.
     """
     return lifecycles.daily_backlog(_events(spark, data_dir))
 
 
+def change_capture_audit(
+    spark: SparkSession,
+    data_dir: str,
+    capture_start: datetime = datetime(2025, 2, 1, tzinfo=timezone.utc),
+    dump_time: datetime = datetime(2025, 2, 20, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Whether replaying the topic leads to each order as the ledger's dump has it.
+
+    `finding` is agrees, not_captured, lost_insert, lost_update or lost_delete. Any but the first
+    means that replicas and alerts have missed a change.
+    """
+    events, dump = _events(spark, data_dir), inputs.ledger(spark, data_dir)
+    return lifecycles.capture_gaps(events, dump, capture_start, dump_time)
+
+
+def _delivered(spark: SparkSession, data_dir: str, delivery: Delivery | None) -> TradeAlerts:
+    delivery = delivery or RecordedDelivery(answers=read_input(spark, data_dir, "chat_responses"))
+    alerts = TradeAlerts(spark, new_work_folder(spark, "stream"), delivery)
+    alerts.run(inputs.topic(spark, data_dir))
+    return alerts
+
+
 def _consume(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     return job(spark, new_work_folder(spark, "stream")).run(inputs.topic(spark, data_dir))
 

@@ -3,13 +3,14 @@ WITH stays AS (
     FROM ({{spells}})
     WHERE order_status NOT IN ('COMPLETED', 'CANCELLED', 'CANCELLED_BY_SYSTEM', 'DELETED')
 ),
+topic AS (SELECT max({{local_date ts_ms}}) AS last_day FROM ({{trade_events}})),
 days AS (
-    SELECT order_status, came AS change_date FROM stays
-    UNION SELECT order_status, went FROM stays WHERE went IS NOT NULL
+    SELECT *, came + unnest(range(coalesce(went, last_day) - came + 1))::INT AS change_date
+    FROM stays, topic
 )
 SELECT order_status, change_date,
     count(*) FILTER (came = change_date) AS arrivals,
     count(*) FILTER (went = change_date) AS departures,
-    count(*) FILTER (came <= change_date AND (went IS NULL OR went > change_date)) AS waiting
-FROM days JOIN stays USING (order_status)
+    count(*) FILTER (went IS DISTINCT FROM change_date) AS waiting
+FROM days
 GROUP BY order_status, change_date

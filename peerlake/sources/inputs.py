@@ -15,6 +15,7 @@ INPUT_SCHEMAS = {
     "review_changes": schemas.TOPIC_MESSAGE,
     "review_uploads": schemas.CSV_LINE,
     "review_dumps": schemas.CSV_LINE,
+    "chat_responses": schemas.CHAT_RESPONSE,
 }
 
 

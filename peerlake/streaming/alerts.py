@@ -6,25 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.alert_text import review_alert, with_trade_alert
+from peerlake.functions.clock import DAY_PARTS
+from peerlake.functions.partitions import partition_name
 from peerlake.functions.reviews import NEGATIVE
 from peerlake.operators.merge import MergeRule, always, merge_into
-from peerlake.runtime import cached, materialize
+from peerlake.runtime import cached, materialize, work_scope
 from peerlake.schemas import REVIEW_COLUMNS
-from peerlake.sources.chat import OUTCOME, Delivery
+from peerlake.sources.chat import Delivery
 from peerlake.sources.envelopes import review_texts, trade_messages
 from peerlake.sources.files import Location
 from peerlake.sources.topic import publish_segment
 from peerlake.streaming.events import arrival_day
-from peerlake.streaming.job import TableJob, append_once
+from peerlake.streaming.job import TableJob, append_once, lacks_batch
 
 # Adds predicted_sentiment to rows that have a review; null where scoring failed.
 Scorer = Callable[[DataFrame], DataFrame]
 
-_ADD_ATTEMPTS = MergeRule(
-    ["message_id"],
-    update_when=always,
-    update=lambda stored, sent: {**sent, "attempts": stored["attempts"] + sent["attempts"]},
-)
+_NEW_OUTCOME = MergeRule(["message_id"], update_when=always)
 
 
 class AlertJob(TableJob):
@@ -35,18 +33,26 @@ class AlertJob(TableJob):
         self.delivery = delivery or Delivery()
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        append_once(self.result, self.delivery.deliver(rows), batch_id)
+        if not lacks_batch(self.result, batch_id):
+            return
+        # The outcomes are kept before the table is touched, so a failed commit sends nothing again.
+        sent, outbox = self.delivery.deliver(rows), self.location / f"outbox/batch-{batch_id}"
+        made = None if outbox.exists() else outbox.create_folder(sent.write.format("parquet"))
+        append_once(self.result, self.spark.read.schema(sent.schema).parquet(outbox.uri), batch_id)
+        if made:
+            made.remove()
 
     def undelivered(self) -> DataFrame:
-        """The alerts that still failed after their retries."""
+        """The alerts that still failed after their retries, or that a dry run held back."""
         return self.result.read().where(~F.col("delivered"))
 
     def redeliver(self) -> int:
         """Send the undelivered alerts again and return their number. Stop the stream first."""
-        waiting = self.undelivered().drop(*OUTCOME.fieldNames())
-        # The merge reads its input several times, and each alert must be sent only once.
-        sent = materialize(self.delivery.deliver(waiting), "redelivery")
-        return merge_into(self.result, sent, _ADD_ATTEMPTS).updated
+        with work_scope():
+            # The merge reads its input several times, and each alert must be sent only once.
+            sent = materialize(self.delivery.deliver(self.undelivered()), "redelivery")
+            days = {day for (day,) in sent.select(partition_name(*DAY_PARTS)).distinct().collect()}
+            return merge_into(self.result, sent, _NEW_OUTCOME, within=days).updated
 
 
 class TradeAlerts(AlertJob):

@@ -57,9 +57,21 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         review_changes=_topic(random, 300, _changed_review),
         review_uploads=_uploads(random),
         review_dumps=_dumps(random),
+        chat_responses=_chat_responses(random),
     )
 
 
+def _chat_responses(random: Random) -> list[dict]:
+    codes = [200, 204, 302, 400, 501, 429, 429, 500, 502, 503, 504, None]
+    answers = [
+        {"message_id": message_id, "attempt": attempt, "status_code": random.choice(codes)}
+        for message_id in range(4000)
+        for attempt in range(1, 10)
+        if random.random() < 0.9
+    ]
+    return answers + answers[::50]
+
+
 def _any_order(random: Random) -> str | None:
     return ORDERS[0] if random.random() < 1 / 3 else random.choice(ORDERS)
 

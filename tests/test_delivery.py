@@ -9,10 +9,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from peerlake.sources.chat import Delivery, WebhookSender
+from peerlake.sources.chat import NOT_SENT, OUTCOME, Delivery, WebhookSender
 from peerlake.streaming.alerts import TradeAlerts
 from tests.support import rows
 from tests.support.compare import values
+from tests.support.stops import Stopped
 
 
 @pytest.mark.parametrize(
@@ -48,7 +49,7 @@ def test_a_paced_delivery_waits_before_each_alert(monkeypatch):
     pauses = []
     monkeypatch.setattr(time, "sleep", pauses.append)
 
-    assert Delivery(pace_seconds=0.5).send(1, "text")["delivered"]
+    assert Delivery(lambda number, text: 200, pace_seconds=0.5).send(1, "text")["delivered"]
     assert pauses == [0.5]
 
 
@@ -78,5 +79,28 @@ def test_failed_alerts_are_kept_and_can_be_sent_again(spark, tmp_path):
     job.store(job.transform(rows.input_frame(spark, "trade_changes", *changes)), batch_id=0)
     assert values(job.undelivered(), "message_id", "attempts", "status_code") == [(2, 4, 503)]
 
-    assert TradeAlerts(spark, tmp_path, Delivery(tasks=1)).redeliver() == 1
+    assert TradeAlerts(spark, tmp_path, Delivery(lambda *alert: 200, tasks=1)).redeliver() == 1
     assert values(job.read(), "message_id", "delivered", "attempts") == [(1, True, 1), (2, True, 5)]
+
+
+def test_a_dry_run_stores_alerts_as_not_sent_and_they_can_be_sent_later(spark, tmp_path):
+    topic = rows.input_frame(spark, "trade_changes", rows.change(1, "c", rows.trade("a")))
+    job = TradeAlerts(spark, tmp_path)
+
+    job.store(job.transform(topic), batch_id=0)
+    assert values(job.read(), *OUTCOME.fieldNames()) == [(False, 0, None, NOT_SENT)]
+
+    assert TradeAlerts(spark, tmp_path, Delivery(lambda *alert: 200)).redeliver() == 1
+    assert values(job.read(), *OUTCOME.fieldNames()) == [(True, 1, 200, None)]
+
+
+def test_a_failed_commit_does_not_send_its_alerts_again(spark, tmp_path, stops):
+    topic = rows.input_frame(spark, "trade_changes", rows.change(1, "c", rows.trade("a")))
+    first, again = (TradeAlerts(spark, tmp_path, Delivery(lambda *_, n=n: n)) for n in (201, 202))
+    stops.before_commit(first.result)
+
+    with pytest.raises(Stopped):
+        first.store(first.transform(topic), batch_id=0)
+    again.store(again.transform(topic), batch_id=0)
+
+    assert values(again.read(), "status_code", "attempts") == [(201, 1)]

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from peerlake.reports import inventory, lifecycles
+from peerlake.reports import counterparties, inventory, lifecycles, markets
 from peerlake.sources.envelopes import trade_events
 from tests.support import rows
 from tests.support.compare import values
@@ -60,6 +60,83 @@ def test_stock_never_goes_below_zero_and_its_cost_then_starts_afresh(spark):
     ]
 
 
+def test_the_largest_amounts_keep_all_their_decimals(spark):
+    huge, tiny = "2" + "0" * 29, "0.00000001"
+    ledger = ledger_of(spark, (1, "BUY", huge, "1"), (2, "SELL", tiny, "3"), (3, "SELL", huge, "2"))
+    nearly = Decimal("1" + "9" * 29 + ".99999999")
+
+    assert values(inventory.fifo_costs(ledger), "matched_amount") == [Decimal(tiny), nearly]
+    months = inventory.monthly_profit(ledger)
+    assert values(months, "matched_amount", "unmatched_amount") == [(Decimal(huge), Decimal(tiny))]
+    days = values(inventory.average_costs(ledger), "closing_stock", "uncovered")
+    assert days == [(0, Decimal(tiny)), (nearly, 0), (Decimal(huge), 0)]
+
+
+def test_profit_counts_only_the_coins_that_a_purchase_covers(spark):
+    ledger = ledger_of(spark, (1, "BUY", "2", "10"), (2, "BUY", "1", "16"), (3, "SELL", "5", "20"))
+
+    (month,) = inventory.monthly_profit(ledger).collect()
+
+    assert month == ("usdt", "vnd", "2025-01", 1, 3, 2, 36, 60, 24)
+
+
+def test_a_candle_opens_with_the_first_trade_and_closes_with_the_last(spark):
+    prices = [("1", "20"), ("1", "50"), ("7", "10"), ("1", "30")]
+    ledger = ledger_of(spark, *((1, "BUY", amount, price) for amount, price in prices))
+
+    assert markets.daily_candles(ledger).first()[3:] == (20, 50, 10, 30, 17, 10, 4)
+
+
+def test_mistyped_prices_and_totals_are_found(spark):
+    trades = [
+        rows.ledger_trade("fine"),
+        rows.ledger_trade("rounded", total_price="252000"),
+        rows.ledger_trade("total", total_price="25000"),
+        rows.ledger_trade("price", unit_price="2500", total_price="25000"),
+    ]
+
+    found = markets.suspect_prices(rows.input_frame(spark, "trade_ledger", *trades))
+
+    assert values(found, "order_number", "finding") == [
+        ("price", "off_market"),
+        ("total", "total_mismatch"),
+    ]
+
+
+def test_a_cohort_is_followed_through_the_months_in_which_it_returns(spark):
+    visits = [("ann", 1), ("ann", 1), ("bob", 1), ("ann", 3), ("cyd", 3)]
+    trades = [
+        rows.ledger_trade(
+            str(number), counter_part_nick_name=name, create_time=rows.local_ms(f"2025-0{month}-01")
+        )
+        for number, (name, month) in enumerate(visits)
+    ]
+
+    cohorts = counterparties.retention(rows.input_frame(spark, "trade_ledger", *trades)).collect()
+
+    assert sorted(cohorts) == [("2025-01", 0, 2, 1), ("2025-01", 2, 1, 0.5), ("2025-03", 0, 1, 1)]
+
+
+def test_a_queue_shows_on_days_without_a_move_until_the_topic_ends(spark):
+    steps = [("a", "PENDING", 1), ("a", "TRADING", 3), ("b", "COMPLETED", 4), ("b", "COMPLETED", 5)]
+    changes = [
+        rows.change(day, "u", rows.trade(order, status), ts_ms=rows.local_ms(f"2025-01-0{day}"))
+        for order, status, day in steps
+    ]
+    events = trade_events(rows.input_frame(spark, "trade_changes", *changes))
+
+    days = lifecycles.daily_backlog(events)
+
+    assert sorted((row[0], row[1].day, *row[2:]) for row in days.collect()) == [
+        ("PENDING", 1, 1, 0, 1),
+        ("PENDING", 2, 0, 0, 1),
+        ("PENDING", 3, 0, 1, 0),
+        ("TRADING", 3, 1, 0, 1),
+        ("TRADING", 4, 0, 0, 1),
+        ("TRADING", 5, 0, 0, 1),
+    ]
+
+
 def test_a_move_with_an_impossible_wait_still_counts(spark):
     changes = [
         rows.change(1, "c", rows.trade("a", "PENDING"), ts_ms=-(2**63)),
