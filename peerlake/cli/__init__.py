@@ -1,33 +1,10 @@
 """The `peerlake` command: one subcommand per job, for a scheduler to call."""
 
-import argparse
-import logging
-from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
-
 from peerlake.cli import lake, ledger, streams, tools
-from peerlake.session import build_session
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="peerlake", description=__doc__)
-    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
-    parser.add_argument("--conf", help="a Spark setting as NAME=VALUE", action="append", default=[])
-    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*lake.COMMANDS, *ledger.COMMANDS, *streams.COMMANDS, *tools.COMMANDS):
-        command.add_to(subcommands)
-    return parser
-
+from peerlake.cli.program import Program
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print its report. A job that fails raises, so the exit status is not 0."""
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("peerlake").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in options.conf)
-    spark = SparkSession.getActiveSession() or build_session(options.master, settings)
-    report = options.run(spark, options)
-    if report is not None:
-        print(report)
+_PROGRAM = Program(
+    "peerlake", __doc__, (*lake.COMMANDS, *ledger.COMMANDS, *streams.COMMANDS, *tools.COMMANDS)
+)
+build_parser = _PROGRAM.parser
+main = _PROGRAM.run

@@ -1,6 +1,7 @@
 """Subcommands of the batch path."""
 
 from argparse import Namespace
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -13,15 +14,15 @@ from peerlake.cli.commands import (
     read_pages,
     required,
 )
-from peerlake.functions.clock import resolve_day
+from peerlake.functions.clock import LOCAL_ZONE, SECOND_MS, resolve_day
 from peerlake.plans import gold as star
 from peerlake.plans.archive import merge_archive
 from peerlake.plans.bronze import bronze_table, load_bronze
 from peerlake.plans.daily_run import Lake, run_daily
-from peerlake.plans.history import export_range
+from peerlake.plans.history import export_range, fetched_in_ranges
 from peerlake.plans.ingest import ingest
 from peerlake.plans.silver import load_silver, silver_table
-from peerlake.sources.exports import EXPORT_FORMATS
+from peerlake.sources.exports import EXPORT_FORMATS, write_export
 from peerlake.sources.landing import CLEANUP_MODES, LandingZone
 from peerlake.sources.releases import PublishTarget
 from peerlake.sources.text_files import read_json_lines
@@ -46,12 +47,17 @@ def land(spark: SparkSession, options: Namespace) -> object:
     _LANDING,
     _BRONZE,
     option("--cleanup", _CLEANUP, choices=CLEANUP_MODES, default="none"),
+    option("--ours-only", "leave other producers' batches in landing", action="store_true"),
     option("--one-row-per-order", "thin a backlog of overlapping batches", action="store_true"),
 )
 def bronze(spark: SparkSession, options: Namespace) -> object:
     """Append the new landing batches to bronze."""
+    if options.cleanup == "delete":
+        raise ValueError("only `daily` deletes, and only what it landed; use --cleanup processed")
     landing, table = LandingZone(spark, options.landing), bronze_table(spark, options.bronze)
-    return load_bronze(landing, table, options.cleanup, options.one_row_per_order)
+    return load_bronze(
+        landing, table, options.cleanup, options.one_row_per_order, options.ours_only
+    )
 
 
 @command(_BRONZE, _SILVER, option("--day", "only yyyy-MM-dd, or yesterday", type=resolve_day))
@@ -82,7 +88,9 @@ def gold(spark: SparkSession, options: Namespace) -> object:
     """Rebuild the changed days of the order fact, merge into it, or refresh the daily fact."""
     source, store = silver_table(spark, options.silver), star.Gold(spark, options.gold)
     if options.fact == "merge":
-        counts = star.merge_order_fact(source.read(), store)
+        if not source.exists():
+            raise FileNotFoundError(f"there is no table at {source.location}")
+        counts = star.merge_changed_days(source, store)
         star.publish_gold(store, [*star.ORDER_DIMENSIONS, star.ORDER_FACT], _target(spark, options))
         return counts
     load = star.load_daily_fact if options.fact == "daily" else star.load_order_fact
@@ -116,8 +124,26 @@ def export(spark: SparkSession, options: Namespace) -> object:
     return "\n".join(paths.values())
 
 
+def _epoch_ms(text: str) -> int:
+    moment = datetime.fromisoformat(text)
+    return round(moment.replace(tzinfo=moment.tzinfo or LOCAL_ZONE).timestamp() * SECOND_MS)
+
+
+@command(
+    PAGES,
+    option("--since", "the earliest time, in ISO format; local without a zone", type=_epoch_ms),
+    option("--until", "the latest time", type=_epoch_ms),
+    option("--format", "the kind of files", choices=EXPORT_FORMATS, default="parquet"),
+    required("--to", "a new folder"),
+)
+def history(spark: SparkSession, options: Namespace) -> None:
+    """Extract the fetched trades of a span of any length; both of its ends are optional."""
+    trades = fetched_in_ranges(read_pages(spark, options), {"span": (options.since, options.until)})
+    write_export(trades.drop("range_name"), options.to, options.format)
+
+
 def _target(spark: SparkSession, options: Namespace) -> PublishTarget | None:
     return PublishTarget(spark, options.publish, options.prefix) if options.publish else None
 
 
-COMMANDS = (daily, land, bronze, silver, silver_archive, gold, export)
+COMMANDS = (daily, land, bronze, silver, silver_archive, gold, export, history)

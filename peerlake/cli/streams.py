@@ -75,9 +75,9 @@ def stream_bronze(spark: SparkSession, options: Namespace) -> None:
 
 @command(_FOLDER, *CHAT)
 def redeliver(spark: SparkSession, options: Namespace) -> object:
-    """Send the alerts that a stopped alert job could not deliver."""
+    """Send the alerts that a stopped alert job could not deliver, or only stored."""
     if not options.chat_id:
-        raise ValueError("without --chat-id the alerts would be marked as delivered unsent")
+        raise ValueError("--chat-id must name the chat to send to")
     return {"sent": TradeAlerts(spark, options.folder, chat_delivery(options)).redeliver()}
 
 

@@ -1,30 +1,46 @@
-"""Subcommands for queries, extracts and the upkeep of tables."""
+"""Subcommands for queries, reports, extracts and the upkeep of tables."""
 
+import os
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.cli.commands import command, option, required
 from peerlake.operators.checks import require_no_nulls, require_unique
+from peerlake.plans.daily_run import Lake
 from peerlake.queries import all_queries
+from peerlake.reports.stored import REPORTS
+from peerlake.sources.files import Location
 from peerlake.sources.relational import RelationalSource, Stripes, save_named_table
 from peerlake.sources.table import Table
 
+# A database login is taken from the environment, to keep it out of process lists and logs.
+LOGIN_VARIABLES = {"user": "PEERLAKE_DB_USER", "password": "PEERLAKE_DB_PASSWORD"}
+
 _TABLE = option("table", "the table's folder")
+_TO = option("--to", "a new folder for the result as Parquet, else its first rows are shown")
 
 
 @command(
     option("name", "one of: %(choices)s", choices=list(all_queries()), metavar="NAME"),
     required("--data", "the folder of input tables"),
-    option("--to", "a new folder for the result as Parquet, else its first rows are shown"),
+    _TO,
 )
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = all_queries()[options.name](spark, options.data)
-    if options.to:
-        result.write.parquet(options.to)
-    else:
-        result.show()
+    _hand_over(all_queries()[options.name](spark, options.data), options.to)
+
+
+@command(
+    option("name", "one of: %(choices)s", choices=list(REPORTS), metavar="NAME"),
+    required("--lake", "the folder of landing, bronze, silver and gold"),
+    _TO,
+)
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Run a report or an audit on a stored lake, which it leaves unchanged."""
+    if not Location(spark, options.lake).exists():
+        raise FileNotFoundError(f"there is no lake at {options.lake}")
+    _hand_over(REPORTS[options.name](Lake(spark, options.lake)), options.to)
 
 
 @command(
@@ -40,7 +56,9 @@ def query(spark: SparkSession, options: Namespace) -> None:
 def extract(spark: SparkSession, options: Namespace) -> None:
     """Save a relational table, or a query over it, as a named Parquet table."""
     stripes = options.stripes and Stripes(options.stripes[0], *map(int, options.stripes[1:]))
-    rows = RelationalSource(options.source, options.table, options.query, stripes).read(spark)
+    login = {name: os.environ[var] for name, var in LOGIN_VARIABLES.items() if var in os.environ}
+    source = RelationalSource(options.source, options.table, options.query, stripes, login)
+    rows = source.read(spark)
     save_named_table(rows, options.name, options.folder, options.mode, options.partition_by)
 
 
@@ -66,4 +84,11 @@ def compact(spark: SparkSession, options: Namespace) -> object:
     return "\n".join(table.unused_folders(options.keep_versions))
 
 
-COMMANDS = (query, extract, check, compact)
+def _hand_over(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show()
+
+
+COMMANDS = (query, report, extract, check, compact)

@@ -1,11 +1,11 @@
 """Selecting, sorting and exporting trade history by calendar range."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.clock import to_epoch_ms, utc_literal
@@ -18,6 +18,9 @@ from peerlake.runtime import materialize, run_together
 from peerlake.schemas import TEXT, TRADE_COLUMNS, struct_of
 from peerlake.sources.exports import EXPORT_FORMATS, write_export
 
+# The first and last epoch millisecond of each range by its name; None leaves that end open.
+Ranges = Mapping[str, tuple[int | None, int | None]]
+
 
 def resolve_ranges(
     spark: SparkSession,
@@ -42,9 +45,16 @@ def resolve_ranges(
     return {row.mode: (row.start_ms, row.end_ms) for row in ranges}
 
 
-def trades_in_ranges(trades: DataFrame, ranges: dict[str, tuple[int, int]]) -> DataFrame:
+def created_between(start_ms: int | None, end_ms: int | None) -> Column:
+    """Whether create_time lies in an inclusive range; None is no bound. A null time is in none."""
+    time = F.col("create_time")
+    from_start = time.isNotNull() if start_ms is None else time >= start_ms
+    return from_start if end_ms is None else from_start & (time <= end_ms)
+
+
+def trades_in_ranges(trades: DataFrame, ranges: Ranges) -> DataFrame:
     """Each trade once per range that holds it, led by range_mode. One scan serves all ranges."""
-    inside = {mode: F.col("create_time").between(*bounds) for mode, bounds in ranges.items()}
+    inside = {mode: created_between(*bounds) for mode, bounds in ranges.items()}
     modes = F.array_compact(F.array(*(F.when(test, mode) for mode, test in inside.items())))
     wanted = trades.where(reduce(or_, inside.values()))
     return wanted.select(F.explode(modes).alias("range_mode"), "*")
@@ -61,13 +71,20 @@ def sorted_history(landed: DataFrame) -> DataFrame:
     return number_rows(last_seen(landed), order, "position")
 
 
+def fetched_in_ranges(pages: DataFrame, ranges: Ranges) -> DataFrame:
+    """Per named range of any length and order, the last record that was fetched inside it."""
+    records = trades_in_ranges(page_records(pages), ranges)
+    trades = first_per_key(records, ["range_mode", "order_number"], _last_fetched_first())
+    return trades.select(F.col("range_mode").alias("range_name"), *TRADE_COLUMNS)
+
+
 def fetched_between(pages: DataFrame, start_date: str, end_date: str) -> DataFrame:
     """The fetched trades of up to 31 whole days, each as it was last fetched."""
     ranges = resolve_ranges(pages.sparkSession, ["custom"], None, start_date, end_date)
-    records = page_records(pages).where(F.col("create_time").between(*ranges["custom"]))
+    records = page_records(pages).where(created_between(*ranges["custom"]))
     # CSV reads an empty key back as null, so the two must be one key for it to stay unique.
     key = F.coalesce("order_number", F.lit(""))
-    trades = first_per_key(records, [key], [*map(F.desc, ("run_id", "page_no", "record_no"))])
+    trades = first_per_key(records, [key], _last_fetched_first())
     return trades.select(*TRADE_COLUMNS)
 
 
@@ -87,3 +104,7 @@ def export_range(
     writes = [partial(write_export, in_time_order, path, kind) for kind, path in paths.items()]
     run_together(pages.sparkSession, *writes)
     return paths
+
+
+def _last_fetched_first() -> list[Column]:
+    return [F.desc(name) for name in ("run_id", "page_no", "record_no")]

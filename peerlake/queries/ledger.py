@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.functions.clock import LOCAL_ZONE, local_date, month_text
+from peerlake.functions.clock import LOCAL_ZONE, SECOND_MS, local_date, month_text
 from peerlake.functions.ranges import RANGE_MODES
 from peerlake.functions.trades import ledger_numbers
 from peerlake.operators.frames import union_all
@@ -140,6 +140,19 @@ def calendar_range_trades(
     )
 
 
+def open_range_extract(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 2, 25, tzinfo=LOCAL_ZONE)
+) -> DataFrame:
+    """The fetched trades since a moment, until it, and without any bound.
+
+    One row per range and order, as it was last fetched inside that range. Unlike an export, these
+    ranges may be of any length.
+    """
+    moment_ms = round(moment.timestamp() * SECOND_MS)
+    ranges = {"since": (moment_ms, None), "until": (None, moment_ms), "all": (None, None)}
+    return history.fetched_in_ranges(read_input(spark, data_dir, "fetch_pages"), ranges)
+
+
 def trade_history_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed orders in time order, each as it was last seen.
 

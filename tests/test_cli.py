@@ -49,11 +49,48 @@ def test_the_batch_path_stage_by_stage(spark, tmp_path, run):
     assert "inserted=2" in report
     assert values(published["fact_trades_daily"], "completed_orders", "total_orders") == [(1, 2)]
     assert values(published["fact_trades"], "order_number") == ["a", "b"]
+    assert "usdt" in run("report dashboard --lake @/lake")
     assert run("compact @/lake/silver").strip() == ""
     with pytest.raises(DataQualityError, match="adv_no"):
         run("check @/lake/silver --unique order_number --not-null asset adv_no")
 
 
+def test_bronze_on_its_own_refuses_to_delete_what_it_did_not_land(run):
+    with pytest.raises(ValueError, match="processed"):
+        run("bronze --landing @/lake/_landing --bronze @/lake/bronze --cleanup delete")
+
+
+def test_damaged_uploads_are_refused_and_a_reload_adds_only_new_files(spark, tmp_path, run):
+    # Made-up files with stray quotes and a cut-off end.
+    texts = {"x/u.csv": 'one,POS\nsay "hi" there,POS\n"a"b,NEG\nok,"PO', "y/u.csv": "two,NEG\n"}
+    load = "load-reviews --files @/up/*/*.csv --reviews @/reviews --refused @/refused"
+
+    def upload(name: str, text: str) -> None:
+        (tmp_path / "up" / name).parent.mkdir(parents=True)
+        (tmp_path / "up" / name).write_text("comment,label\n" + text)
+
+    for name, text in texts.items():
+        upload(name, text)
+    assert "inserted=2, refused=3" in run(load)
+    upload("a/early.csv", "three,POS\nthree,POS\n")
+    assert "inserted=2, refused=3" in run(load)
+
+    stored = Table(spark, tmp_path / "reviews").read()
+    assert values(stored, "review") == ["one", "three", "three", "two"]
+
+
+def test_one_damaged_record_refuses_its_whole_bulk_file(spark, tmp_path, run):
+    # Made-up records: whole, with a stray quote, and cut off.
+    for name, last in {"a": "good,,,POS", "b": 'say "hi",,,POS', "c": 'good,,,"PO'}.items():
+        (folder := tmp_path / "in" / name).mkdir(parents=True)
+        (folder / "dump.csv").write_text(f"head\n{name}1,,,,,,,,\n{name}2,,,,,{last}")
+
+    report = run("copy-reviews --files @/in/* --reviews @/reviews --refused @/refused")
+
+    assert "inserted=2, refused=2" in report
+    assert values(Table(spark, tmp_path / "reviews").read(), "review_id") == ["a1", "a2"]
+
+
 def test_a_replica_follows_the_topic_that_the_hourly_job_writes(spark, tmp_path, run):
     dump = "@/trade_ledger.parquet"
     run(f"hourly {FETCHED} --ledger @/ledger --start-from {dump} --topic @/topic --alerts @/alerts")
@@ -87,11 +124,13 @@ def test_queries_exports_and_extracts(spark, tmp_path, run):
     days = "--start 2025-01-10 --end 2025-01-10"
     export = run(f"export --pages @/fetch_pages.parquet {days} --format parquet --to @/exports")
     run("extract --source @/trade_ledger.parquet --name extracted --folder @/extracted")
+    run("history --pages @/fetch_pages.parquet --since 2025-01-10T12:00 --to @/since")
     run("diff --new @/trade_ledger.parquet --to @/events")
 
     assert values(spark.read.json(str(tmp_path / "events")), "op") == ["r", "r"]
     assert "USDT" in run("query top_assets --data @")
     assert spark.read.parquet(export.strip()).count() == 2
+    assert spark.read.parquet(str(tmp_path / "since")).count() == 2
     assert spark.table("extracted").count() == 2
 
 
