@@ -48,7 +48,9 @@ def map_batches(rows: DataFrame, task: Callable[[Iterator], Iterator], schema: s
     return rows.mapInArrow(task, schema)
 
 
-def count_grams(documents: DataFrame, tally: Callable[[pa.Array], dict], **totals: str) -> DataFrame:
+def count_grams(
+    documents: DataFrame, tally: Callable[[pa.Array], dict[str, np.ndarray]], **totals: str
+) -> DataFrame:
     """Count n-grams over all texts: one row per lang and gram, an n-gram packed into an integer.
 
     For a chunk of texts, `tally` gives the arrays `gram` and those named by `totals`, which says

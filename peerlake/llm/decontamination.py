@@ -161,7 +161,9 @@ class _Block:
         )
 
 
-def _search(documents: DataFrame, block: _Block, text: Column, earlier: Column | None = None):
+def _search(
+    documents: DataFrame, block: _Block, text: Column, earlier: Column | None = None
+) -> Column:
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(block)
     search = text_function(spark, lambda *columns: shared.value.search(*columns), _RESULT)

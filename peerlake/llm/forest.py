@@ -32,7 +32,9 @@ def fit_forest(examples: DataFrame, trees: int, depth: int, seed: int = 0) -> Fo
     On such labels, regression trees split as the Gini index does, and their leaves hold shares.
     """
     rows = examples.select(array_to_vector("features").alias("features"), "label")
-    learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed)
+    learner = RandomForestRegressor(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed
+    )
     with cached(rows):
         if rows.isEmpty():
             return Forest(("1D",))

@@ -20,6 +20,7 @@ MAX_LANGUAGES = 8192
 MIN_SCORE = 3 / DIMENSIONS**0.5
 
 _CHUNK_BYTES = 1 << 18
+_PREDICTION = "lang_pred string, score double"
 
 
 @dataclass(frozen=True)
@@ -72,8 +73,10 @@ def identify_language(documents: DataFrame, prototypes: Prototypes) -> DataFrame
     with score 0, and so is every text if no language was learned. Ties go to the first language.
     """
     spark = documents.sparkSession
-    shared, schema = spark.sparkContext.broadcast(prototypes), "lang_pred string, score double"
-    classify = text_function(spark, lambda texts: shared.value.classify(texts), schema, _CHUNK_BYTES)
+    shared = spark.sparkContext.broadcast(prototypes)
+    classify = text_function(
+        spark, lambda texts: shared.value.classify(texts), _PREDICTION, _CHUNK_BYTES
+    )
     return with_fields(documents, classify(utf8()))
 
 

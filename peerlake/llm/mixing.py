@@ -76,7 +76,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
             end=running_total(F.col("size"), "long"), place=running_total(F.lit(1), "long")
         )
         uses = streams.rows().withColumn("block", F.explode_outer(_blocks_holding(recipe)))
-        drawn = uses.join(_draw_blocks(sources, shards, recipe.seed), ["source_no", "block"], "left")
+        blocks = _draw_blocks(sources, shards, recipe.seed)
+        drawn = uses.join(blocks, ["source_no", "block"], "left")
         by_row = drawn.groupBy("source_no", "place", "identity", "size", "source_size", "target")
         placements = by_row.agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         placements = placements.select("identity.doc_id", *placements.columns[2:])

@@ -76,8 +76,8 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by prototypes that have not seen a held-out quarter of them."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     documents = read_table(spark, sf_dir, "documents").withColumn("held_out", fold.eqNullSafe(2))
-    prototypes = train_prototypes(documents.where("NOT held_out"))
-    return identify_language(documents, prototypes).select("doc_id", "held_out", "lang_pred", "score")
+    found = identify_language(documents, train_prototypes(documents.where("NOT held_out")))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ _CANDIDATE = "|".join(
 
 
 def list_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
-    """One row per candidate, for people to label: doc_id, path, start, end, value, before, after."""
+    """Each candidate, for people to label: doc_id, path, start, end, value, before, after."""
     rows = _with_candidates(documents.select("doc_id", F.col(path).alias("path"), "text"))
     return rows.select("doc_id", "path", F.inline("candidates")).drop("gap")
 
@@ -43,8 +43,9 @@ def train_filter(findings: DataFrame, max_findings: int = MAX_TRAINING_FINDINGS)
     and other nulls are empty. With nothing to learn from, the forest rules nothing out.
     """
     parts = [F.col(name) for name in ("value", "path", "before", "after")]
-    labelled = findings.select(*parts, F.col("is_secret").cast("double").alias("label"))
-    sample = labelled.dropna(subset="label").orderBy(F.xxhash64(*parts, "label")).limit(max_findings)
+    label = F.col("is_secret").cast("double").alias("label")
+    labelled = findings.select(*parts, label).dropna(subset="label")
+    sample = labelled.orderBy(F.xxhash64(*parts, "label")).limit(max_findings)
     return fit_forest(sample.withColumn("features", features(*parts)), TREES, TREE_DEPTH)
 
 
@@ -62,7 +63,8 @@ def scan_secrets(
     described = F.transform(
         "candidates", lambda found: features(found.value, F.col("path"), found.before, found.after)
     )
-    rows = with_computed(rows.withColumn("described", described), "scores", forest.scores("described"))
+    rows = rows.withColumn("described", described)
+    rows = with_computed(rows, "scores", forest.scores("described"))
 
     def finding(found: Column, score: Column) -> Column:
         place = [found[name].alias(name) for name in ("start", "end")]

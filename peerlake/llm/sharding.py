@@ -94,7 +94,8 @@ def _floors(rows: DataFrame, value: Column, bits: int) -> Column:
             end=running_total(F.col("count"), "long"), total=group_total(F.col("count"))
         )
         cell = F.expr(f"(2 * end - count) * {1 << bits} div (2 * total)").alias("cell")
-        found = sorted(ranks.rows().dropna(subset="value").groupBy(cell).agg(F.min("value")).collect())
+        by_cell = ranks.rows().where(F.col("value").isNotNull()).groupBy(cell)
+        found = sorted(by_cell.agg(F.min("value")).collect())
     cells, least = [row[0] for row in found], [*(row[1] for row in found), None]
     floors = [least[bisect.bisect_left(cells, cell)] for cell in range(1 << bits)]
     return F.lit(floors).cast(f"array<{counts.schema['value'].dataType.simpleString()}>")

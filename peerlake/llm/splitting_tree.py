@@ -68,10 +68,11 @@ def _multivariate(counts: Column, total: Column, draws: Column, seed: Column) ->
         return F.struct(total.alias("total"), draws.alias("draws"), drawn.alias("drawn"))
 
     def next_kind(urn: Column, count: Column) -> Column:
-        return let(
-            _hypergeometric(count, urn.total, urn.draws, F.xxhash64(seed, F.size(urn.drawn))),
-            lambda hits: state(urn.total - count, urn.draws - hits, F.array_append(urn.drawn, hits)),
-        )
+        def without(hits: Column) -> Column:
+            return state(urn.total - count, urn.draws - hits, F.array_append(urn.drawn, hits))
+
+        own_seed = F.xxhash64(seed, F.size(urn.drawn))
+        return let(_hypergeometric(count, urn.total, urn.draws, own_seed), without)
 
     start = state(total, draws, F.array().cast("array<long>"))
     return F.aggregate(counts, start, next_kind)["drawn"]

@@ -13,6 +13,7 @@ or speculative attempt are never listed, and a corpus without a manifest is unfi
 """
 
 import itertools
+import logging
 import struct
 import uuid
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ from peerlake.llm.kernels.elias_fano import EliasFano
 from peerlake.llm.tokenizing import Encoder
 from peerlake.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 TOKENS_PER_FILE = 1 << 27
 DOCUMENTS_PER_FILE = 1 << 20
 _TOKENS_PER_READ = 1 << 20
@@ -62,7 +65,8 @@ class TokenFile:
     def ids(self, start: int, end: int) -> np.ndarray:
         """A stretch of the file's ids."""
         width = self._id_type.itemsize
-        return np.frombuffer(self._file.read_at((end - start) * width, start * width), self._id_type)
+        data = self._file.read_at((end - start) * width, start * width)
+        return np.frombuffer(data, self._id_type)
 
     def doc_ids(self) -> pa.Array:
         """The doc_id of each document."""
@@ -96,6 +100,7 @@ def write_tokens(
     # The window holds one short row per file.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     files.withColumn("start", start).write.parquet((target / "manifest").uri)
+    logger.info("wrote token files to %s", target)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +137,8 @@ def _write_files(
                 if n_tokens >= tokens_per_file or n_documents >= DOCUMENTS_PER_FILE:
                     break
             file.write(_index(pa.concat_arrays(doc_ids), np.concatenate(counts), ids.itemsize))
-        yield pa.record_batch({"file": [name], "n_documents": [n_documents], "n_tokens": [n_tokens]})
+        entry = {"file": name, "n_documents": n_documents, "n_tokens": n_tokens}
+        yield pa.RecordBatch.from_pylist([entry])
 
 
 def _index(doc_ids: pa.Array, counts: np.ndarray, width: int) -> bytes:

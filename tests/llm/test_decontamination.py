@@ -53,8 +53,9 @@ def test_case_and_punctuation_hide_nothing_and_windows_do_not_span_documents(spa
         (2, "one two three four five"),
         (3, "six seven eight nine ten eleven"),
     ]
+    items = benchmark(spark, [(9, item), (10, item)])
 
-    result = find_contamination(documents(spark, rows, 1), benchmark(spark, [(9, item), (10, item)]))
+    result = find_contamination(documents(spark, rows, 1), items)
 
     assert outcome(result) == [
         (1, 12, 10, [(1, 11)], ["10", "9"]),

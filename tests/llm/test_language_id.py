@@ -11,7 +11,8 @@ from tests.llm.support import SYLLABLES, documents, in_order, odd_rows, prose, w
 
 
 def labelled(first_seed: int, words: int) -> list[tuple]:
-    return [(n, prose(n, words, lang), lang) for n, lang in enumerate([*SYLLABLES] * 20, first_seed)]
+    languages = enumerate([*SYLLABLES] * 20, first_seed)
+    return [(seed, prose(seed, words, lang), lang) for seed, lang in languages]
 
 
 @pytest.fixture(scope="module")

@@ -107,7 +107,7 @@ def test_the_plan_lists_every_row_and_ignores_row_order(spark):
 
 
 def test_a_source_without_a_weight_is_left_out(spark):
-    weights = spark.createDataFrame([("books", 1.0), ("absent", 9.0)], "source string, weight double")
+    weights = spark.createDataFrame([("books", 1.0), ("absent", 9.0)], ["source", "weight"])
 
     mixed = mix(documents(spark, corpus()), weights, SMALL).collect()
 

@@ -70,7 +70,10 @@ def test_scores_equal_the_textbook_model_whether_it_is_broadcast_or_joined(spark
     rows = [(n, prose(n, 30, lang or "cc"), lang) for n, lang in enumerate(["aa", None] * 8)]
     unseen = [(50, "zebra the", "aa"), (50, "zebra the", "aa"), (51, None, None), (52, "a", "zz")]
     model = train_model(documents(spark, rows), order=3, prune=False)
-    plain = {lang: plain_model([r[1] for r in rows if r[2] == lang], 3) for lang in ("aa", None, "zz")}
+    plain = {
+        lang: plain_model([row[1] for row in rows if row[2] == lang], 3)
+        for lang in ("aa", None, "zz")
+    }
     table = with_clashes(documents(spark, rows + unseen), "units", "digest")
 
     by_broadcast, by_join = (model.score(table, limit).collect() for limit in (10**6, 0))
@@ -83,7 +86,8 @@ def test_scores_equal_the_textbook_model_whether_it_is_broadcast_or_joined(spark
 
 def test_probabilities_add_up_to_one_after_pruning(spark):
     model = train_model(documents(spark, [(n, prose(n, 40), "aa") for n in range(20)]))
-    table, (seed,) = model.entries.toArrow().sort_by("key"), spark.sql("SELECT xxhash64('aa')").first()
+    table = model.entries.toArrow().sort_by("key")
+    (seed,) = spark.sql("SELECT xxhash64('aa')").first()
     arrays = HashArrays(table["key"].to_numpy(), table["value"].to_numpy())
 
     for context in (b" the", b"lywh", b"zzer", b"????", b"\xfe" * 4):

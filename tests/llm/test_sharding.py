@@ -36,7 +36,8 @@ def test_shards_of_a_skewed_grid_are_squares(spark, tmp_path):
 @pytest.mark.parametrize("shards", [7, 200])
 def test_odd_and_repeated_rows_fill_even_shards_without_gaps_in_any_order(spark, shards):
     rows = odd_rows() + [(9, "same", "aa", "web")] * 40 + [(n, str(n)) for n in range(100, 150)]
-    tables = [with_clashes(documents(spark, r), "slot", "tie", "number") for r in (rows, rows[::-1])]
+    tables = [documents(spark, rows), documents(spark, rows[::-1])]
+    tables = [with_clashes(table, "slot", "tie", "number") for table in tables]
 
     first, second = (assign_shards(table, DIMENSIONS, shards).collect() for table in tables)
 

@@ -31,9 +31,10 @@ def plain_verdict(url: str | None, rules) -> tuple:
 
 
 def test_hand_worked_and_odd_urls(spark):
+    english, private = "example.net/en/", "example.net/en/private"
     cases = {
-        "https://Blog.EXAMPLE.net/en/a?x=/": ("blog.example.net", "/en/a", "example.net/en/", "allow"),
-        "http://example.net/en/private": ("example.net", "/en/private", "example.net/en/private", "block"),
+        "https://Blog.EXAMPLE.net/en/a?x=/": ("blog.example.net", "/en/a", english, "allow"),
+        "http://example.net/en/private": ("example.net", "/en/private", private, "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "x://a.net/EN/\n#/en/": ("a.net", "/EN/\n", "net/", "block"),
         "http://a.net?/": ("a.net", "", None, "allow"),
@@ -57,7 +58,7 @@ def test_many_nested_and_conflicting_rules_with_a_hot_url(spark):
 
     rules = [(*place(), draw.choice(["allow", "block"])) for _ in range(400)]
     rules += [("", "/yyy", "block"), ("b.b", "", "block")]
-    urls = [(n, "http://a.b/x" if n % 3 == 0 else "http://" + "".join(place())) for n in range(1500)]
+    urls = [(n, "http://" + ("".join(place()) if n % 3 else "a.b/x")) for n in range(1500)]
 
     expected = in_order((page_id, *plain_verdict(url, rules)) for page_id, url in urls)
     assert judged(spark, urls, rules) == expected
