@@ -18,7 +18,7 @@ def absorption_odds(edges: DataFrame, outcomes: Mapping[str, Collection[str]]) -
 
     Each pass joins the steps to themselves, which doubles the length of the walks that they stand
     for, and takes out the walks that are back where they began. A loop that is left once in a
-    billion turns is therefore gone after thirty passes at most, and a short one at once.
+    billion turns is therefore gone within forty passes, and a short one at once.
     """
     ends = [state for members in outcomes.values() for state in members]
     with work_scope() as keep:
@@ -32,9 +32,11 @@ def absorption_odds(edges: DataFrame, outcomes: Mapping[str, Collection[str]]) -
                 (F.col("chance") * F.coalesce("then_chance", F.lit(1.0))).alias("chance"),
             )
             steps = _leaving(twice)
-        odds = [F.least(_chance_of(ends), F.lit(1.0)).alias(name) for name, ends in outcomes.items()]
+        odds = steps.groupBy("state").agg(
+            *(F.least(_chance_of(states), F.lit(1.0)).alias(n) for n, states in outcomes.items())
+        )
         totals = edges.groupBy("state").agg(F.sum("weight").alias("weight"))
-        return keep(totals.join(steps.groupBy("state").agg(*odds), "state", "left").fillna(0), "odds")
+        return keep(totals.join(odds, "state", "left").fillna(0), "odds")
 
 
 def _leaving(steps: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def _leaving(steps: DataFrame) -> DataFrame:
     moves = steps.where(F.col("state") != F.col("next_state"))
     merged = moves.groupBy("state", "next_state").agg(F.sum("chance").alias("chance"))
     total = F.sum("chance").over(Window.partitionBy("state"))
-    return materialize(merged.where("chance > 0").withColumn("chance", F.col("chance") / total), "steps")
+    shares = merged.where("chance > 0").withColumn("chance", F.col("chance") / total)
+    return materialize(shares, "steps")
 
 
 def _chance_of(ends: Collection[str]) -> Column:
