@@ -17,15 +17,19 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def or_empty(text: str = "text") -> Column:
+    """A text column in which null is empty. A column of only nulls may have any type."""
+    return F.coalesce(F.col(text).cast("string"), F.lit(""))
+
+
 def utf8(text: str = "text") -> Column:
     """The bytes of a text column; null gives none."""
-    return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
+    return or_empty(text).cast("binary")
 
 
 def word_count(text: str = "text") -> Column:
     """The number of runs without ASCII white space; null has none."""
-    words = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    return words.cast("long")
+    return F.regexp_count(or_empty(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

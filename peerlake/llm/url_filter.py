@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.llm.columns import ascii_lower, unpack
+from peerlake.llm.columns import ascii_lower, or_empty, unpack
 from peerlake.operators.frames import union_all
 from peerlake.operators.ordered import last_known, running_total, slice_groups
 from peerlake.runtime import materialize, run_together, work_scope
@@ -40,7 +40,7 @@ def judge_urls(
     to `?` or `#`. Both are empty for a null URL or one without `://`. Repeated rows stay repeated,
     a carried column that is named like a result is replaced, and no rows give no rows.
     """
-    url = F.coalesce("url", F.lit(""))
+    url = or_empty("url")
     host = ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1))
     path = F.regexp_extract(url, _HOST_AND_PATH, 2)
     page = F.struct(F.struct(*carry).alias("row"), host.alias("host"), path.alias("path"))
