@@ -1,8 +1,8 @@
 """From raw documents to token files: language, near copies, benchmarks, mixing, encoding.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return rows of their input, unchanged and with all its columns. Nulls, repeated rows and empty
-tables have the results that each stage's operator describes.
+last return rows of their input, unchanged and with all its columns, whatever these are called.
+Texts count whole, however long, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +17,45 @@ from peerlake.runtime import freeing_shuffles, work_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that resemble none of the labelled languages."""
+    """Drop texts without letters, and those that resemble none of the labelled languages.
+
+    Null and empty texts go. A row without lang is judged like any other, but if no row has one,
+    no language is known and all go. Repeated rows share their verdict.
+    """
     return drop_unidentified(docs, train_prototypes(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of SimHash near copies."""
+    """Keep the document with the least doc_id of each group of SimHash near copies.
+
+    Null and blank texts form one group. Of repeated rows and of rows that tie, exactly one stays.
+    """
     return drop_near_copies(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    Null and empty texts hold none and stay. Repeated rows share their verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that the sources meet their weights."""
+    """Take each document not at all, once or twice, so that the sources meet their weights.
+
+    Null is a source, a text without words is not taken, and repeated rows count separately.
+    """
     packed = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("rest"))
     mixed = mix(packed, cycle_weights(docs, SOURCE_WEIGHTS))
     return mixed.select("rest.*", "text").to(docs.schema)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files to the shared folder, and return where each document lies in them."""
+    """Write the token files to the shared folder, and return where each document lies in them.
+
+    A null text is empty, every repeat is written, and rows without doc_id come last.
+    """
     return tokenize_and_verify(docs)
 
 
