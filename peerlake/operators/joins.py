@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 4096
 
 
@@ -23,10 +24,12 @@ def broadcast_if_few(side: DataFrame, row_count: int | None = None) -> DataFrame
 def look_up(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
     """Left-join a table of one row per key that may outgrow a broadcast, to rows with hot keys.
 
-    Beyond the broadcast limit, a key's rows are split by the hash of their column `salt_by`. A
+    Beyond the broadcast limits, a key's rows are split by the hash of their column `salt_by`. A
     table row is only copied for the parts that occur, so rare keys cost nothing extra.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
+    printed_size = F.octet_length(F.struct("*").cast("string"))
+    count, size = table.agg(F.count("*"), F.sum(printed_size)).first()
+    if count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), SALTS))
     copies = salted.select(key, "_salt").distinct().join(table, key)
