@@ -55,9 +55,12 @@ class HashArrays:
         different, kinds = distinct(grams)
         grams = different.to_numpy()
         lower = self.probabilities(seed, grams % ALPHABET ** (order - 1), order - 1)
-        share = self._look_up(entry_keys(seed, grams | order << TAG_SHIFT), 0)
         backoff = self._look_up(entry_keys(seed, grams >> 8 | (order + CONTEXT) << TAG_SHIFT), 1)
-        return (share + backoff * lower)[kinds]
+        return (self.shares(seed, grams, order) + backoff * lower)[kinds]
+
+    def shares(self, seed: int, grams: np.ndarray, order: int) -> np.ndarray:
+        """Each n-gram's discounted share of its context; 0 for one that is not stored."""
+        return self._look_up(entry_keys(seed, grams | order << TAG_SHIFT), 0)
 
     def _look_up(self, keys: np.ndarray, missing: float) -> np.ndarray:
         # Searching in key order keeps the upper levels of the search in the processor's cache.

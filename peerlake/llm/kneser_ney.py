@@ -5,8 +5,8 @@ total their n-grams before the shuffle, which a model of words, most of whose n-
 does not. Spark counts all documents and estimates every order from those counts.
 """
 
+import itertools
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,10 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlake.llm.batches import chunks, count_grams, groups, map_batches, text_function
+from peerlake.llm.batches import count_grams, groups, text_function
 from peerlake.llm.columns import unpack, utf8, with_fields
 from peerlake.llm.kernels import byte_grams as coding
-from peerlake.llm.kernels.arrays import bounds_of, owners, totals
+from peerlake.llm.kernels.arrays import bounds_of, distinct, list_array, struct_array, totals
 from peerlake.llm.kernels.byte_grams import ALPHABET, HashArrays, byte_grams
 from peerlake.operators.frames import union_all
 from peerlake.operators.joins import broadcast_if_few, join_null_safe, look_up
@@ -35,55 +35,63 @@ _UNITS_PER_BIT = 1 << 16
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Per n-gram: its occurrences, and the extremes of the checksums of the texts that have it.
 _TOTALS = {"count": "sum", "least_text": "min", "greatest_text": "max"}
+_SCORED = "units long, rare array<long>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A table of (key, value), sorted by key: each n-gram's discounted share of its context, and
-    each context's weight for the next lower order."""
+    """A table of key, value and tier, sorted by key.
+
+    A value is an n-gram's discounted share of its context, or a context's weight for the next lower
+    order. The tier is the logarithm of the count, which can only grow as an n-gram is shortened.
+    """
 
     entries: DataFrame
     order: int = ORDER
 
     def score(self, documents: DataFrame, max_broadcast: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
-        """Add `surprisal`, the bits that each whole text and its end cost in its `lang`.
+        """Replace `text` by `surprisal`, the bits that the whole text costs in its `lang`.
 
-        A null text is empty, and a language that the model lacks costs 8 bits per byte. A model of
-        over `max_broadcast` entries is joined instead of broadcast, with the same scores.
-        """
-        rows = documents.select(F.struct("*").alias("row"), F.col("lang").cast("string"))
-        small = self.entries.count() <= max_broadcast
-        scored = self._by_broadcast(rows) if small else self._by_join(rows)
-        return unpack(scored, (F.col("units") / _UNITS_PER_BIT).alias("surprisal"))
+        A null text is empty, and a language that the model lacks costs 8 bits per byte.
 
-    def _by_broadcast(self, rows: DataFrame) -> DataFrame:
-        table, spark = self.entries.toArrow().sort_by("key"), rows.sparkSession
+        As many of the highest tiers are broadcast as fit `max_broadcast` entries. If that is not
+        the whole model, the n-grams that they lack are joined to it. Those are the rare ones, so
+        the join is small and has no hot n-gram, and the scores are the same.
+        """
+        spark = documents.sparkSession
+        frequent, is_whole = self._highest_tiers(max_broadcast)
+        kernel = partial(_surprisals, spark.sparkContext.broadcast(frequent), self.order, is_whole)
+        lang = F.col("lang").cast("string")
+        found = text_function(spark, kernel, _SCORED, 2 << 20)(utf8(), F.xxhash64(lang))
+        rows = documents.select(F.struct("*").dropFields("text").alias("row"), lang, "text")
+        scored, units = with_fields(rows, found).drop("text"), F.col("units")
+        if not is_whole:
+            scored = materialize(scored.withColumn("id", F.monotonically_increasing_id()), "scores")
+            rare = self._units_by_join(scored.select("id", "lang", F.explode("rare").alias("gram")))
+            scored, units = scored.join(rare, "id", "left"), units + F.coalesce("more", F.lit(0))
+        return unpack(scored, (units / _UNITS_PER_BIT).alias("surprisal"))
+
+    def _highest_tiers(self, max_entries: int) -> tuple[HashArrays, bool]:
+        tiers = sorted(self.entries.groupBy("tier").count().collect(), reverse=True)
+        so_far = itertools.accumulate(size for _, size in tiers)
+        fitting = [tier for (tier, _), n in zip(tiers, so_far, strict=True) if n <= max_entries]
+        table = self.entries.where(F.col("tier").isin(fitting)).toArrow().sort_by("key")
         arrays = HashArrays(table["key"].to_numpy(), table["value"].to_numpy())
-        kernel = partial(_surprisals, spark.sparkContext.broadcast(arrays), self.order)
-        units = text_function(spark, kernel, "long", 2 << 20)(utf8("row.text"), F.xxhash64("lang"))
-        return with_fields(rows, F.struct(units.alias("units")))
-
-    def _by_join(self, rows: DataFrame) -> DataFrame:
-        digest = F.struct(F.xxhash64("lang").alias("lang"), F.md5(utf8("row.text")).alias("text"))
-        rows = rows.withColumns({"digest": digest, "salt": F.xxhash64(F.col("row").cast("string"))})
-        texts = rows.select("digest", "lang", utf8("row.text").alias("text"))
-        schema = "digest struct<lang: long, text: string>, lang string, gram long, count long"
-        listing = partial(_grams_by_text, self.order)
-        uses = materialize(map_batches(texts.dropDuplicates(["digest"]), listing, schema), "grams")
+        return arrays, len(fitting) == len(tiers)
 
+    def _units_by_join(self, uses: DataFrame) -> DataFrame:
+        """For `uses` (id, lang, gram), the surprisal of each id's n-grams as `more`."""
         grams = uses.select("lang", "gram").distinct().withColumn("p", F.lit(1 / ALPHABET))
         for order in range(1, self.order + 1):
-            share, backoff = _keys(F.col("gram") % ALPHABET**order, F.lit(order))
-            grams = self._with_entry(self._with_entry(grams, share, "share"), backoff, "backoff")
+            keys = _keys(F.col("gram") % ALPHABET**order, F.lit(order))
+            for name, key in zip(("share", "backoff"), keys, strict=True):
+                values = self.entries.select("key", F.col("value").alias(name))
+                grams = grams.withColumn("key", key).join(values, "key", "left")
             p = F.coalesce("share", F.lit(0.0)) + F.coalesce("backoff", F.lit(1.0)) * F.col("p")
             grams = grams.select("lang", "gram", p.alias("p"))
         terms = join_null_safe(uses, materialize(grams, "probabilities"), ["lang", "gram"], "inner")
-        units = F.rint(-F.log2("p") * _UNITS_PER_BIT).cast("long") * F.col("count")
-        sums = terms.groupBy("digest").agg(F.sum(units).alias("units"))
-        return look_up(rows, materialize(sums, "surprisals"), "digest", "salt")
-
-    def _with_entry(self, grams: DataFrame, key: Column, name: str) -> DataFrame:
-        return grams.withColumn("key", key).join(self.entries.toDF("key", name), "key", "left")
+        units = F.rint(-F.log2("p") * _UNITS_PER_BIT).cast("long")
+        return terms.groupBy("id").agg(F.sum(units).alias("more"))
 
 
 def train_model(documents: DataFrame, order: int = ORDER, prune: bool = True) -> LanguageModel:
@@ -103,16 +111,25 @@ def train_model(documents: DataFrame, order: int = ORDER, prune: bool = True) ->
         # A context has at most one n-gram per byte value.
         context = Window.partitionBy("lang", "order", F.shiftright("gram", 8))
         total = F.sum("adjusted").over(context)
-        shares = join_null_safe(counts, discounts, ["lang", "order"], "inner").withColumns(
-            {"share": stored / total, "backoff": (total - F.sum(stored).over(context)) / total}
+        spared = total - F.sum(stored).over(context)
+        shares = join_null_safe(counts, discounts, ["lang", "order"], "inner").select(
+            "lang",
+            "order",
+            "gram",
+            _entry(stored / total, F.col("count")).alias("own"),
+            _entry(spared / total, F.sum("count").over(context)).alias("context"),
         )
-        shares = materialize(shares.where("share > 0").drop("discounts", *_TOTALS), "shares")
-        share, backoff = _keys(F.col("gram"), F.col("order"))
-        entries = shares.select(share, "share").union(shares.select(backoff, "backoff").distinct())
-        entries = entries.toDF("key", "value").withColumn("value", F.col("value").cast("float"))
+        shares = materialize(shares.where("own.value > 0"), "shares")
+        own_key, context_key = _keys(F.col("gram"), F.col("order"))
+        contexts = shares.select(context_key, "context.*").distinct()
+        entries = shares.select(own_key.alias("key"), "own.*").union(contexts)
         return LanguageModel(keep(entries.orderBy("key"), "model"), order)
 
 
+def _entry(value: Column, count: Column) -> Column:
+    return F.struct(value.cast("float").alias("value"), F.log2(count).cast("byte").alias("tier"))
+
+
 def _keys(gram: Column, order: Column) -> tuple[Column, Column]:
     """The keys of an n-gram and of its context."""
     tag = order.cast("long") * (1 << coding.TAG_SHIFT)
@@ -160,21 +177,20 @@ def _tally(order: int, texts: pa.Array) -> dict[str, np.ndarray]:
     return {"gram": grams, "count": np.diff(bounds), "least_text": least, "greatest_text": greatest}
 
 
-def _surprisals(model: Broadcast, order: int, texts: pa.Array, seeds: pa.Array) -> pa.Array:
-    sums = np.zeros(len(texts), np.int64)
+def _surprisals(
+    model: Broadcast, order: int, is_whole: bool, texts: pa.Array, seeds: pa.Array
+) -> pa.Array:
+    """Per text, the units of the n-grams that the broadcast settles, and a list of the others."""
+    parts, places = [], []
     for seed, rows in groups(seeds):
-        own = texts.take(rows)
-        p = model.value.probabilities(seed.as_py(), byte_grams(order, own), order)
-        units = np.rint(np.log2(p) * -_UNITS_PER_BIT).astype(np.int64)
-        sums[rows] = totals(units, _gram_bounds(own))
-    return pa.array(sums)
-
-
-def _grams_by_text(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-        texts = part["text"]
-        uses = pa.table({"row": owners(_gram_bounds(texts)), "gram": byte_grams(order, texts)})
-        counted = uses.group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")])
-        names = {name: part[name].take(counted["row"]) for name in ("digest", "lang")}
-        counts = {"gram": counted["gram"], "count": counted["count_all"]}
-        yield from pa.table(names | counts).to_batches()
+        own, seed = texts.take(rows), seed.as_py()
+        grams, bounds = byte_grams(order, own), _gram_bounds(own)
+        different, kinds = distinct(grams)
+        p = model.value.probabilities(seed, different.to_numpy(), order)
+        settled = p > 0 if is_whole else model.value.shares(seed, different.to_numpy(), order) > 0
+        units = np.rint(np.log2(p) * -_UNITS_PER_BIT).astype(np.int64) * settled
+        rare = np.flatnonzero((~settled)[kinds])
+        listed = list_array(np.searchsorted(rare, bounds), grams[rare])
+        parts.append(struct_array(units=totals(units[kinds], bounds), rare=listed))
+        places.append(rows)
+    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))

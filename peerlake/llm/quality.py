@@ -66,12 +66,12 @@ def judge_quality(
     count once towards a band. No rows give no rows.
     """
     texts = documents.select("doc_id", "text", F.col("lang").cast("string"))
-    scored = measure_texts((model or train_model(texts)).score(texts))
+    scored = (model or train_model(texts)).score(measure_texts(texts))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | repetitive
     bits = F.col("surprisal") / (F.col("n_terms") + 1)
     scored = scored.withColumns({"base_failed": base_failed, "bits": bits})
-    scored = materialize(scored.drop("text"), "quality")
+    scored = materialize(scored, "quality")
 
     bands = broadcast_if_few(materialize(_bands(scored, rules), "bands"))
     reach = F.hypot("band", rules.noise / F.sqrt(F.col("n_terms") + 1))

@@ -74,13 +74,15 @@ def test_scores_equal_the_textbook_model_whether_it_is_broadcast_or_joined(spark
         lang: plain_model([row[1] for row in rows if row[2] == lang], 3)
         for lang in ("aa", None, "zz")
     }
-    table = with_clashes(documents(spark, rows + unseen), "units", "digest")
+    table = with_clashes(documents(spark, rows + unseen), "units", "id", "rare")
 
-    by_broadcast, by_join = (model.score(table, limit).collect() for limit in (10**6, 0))
+    by_broadcast, by_both, by_join = (model.score(table, n).collect() for n in (10**6, 400, 0))
 
-    assert in_order(by_broadcast) == in_order(by_join) and len(by_join) == 20
+    assert in_order(by_broadcast) == in_order(by_both) == in_order(by_join)
+    assert len(by_join) == 20 and model.entries.count() > 400
+    grams = {doc_id: plain_grams(text, 3) for doc_id, text, _ in rows + unseen}
     for row in by_broadcast:
-        bits = -sum(math.log2(plain[row.lang](gram)) for gram in plain_grams(row.text, 3))
+        bits = -sum(math.log2(plain[row.lang](gram)) for gram in grams[row.doc_id])
         assert row.surprisal == pytest.approx(bits, abs=0.01)
 
 
