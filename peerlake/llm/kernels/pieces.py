@@ -6,14 +6,22 @@ A window's anchor is its short substring with the least hash: its minimizer (Rob
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from peerlake.llm.kernels.arrays import Texts, bounds_of, eight_bytes, mix, recurring, window_starts
+from peerlake.llm.kernels.arrays import (
+    Texts,
+    bounds_of,
+    eight_bytes,
+    mix,
+    ranges,
+    recurring,
+    window_starts,
+)
 
 # Where a piece comes from: its row, its place in the text, and its anchor's place in the piece.
 ORIGIN = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<u4"), ("anchor", "<u2")])
@@ -34,33 +42,67 @@ def _hashes(data: bytes, positions: np.ndarray | slice, length: int) -> np.ndarr
     return hashes
 
 
-def cut(texts: Texts, window: int, hot: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The start, size, anchor position and route of the pieces that hold every window once.
+class Cuts(NamedTuple):
+    """Runs of windows: where the first starts, how many there are, their anchor's position, and a
+    hash of the bytes that they all contain, which is their route to a bucket."""
 
-    A route is a 32-bit hash of the anchor. Windows whose anchor is listed in `hot`, a sorted
-    array, travel alone and are routed by all their bytes, which spreads them over all buckets.
+    starts: np.ndarray
+    counts: np.ndarray
+    anchors: np.ndarray
+    routes: np.ndarray
+
+    def where(self, flags: np.ndarray) -> "Cuts":
+        """The flagged runs."""
+        return Cuts(*(column[flags] for column in self))
+
+
+def cut(texts: Texts, window: int, hot: np.ndarray) -> Cuts:
+    """Runs that hold every window once. `hot`, a sorted array, lists the overloaded routes.
+
+    A run with a hot anchor is halved and routed by twice as many bytes. If those are hot too, its
+    windows travel alone. Only equal windows then share a route, and their sender combines them.
     """
-    starts, width = window_starts(texts.bounds, window), anchor_bytes(window)
-    if not len(starts):
-        return starts, starts, starts, starts
-    size = len(texts.data)
+    runs, settled = by_anchor(texts, window), []
+    for refine in (halves, _single_windows):
+        crowded = _listed(runs.routes, hot)
+        settled.append(runs.where(~crowded))
+        runs = refine(texts, window, runs.where(crowded))
+    return Cuts(*map(np.concatenate, zip(*settled, runs, strict=True)))
+
+
+def by_anchor(texts: Texts, window: int) -> Cuts:
+    """The longest runs of windows with one anchor. Of equal candidates the leftmost is taken."""
+    starts, width, size = window_starts(texts.bounds, window), anchor_bytes(window), len(texts.data)
     least = _hashes(texts.data, slice(size), width) >> 32 << 32 | np.arange(size, dtype=np.uint64)
     reach, choices = 1, window - width + 1
     while reach < choices:
         step = min(reach, choices - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    least = least[starts]
+    anchors = least.astype(np.int32)[starts]
+    firsts = np.flatnonzero(np.diff(anchors, prepend=np.int32(-1)) != 0)
+    anchors, counts = anchors[firsts], np.diff(firsts, append=len(starts))
+    return Cuts(starts[firsts], counts, anchors, _routes(texts, anchors, width))
+
+
+def halves(texts: Texts, window: int, runs: Cuts) -> Cuts:
+    """Split runs into the windows that lie mostly before their anchor, and mostly after it."""
+    width = anchor_bytes(window)
+    half = (window - width) // 2
+    early = np.clip(runs.anchors - half - runs.starts + 1, 0, runs.counts)
+    counts = np.append(early, runs.counts - early)
+    starts = np.append(runs.starts, runs.starts + early)[counts > 0]
+    shared = np.append(runs.anchors - half, runs.anchors)[counts > 0]
+    anchors = np.tile(runs.anchors, 2)[counts > 0]
+    return Cuts(starts, counts[counts > 0], anchors, _routes(texts, shared, width + half))
+
+
+def _single_windows(texts: Texts, window: int, runs: Cuts) -> Cuts:
+    starts, anchors = ranges(runs.starts, runs.counts), np.repeat(runs.anchors, runs.counts)
+    return Cuts(starts, np.ones_like(starts), anchors, _routes(texts, starts, window))
+
 
-    opens = np.append(True, least[1:] != least[:-1])
-    firsts = np.flatnonzero(opens)
-    opens |= np.repeat(_listed(least[firsts] >> 32, hot), np.diff(firsts, append=len(starts)))
-    firsts = np.flatnonzero(opens)
-    sizes = np.diff(firsts, append=len(starts)) + window - 1
-    starts, least = starts[firsts], least[firsts]
-    routes = least >> 32
-    alone = _listed(routes, hot)
-    routes[alone] = _hashes(texts.data, starts[alone], window) >> 32
-    return starts, sizes, (least & 0xFFFFFFFF).astype(np.int64), routes.astype(np.int64)
+def _routes(texts: Texts, positions: np.ndarray, length: int) -> np.ndarray:
+    return (_hashes(texts.data, positions, length) >> 16).astype(np.int64)
 
 
 def _listed(values: np.ndarray, listing: np.ndarray) -> np.ndarray:
@@ -97,7 +139,7 @@ class Pieces:
         texts = Texts.of(self.texts)
         columns = [np.diff(texts.bounds).astype(_SIZE), *(self.origins[n] for n in ORIGIN.names)]
         table = zstandard.compress(b"".join(column.tobytes() for column in columns), 1)
-        return len(table).to_bytes(4) + table + zstandard.compress(texts.data, 1)
+        return len(table).to_bytes(4) + table + zstandard.compress(texts.data, 3)
 
     @classmethod
     def unpack(cls, packet: bytes) -> Self:
@@ -107,7 +149,8 @@ class Pieces:
         origins = np.empty(len(table) // (_SIZE.itemsize + ORIGIN.itemsize), ORIGIN)
         sizes = np.frombuffer(table, _SIZE, len(origins))
         for name, (kind, offset) in ORIGIN.fields.items():
-            origins[name] = np.frombuffer(table, kind, len(sizes), sizes.nbytes + offset * len(sizes))
+            first_byte = (_SIZE.itemsize + offset) * len(sizes)
+            origins[name] = np.frombuffer(table, kind, len(sizes), first_byte)
         texts = Texts(zstandard.decompress(packet[split:]), bounds_of(sizes))
         return cls(texts.to_arrow(), origins)
 

@@ -22,7 +22,8 @@ from peerlake.llm.columns import SPANS, unpack, utf8, with_fields
 from peerlake.llm.kernels import arrays
 from peerlake.llm.kernels.arrays import Texts
 from peerlake.llm.kernels.deep_shallow import DIGIT_BYTES, sort_suffixes
-from peerlake.llm.kernels.pieces import ORIGIN, Pieces, cut, excerpts
+from peerlake.llm.kernels.pieces import ORIGIN, Pieces, by_anchor, cut, excerpts, halves
+from peerlake.operators.checks import repeated_keys
 from peerlake.runtime import cached, freeing_shuffles, materialize
 
 MIN_BYTES = 50
@@ -36,8 +37,8 @@ BUCKET_BYTES = 24 << 20
 # One section in so many shows the corpus's size and its frequent anchors. Like the sample of a
 # range partitioner, it only decides where the work is done, never what is found.
 LAYOUT_SAMPLING = 64
-HOT_ANCHOR_PIECES = 4096
-MAX_HOT_ANCHORS = 2_000_000
+HOT_ROUTE_PIECES = 1 << 16
+MAX_HOT_ROUTES = 4_000_000
 
 _FOUND = "doc_id long, text_key long, start long, end long"
 _SENT = pa.schema({"bucket": pa.int32(), "pieces": pa.binary(), "repeats": pa.binary()})
@@ -55,7 +56,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     """
     if not DIGIT_BYTES <= min_bytes <= MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must lie between {DIGIT_BYTES} and {MAX_MIN_BYTES}")
-    keys = [F.col("doc_id").cast("long"), F.xxhash64(utf8()).alias("text_key")]
+    # A hash tells apart the texts of one doc_id. It travels with every piece, so only if needed.
+    text_key = F.lit(0) if repeated_keys(documents, ["doc_id"]).isEmpty() else F.xxhash64(utf8())
+    keys = [F.col("doc_id").cast("long"), text_key.cast("long").alias("text_key")]
     found = _find_repeats(documents.select(*keys, utf8().alias("text")), min_bytes)
     spans = found.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("start", "end")).alias("spans")
@@ -91,23 +94,25 @@ def _find_repeats(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _estimate_load(sections: DataFrame, window: int) -> tuple[int, np.ndarray]:
-    """About how many bytes of pieces there are, and the anchors that would swell a bucket."""
+    """About how many bytes of pieces there are, and the routes that would swell a bucket."""
 
     def routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"], SECTION_BYTES):
                 texts = Texts.of(batch["text"][rows])
-                _, sizes, _, route = cut(texts, window, np.empty(0, np.uint64))
-                yield pa.record_batch({"route": route, "size": sizes})
+                runs = by_anchor(texts, window)
+                yield pa.record_batch({"route": runs.routes, "size": runs.counts + window - 1})
+                spare = halves(texts, window, runs).routes
+                yield pa.record_batch({"route": spare, "size": np.zeros_like(spare)})
 
     drawn = F.pmod(F.xxhash64("doc_id", "text_key", "start"), LAYOUT_SAMPLING) == 0
     sample = map_batches(sections.where(drawn).select("text"), routes, "route long, size long")
     loads = sample.groupBy("route").agg(F.count("*").alias("pieces"), F.sum("size").alias("size"))
     with cached(loads):
         (size,) = loads.agg(F.sum("size")).first()
-        hot = loads.where(F.col("pieces") * LAYOUT_SAMPLING >= HOT_ANCHOR_PIECES)
-        hottest = hot.orderBy(F.desc("pieces")).select("route").limit(MAX_HOT_ANCHORS).toArrow()
-    return (size or 0) * LAYOUT_SAMPLING, np.sort(hottest["route"].to_numpy()).astype(np.uint64)
+        hot = loads.where(F.col("pieces") * LAYOUT_SAMPLING >= HOT_ROUTE_PIECES)
+        hottest = hot.orderBy(F.desc("pieces")).select("route").limit(MAX_HOT_ROUTES).toArrow()
+    return (size or 0) * LAYOUT_SAMPLING, np.sort(hottest["route"].to_numpy())
 
 
 def _send_pieces(
@@ -129,14 +134,14 @@ def _send_pieces(
 
 def _pieces_of(sections: pa.RecordBatch, window: int, hot: np.ndarray) -> tuple[Pieces, np.ndarray]:
     texts = Texts.of(sections["text"])
-    starts, sizes, anchors, routes = cut(texts, window, hot)
-    section = arrays.owners(np.searchsorted(starts, texts.bounds))
+    starts, counts, anchors, routes = cut(texts, window, hot)
+    section = np.searchsorted(texts.bounds, starts, "right") - 1
     origins = np.empty(len(starts), ORIGIN)
     origins["doc_id"] = sections["doc_id"].to_numpy()[section]
     origins["text_key"] = sections["text_key"].to_numpy()[section]
     origins["start"] = sections["start"].to_numpy()[section] + starts - texts.bounds[section]
     origins["anchor"] = anchors - starts
-    return Pieces(excerpts(texts.data, starts, sizes), origins), routes
+    return Pieces(excerpts(texts.data, starts, counts + window - 1), origins), routes
 
 
 def _packets(pieces: Pieces, buckets: np.ndarray) -> pa.RecordBatch:
@@ -146,18 +151,25 @@ def _packets(pieces: Pieces, buckets: np.ndarray) -> pa.RecordBatch:
     spans. So a passage that a third of all documents share does not swell its bucket.
     """
     _, kinds, earliest = _earliest_copies(pieces)
-    doc_ids = pieces.origins["doc_id"]
-    later = doc_ids > earliest[kinds]
-    spans = _spans(pieces.origins, 0, pc.binary_length(pieces.texts).to_numpy())
-    packets = [
-        {
-            "bucket": bucket.as_py(),
-            "pieces": pieces.take(rows[~later[rows]]).pack(),
-            "repeats": spans[rows[later[rows]]].tobytes(),
-        }
-        for bucket, rows in groups(np.where(later, buckets[doc_ids % len(buckets)], buckets))
-    ]
-    return pa.RecordBatch.from_pylist(packets, _SENT)
+    later = pieces.origins["doc_id"] > earliest[kinds]
+    packets = {
+        bucket.as_py(): {"bucket": bucket.as_py(), "pieces": pieces.take(rows[~later[rows]]).pack()}
+        for bucket, rows in groups(buckets)
+    }
+    spans = _joined_up(_spans(pieces.origins, 0, pc.binary_length(pieces.texts).to_numpy())[later])
+    carriers = buckets[spans[:, 0] % len(buckets)]
+    for bucket, rows in groups(carriers):
+        packets[bucket.as_py()]["repeats"] = spans[rows].tobytes()
+    return pa.RecordBatch.from_pylist(list(packets.values()), _SENT)
+
+
+def _joined_up(spans: np.ndarray) -> np.ndarray:
+    """Merge each span that starts inside the one before it, in the same text, into that one."""
+    earlier, later, opens = spans[:-1], spans[1:], np.ones(len(spans), bool)
+    inside = (earlier[:, 2] <= later[:, 2]) & (later[:, 2] <= earlier[:, 3])
+    opens[1:] = ~inside | (earlier[:, :2] != later[:, :2]).any(axis=1)
+    ends = np.maximum.reduceat(spans[:, 3], np.flatnonzero(opens))
+    return np.column_stack([spans[opens, :3], ends])
 
 
 def _earliest_copies(pieces: Pieces) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -170,8 +182,9 @@ def _earliest_copies(pieces: Pieces) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _repeats_in_bucket(packets: pa.Table, window: int) -> pa.Table:
     pieces = Pieces.join([Pieces.unpack(packet.as_py()) for packet in packets["pieces"]])
-    known = np.frombuffer(b"".join(packets["repeats"].to_pylist()), np.int64).reshape(-1, 4)
-    spans = np.concatenate([known, _sorted_repeats(pieces.without_loners(window), window)])
+    known = np.frombuffer(b"".join(packets["repeats"].drop_null().to_pylist()), np.int64)
+    found = _sorted_repeats(pieces.without_loners(window), window)
+    spans = np.concatenate([known.reshape(-1, 4), found])
     return pa.table(list(spans.T), ["doc_id", "text_key", "start", "end"])
 
 
@@ -179,7 +192,8 @@ def _sorted_repeats(pieces: Pieces, window: int) -> np.ndarray:
     """Sort the suffixes of the pieces, and find the windows that an earlier document has too."""
     different, kinds, earliest = _earliest_copies(pieces)
     texts = Texts.of(different)
-    suffixes, differs = sort_suffixes(texts.data, arrays.window_starts(texts.bounds, window), window)
+    windows = arrays.window_starts(texts.bounds, window)
+    suffixes, differs = sort_suffixes(texts.data, windows, window)
     first_holder = np.repeat(earliest, np.diff(texts.bounds))
     least_of_run = np.minimum.reduceat(first_holder[suffixes], np.flatnonzero(differs))
     first_holder[suffixes] = least_of_run[np.cumsum(differs) - 1]

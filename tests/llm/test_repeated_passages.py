@@ -1,6 +1,7 @@
 """Suffix-array deduplication against a dictionary of all windows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from peerlake.llm import repeated_passages
 from peerlake.llm.kernels.arrays import Texts
 from peerlake.llm.kernels.deep_shallow import sort_suffixes
-from peerlake.llm.kernels.pieces import cut
+from peerlake.llm.kernels.pieces import by_anchor, cut, halves
 from peerlake.llm.repeated_passages import remove_repeats
 from tests.llm.support import documents, in_order, odd_rows, plain_repeats, prose, with_clashes
 
@@ -68,20 +69,25 @@ def test_sections_buckets_and_hot_anchors_do_not_change_the_result(spark, monkey
     monkeypatch.setattr(repeated_passages, "SECTION_BYTES", 97)
     monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 20_000)
     monkeypatch.setattr(repeated_passages, "LAYOUT_SAMPLING", 2)
-    monkeypatch.setattr(repeated_passages, "HOT_ANCHOR_PIECES", 20)
+    monkeypatch.setattr(repeated_passages, "HOT_ROUTE_PIECES", 12)
     rows = patchwork(150)
 
     assert outcome(remove_repeats(documents(spark, rows))) == plain_repeats(rows)
 
 
-def test_windows_around_a_hot_anchor_are_spread_over_many_routes():
-    phrase = "all rights reserved by the owner"
-    texts = Texts.of(pa.array([prose(n, 9) + phrase + prose(-n - 0.5, 9) for n in range(300)]))
-    routes, counts = np.unique(cut(texts, 50, np.empty(0, np.uint64))[3], return_counts=True)
+@pytest.mark.parametrize("phrase", ["is one of the most common", prose(0.25, 20)])
+def test_the_different_pieces_around_a_common_phrase_get_many_routes(phrase):
+    texts = Texts.of(pa.array([prose(n, 9) + phrase + prose(n + 0.5, 9) for n in range(300)]))
+    runs = by_anchor(texts, 50)
+    routes = Counter([*runs.routes, *halves(texts, 50, runs).routes])
 
-    spread = cut(texts, 50, routes[counts > 20].astype(np.uint64))[3]
+    def most_pieces_on_a_route(hot: list[int]) -> int:
+        cuts = zip(*cut(texts, 50, np.array(sorted(hot), int)), strict=True)
+        pieces = {(route, texts.data[start : start + n + 49]) for start, n, _, route in cuts}
+        return max(Counter(route for route, _ in pieces).values())
 
-    assert counts.max() > 150 and np.unique(spread, return_counts=True)[1].max() <= 20
+    assert most_pieces_on_a_route([]) > 50
+    assert most_pieces_on_a_route([route for route, n in routes.items() if n > 20]) <= 20
 
 
 def test_odd_rows_and_clashing_columns(spark):
