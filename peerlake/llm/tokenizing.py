@@ -8,20 +8,22 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from peerlake.llm.kernels.arrays import Texts, bounds_of, distinct, ranges, totals
+from peerlake.llm.kernels.arrays import Texts, bounds_of, byte_class, distinct, ranges, totals
 
 # About the memory that a Python worker may spend on remembering the ids of words.
-WORD_MEMORY_BYTES = 192 << 20
+WORD_MEMORY_BYTES = 128 << 20
 _ENTRY_OVERHEAD_BYTES = 120
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 128
+_LETTER, _MARK = byte_class(rb"[A-Za-z]"), byte_class(rb'[!"#$%&()*,./:;?]')
 
 
 @dataclass
 class Encoder:
     """A tokenizer's JSON definition, and the id that ends every document.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. Each different
-    word is then encoded only once, which gives the same ids many times faster.
+    Set `by_word` for a tokenizer that drops white space, and looks neither across it nor from a
+    letter to a punctuation mark after it. Each different word is then encoded only once, which
+    gives the same ids many times faster.
     """
 
     definition: str = field(repr=False)
@@ -54,8 +56,12 @@ class Encoder:
         lists = [np.array(encoding.ids, self.id_type) for encoding in encodings]
         return np.concatenate(lists), np.array([len(ids) for ids in lists])
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, word_bounds = Texts.of(texts).split()
+    def _by_word(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = Texts.of(column)
+        marks = np.flatnonzero(texts.flags(_LETTER)[:-1] & texts.flags(_MARK)[1:]) + 1
+        clauses = Texts(texts.data, np.sort(np.append(texts.bounds, marks)))
+        words, clause_bounds = clauses.split()
+        word_bounds = clause_bounds[np.searchsorted(clauses.bounds, texts.bounds)]
         different, kinds = distinct(words)
         coded = self._look_up(different.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // self.id_type.itemsize
@@ -65,16 +71,28 @@ class Encoder:
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of each of these different words."""
         if self._known_bytes > WORD_MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
+            self._forget()
         coded = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(coded) if ids is None]
         for first in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[first : first + _WORDS_PER_CALL]
-            new = [words[place].decode(errors="replace") for place in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, self.id_type).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, range(len(new) + 1)) * self.id_type.itemsize
-            for place, (start, end) in zip(places, itertools.pairwise(cuts.tolist()), strict=True):
-                coded[place] = self._known[words[place]] = ids[start:end]
-            self._known_bytes += len(ids) + sum(map(len, new)) + _ENTRY_OVERHEAD_BYTES * len(new)
+            for place, ids in zip(places, self._learn([words[n] for n in places]), strict=True):
+                coded[place] = ids
         return coded
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        joined = b" ".join(words)
+        decoded = joined.decode(errors="replace").split(" ")
+        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, self.id_type).tobytes()
+        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self.id_type.itemsize
+        coded = [ids[start:end] for start, end in itertools.pairwise(cuts.tolist())]
+        self._known.update(zip(words, coded, strict=True))
+        self._known_bytes += len(joined) + len(ids) + _ENTRY_OVERHEAD_BYTES * len(words)
+        return coded
+
+    def _forget(self) -> None:
+        """Free a quarter of the memory. The words that were met last tend to be the rarest."""
+        while self._known and self._known_bytes > 0.75 * WORD_MEMORY_BYTES:
+            word, ids = self._known.popitem()
+            self._known_bytes -= len(word) + 1 + len(ids) + _ENTRY_OVERHEAD_BYTES

@@ -1,6 +1,7 @@
 """Token files give back exactly what the tokenizer makes of each whole text."""
 
 import os
+import random
 from pathlib import Path
 
 import numpy as np
@@ -45,8 +46,9 @@ def test_elias_fano_needs_little_more_than_the_bits_of_a_gap():
 
 def test_encoding_by_word_equals_encoding_whole_texts_even_when_memory_runs_out(monkeypatch):
     monkeypatch.setattr(tokenizing, "WORD_MEMORY_BYTES", 1000)
-    texts = ["a \u0301e <|endoftext|>x 's ''ll", "ΟΔΟΣ Σ\u2003b\x85c\x1cd", "\u00a0", prose(1, 3000)]
-    coder = encoder()
+    parts = [*"aAsIΣé1'.,!(/<=\u0301\u0338 \n\x0b\x1c\x85\u00a0\u2003", "ll", "<|endoftext|>"]
+    draw, coder = random.Random(0), encoder()
+    texts = ["".join(draw.choices(parts, k=number % 25)) for number in range(3000)]
 
     for _ in range(2):
         ids, counts = coder.encode(pa.array(texts, pa.binary()))
@@ -64,7 +66,8 @@ def test_odd_rows_come_back_in_id_order_without_gaps(spark, tmp_path, name, end_
     write_tokens(with_clashes(documents(spark, rows), "ids", "file"), folder, coder)
     stored = read_tokens(spark, folder).orderBy("start").collect()
 
-    expected = zip((row[0] for row in rows), plain_ids(coder, (row[1] for row in rows)), strict=True)
+    doc_ids, texts, *_ = zip(*rows, strict=True)
+    expected = zip(doc_ids, plain_ids(coder, texts), strict=True)
     assert in_order((row.doc_id, row.ids) for row in stored) == in_order(expected)
     assert [row.doc_id for row in stored] == [-5, 1, 1, 1, 2, 3, 4, 6, 7, 8, 2**62, None, None]
     assert [row.start for row in stored] == [0, *np.cumsum([len(row.ids) for row in stored])[:-1]]
