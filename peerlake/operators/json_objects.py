@@ -15,16 +15,14 @@ def with_json_object(rows: DataFrame, text: str, schema: StructType, name: str)
 
     A field of the wrong type is null and does not spoil the others.
     """
-    # from_json tolerates both a missing end and trailing junk. Put in a list between two markers,
-    # the text is the only other item when neither is the case. The markers hold the text's own
-    # hash, which the text cannot supply.
+    # from_json tolerates both a missing end and trailing junk. Put in a list before a marker, the
+    # text is the only other item when neither is the case. The marker holds the text's own hash,
+    # which the text cannot supply.
     seal = F.xxhash64(text)
-    marker = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
-    framed = F.concat(F.lit("["), marker, F.lit(","), F.col(text), F.lit(","), marker, F.lit("]"))
-    layout = struct_of(items=ArrayType(struct_of(schema, _seal=INTEGER)))
-    parsed = F.from_json(F.concat(F.lit('{"items":'), framed, F.lit("}")), layout, _STANDARD_JSON)
-    items = F.col(name)["items"]
-    first, own, last = (F.get(items, place) for place in range(3))
-    is_whole = (F.size(items) == 3) & (first["_seal"] == seal) & (last["_seal"] == seal)
-    frames = with_computed(rows, name, parsed)
-    return frames.withColumn(name, F.when(is_whole, own.dropFields("_seal")))
+    framed = F.concat(F.lit("["), F.col(text), F.lit(',{"_seal":'), seal, F.lit("}]"))
+    layout = ArrayType(struct_of(schema, _seal=INTEGER))
+    frames = with_computed(rows, "_items", F.from_json(framed, layout, _STANDARD_JSON))
+    items = F.col("_items")
+    is_whole = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
+    parsed = F.when(is_whole, items[0].dropFields("_seal"))
+    return with_computed(frames, name, parsed).drop("_items")

@@ -75,7 +75,8 @@ def test_a_message_is_parsed_once_in_compiled_code(large, awkward_data, tmp_path
     steps, sizes = plan(rows), re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
 
     assert steps.count("from_json") == 1
-    assert "Python" not in steps and "Exchange" not in steps
+    # The only shuffle is the one that takes each key's partial winner to its state.
+    assert "Python" not in steps and steps.count("Exchange") == job.aggregates
     assert max(map(int, sizes)) <= JIT_LIMIT
 
 
