@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.llm.batches import text_function
@@ -89,13 +89,17 @@ def judge_quality(
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's median and band, exactly, from a histogram in thousandths of a bit."""
+    """Each language's median and band, to a hundredth of a bit.
+
+    `median` counts each different value before the shuffle, and rounding bounds their number.
+    """
     different = scored.where("NOT base_failed").select("lang", "bits", "n_terms").distinct()
-    histogram = different.groupBy("lang", F.round("bits", 3).alias("bits")).count()
-    median = F.percentile("bits", 0.5, F.col("count")).over(Window.partitionBy("lang"))
-    deviation = F.percentile(F.abs(F.col("bits") - F.col("median")), 0.5, F.col("count"))
+    rounded = different.withColumn("bits", F.round("bits", 2))
+    medians = materialize(rounded.groupBy("lang").agg(F.median("bits").alias("median")), "medians")
+    centred = join_null_safe(rounded, broadcast_if_few(medians), ["lang"], "inner")
+    deviation = F.median(F.abs(F.col("bits") - F.col("median")))
     band = F.greatest(rules.band_deviations * deviation, F.lit(rules.min_band))
-    return histogram.withColumn("median", median).groupBy("lang", "median").agg(band.alias("band"))
+    return centred.groupBy("lang", "median").agg(band.alias("band"))
 
 
 def _measure(column: pa.Array) -> pa.Array:
