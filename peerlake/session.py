@@ -1,5 +1,6 @@
 """Spark sessions for the command line, tests and notebooks."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,9 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.buffer.pageSize": "4m",
 }
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    LOCAL_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(
