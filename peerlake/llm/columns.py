@@ -43,6 +43,15 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*values, *(value.isNull() for value in values))
 
 
+def row_identity(rows: DataFrame) -> Column:
+    """A key that only equal rows share.
+
+    It is text, because a struct changes its nullability in Parquet, and a join to the stored key
+    would then shuffle the rows again.
+    """
+    return F.concat_ws("/", row_hash(rows).cast("string"), F.col("doc_id").cast("string"))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Compute a struct once per row and add its fields, replacing columns of the same names."""
     name = f"result_{uuid.uuid4().hex}"

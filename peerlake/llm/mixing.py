@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlake.llm.columns import row_hash, unpack, word_count
+from peerlake.llm.columns import row_identity, unpack, word_count
 from peerlake.llm.splitting_tree import split_quotas
 from peerlake.operators.joins import join_null_safe
 from peerlake.operators.ordered import running_total, slice_groups
@@ -64,7 +64,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     on their order or partitioning. No rows give no rows.
     """
     with work_scope() as keep:
-        columns = [_identity(documents), "source", word_count().alias("size")]
+        columns = ["doc_id", _identity(documents), "source", word_count().alias("size")]
         sizes = materialize(documents.select(*columns), "sizes")
         sources = materialize(_targets(sizes, weights, recipe), "sources")
         (words,) = sources.agg(F.sum(F.ceil("target"))).first()
@@ -78,10 +78,10 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
         uses = streams.rows().withColumn("block", F.explode_outer(_blocks_holding(recipe)))
         blocks = _draw_blocks(sources, shards, recipe.seed)
         drawn = uses.join(blocks, ["source_no", "block"], "left")
-        by_row = drawn.groupBy("source_no", "place", "identity", "size", "source_size", "target")
+        described = ["doc_id", "identity", "size", "source_size", "target"]
+        by_row = drawn.groupBy("source_no", "place", *described)
         placements = by_row.agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-        placements = placements.select("identity.doc_id", *placements.columns[2:])
-        return MixPlan(keep(placements, "mix-plan"), shards)
+        return MixPlan(keep(placements.select(*described, "shards"), "mix-plan"), shards)
 
 
 def mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -98,7 +98,7 @@ def mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
 
 def _identity(documents: DataFrame) -> Column:
-    return F.struct("doc_id", row_hash(documents).alias("hash")).alias("identity")
+    return row_identity(documents).alias("identity")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlake.llm.batches import text_function
-from peerlake.llm.columns import row_hash, utf8
+from peerlake.llm.columns import row_identity, utf8
 from peerlake.llm.components import component_labels
 from peerlake.llm.kernels.arrays import bounds_of, owners
 from peerlake.operators.joins import look_up
@@ -59,15 +59,15 @@ def drop_near_copies(
 
     It has the least doc_id, null counting as the greatest; a hash of the row breaks ties.
     """
-    doc_id = F.col("doc_id")
-    identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id, row_hash(documents).alias("hash"))
+    doc_id, identity = F.col("doc_id"), row_identity(documents).alias("identity")
+    rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id, identity).alias("rank")
     with work_scope() as keep:
-        rows = _fingerprinted(documents, shingle_words, identity.alias("identity"))
-        labelled = _labelled(rows, F.min("identity"), max_distance)
-        firsts = labelled.groupBy("label").agg(F.min("first").alias("identity"))
-        kept = keep(firsts.select("identity"), "kept")
-    packed = documents.select(F.struct("*").alias("row"), identity.alias("identity"))
-    return packed.dropDuplicates(["identity"]).join(kept, "identity", "semi").select("row.*")
+        rows = _fingerprinted(documents, shingle_words, rank)
+        components = _labelled(rows, F.min("rank"), max_distance).groupBy("label")
+        kept = keep(components.agg(F.min("first")["identity"].alias("identity")), "kept")
+    packed = documents.select(F.struct("*").alias("row"), identity)
+    # Not a semi join, which Spark would move below the aggregate, shuffling the texts twice.
+    return packed.dropDuplicates(["identity"]).join(kept, "identity").select("row.*")
 
 
 def link_fingerprints(
