@@ -49,10 +49,13 @@ class LanguageModel:
     entries: DataFrame
     order: int = ORDER
 
-    def score(self, documents: DataFrame, max_broadcast: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
+    def score(
+        self, documents: DataFrame, max_broadcast: int = MAX_BROADCAST_ENTRIES, **beside: Column
+    ) -> DataFrame:
         """Replace `text` by `surprisal`, the bits that the whole text costs in its `lang`.
 
-        A null text is empty, and a language that the model lacks costs 8 bits per byte.
+        A null text is empty, and a language that the model lacks costs 8 bits per byte. `beside`
+        adds other functions of the text, which then share the scorer's Python worker.
 
         As many of the highest tiers are broadcast as fit `max_broadcast` entries. If that is not
         the whole model, the n-grams that they lack are joined to it. Those are the rare ones, so
@@ -63,13 +66,15 @@ class LanguageModel:
         kernel = partial(_surprisals, spark.sparkContext.broadcast(frequent), self.order, is_whole)
         lang = F.col("lang").cast("string")
         found = text_function(spark, kernel, _SCORED, 2 << 20)(utf8(), F.xxhash64(lang))
+        results = F.struct(found.alias("found"), *(value.alias(n) for n, value in beside.items()))
         rows = documents.select(F.struct("*").dropFields("text").alias("row"), lang, "text")
-        scored, units = with_fields(rows, found).drop("text"), F.col("units")
+        scored, units = with_fields(rows, results).drop("text"), F.col("found.units")
         if not is_whole:
             scored = materialize(scored.withColumn("id", F.monotonically_increasing_id()), "scores")
-            rare = self._units_by_join(scored.select("id", "lang", F.explode("rare").alias("gram")))
+            uses = scored.select("id", "lang", F.explode("found.rare").alias("gram"))
+            rare = self._units_by_join(uses)
             scored, units = scored.join(rare, "id", "left"), units + F.coalesce("more", F.lit(0))
-        return unpack(scored, (units / _UNITS_PER_BIT).alias("surprisal"))
+        return unpack(scored, (units / _UNITS_PER_BIT).alias("surprisal"), *beside)
 
     def _highest_tiers(self, max_entries: int) -> tuple[HashArrays, bool]:
         tiers = sorted(self.entries.groupBy("tier").count().collect(), reverse=True)

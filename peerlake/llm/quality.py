@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.llm.batches import text_function
@@ -47,8 +47,7 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     and `n_repeat_words` the words inside any 8-word window that the text has more than once.
     `n_terms` is added too: the runs of digits, ASCII letters and characters beyond ASCII.
     """
-    schema = ", ".join(f"{name} long" for name in (*MEASURES, "n_terms"))
-    return with_fields(documents, text_function(documents.sparkSession, _measure, schema)(utf8()))
+    return with_fields(documents, _measures(documents.sparkSession))
 
 
 def judge_quality(
@@ -66,7 +65,8 @@ def judge_quality(
     count once towards a band. No rows give no rows.
     """
     texts = documents.select("doc_id", "text", F.col("lang").cast("string"))
-    scored = (model or train_model(texts)).score(measure_texts(texts))
+    scored = (model or train_model(texts)).score(texts, measures=_measures(texts.sparkSession))
+    scored = scored.select("doc_id", "lang", "surprisal", "measures.*")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | repetitive
     bits = F.col("surprisal") / (F.col("n_terms") + 1)
@@ -102,6 +102,11 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     return centred.groupBy("lang", "median").agg(band.alias("band"))
 
 
+def _measures(spark: SparkSession) -> Column:
+    schema = ", ".join(f"{name} long" for name in (*MEASURES, "n_terms"))
+    return text_function(spark, _measure, schema)(utf8())
+
+
 def _measure(column: pa.Array) -> pa.Array:
     texts = Texts.of(column)
     words, bounds = texts.split()
