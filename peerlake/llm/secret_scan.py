@@ -6,7 +6,7 @@ Scanning is one pass of SQL expressions over the texts, with no shuffle and no P
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.llm.columns import let, unpack
+from peerlake.llm.columns import let, or_empty, unpack
 from peerlake.llm.forest import Forest, fit_forest
 from peerlake.llm.secret_features import features
 from peerlake.operators.frames import with_computed
@@ -17,17 +17,18 @@ MIN_SCORE = 0.5
 REDACTION = "[SECRET]"
 
 _CONTEXT_CHARACTERS = 48
-_TOKEN = "[A-Za-z0-9_+/-]"
-_ASSIGNMENT = r"""[:=][ \t]*+["']?+"""
+_TOKEN = r"[\w+/-]"
+_OPENING = r"""[ \t]*+["']?+"""
 # Anything assigned, a private key, or a long token that does not look like a plain word.
-_CANDIDATE = "|".join(
-    [
-        rf"""{_ASSIGNMENT}(?!//|-----|(?:Bearer|Basic) )[^\s"'`,;&@]{{6,}}+""",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,40}-----)?",
-        rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])|A[KS]IA)"
-        rf"{_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,4}}(?:={{1,2}}+(?!\S*?{_TOKEN}))?",
-    ]
+_KINDS = (
+    rf"""(?<=[:=]){_OPENING}(?!//|-----|(?:Bearer|Basic) )[^\s"'`,;&@]{{6,}}+""",
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,40}-----)?",
+    rf"(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])|A[KS]IA)"
+    rf"{_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,4}}(?:={{1,2}}+(?!\S*?{_TOKEN}))?",
 )
+# A match starts with the character before its value, so one test rules out most positions.
+_CANDIDATE = rf"[^\w+/-](?:{'|'.join(_KINDS)})"
+_BEFORE_VALUE = rf"(?s)\A(?:[:=]{_OPENING}|.)"
 
 
 def list_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
@@ -74,36 +75,39 @@ def scan_secrets(
         return F.concat(found.gap, F.when(score >= min_score, REDACTION).otherwise(found.value))
 
     head = F.array_join(F.zip_with("candidates", "scores", cleaned), "")
+    redacted = F.substr(F.concat(head, F.element_at("gaps", -1)), F.lit(2))
     return unpack(
         rows,
         F.size("candidates").cast("long").alias("n_candidates"),
         F.array_compact(F.zip_with("candidates", "scores", finding)).alias("secrets"),
-        F.concat(head, F.element_at("gaps", -1)).alias("redacted"),
+        F.when(F.col("text").isNotNull(), redacted).alias("redacted"),
     )
 
 
 def _with_candidates(rows: DataFrame) -> DataFrame:
     """Add `candidates`, each with the `gap` of text before it, and `gaps`, whose last is the rest.
 
-    Spark's patterns report no positions, so these come from the lengths of matches and gaps.
+    Spark's patterns report no positions, so these come from the lengths of matches and gaps. The
+    first gap starts with an added space, which lets a value stand at the very start.
     """
-    matches = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_CANDIDATE), 0)
-    gaps = F.when(F.size("matches") > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text"))
+    text = F.concat(F.lit(" "), or_empty())
+    matches = F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)
+    gaps = F.when(F.size("matches") > 0, F.split(text, _CANDIDATE)).otherwise(F.array(text))
     lengths = F.transform("matches", lambda match, n: F.length(F.col("gaps")[n]) + F.length(match))
 
     def candidate(match: Column, n: Column) -> Column:
         def describe(value: Column) -> Column:
             gap = F.concat(F.col("gaps")[n], F.left(match, F.length(match) - F.length(value)))
             return F.struct(
-                (F.col("ends")[n] - F.length(value)).alias("start"),
-                F.col("ends")[n].alias("end"),
+                (F.col("ends")[n] - 1 - F.length(value)).alias("start"),
+                (F.col("ends")[n] - 1).alias("end"),
                 value.alias("value"),
                 F.right(gap, F.lit(_CONTEXT_CHARACTERS)).alias("before"),
                 F.left(F.col("gaps")[n + 1], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
                 gap.alias("gap"),
             )
 
-        return let(F.regexp_replace(match, f"^{_ASSIGNMENT}", ""), describe)
+        return let(F.regexp_replace(match, _BEFORE_VALUE, ""), describe)
 
     rows = with_computed(with_computed(rows, "matches", matches), "gaps", gaps)
     rows = with_computed(rows, "ends", let(lengths, _running_sums))
