@@ -1,10 +1,8 @@
 """Ready-made reports: each applies one operator to a folder of tables and digests its output."""
 
 import os
-import zlib
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,7 +15,7 @@ from peerlake.llm.quality import MEASURES, judge_quality
 from peerlake.llm.repeated_passages import remove_repeats
 from peerlake.llm.sharding import assign_shards, write_shards
 from peerlake.llm.simhash import group_near_copies
-from peerlake.llm.token_files import read_tokens, write_tokens
+from peerlake.llm.token_files import checksum_tokens, write_tokens
 from peerlake.llm.tokenizing import Encoder
 from peerlake.llm.url_filter import ALLOW, BLOCK, judge_urls
 from peerlake.operators.frames import literal_rows
@@ -104,18 +102,7 @@ def tokenize_and_verify(
     folder = folder or new_work_folder(spark, "tokens")
     vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_tokens(documents, folder, Encoder(vocabulary.read_text("utf-8"), END_ID, by_word=True))
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists]
-        return pa.array(sums, pa.int64())
-
-    return read_tokens(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        checksum("ids").alias("ids_crc32"),
-    )
+    return checksum_tokens(spark, folder)
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

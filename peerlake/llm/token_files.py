@@ -16,7 +16,8 @@ import itertools
 import logging
 import struct
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from functools import partial
 from urllib.parse import urlsplit
 
@@ -42,6 +43,9 @@ _TOKENS_PER_READ = 1 << 20
 _FOOTER = struct.Struct("<QQQB8s")
 _MAGIC = b"PLTOKEN1"
 
+# Turns the ids of some documents, and their bounds, into result columns.
+_Presenter = Callable[[np.ndarray, np.ndarray], dict]
+
 
 class TokenFile:
     """Random access to the documents of one open file; only its boundaries are held in memory."""
@@ -105,11 +109,29 @@ def write_tokens(
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document of a corpus: doc_id, `start` (the number of ids before it) and `ids`."""
+    return _read_corpus(spark, folder, _as_lists, "ids array<int>")
+
+
+def checksum_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_tokens`, with `n_tokens` and `ids_crc32` (of 32-bit ids) in place of the ids."""
+    return _read_corpus(spark, folder, _as_checksums, "n_tokens long, ids_crc32 long")
+
+
+def _read_corpus(spark: SparkSession, folder: str, present: _Presenter, columns: str) -> DataFrame:
     source = Location(spark, folder)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = spark.read.parquet((source / "manifest").uri).repartitionByRange(tasks, "file")
-    read = partial(_read_files, source.qualified())
-    return map_batches(files, read, "doc_id long, start long, ids array<int>")
+    read = partial(_read_files, source.qualified(), present)
+    return map_batches(files, read, f"doc_id long, start long, {columns}")
+
+
+def _as_lists(ids: np.ndarray, bounds: np.ndarray) -> dict:
+    return {"ids": list_array(bounds, ids.astype(np.int32))}
+
+
+def _as_checksums(ids: np.ndarray, bounds: np.ndarray) -> dict:
+    documents = np.split(ids.astype("<u4"), bounds[1:-1])
+    return {"n_tokens": np.diff(bounds), "ids_crc32": [zlib.crc32(own) for own in documents]}
 
 
 def _storage(folder: str) -> fs.FileSystem:
@@ -153,7 +175,9 @@ def _index(doc_ids: pa.Array, counts: np.ndarray, width: int) -> bytes:
     return boundaries + listed + footer
 
 
-def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    folder: str, present: _Presenter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with _storage(folder).open_input_file(entry["file"]) as opened:
             file = TokenFile(opened)
@@ -161,11 +185,6 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             firsts = np.flatnonzero(np.diff(offsets[:-1] // _TOKENS_PER_READ, prepend=-1))
             for first, stop in itertools.pairwise([*firsts.tolist(), len(file)]):
                 bounds = offsets[first : stop + 1]
-                ids = file.ids(bounds[0], bounds[-1]).astype(np.int32)
-                yield pa.record_batch(
-                    {
-                        "doc_id": doc_ids[first:stop],
-                        "start": entry["start"] + bounds[:-1],
-                        "ids": list_array(bounds - bounds[0], ids),
-                    }
-                )
+                places = {"doc_id": doc_ids[first:stop], "start": entry["start"] + bounds[:-1]}
+                content = present(file.ids(bounds[0], bounds[-1]), bounds - bounds[0])
+                yield pa.record_batch(places | content)
