@@ -76,6 +76,11 @@ class Delivery:
     tasks: int | None = None
     pace_seconds: float = 0
 
+    @property
+    def is_dry_run(self) -> bool:
+        """Whether no alert reaches a service, so that delivering one twice does no harm."""
+        return self.sender is log_sender
+
     def send(self, message_id: int, text: str) -> dict[str, object]:
         """Send one alert, doubling the pause before each retry; returns the OUTCOME fields."""
         if self.pace_seconds:

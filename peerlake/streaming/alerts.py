@@ -35,8 +35,11 @@ class AlertJob(TableJob):
     def store(self, rows: DataFrame, batch_id: int) -> None:
         if not lacks_batch(self.result, batch_id):
             return
-        # The outcomes are kept before the table is touched, so a failed commit sends nothing again.
         sent, outbox = self.delivery.deliver(rows), self.location / f"outbox/batch-{batch_id}"
+        if self.delivery.is_dry_run and not outbox.exists():
+            append_once(self.result, sent, batch_id)
+            return
+        # The outcomes are kept before the table is touched, so a failed commit sends nothing again.
         made = None if outbox.exists() else outbox.create_folder(sent.write.format("parquet"))
         append_once(self.result, self.spark.read.schema(sent.schema).parquet(outbox.uri), batch_id)
         if made:

@@ -89,14 +89,17 @@ def test_a_dry_run_stores_alerts_as_not_sent_and_they_can_be_sent_later(spark, t
 
     job.store(job.transform(topic), batch_id=0)
     assert values(job.read(), *OUTCOME.fieldNames()) == [(False, 0, None, NOT_SENT)]
+    assert not (tmp_path / "outbox").exists()
 
     assert TradeAlerts(spark, tmp_path, Delivery(lambda *alert: 200)).redeliver() == 1
     assert values(job.read(), *OUTCOME.fieldNames()) == [(True, 1, 200, None)]
 
 
-def test_a_failed_commit_does_not_send_its_alerts_again(spark, tmp_path, stops):
+@pytest.mark.parametrize("restarted", [Delivery(lambda *alert: 202), Delivery()])
+def test_a_failed_commit_does_not_send_its_alerts_again(spark, tmp_path, stops, restarted):
     topic = rows.input_frame(spark, "trade_changes", rows.change(1, "c", rows.trade("a")))
-    first, again = (TradeAlerts(spark, tmp_path, Delivery(lambda *_, n=n: n)) for n in (201, 202))
+    first = TradeAlerts(spark, tmp_path, Delivery(lambda *alert: 201))
+    again = TradeAlerts(spark, tmp_path, restarted)
     stops.before_commit(first.result)
 
     with pytest.raises(Stopped):
