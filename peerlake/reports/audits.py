@@ -63,6 +63,21 @@ def cast_losses(landed: DataFrame) -> DataFrame:
     return texts.groupBy("column_name", outcomes).agg(F.count("*").alias("row_count"))
 
 
+def undated_rows(landed: DataFrame) -> DataFrame:
+    """The batches with rows that get no trade date, and why.
+
+    A time is `missing` if it is null or was unreadable, and `off_calendar` outside the years 1 to
+    9999, as when a producer sends microseconds.
+    """
+    time = F.col("create_time")
+    counts = landed.groupBy("batch_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(time.isNull()).alias("missing"),
+        F.count_if(time.isNotNull() & local_date(time).isNull()).alias("off_calendar"),
+    )
+    return counts.where("missing + off_calendar > 0")
+
+
 def unknown_statuses(landed: DataFrame) -> DataFrame:
     """The statuses that have no priority and no key, and the batches that they occur in."""
     status = F.col("order_status")

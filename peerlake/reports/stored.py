@@ -69,6 +69,7 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "late-arrivals": lambda lake: audits.arrival_delays(lake.bronze_rows()),
     "masked-cancellations": lambda lake: audits.hidden_cancellations(lake.bronze_rows()),
     "number-losses": lambda lake: audits.cast_losses(lake.bronze_rows()),
+    "undated-rows": lambda lake: audits.undated_rows(lake.bronze_rows()),
     "unmapped-statuses": lambda lake: audits.unknown_statuses(lake.bronze_rows()),
     "dashboard": lambda lake: dashboard_figures(lake.gold.star()),
     "buy-sell": lambda lake: dashboards.sides_by_month(lake.orders()),

@@ -53,6 +53,23 @@ def test_a_row_lost_from_stored_silver_shows_in_the_counts_and_the_drift(lake):
     assert drift == [("gold", "b", "extra"), ("silver", "b", "missing")]
 
 
+def test_times_that_give_no_date_are_counted_by_cause(spark, tmp_path):
+    in_milliseconds = 1_736_000_000_000
+    times = [(1, in_milliseconds), (2, in_milliseconds), (2, None), (2, in_milliseconds * 1000)]
+    times.append((2, -(2**63)))
+    trades = [
+        rows.landed(str(order), "COMPLETED", batch, create_time=time)
+        for order, (batch, time) in enumerate(times)
+    ]
+    lake = Lake(spark, tmp_path)
+    lake.landing.land(rows.input_frame(spark, "trade_landing", *trades))
+    load_bronze(lake.landing, lake.bronze)
+
+    undated = stored.REPORTS["undated-rows"](lake)
+
+    assert values(undated, "row_count", "missing", "off_calendar") == [(4, 1, 2)]
+
+
 def test_every_report_runs_and_leaves_the_lake_unchanged(lake, tmp_path):
     files = sorted(tmp_path.rglob("*"))
 
