@@ -108,11 +108,12 @@ def shard(spark: SparkSession, options: Namespace) -> None:
     required("--tokenizer", "a JSON file of the tokenizers library", type=Path),
     required("--end-id", "the id that ends each document", type=int),
     option("--by-word", "the tokenizer treats every word alone", action="store_true"),
+    option("--keep-order", "leave a mix shuffled; do not sort by doc_id", action="store_true"),
 )
 def tokenize(spark: SparkSession, options: Namespace) -> None:
     """Write binary token files and their manifest."""
     encoder = Encoder(options.tokenizer.read_text("utf-8"), options.end_id, options.by_word)
-    write_tokens(_documents(spark, options), options.to, encoder)
+    write_tokens(_documents(spark, options), options.to, encoder, keep_order=options.keep_order)
 
 
 def _documents(spark: SparkSession, options: Namespace) -> DataFrame:

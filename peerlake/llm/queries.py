@@ -92,7 +92,10 @@ def token_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tokenize_and_verify(
-    documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+    documents: DataFrame,
+    folder: str | None = None,
+    tokenizer_dir: str | None = None,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Write token files and read back each document's start, length and checksum.
 
@@ -101,7 +104,8 @@ def tokenize_and_verify(
     spark = documents.sparkSession
     folder = folder or new_work_folder(spark, "tokens")
     vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_tokens(documents, folder, Encoder(vocabulary.read_text("utf-8"), END_ID, by_word=True))
+    encoder = Encoder(vocabulary.read_text("utf-8"), END_ID, by_word=True)
+    write_tokens(documents, folder, encoder, keep_order=keep_order)
     return checksum_tokens(spark, folder)
 
 

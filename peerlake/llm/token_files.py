@@ -78,7 +78,11 @@ class TokenFile:
 
 
 def write_tokens(
-    documents: DataFrame, folder: str, encoder: Encoder, tokens_per_file: int = TOKENS_PER_FILE
+    documents: DataFrame,
+    folder: str,
+    encoder: Encoder,
+    tokens_per_file: int = TOKENS_PER_FILE,
+    keep_order: bool = False,
 ) -> None:
     """Encode the texts of `documents` (doc_id, text) into a new corpus, by ascending doc_id.
 
@@ -86,6 +90,9 @@ def write_tokens(
     an order that their texts decide; rows without one come last. No rows give an empty manifest.
     Other columns are ignored. A file ends with the chunk of texts that fills it.
 
+    With `keep_order`, each partition is written as it lies instead, and no text moves. Use it for
+    a mix, whose shuffle a sort would undo.
+
     The folder must be on storage that pyarrow reaches from every executor.
     """
     spark = documents.sparkSession
@@ -94,10 +101,12 @@ def write_tokens(
         raise FileExistsError(f"{folder} already holds a corpus")
     target.make_folder()
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    if not keep_order:
+        order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+        texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shared = spark.sparkContext.broadcast(encoder)
     files = map_batches(
-        texts.repartitionByRange(*order).sortWithinPartitions(*order),
+        texts,
         partial(_write_files, target.qualified(), shared, tokens_per_file),
         "file string, n_documents long, n_tokens long",
     )

@@ -73,6 +73,19 @@ def test_odd_rows_come_back_in_id_order_without_gaps(spark, tmp_path, name, end_
     assert [row.start for row in stored] == [0, *np.cumsum([len(row.ids) for row in stored])[:-1]]
 
 
+def test_rows_can_keep_the_order_they_came_in(spark, tmp_path):
+    coder, rows = encoder(), odd_rows()
+    random.Random(3).shuffle(rows)
+    given = documents(spark, rows)
+
+    write_tokens(given, str(tmp_path), coder, keep_order=True)
+    stored = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
+
+    doc_ids, texts = zip(*given.select("doc_id", "text").collect(), strict=True)
+    assert [row.doc_id for row in stored] == list(doc_ids)
+    assert [row.ids for row in stored] == plain_ids(coder, texts)
+
+
 def test_full_files_are_closed_and_give_random_access(spark, tmp_path):
     coder, text = encoder(), prose(1, 500) + " "
     rows = [(n, text * 300 + str(n)) for n in range(12)]
@@ -99,7 +112,8 @@ def test_files_of_a_lost_attempt_are_not_read_and_a_corpus_is_not_overwritten(sp
         write_tokens(rows, str(tmp_path), encoder())
 
 
-def test_no_rows_give_an_empty_corpus(spark, tmp_path):
-    write_tokens(documents(spark, []), str(tmp_path), encoder())
+@pytest.mark.parametrize("keep_order", [False, True])
+def test_no_rows_give_an_empty_corpus(spark, tmp_path, keep_order):
+    write_tokens(documents(spark, []), str(tmp_path), encoder(), keep_order=keep_order)
 
     assert read_tokens(spark, str(tmp_path)).collect() == []
