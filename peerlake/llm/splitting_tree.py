@@ -13,6 +13,7 @@ from peerlake.llm.columns import let
 # Outcomes further from the mean have less probability than a double can tell from none.
 _DEVIATIONS = 9
 _LEVELS_PER_STAGE = 6
+_KINDS_PER_GROUP = 256
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -62,20 +63,32 @@ def _children(seed: int) -> Column:
 
 
 def _multivariate(counts: Column, total: Column, draws: Column, seed: Column) -> Column:
-    """How many of each kind are among `draws` of all items: one kind after the other."""
+    """How many of each kind are among `draws` of all items: one kind after the other.
+
+    Appending copies an array, so the hits are gathered in short groups that are then joined.
+    """
+    no_hits = F.array().cast("array<long>")
 
     def state(total: Column, draws: Column, drawn: Column) -> Column:
         return F.struct(total.alias("total"), draws.alias("draws"), drawn.alias("drawn"))
 
-    def next_kind(urn: Column, count: Column) -> Column:
-        def without(hits: Column) -> Column:
-            return state(urn.total - count, urn.draws - hits, F.array_append(urn.drawn, hits))
+    def next_group(before: Column, first: Column) -> Column:
+        def next_kind(urn: Column, count: Column) -> Column:
+            def without(hits: Column) -> Column:
+                return state(urn.total - count, urn.draws - hits, F.array_append(urn.drawn, hits))
 
-        own_seed = F.xxhash64(seed, F.size(urn.drawn))
-        return let(_hypergeometric(count, urn.total, urn.draws, own_seed), without)
+            own_seed = F.xxhash64(seed, first + F.size(urn.drawn))
+            return let(_hypergeometric(count, urn.total, urn.draws, own_seed), without)
+
+        return F.aggregate(
+            F.slice(counts, first + 1, _KINDS_PER_GROUP),
+            state(before.total, before.draws, no_hits),
+            next_kind,
+            lambda urn: state(urn.total, urn.draws, F.concat(before.drawn, urn.drawn)),
+        )
 
-    start = state(total, draws, F.array().cast("array<long>"))
-    return F.aggregate(counts, start, next_kind)["drawn"]
+    firsts = F.sequence(F.lit(0), F.size(counts), F.lit(_KINDS_PER_GROUP))
+    return F.aggregate(firsts, state(total, draws, no_hits), next_group)["drawn"]
 
 
 def _hypergeometric(good: Column, total: Column, draws: Column, seed: Column) -> Column:

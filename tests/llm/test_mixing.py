@@ -42,9 +42,10 @@ def split(spark, quotas: list[int], shards: int) -> list:
     return split_quotas(table, shards, seed=1).collect()
 
 
-def test_the_tree_hands_out_every_draw_once_and_fills_shards_evenly(spark):
-    quotas = [3_000_000_000, 0, 7, 123_456]
-
+@pytest.mark.parametrize(
+    "quotas", [[3_000_000_000, 0, 7, 123_456], [5] * 512, [n % 9 for n in range(700)]]
+)
+def test_the_tree_hands_out_every_draw_once_and_fills_shards_evenly(spark, quotas):
     leaves = split(spark, quotas, 11)
 
     reached, totals = Counter(), Counter()
@@ -52,7 +53,7 @@ def test_the_tree_hands_out_every_draw_once_and_fills_shards_evenly(spark):
         assert leaf.first == reached[leaf.source_no]
         reached[leaf.source_no] += leaf["count"]
         totals[leaf.shard] += leaf["count"]
-    assert [reached[number] for number in range(4)] == quotas
+    assert [reached[number] for number in range(len(quotas))] == quotas
     assert sorted(totals) == list(range(11)) and max(totals.values()) - min(totals.values()) <= 1
 
 
