@@ -54,9 +54,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files to the shared folder, and return where each document lies in them.
 
-    A null text is empty, every repeat is written, and rows without doc_id come last.
+    The rows keep the shuffled order of the mix, so a document's repeats stay apart. A null text is
+    empty, and every row is written, also a repeated one or one without doc_id.
     """
-    return tokenize_and_verify(docs)
+    return tokenize_and_verify(docs, keep_order=True)
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -39,11 +40,13 @@ def test_each_stage_drops_what_it_is_for_and_keeps_the_columns(spark, tmp_path):
     assert kept[3].keys() <= kept[2].keys() and kept[3][100] == 2 and kept[4] == kept[3]
 
 
-def test_a_run_ends_in_gapless_token_files(spark, sample_data):
+def test_a_run_ends_in_gapless_token_files_that_keep_the_mix_shuffled(spark, sample_data):
     rows = corpus_pipeline.run(spark, str(sample_data / "sf0.001")).orderBy("start").collect()
 
     assert len(rows) > 200 and rows[0].start == 0
     assert [row.start for row in rows[1:]] == [row.start + row.n_tokens for row in rows[:-1]]
+    steps = [later.doc_id - row.doc_id for row, later in pairwise(rows)]
+    assert sum(step < 0 for step in steps) > len(rows) / 3 and steps.count(0) < len(rows) / 20
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):
